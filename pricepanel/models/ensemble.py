@@ -1,4 +1,9 @@
-"""Tree ensembles inside a task: converting them from and to Arrow, and walking their trees."""
+"""Tree ensembles inside a task: converting them from and to Arrow, and walking their trees.
+
+A model's ``nodes`` are either an array of structs, as in the saved-models input, or those same rows
+packed into one compressed Arrow IPC stream. Training writes the packed form, because its models have
+thousands of nodes each, which Spark would otherwise convert one by one on every read and write.
+"""
 
 from collections.abc import Iterator, Sequence
 
@@ -51,35 +56,44 @@ def matrices(days: pa.ListArray, names: Sequence[str]) -> list[np.ndarray]:
     return [np.ascontiguousarray(part) for part in _split_like(days, flat)]
 
 
-def read_ensembles(models: pa.RecordBatch, feature_names: Sequence[str]) -> Iterator[Ensemble]:
-    """The models of a batch in the layout of the saved-models table."""
-    stored = models["nodes"].flatten()
-    feature = pc.index_in(stored.field("feature"), pa.array(feature_names))
-    if feature.null_count != stored.field("feature").null_count:
-        unknown = set(stored.field("feature").unique().drop_null().to_pylist()) - set(feature_names)
+def _records(nodes: pa.StructArray, feature_names: Sequence[str]) -> np.ndarray:
+    feature = pc.index_in(nodes.field("feature"), pa.array(feature_names))
+    if feature.null_count != nodes.field("feature").null_count:
+        unknown = set(nodes.field("feature").drop_null().to_pylist()) - set(feature_names)
         raise ValueError(f"A model splits on features that were not supplied: {sorted(unknown)}")
-    nodes = np.zeros(len(stored), NODE)
-    nodes["tree_no"], nodes["node_no"] = stored.field("tree_no"), stored.field("node_no")
-    nodes["feature"] = feature.fill_null(LEAF)
-    nodes["value"] = pc.if_else(feature.is_null(), stored.field("leaf_value"), stored.field("threshold"))
-    return map(Ensemble, models["base_score"].to_pylist(), models["tree_weight"].to_pylist(), _split_like(models["nodes"], nodes))
-
-
-def write_ensembles(ensembles: Sequence[Ensemble], feature_names: Sequence[str]) -> dict[str, pa.Array]:
-    """The columns ``base_score``, ``tree_weight`` and ``nodes`` of the saved-models table."""
-    nodes = np.concatenate([ensemble.nodes for ensemble in ensembles], dtype=NODE)
-    is_leaf = nodes["feature"] == LEAF
-    fields = {
-        "tree_no": pa.array(nodes["tree_no"]),
-        "node_no": pa.array(nodes["node_no"]),
-        "feature": pa.array(feature_names).take(pa.array(nodes["feature"], mask=is_leaf)),
-        "threshold": pa.array(nodes["value"], mask=is_leaf),
-        "gain": pa.array(nodes["gain"], mask=is_leaf),
-        "leaf_value": pa.array(nodes["value"], mask=~is_leaf),
-    }
-    offsets = np.cumsum([0, *(len(ensemble.nodes) for ensemble in ensembles)], dtype=np.int32)
-    return {
-        "base_score": pa.array([ensemble.base_score for ensemble in ensembles]),
-        "tree_weight": pa.array([ensemble.tree_weight for ensemble in ensembles]),
-        "nodes": pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields.values(), list(fields))),
-    }
+    records = np.zeros(len(nodes), NODE)
+    records["tree_no"], records["node_no"] = nodes.field("tree_no"), nodes.field("node_no")
+    records["feature"] = feature.fill_null(LEAF)
+    records["value"] = pc.if_else(feature.is_null(), nodes.field("leaf_value"), nodes.field("threshold"))
+    return records
+
+
+def pack_nodes(records: np.ndarray, feature_names: Sequence[str]) -> bytes:
+    is_leaf = records["feature"] == LEAF
+    rows = pa.record_batch({
+        "tree_no": records["tree_no"],
+        "node_no": records["node_no"],
+        "feature": pa.DictionaryArray.from_arrays(records["feature"].astype(np.int16), feature_names, mask=is_leaf),
+        "threshold": pa.array(records["value"] * ~is_leaf, mask=is_leaf),
+        "gain": pa.array(records["gain"].astype(np.float32) * ~is_leaf, mask=is_leaf),
+        "leaf_value": pa.array(records["value"] * is_leaf, mask=~is_leaf),
+    })
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_nodes(packed: pa.BinaryScalar) -> pa.StructArray:
+    stream = pa.ipc.open_stream(packed.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False))
+    return stream.read_next_batch().to_struct_array()
+
+
+def read_ensembles(models: pa.RecordBatch, feature_names: Sequence[str]) -> Iterator[Ensemble]:
+    """The models of a batch with the columns ``base_score``, ``tree_weight`` and ``nodes``, one at a time."""
+    nodes = models["nodes"]
+    if pa.types.is_list(nodes.type):
+        records = _split_like(nodes, _records(nodes.flatten(), feature_names))
+    else:
+        records = (_records(unpack_nodes(packed), feature_names) for packed in nodes)
+    return map(Ensemble, models["base_score"].to_pylist(), models["tree_weight"].to_pylist(), records)

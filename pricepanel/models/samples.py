@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.operators.features import DEFAULT_FEATURES, FeatureSet
+from pricepanel.operators.series import by_stock
 from pricepanel.operators.splits import fold_bounds
 
 
 def pack_days(rows: DataFrame, features: FeatureSet = DEFAULT_FEATURES) -> DataFrame:
     """One row per stock with its ``days`` in date order, each a struct of date, close and features."""
     day = F.struct("trade_date", "close_price", *features.names)
-    return rows.repartition("stock").groupBy("stock").agg(F.sort_array(F.collect_list(day)).alias("days"))
+    return by_stock(rows).groupBy("stock").agg(F.sort_array(F.collect_list(day)).alias("days"))
+
+
+def beside(samples: DataFrame, rows: DataFrame) -> DataFrame:
+    """Join samples to their stock's ``rows``. Spark underestimates arrays, so it is kept from broadcasting them."""
+    return samples.hint("merge").join(rows, "stock")
 
 
 def hold_out(samples: DataFrame, test_rows: int, least_train_rows: int) -> DataFrame:

@@ -6,10 +6,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BinaryType, DataType
 
-from pricepanel.models.ensemble import matrices, read_ensembles
+from pricepanel.models.ensemble import matrices, read_ensembles, unpack_nodes
 from pricepanel.operators.features import DEFAULT_FEATURES, FeatureSet
 from pricepanel.operators.forecasting import check_ma_mode, features_after
+from pricepanel.sources.schemas import NODES
 
 MODEL_COLUMNS = ("base_score", "tree_weight", "nodes")
 
@@ -49,18 +52,16 @@ def predicted_days(rows: DataFrame, days: str, *keys: str) -> DataFrame:
     return pairs.withColumn("actual", F.col("day.close_price"))
 
 
-def error_curves(models: DataFrame, features: FeatureSet = DEFAULT_FEATURES) -> DataFrame:
+def error_curves(models: DataFrame, keys: Sequence[str], features: FeatureSet = DEFAULT_FEATURES) -> DataFrame:
     """One row per boosted model and number of ``rounds``: the ``rmse`` of that many trees on the row's ``days``."""
 
     def curves(rows):
         pairs = zip(read_ensembles(rows, features.names), matrices(rows["days"], (*features.names, "close_price")))
         return [np.sqrt(np.square(ensemble.staged_predictions(days[:-1]) - days[-1]).mean(axis=1)) for ensemble, days in pairs]
 
-    traced = models.select(
-        "stock", "model_id", F.size("days").cast("bigint").alias("scored_rows"), _per_model(curves, "days").alias("curve")
-    )
+    traced = models.select(*keys, F.size("days").cast("bigint").alias("scored_rows"), _per_model(curves, "days").alias("curve"))
     points = traced.select("*", F.posexplode("curve").alias("index", "rmse"))
-    return points.select("stock", (F.col("index") + 1).alias("rounds"), "model_id", "scored_rows", "rmse")
+    return points.select(*keys, (F.col("index") + 1).alias("rounds"), "scored_rows", "rmse")
 
 
 def forecast_recursively(models: DataFrame, ma_mode: str, features: FeatureSet = DEFAULT_FEATURES) -> DataFrame:
@@ -100,9 +101,22 @@ def forecast_recursively(models: DataFrame, ma_mode: str, features: FeatureSet =
     return steps.withColumns(outcome).drop("closes", "dates", "path", "known", "index")
 
 
+def with_node_rows(models: DataFrame) -> DataFrame:
+    """The models with their ``nodes`` as an array of structs, for inspecting or exporting packed ones."""
+    if models.schema["nodes"].dataType != BinaryType():
+        return models
+    node_type = to_arrow_type(DataType.fromDDL(NODES).elementType)
+
+    def expand(packed: pa.Array) -> pa.Array:
+        nodes = [unpack_nodes(model).cast(node_type) for model in packed]
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, nodes)]), pa.concat_arrays(nodes))
+
+    return models.withColumn("nodes", F.arrow_udf(expand, NODES)("nodes"))
+
+
 def split_gains(models: DataFrame) -> DataFrame:
     """Per model and feature that it splits on: the number and gain of those splits, and the share in mean gain."""
-    nodes = models.select(
+    nodes = with_node_rows(models).select(
         "model_id",
         "stock",
         F.upper("model_type").alias("model_type"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.dates import bar_start, venue_time
 from pricepanel.functions.numbers import is_finite
 from pricepanel.functions.symbols import stock_of_listing
-from pricepanel.operators.series import latest, trailing_period
+from pricepanel.operators.series import by_stock, latest, trailing_period
 
 # Names of the long bar intervals and the calendar unit of each.
 CALENDAR_INTERVALS = {"1wk": "week", "1mo": "month", "3mo": "quarter"}
@@ -79,7 +79,7 @@ def calendar_bars(closes: DataFrame) -> DataFrame:
         for name, unit in CALENDAR_INTERVALS.items()
     ]
     return (
-        closes.repartition("stock")
+        by_stock(closes)
         .select("*", F.inline(F.array(*periods)))
         .groupBy("stock", "bar_interval", "period_start")
         .agg(

@@ -1,10 +1,10 @@
 """How each stock's closes depend on their own past: differences, seasonality and autocorrelation."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.numbers import zero_if_noise
-from pricepanel.operators.series import by_date, whole
+from pricepanel.operators.series import by_date, by_stock, whole
 
 # Two-sided 95 percent point of the normal distribution.
 CONFIDENCE_Z = 1.96
@@ -29,12 +29,12 @@ def decompose(closes: DataFrame, period: int) -> DataFrame:
     """
     if period < 2:
         raise ValueError(f"The seasonal period must be at least 2 rows, got {period}")
-    window, observed, reach = by_date(), F.col("observed"), (period - 1) // 2
-    centred_sum = F.sum(observed).over(window.rowsBetween(-reach, reach))
-    if period % 2 == 0:
-        centred_sum += (F.lag(observed, reach + 1).over(window) + F.lead(observed, reach + 1).over(window)) / 2
-    trended = closes.withColumnRenamed("close_price", "observed").withColumns({
-        "trend": centred_sum / period,
+    window, observed, reach = by_date(), F.col("observed"), period // 2
+    # Null near either end of the series, which makes the trend null there too.
+    ends = F.lag(observed, reach).over(window) + F.lead(observed, reach).over(window)
+    surplus = ends * (0.0 if period % 2 else 0.5)
+    trended = by_stock(closes).withColumnRenamed("close_price", "observed").withColumns({
+        "trend": (F.sum(observed).over(window.rowsBetween(-reach, reach)) - surplus) / period,
         "phase": (F.row_number().over(window) - 1) % period,
         "n": F.count("*").over(whole(window)),
     })
@@ -61,7 +61,7 @@ def correlograms(closes: DataFrame, max_lag: int) -> DataFrame:
         raise ValueError(f"At least one lag is needed, got {max_lag}")
     window, close, lags = by_date(), F.col("close_price"), range(1, max_lag + 1)
     earlier_closes = {f"lag_{lag}": F.lag(close, lag).over(window) for lag in lags}
-    paired = closes.withColumns({"mean": F.avg(close).over(whole(window))} | earlier_closes)
+    paired = by_stock(closes).withColumns({"mean": F.avg(close).over(whole(window))} | earlier_closes)
     mean = F.col("mean")
     centred = close - mean
     sums = paired.groupBy("stock").agg(

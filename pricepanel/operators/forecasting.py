@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.dates import business_days_after
 from pricepanel.functions.numbers import zero_if_noise
 from pricepanel.operators.features import DEFAULT_FEATURES, FeatureSet
-from pricepanel.operators.series import by_date, last_rows
+from pricepanel.operators.series import by_date, by_stock, last_rows
 
 MA_MODES = ("plain", "doubled")
 
@@ -119,7 +119,7 @@ def walk_forward_errors(prices: DataFrame, steps: int, predictors: Mapping[str,
     window = by_date()
     around = {f"back_{age}": F.lag("price", age).over(window) for age in (1, 2)}
     around |= {f"actual_{step}": F.lead("price", step).over(window) for step in range(1, steps + 1)}
-    origins = prices.withColumns(around).dropna(subset=["back_2", f"actual_{steps}"])
+    origins = by_stock(prices).withColumns(around).dropna(subset=["back_2", f"actual_{steps}"])
 
     paths = {name: [F.col("back_2"), F.col("back_1"), F.col("price")] for name in predictors}
     totals = []

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.numbers import finite_or_null, is_finite, whole_cents
 from pricepanel.functions.symbols import stock_of_symbol
+from pricepanel.session import task_count
 
 
 def by_date(*keys: str) -> WindowSpec:
@@ -33,6 +34,11 @@ def earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def by_stock(rows: DataFrame) -> DataFrame:
+    """Shuffle daily rows to their stock once, over all tasks; later per-stock steps reuse that placement."""
+    return rows.repartition(task_count(rows.sparkSession), "stock")
+
+
 def daily_closes(prices: DataFrame) -> DataFrame:
     """One row per stock and day. A close that is not finite becomes null but keeps its row."""
     return prices.select("stock", "trade_date", finite_or_null("close_price").alias("close_price")).distinct()

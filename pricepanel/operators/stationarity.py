@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.distributions import normal_cdf, polynomial
 from pricepanel.functions.numbers import zero_if_noise
+from pricepanel.operators.series import by_stock
 
 MIN_VALUES = 30
 SIGNIFICANCE = 0.05
@@ -63,7 +64,7 @@ def unit_roots(closes: DataFrame) -> DataFrame:
 
     Spark assembles the series and judges the statistic; only the least-squares step runs in NumPy.
     """
-    levels = closes.repartition("stock").groupBy("stock").agg(
+    levels = by_stock(closes).groupBy("stock").agg(
         F.sort_array(F.collect_list(F.struct("trade_date", "close_price")))["close_price"].alias("level")
     )
     steps = F.size("level") - 1

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricepanel.functions.numbers import NOISE
-from pricepanel.operators.series import by_date, earlier, so_far, whole
+from pricepanel.operators.series import by_date, by_stock, earlier, so_far, whole
 from pricepanel.operators.skew import sliced_window
 
 BUY, SELL = "BUY", "SELL"
@@ -55,7 +55,7 @@ def action_over(window: WindowSpec) -> Column:
 def with_trailing_cents(prices: DataFrame, sizes: Iterable[int]) -> DataFrame:
     """Add ``cents_<size>``, the trailing sum, as a difference of running totals: one cost for any size."""
     window = by_date()
-    totalled = prices.withColumn("total", F.sum("cents").over(so_far(window)))
+    totalled = by_stock(prices).withColumn("total", F.sum("cents").over(so_far(window)))
     before = F.col("total") - F.col("cents")
     sums = {f"cents_{size}": F.col("total") - F.lag(before, size - 1).over(window) for size in sizes}
     return totalled.withColumns(sums).drop("total")

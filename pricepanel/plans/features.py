@@ -20,7 +20,8 @@ def build_feature_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feature_names: Sequence[str] = FEATURE_NAMES
 ) -> DataFrame:
     """Replace ``features``: the close and the listed features of every stock and day that has them all."""
-    rows = feature_rows(read_input(spark, data_dir, "raw_prices"), FeatureSet(feature_names))
+    features = FeatureSet(feature_names)
+    rows = feature_rows(read_input(spark, data_dir, "raw_prices"), features)
     return Warehouse(spark, out_dir).features.replace(rows)
 
 

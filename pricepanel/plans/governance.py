@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.models.samples import pack_days
+from pricepanel.models.samples import beside, pack_days
 from pricepanel.models.scoring import error_curves
 from pricepanel.models.settings import BOOSTED, BOOSTING_SETTINGS, REGISTRY_SETTINGS, with_settings
 from pricepanel.models.training import fit_models, save_models
@@ -103,10 +103,11 @@ def train_and_register(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     fitted = fit_models(with_settings(samples, [REGISTRY_SETTINGS]))
     models = save_models(store.saved_models, fitted, slot=F.col("run_id"), taken_ids=before)
-    curves = store.table("training_curves").append(error_curves(models.join(samples, ["stock", "run_id"])))
+    curves = error_curves(beside(samples.drop("run_id"), models), ("run_id", "stock"))
+    curves = store.keyed("training_curves", ("run_id", "rounds")).upsert(curves)
 
-    final = curves.groupBy("model_id").agg(F.max("scored_rows").alias("train_rows"), F.max_by("rmse", "rounds").alias("train_rmse"))
-    runs = models.join(final, "model_id").select(
+    final = curves.groupBy("run_id").agg(F.max("scored_rows").alias("train_rows"), F.max_by("rmse", "rounds").alias("train_rmse"))
+    runs = models.join(final, "run_id").select(
         "run_id",
         "stock",
         "model_id",

@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # No stream here emits rows on a watermark alone, so batches without data would only cost time.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Recording a Python call site for every column expression slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -51,7 +53,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for stages whose cost lies in computing, which must not be coalesced by their bytes."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, None) or 1) for name in settings))
 
 
 def run_together(spark: SparkSession, action: Callable, items: Collection) -> list:

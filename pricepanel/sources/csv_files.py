@@ -20,15 +20,25 @@ FORECAST_NUMBERS = ("close_lag_1", "close_lag_2", "close_ma_3", "forecast")
 
 
 def land_files(archive: DataFrame, folder: str) -> None:
-    """Unpack archived texts (``file_id``, ``file_text``) into a new folder, one file under each id."""
-    texts = archive.where(F.col("file_text") != "").select("file_id", "file_text")
-    texts.repartition(task_count(archive.sparkSession), "file_id").write.partitionBy("file_id").text(folder)
+    """Unpack archived texts (``file_id``, ``file_text``) into a new folder, one file under each id.
+
+    The ids are grouped in shards, so that no directory grows too large and each is listed by one task.
+    """
+    tasks = task_count(archive.sparkSession)
+    texts = archive.where(F.col("file_text") != "").select(F.pmod("file_id", 5 * tasks).alias("shard"), "file_id", "file_text")
+    texts.repartition(tasks, "shard").write.partitionBy("shard", "file_id").text(folder)
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files written by ``land_files``, without the line break that the text writer adds to each."""
-    files = spark.read.schema("value string, file_id bigint").text(folder, wholetext=True)
-    return files.select("file_id", F.left("value", F.length("value") - 1).alias("file_text"))
+    file_id = F.regexp_extract("file_id", r"/file_id=(-?[0-9]+)/[^/]*$", 1).cast("bigint")
+    return read_files(spark, folder).withColumns({"file_id": file_id, "file_text": F.left("file_text", F.length("file_text") - 1)})
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under a folder, ready for the parsers, with its path as ``file_id``."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("file_text"))
 
 
 def _lines(files: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -47,7 +57,7 @@ def _lines(files: DataFrame, names: Sequence[str]) -> DataFrame:
             F.size("header").alias("width"),
             F.struct(*(F.array_position("header", name).cast("int").alias(name) for name in names)).alias("place"),
         )
-        .select("file_id", "width", "place", F.posexplode("lines").alias("line_index", "line"))
+        .select("file_id", "width", "place", F.posexplode_outer("lines").alias("line_index", "line"))
         .where((F.col("line_index") > 0) & (F.col("line") != ""))
         .withColumn("fields", F.split("line", ","))
     )

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,15 +27,11 @@ class Commit(NamedTuple):
     path: str
 
 
-def hadoop_path(spark: SparkSession, path: str):
-    """The file system of ``path`` and its handle there, resolved with the session's storage settings."""
-    handle = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return handle.getFileSystem(spark._jsc.hadoopConfiguration()), handle
-
-
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, handle = hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(handle) or []]
+    """The paths that match a glob, on whichever file system the session resolves it to."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
+    return [status.getPath().toString() for status in found or []]
 
 
 class Table:
@@ -104,12 +100,11 @@ class Table:
     def _combine(self, commits: list[Commit]) -> DataFrame:
         return self._load([commit.path for commit in commits])
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         schema = self.schema or self._written_schema
         return self.spark.read.schema(schema) if schema else self.spark.read
 
-    @staticmethod
-    def _writer(rows: DataFrame):
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
     def _load(self, paths: list[str]) -> DataFrame:
@@ -180,16 +175,15 @@ class PartitionedTable(Table):
         seen, parts = set(), []
         for commit in reversed(commits):
             folders = {path.rpartition("/")[2] for path in matching_paths(self.spark, f"{commit.path}/part_value=*")}
-            if current := [f"{commit.path}/{folder}" for folder in sorted(folders - seen)]:
-                parts.extend(current)
+            parts += [f"{commit.path}/{folder}" for folder in sorted(folders - seen)]
             seen |= folders
         return self._load(parts or [commits[-1].path])
 
     def _load(self, paths: list[str]) -> DataFrame:
         return self._reader().option("recursiveFileLookup", True).parquet(*paths)
 
-    def _save(self, rows: DataFrame, path: str) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # The files keep the column itself, so that folders of different writes can be read in one scan.
         # Unlike repartitioning, rebalancing splits a partition that is too large for one task.
         spread = rows.hint("rebalance", self.column).withColumn("part_value", F.col(self.column))
-        self._writer(spread).partitionBy("part_value").parquet(path)
+        return super()._writer(spread).partitionBy("part_value")

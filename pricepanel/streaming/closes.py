@@ -7,7 +7,7 @@ for lateness, so what has to be remembered lies in tables under ``state/`` rathe
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,7 +21,7 @@ from pricepanel.operators.features import DEFAULT_FEATURES, FeatureSet
 from pricepanel.operators.series import daily_closes, last_rows, observed_closes
 from pricepanel.sources.tables import KeyedTable, Table
 from pricepanel.sources.warehouse import Warehouse, read_input
-from pricepanel.streaming.feeds import DELIVERIES, for_each_batch, on_dates_of, replay
+from pricepanel.streaming.feeds import DELIVERIES, for_each_batch, replay, within_range_of
 
 PRICE_FEATURES = FeatureSet([*DEFAULT_FEATURES.lags, *DEFAULT_FEATURES.averages])
 
@@ -31,22 +31,22 @@ TAILS = "stock string, days array<struct<trade_date: date, close_price: double>>
 NEXT_DAY = "stock string, model_type string, last_date date, trade_date date, forecast double"
 
 
-def _append_new_days(table: Table, batch: DataFrame, closes: DataFrame, label: str) -> DataFrame:
+def _append_new_days(table: Table, closes: DataFrame, in_range: Column, label: str) -> DataFrame:
     """Append those of a batch's ``closes`` whose stock and day the table lacks, and return them."""
-    return table.append(closes.join(on_dates_of(table.read(), batch, "trade_date"), STOCK_DAY, "left_anti"), label)
+    return table.append(closes.join(table.read().where(in_range), STOCK_DAY, "left_anti"), label)
 
 
-def _live_features(store: Warehouse) -> KeyedTable:
+def live_features(store: Warehouse) -> KeyedTable:
     return store.keyed("live_features", STOCK_DAY, ", ".join([CLOSES, *(f"{name} double" for name in PRICE_FEATURES.names)]))
 
 
 def feature_writer(prices: DataFrame, store: Warehouse) -> DataStreamWriter:
     """Keep ``live_features`` current. A late day rewrites, or removes, the rows that look back to it."""
-    closes, features = store.table("state/feature_closes", CLOSES), _live_features(store)
+    closes, features = store.table("state/feature_closes", CLOSES), live_features(store)
 
     def apply(batch, label):
         earlier = closes.read()
-        arrivals = _append_new_days(closes, batch, daily_closes(batch), label)
+        arrivals = _append_new_days(closes, daily_closes(batch), within_range_of(batch, "trade_date"), label)
         features.upsert(affected_features(earlier, arrivals, PRICE_FEATURES), label)
 
     return for_each_batch(prices, store, "features", apply)
@@ -56,10 +56,10 @@ def stream_feature_rows(spark: SparkSession, data_dir: str, out_dir: str | None
     """Lag and moving-average features, maintained as daily closes arrive and corrected when one comes late."""
     store = Warehouse(spark, out_dir)
     replay(store, data_dir, feature_writer, {"prices": "raw_prices"}, deliveries)
-    return _live_features(store).read()
+    return live_features(store).read()
 
 
-def _next_day_forecasts(store: Warehouse) -> KeyedTable:
+def next_day_forecasts(store: Warehouse) -> KeyedTable:
     return store.keyed("next_day_forecasts", ("stock", "model_type"), NEXT_DAY)
 
 
@@ -78,7 +78,7 @@ def next_day_writer(prices: DataFrame, models: DataFrame, store: Warehouse) -> D
         rounded = F.transform("closes", lambda close: round_half_even(close, 2))
         ready = origins.withColumns({"closes": rounded, "dates": F.slice(business_days_after("last_date", 3), 1, 1)})
         forecasts = forecast_recursively(ready.join(newest_models(models), "stock"), "plain")
-        _next_day_forecasts(store).upsert(forecasts.select("stock", "model_type", "last_date", "trade_date", "forecast"), label)
+        next_day_forecasts(store).upsert(forecasts.select("stock", "model_type", "last_date", "trade_date", "forecast"), label)
 
     return for_each_batch(prices, store, "next_day", apply)
 
@@ -90,10 +90,10 @@ def stream_next_day_forecast(
     store = Warehouse(spark, out_dir)
     job = partial(next_day_writer, models=read_input(spark, data_dir, "saved_models"))
     replay(store, data_dir, job, {"prices": "raw_prices"}, deliveries)
-    return _next_day_forecasts(store).read()
+    return next_day_forecasts(store).read()
 
 
-def _live_performance(store: Warehouse) -> Table:
+def live_performance(store: Warehouse) -> Table:
     return store.table("live_performance", f"{FORECASTS}, actual double, abs_error double")
 
 
@@ -104,12 +104,13 @@ def scoring_writer(forecasts: DataFrame, prices: DataFrame, store: Warehouse) ->
     ahead = usable_forecasts(forecasts).where(F.col("run_date") < F.col("trade_date"))
 
     def apply(batch, label):
-        waiting = on_dates_of(seen_forecasts.read(without=label), batch, "trade_date")
-        new_actuals = _append_new_days(seen_actuals, batch, actuals(batch), label)
+        in_range = within_range_of(batch, "trade_date")
+        waiting = seen_forecasts.read(without=label).where(in_range)
+        new_actuals = _append_new_days(seen_actuals, actuals(batch), in_range, label)
         new_forecasts = seen_forecasts.append(batch.where(F.col("forecast_id").isNotNull()).drop("close_price"), label)
-        all_actuals = on_dates_of(seen_actuals.read(), batch, "trade_date")
+        all_actuals = seen_actuals.read().where(in_range)
         pairs = new_forecasts.join(all_actuals, STOCK_DAY).unionByName(waiting.join(new_actuals, STOCK_DAY))
-        _live_performance(store).append(pairs.withColumn("abs_error", absolute_error()), label)
+        live_performance(store).append(pairs.withColumn("abs_error", absolute_error()), label)
 
     return for_each_batch(ahead.unionByName(prices, allowMissingColumns=True), store, "scoring", apply)
 
@@ -120,4 +121,4 @@ def stream_forecast_scoring(
     """Every forecast scored as soon as both it and its day's close have arrived, whichever comes first."""
     store = Warehouse(spark, out_dir)
     replay(store, data_dir, scoring_writer, {"forecasts": "forecast_log", "prices": "raw_prices"}, deliveries)
-    return _live_performance(store).read()
+    return live_performance(store).read()

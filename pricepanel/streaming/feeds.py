@@ -33,14 +33,13 @@ def for_each_batch(stream: DataFrame, store: Warehouse, job: str, apply: Callabl
     return writer.foreachBatch(lambda batch, batch_id: apply(batch, f"{job}-{batch_id}"))
 
 
-def on_dates_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows within the batch's range of a time column.
+def within_range_of(batch: DataFrame, column: str) -> Column:
+    """A filter for the stored rows that lie within the batch's range of a time column.
 
-    The bounds are fetched as two literals, which lets the scan skip the files of all other days.
+    The bounds are fetched as two literals, which lets a scan skip the files of all other days.
     """
-    first, last = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    time_type = batch.schema[column].dataType
-    return stored.where(F.col(column).between(F.lit(first).cast(time_type), F.lit(last).cast(time_type)))
+    bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.col(column).between(*(F.lit(bound).cast(batch.schema[column].dataType) for bound in bounds))
 
 
 def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
@@ -52,21 +51,27 @@ def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
     return sum(((day > limit).cast("int") for limit in limits or []), F.lit(0))
 
 
+def _stage(store: Warehouse, data_dir: str, name: str, deliveries: int) -> str:
+    """Write an archived input, once, as a folder of files per delivery, and return the folder above them."""
+    inbox = store.partitioned(f"inbox/{name}", "delivery")
+    if not inbox.exists():
+        rows = read_input(store.spark, data_dir, name)
+        inbox.replace(rows.withColumn("delivery", _delivery_number(rows, ARRIVAL_ORDER[name], deliveries)))
+    return inbox.commits()[-1].path
+
+
 def replay(
     store: Warehouse, data_dir: str, job: Callable[..., DataStreamWriter], feeds: Mapping[str, str], deliveries: int
 ) -> None:
     """Feed archived input tables to a streaming job in order of arrival, as for a backfill.
 
-    ``feeds`` maps the job's stream arguments to input names. Each delivery lands in the warehouse's
-    inbox, and the job is then run from its checkpoint until it has caught up.
+    ``feeds`` maps the job's stream arguments to input names. The job is shown one more delivery at a
+    time and run from its checkpoint until it has caught up.
     """
     if deliveries < 1:
         raise ValueError(f"At least one delivery is needed, got {deliveries}")
-    spark = store.spark
-    archives = {name: read_input(spark, data_dir, name) for name in feeds.values()}
-    numbers = {name: _delivery_number(rows, ARRIVAL_ORDER[name], deliveries) for name, rows in archives.items()}
-    for delivery in range(deliveries):
-        for name, rows in archives.items():
-            store.table(f"inbox/{name}").append(rows.where(numbers[name] == delivery), f"delivery-{delivery}")
-        streams = {argument: read_feed(spark, store.path(f"inbox/{name}/*"), name) for argument, name in feeds.items()}
+    folders = {name: _stage(store, data_dir, name, deliveries) for name in feeds.values()}
+    for arrived in range(1, deliveries + 1):
+        numbers = "*" if arrived == deliveries else "{" + ",".join(map(str, range(arrived))) + "}"
+        streams = {key: read_feed(store.spark, f"{folders[name]}/*={numbers}", name) for key, name in feeds.items()}
         job(**streams, store=store).trigger(availableNow=True).start().awaitTermination()

@@ -20,7 +20,7 @@ from pricepanel.operators.trading import check_windows, signals_only, with_actio
 from pricepanel.session import materialize
 from pricepanel.sources.tables import KeyedTable
 from pricepanel.sources.warehouse import Warehouse, read_input
-from pricepanel.streaming.feeds import DELIVERIES, for_each_batch, on_dates_of, replay
+from pricepanel.streaming.feeds import DELIVERIES, for_each_batch, replay, within_range_of
 
 LATE_AFTER_MINUTES = 60
 
@@ -36,11 +36,11 @@ def _is_late() -> Column:
 
 def _merge_closes(table: KeyedTable, ticks: DataFrame, closes: DataFrame, label: str) -> DataFrame:
     """Upsert those of a batch's ``closes`` that come from a later tick than the stored one, and return them."""
-    stored = on_dates_of(table.read(), with_trade_date(ticks), "trade_date")
+    stored = table.read().where(within_range_of(with_trade_date(ticks), "trade_date"))
     return table.upsert(outranking(closes, stored, STOCK_DAY, rank=("quoted_at", "tick_id")).drop("stored"), label)
 
 
-def _watched_closes(store: Warehouse) -> KeyedTable:
+def live_closes(store: Warehouse) -> KeyedTable:
     return store.keyed("live_closes", STOCK_DAY, CLOSES)
 
 
@@ -48,7 +48,7 @@ def daily_close_writer(ticks: DataFrame, watchlist: DataFrame, store: Warehouse)
     """Keep ``live_closes``, the closing tick of each watched stock and day, current."""
 
     def apply(batch, label):
-        _merge_closes(_watched_closes(store), batch, daily_bars(batch).join(watched_stocks(watchlist), "stock"), label)
+        _merge_closes(live_closes(store), batch, daily_bars(batch).join(watched_stocks(watchlist), "stock"), label)
 
     return for_each_batch(ticks, store, "daily_closes", apply)
 
@@ -58,17 +58,17 @@ def stream_daily_closes(spark: SparkSession, data_dir: str, out_dir: str | None
     store = Warehouse(spark, out_dir)
     job = partial(daily_close_writer, watchlist=read_input(spark, data_dir, "watchlist"))
     replay(store, data_dir, job, {"ticks": "price_ticks"}, deliveries)
-    return _watched_closes(store).read()
+    return live_closes(store).read()
 
 
-def _signals(store: Warehouse) -> KeyedTable:
+def live_signals(store: Warehouse) -> KeyedTable:
     return store.keyed("live_signals", STOCK_DAY, SIGNALS)
 
 
 def signal_writer(ticks: DataFrame, store: Warehouse, short: int = SHORT_WINDOW, long: int = LONG_WINDOW) -> DataStreamWriter:
     """Keep ``live_signals`` current: stocks with a changed close are re-examined, and only differences are written."""
     check_windows(short, long)
-    closes, signals = store.keyed("state/signal_closes", STOCK_DAY, CLOSES), _signals(store)
+    closes, signals = store.keyed("state/signal_closes", STOCK_DAY, CLOSES), live_signals(store)
 
     def apply(batch, label):
         touched = _merge_closes(closes, batch, daily_bars(batch), label).select("stock")
@@ -85,10 +85,10 @@ def stream_crossover_signals(
     """Daily buy and sell signals from the quote feed, withdrawn again when a later quote overturns them."""
     store = Warehouse(spark, out_dir)
     replay(store, data_dir, signal_writer, {"ticks": "price_ticks"}, deliveries)
-    return _signals(store).read()
+    return live_signals(store).read()
 
 
-def _hourly_bars(store: Warehouse) -> KeyedTable:
+def hourly_bars(store: Warehouse) -> KeyedTable:
     return store.keyed("hourly_bars", ("stock", "hour_start"), HOURLY_BARS)
 
 
@@ -98,7 +98,7 @@ def hourly_bar_writer(ticks: DataFrame, store: Warehouse, disorder: str = "1 hou
     The feed must come in order of publication, give or take ``disorder``. A redelivery repeats the
     time of first publication, so ids need to be remembered only that long.
     """
-    bars, late = _hourly_bars(store), store.table("late_ticks")
+    bars, late = hourly_bars(store), store.table("late_ticks")
     timed = priced_ticks(ticks).withColumn("published", utc_instant("published_at")).withWatermark("published", disorder)
     first_deliveries = timed.dropDuplicates(["tick_id", "published"]).drop("published")
 
@@ -106,7 +106,7 @@ def hourly_bar_writer(ticks: DataFrame, store: Warehouse, disorder: str = "1 hou
         batch = materialize(batch)
         late.append(batch.where(_is_late()), label)
         fresh = batch.where(~_is_late()).withColumns({"hour_start": bar_start("quoted_at", 60), "ticks": F.lit(1), "fresh": F.lit(True)})
-        stored = on_dates_of(bars.read(), fresh, "hour_start").withColumnRenamed("close_price", "price")
+        stored = bars.read().where(within_range_of(fresh, "hour_start")).withColumnRenamed("close_price", "price")
         merged = fresh.unionByName(stored, allowMissingColumns=True).groupBy(bars.keys).agg(
             closing_tick(), F.sum("ticks").alias("ticks"), F.bool_or("fresh").alias("changed")
         )
@@ -119,10 +119,10 @@ def stream_hourly_bars(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Hourly bars from the quote feed, without redeliveries and with late quotes set aside."""
     store = Warehouse(spark, out_dir)
     replay(store, data_dir, hourly_bar_writer, {"ticks": "price_ticks"}, deliveries)
-    return _hourly_bars(store).read().drop("quoted_at", "tick_id")
+    return hourly_bars(store).read().drop("quoted_at", "tick_id")
 
 
-def _feed_quality(store: Warehouse) -> KeyedTable:
+def feed_quality(store: Warehouse) -> KeyedTable:
     return store.keyed("feed_quality", ("published_date",), f"published_date date, {TICK_COUNTS}")
 
 
@@ -132,7 +132,7 @@ def feed_quality_writer(ticks: DataFrame, store: Warehouse) -> DataStreamWriter:
     Exact counts have to remember every tick. They are kept as one bit each, in words of 64 neighbouring
     ids: a redelivery sets a bit that is already set, and words combine before any shuffle.
     """
-    counts = _feed_quality(store)
+    counts = feed_quality(store)
     words = store.keyed("state/tick_bits", ("published_date", "word_no"), f"published_date date, word_no bigint, {TICK_COUNTS}")
     price, bit = F.col("price"), F.expr("shiftleft(1L, int(tick_id & 63))")
     kinds = {"ticks": F.lit(True), "missing_prices": price.isNull() | F.isnan(price), "zero_prices": price == 0, "late_ticks": _is_late()}
@@ -144,7 +144,8 @@ def feed_quality_writer(ticks: DataFrame, store: Warehouse) -> DataStreamWriter:
             F.lit(1).alias("deliveries"),
             *(F.when(is_kind, bit).otherwise(0).alias(name) for name, is_kind in kinds.items()),
         )
-        merged = fresh.unionByName(on_dates_of(words.read(), fresh, "published_date")).groupBy(words.keys).agg(
+        stored = words.read().where(within_range_of(fresh, "published_date"))
+        merged = fresh.unionByName(stored).groupBy(words.keys).agg(
             F.sum("deliveries").alias("deliveries"), *(F.bit_or(name).alias(name) for name in kinds)
         )
         days = words.upsert(merged, label).groupBy("published_date").agg(
@@ -159,4 +160,4 @@ def stream_feed_quality(spark: SparkSession, data_dir: str, out_dir: str | None
     """The feed's reliability per day of publication: deliveries, distinct ticks, and missing, zero and late ones."""
     store = Warehouse(spark, out_dir)
     replay(store, data_dir, feed_quality_writer, {"ticks": "price_ticks"}, deliveries)
-    return _feed_quality(store).read()
+    return feed_quality(store).read()

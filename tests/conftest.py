@@ -1,8 +1,10 @@
+import contextlib
 import os
 
 import pytest
 
 from pricepanel.session import build_session
+from pricepanel.sources.tables import Table
 from tests.market import awkward_tables, write_tables
 
 
@@ -53,3 +55,26 @@ def make_market(tmp_path_factory):
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def crash_while_writing(monkeypatch):
+    """A context in which a write to the named table dies with its files on disk but unmarked, and the job with it."""
+
+    @contextlib.contextmanager
+    def crashing(table_name, spare=0):
+        save, writes = Table._save, []
+
+        def save_and_die(table, rows, path):
+            save(table, rows, path)
+            if table.path.endswith(f"/{table_name}"):
+                writes.append(path)
+                if len(writes) > spare:
+                    os.remove(f"{path}/_SUCCESS")
+                    raise RuntimeError("simulated crash")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+            patch.setattr(Table, "_save", save_and_die)
+            yield
+
+    return crashing
