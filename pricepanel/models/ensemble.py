@@ -6,6 +6,7 @@ thousands of nodes each, which Spark would otherwise convert one by one on every
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -45,15 +46,16 @@ class Ensemble:
         return self.base_score + self.tree_weight * self._leaf_values(x).cumsum(axis=0)
 
 
-def _split_like(lists: pa.ListArray, flat: np.ndarray) -> list[np.ndarray]:
-    return np.split(flat, lists.value_lengths().to_numpy().cumsum(), axis=-1)[:-1]
+def _spans(lists: pa.ListArray) -> Iterator[slice]:
+    """Where each list lies among the flattened values."""
+    return starmap(slice, pairwise(accumulate(lists.value_lengths().to_pylist(), initial=0)))
 
 
-def matrices(days: pa.ListArray, names: Sequence[str]) -> list[np.ndarray]:
+def matrices(days: pa.ListArray, names: Sequence[str]) -> Iterator[np.ndarray]:
     """For each list of day structs, a matrix with one row for each of the named fields."""
-    fields = days.flatten()
-    flat = np.array([fields.field(name).to_numpy(zero_copy_only=False) for name in names], float)
-    return [np.ascontiguousarray(part) for part in _split_like(days, flat)]
+    flat = days.flatten()
+    fields = [flat.field(name).to_numpy(zero_copy_only=False) for name in names]
+    return (np.array([field[span] for field in fields], float) for span in _spans(days))
 
 
 def _records(nodes: pa.StructArray, feature_names: Sequence[str]) -> np.ndarray:
@@ -93,7 +95,8 @@ def read_ensembles(models: pa.RecordBatch, feature_names: Sequence[str]) -> Iter
     """The models of a batch with the columns ``base_score``, ``tree_weight`` and ``nodes``, one at a time."""
     nodes = models["nodes"]
     if pa.types.is_list(nodes.type):
-        records = _split_like(nodes, _records(nodes.flatten(), feature_names))
+        flat = _records(nodes.flatten(), feature_names)
+        records = (flat[span] for span in _spans(nodes))
     else:
         records = (_records(unpack_nodes(packed), feature_names) for packed in nodes)
     return map(Ensemble, models["base_score"].to_pylist(), models["tree_weight"].to_pylist(), records)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricepanel.defaults import CHART_DAYS, LONG_WINDOW, SHORT_WINDOW
 from pricepanel.functions.symbols import stock_of_symbol
 from pricepanel.models.settings import MODEL_TYPES
-from pricepanel.operators.series import by_date, so_far
+from pricepanel.operators.series import by_date, by_stock, so_far
 from pricepanel.operators.skew import salted_join
 from pricepanel.operators.trading import (
     action_over,
@@ -47,8 +47,8 @@ def check_requests(requests: DataFrame, prices: DataFrame) -> DataFrame:
         .when(F.col("known").isNull(), "unknown_stock")
         .otherwise("ok")
     )
-    # One row per stock is on the right, so adaptive execution can split a popular stock's requests.
-    return typed.join(known, "stock", "left").select("request_id", *STRATEGY, "start_date", status.alias("status"))
+    looked_up = salted_join(typed, known, ["stock"], spread_by=["request_id"], how="left")
+    return looked_up.select("request_id", *STRATEGY, "start_date", status.alias("status"))
 
 
 def strategy_signals(strategies: DataFrame, prices: DataFrame) -> DataFrame:
@@ -57,22 +57,25 @@ def strategy_signals(strategies: DataFrame, prices: DataFrame) -> DataFrame:
     Window frames cannot vary by row, so each stock's running totals are packed into one array, from
     which the sum of any length is two look-ups.
     """
-    totalled = prices.withColumn("total", F.sum("cents").over(so_far(by_date())))
-    series = totalled.groupBy("stock").agg(
-        F.sort_array(F.collect_list(F.struct("trade_date", "cents", "total"))).alias("days")
-    )
+    totalled = by_stock(prices).withColumn("total", F.sum("cents").over(so_far(by_date())))
+    days = F.sort_array(F.collect_list(F.struct("trade_date", "total")))
+    series = totalled.groupBy("stock").agg(days["trade_date"].alias("dates"), F.array_prepend(days["total"], 0.0).alias("totals"))
+    short, long, row_no = F.col("short_rows"), F.col("long_rows"), F.col("index") + 1
+
+    def sum_through(end, size):
+        return F.get("totals", end) - F.get("totals", end - size)
 
-    def trailing(size):
-        first = F.get("days", F.col("index") - size + 1)
-        return F.col("day.total") - first["total"] + first["cents"]
+    def side_at(end):
+        return side_of_sums(sum_through(end, short), short, sum_through(end, long), long)
 
-    short, long = F.col("short_rows"), F.col("long_rows")
-    sided = (
+    # A row on the same side as the row before it cannot be a signal, so it need not be sorted.
+    turns = (
         salted_join(strategies, series, ["stock"], spread_by=STRATEGY)
-        .select(*STRATEGY, "days", F.posexplode("days").alias("index", "day"))
-        .select(*STRATEGY, "day.trade_date", "day.cents", side_of_sums(trailing(short), short, trailing(long), long).alias("side"))
+        .select("*", F.posexplode_outer("dates").alias("index", "trade_date"))
+        .where(~side_at(row_no).eqNullSafe(side_at(row_no - 1)))
+        .select(*STRATEGY, "salt", "trade_date", sum_through(row_no, 1).alias("cents"), side_at(row_no).alias("side"))
     )
-    signalled = sided.withColumn("action", action_over(by_date("short_rows", "long_rows")))
+    signalled = turns.withColumn("action", action_over(by_date("salt", "short_rows", "long_rows")))
     return signals_only(signalled, *STRATEGY, "trade_date")
 
 
@@ -136,9 +139,10 @@ def _state_at_runs(runs: DataFrame, prices: DataFrame, short: int, long: int) ->
 def advice_per_run(forecasts: DataFrame, prices: DataFrame, short: int, long: int) -> DataFrame:
     """The first signal that each run's forecasts give when appended to the prices through its run date."""
     run = ("stock", "model_type", "run_date")
-    runs = forecasts.groupBy(*run).agg(F.sort_array(F.collect_list(F.struct("trade_date", "forecast"))).alias("path"))
+    paths = forecasts.groupBy(*run).agg(F.sort_array(F.collect_list(F.struct("trade_date", "forecast"))).alias("path"))
+    states = _state_at_runs(forecasts.select(*run).distinct(), prices, short, long)
     known = F.coalesce("tail", F.array().cast("array<double>"))
-    steps = _state_at_runs(runs, prices, short, long).select(
+    steps = paths.join(states.hint("merge"), list(run)).select(
         *run,
         "last_side",
         F.size(known).alias("known_rows"),

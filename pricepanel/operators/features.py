@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pricepanel.defaults import FEATURE_NAMES
-from pricepanel.functions.dates import CALENDAR_PARTS, bar_start
+from pricepanel.functions.dates import CALENDAR_PARTS
 from pricepanel.functions.numbers import round_half_even
 from pricepanel.operators.bars import distinct_ticks
 from pricepanel.operators.series import by_date, daily_closes
-from pricepanel.operators.skew import sliced_window
+from pricepanel.operators.skew import sliced_window, with_even_slices
 
 
 class FeatureSet:
@@ -68,10 +68,10 @@ def feature_rows(prices: DataFrame, features: FeatureSet = DEFAULT_FEATURES) ->
     return rows.select("trade_date", "stock", "close_price", *features.names)
 
 
-def tick_features(ticks: DataFrame, slice_minutes: int) -> DataFrame:
+def tick_features(ticks: DataFrame) -> DataFrame:
     """Two lags and the mean of the three preceding prices, for every quote that has three before it.
 
-    Quotes are not bounded by the calendar, so each stock is worked on in slices of ``slice_minutes``.
+    No calendar bounds a stock's quotes, so a busy stock is worked on in slices.
     """
 
     def columns(window):
@@ -81,6 +81,7 @@ def tick_features(ticks: DataFrame, slice_minutes: int) -> DataFrame:
             "price_ma_3": preceding_mean("price", 3, window),
         }
 
-    quotes = distinct_ticks(ticks, "quoted_at")
-    rows = sliced_window(quotes, ("quoted_at", "tick_id"), bar_start("quoted_at", slice_minutes), 3, columns)
-    return rows.where(F.col("price_ma_3").isNotNull())
+    order = ("quoted_at", "tick_id")
+    quotes = with_even_slices(distinct_ticks(ticks, "quoted_at"), order, like=ticks)
+    rows = sliced_window(quotes, order, F.col("slice_no"), 3, columns)
+    return rows.where(F.col("price_ma_3").isNotNull()).drop("slice_no")

@@ -66,9 +66,9 @@ def trailing_period(rows: DataFrame, days: int, last_date: Column | None = None)
     return rows.where(F.col("trade_date") > F.date_sub(latest(rows) if last_date is None else last_date, days))
 
 
-def last_rows(rows: DataFrame, count: int) -> DataFrame:
+def last_rows(rows: DataFrame, count: int, date: str = "trade_date") -> DataFrame:
     """Each stock's ``count`` latest rows. Spark applies the limit before the shuffle as well."""
-    newest_first = Window.partitionBy("stock").orderBy(F.desc("trade_date"))
+    newest_first = Window.partitionBy("stock").orderBy(F.desc(date))
     return rows.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= count).drop("age")
 
 

@@ -126,7 +126,8 @@ def exploratory_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The tables behind the conclusions are stored under ``exploration/``.
     """
-    closes = _closes(spark, data_dir)
+    store = Warehouse(spark, out_dir and f"{out_dir}/exploration")
+    closes = store.table("series").replace(_closes(spark, data_dir))
     analyses = {
         "summary": distribution.summarise_closes(closes),
         "outliers": distribution.outlying_days(closes_in_cents(closes)),
@@ -135,7 +136,7 @@ def exploratory_report(spark: SparkSession, data_dir: str, out_dir: str | None =
         "autocorrelation": dynamics.partial_autocorrelation_rows(dynamics.correlograms(closes, MAX_LAG)),
         "stationarity": unit_roots(closes),
     }
-    stored = Warehouse(spark, Warehouse(spark, out_dir).path("exploration")).replace_tables(analyses)
+    stored = store.replace_tables(analyses)
     differences = F.when(F.col("stationary"), (F.col("variant") == "difference").cast("int"))
     conclusions = {
         "outliers": F.count("*").alias("outliers"),

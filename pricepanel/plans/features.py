@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.defaults import FEATURE_NAMES, FORECAST_HORIZON
-from pricepanel.operators.changes import STOCK_DAY, affected_features, differing_rows, winning_revisions
+from pricepanel.operators.changes import STOCK_DAY, affected_features, differing_rows, first_days, winning_revisions
 from pricepanel.operators.features import FeatureSet, add_features, feature_rows, tick_features
 from pricepanel.operators.series import daily_closes
 from pricepanel.operators.splits import fold_members, mark_holdout, separate_holdout
@@ -43,15 +43,17 @@ def refresh_changed_features(
     prices = read_input(spark, data_dir, "raw_prices")
     if not table.exists():
         table.replace(feature_rows(prices, features))
-    reached = affected_features(daily_closes(prices), winning_revisions(read_input(spark, data_dir, "price_revisions")), features)
+    revised = winning_revisions(read_input(spark, data_dir, "price_revisions"))
+    reached = affected_features(daily_closes(prices), revised, features)
+    at_risk = table.read().join(first_days(revised), "stock").where(F.col("trade_date") >= F.col("first_day"))
     # Revisions never take a close away, so a row that is incomplete now was not stored before either.
-    changes = table.upsert(differing_rows(reached.where(~F.col(DELETED)), table.read(), STOCK_DAY))
+    changes = table.upsert(differing_rows(reached.where(~F.col(DELETED)), at_risk.drop("first_day"), STOCK_DAY))
     return changes.select(*STOCK_DAY, "outcome", "close_price", *features.lags, *features.averages)
 
 
-def tick_lag_features(spark: SparkSession, data_dir: str, slice_minutes: int = 60) -> DataFrame:
-    """Lags and a moving average on every quote. A smaller ``slice_minutes`` spreads a busy stock further."""
-    return tick_features(read_input(spark, data_dir, "price_ticks"), slice_minutes)
+def tick_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lags and a moving average on every quote, however much of the feed one stock takes up."""
+    return tick_features(read_input(spark, data_dir, "price_ticks"))
 
 
 def expanding_folds(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:

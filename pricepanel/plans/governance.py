@@ -15,10 +15,10 @@ from pricepanel.models.settings import BOOSTED, BOOSTING_SETTINGS, REGISTRY_SETT
 from pricepanel.models.training import fit_models, save_models
 from pricepanel.operators import registry
 from pricepanel.operators.bars import watched_stocks
-from pricepanel.operators.evaluation import BACKTEST, newest_backtests, usable_points
+from pricepanel.operators.evaluation import BACKTEST, usable_points
 from pricepanel.operators.features import feature_rows
 from pricepanel.operators.registry import INFERENCE, VALIDATION, in_registry, run_id, run_metrics, run_params
-from pricepanel.operators.series import latest
+from pricepanel.operators.series import last_rows, latest
 from pricepanel.session import materialize
 from pricepanel.sources.warehouse import Warehouse, read_input
 
@@ -74,8 +74,9 @@ def deploy_validated_models(spark: SparkSession, data_dir: str, out_dir: str | N
     ones included, is listed with its verdict in ``deployment_candidates``.
     """
     store, points = Warehouse(spark, out_dir), read_input(spark, data_dir, "backtest_points")
-    newest = newest_backtests(points.where(F.col("model_type") == BOOSTED.upper()))
-    candidates = store.table("deployment_candidates").replace(registry.gate_backtests(newest, _history(spark, data_dir)))
+    boosted = usable_points(points.where(F.col("model_type") == BOOSTED.upper()))
+    gated = registry.gate_backtests(boosted, _history(spark, data_dir))
+    candidates = store.table("deployment_candidates").replace(last_rows(gated, 1, "training_date"))
     runs = candidates.where("is_valid").select(
         run_id(F.lit("backtest"), *BACKTEST).alias("run_id"),
         "stock",

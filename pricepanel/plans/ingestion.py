@@ -10,7 +10,7 @@ from pricepanel.operators.bars import calendar_bars, venue_time_bars, watched_da
 from pricepanel.operators.changes import price_changes
 from pricepanel.operators.series import daily_closes, observed_closes
 from pricepanel.session import materialize, new_scratch_folder
-from pricepanel.sources.csv_files import land_files, parse_forecast_files, parse_price_files, read_landed_files
+from pricepanel.sources.csv_files import land_files, parse_forecast_files, parse_price_files
 from pricepanel.sources.warehouse import Warehouse, read_input
 
 
@@ -41,9 +41,10 @@ def _load_archive(
     store: Warehouse, archive: DataFrame, name: str, parse: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
     """Land and parse archived files, replace ``loaded_<name>`` and ``quarantined_<name>``, and return both."""
-    landing = new_scratch_folder(store.spark)
-    land_files(archive, landing)
-    lines, is_ok = materialize(parse(read_landed_files(store.spark, landing))), F.col("status") == "ok"
+    files = land_files(archive, new_scratch_folder(store.spark))
+    # Rebalancing keeps many small input files from becoming as many small output files.
+    lines = materialize(parse(files).hint("rebalance"))
+    is_ok = F.col("status") == "ok"
     loaded = store.table(f"loaded_{name}").replace(lines.where(is_ok).drop("status", "line"))
     rejected = lines.where(~is_ok).select("file_id", "line_no", "status", "line")
     return loaded, store.table(f"quarantined_{name}").replace(rejected)

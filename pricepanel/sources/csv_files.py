@@ -4,8 +4,11 @@ Spark's CSV source applies one column order to all files and forgets line number
 take each file as text, look its columns up in its own header and judge every line on its own.
 """
 
+import re
+import uuid
 from collections.abc import Sequence
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,26 +22,44 @@ PRICE_FIELDS = ("date", "stock", "close")
 FORECAST_NUMBERS = ("close_lag_1", "close_lag_2", "close_ma_3", "forecast")
 
 
-def land_files(archive: DataFrame, folder: str) -> None:
-    """Unpack archived texts (``file_id``, ``file_text``) into a new folder, one file under each id.
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under a folder, ready for the parsers, with its path as ``file_id``."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("file_text"))
 
-    The ids are grouped in shards, so that no directory grows too large and each is listed by one task.
-    """
-    tasks = task_count(archive.sparkSession)
-    texts = archive.where(F.col("file_text") != "").select(F.pmod("file_id", 5 * tasks).alias("shard"), "file_id", "file_text")
-    texts.repartition(tasks, "shard").write.partitionBy("shard", "file_id").text(folder)
 
+def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """Create a folder through Arrow, which knows Hadoop's ``s3a`` scheme as ``s3``."""
+    storage, path = fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", re.sub(r"^file:/+", "/", folder)))
+    storage.create_dir(path)
+    return storage, path
 
-def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files written by ``land_files``, without the line break that the text writer adds to each."""
-    file_id = F.regexp_extract("file_id", r"/file_id=(-?[0-9]+)/[^/]*$", 1).cast("bigint")
-    return read_files(spark, folder).withColumns({"file_id": file_id, "file_text": F.left("file_text", F.length("file_text") - 1)})
 
+def land_files(archive: DataFrame, folder: str) -> DataFrame:
+    """Unpack archived texts (``file_id``, ``file_text``) into a new folder and return them as read from there.
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder, ready for the parsers, with its path as ``file_id``."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("file_text"))
+    Tasks write ``<file_id>.csv`` themselves: Spark's writers cannot name files, and would rename every
+    one of them in a serial commit. A repeated task puts the same bytes in the same place.
+    """
+
+    def write(batches):
+        for batch in batches:
+            shards = {shard: _open_folder(f"{folder}/{shard}") for shard in batch["shard"].unique().to_pylist()}
+            for shard, file_id, text in zip(*batch.columns):
+                storage, path = shards[shard.as_py()]
+                unfinished = f"{path}/.{uuid.uuid4().hex}"
+                with storage.open_output_stream(unfinished) as file:
+                    file.write(text.as_buffer())
+                storage.move(unfinished, f"{path}/{file_id}.csv")
+            yield batch.select(["file_id"])
+
+    _open_folder(folder)
+    spark = archive.sparkSession
+    tasks = task_count(spark)
+    shard = F.pmod(F.hash("file_id"), tasks).alias("shard")
+    texts = archive.where(F.col("file_text") != "").repartition(tasks, "file_id").select(shard, "file_id", "file_text")
+    texts.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
+    return read_files(spark, folder).withColumn("file_id", F.regexp_extract("file_id", r"(-?[0-9]+)\.csv$", 1).cast("bigint"))
 
 
 def _lines(files: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -71,7 +71,7 @@ def signal_writer(ticks: DataFrame, store: Warehouse, short: int = SHORT_WINDOW,
     closes, signals = store.keyed("state/signal_closes", STOCK_DAY, CLOSES), live_signals(store)
 
     def apply(batch, label):
-        touched = _merge_closes(closes, batch, daily_bars(batch), label).select("stock")
+        touched = _merge_closes(closes, batch, daily_bars(batch), label).select("stock").distinct()
         prices = closes_in_cents(closes.read().join(touched, "stock", "left_semi"))
         holding = signals_only(with_actions(prices, short, long), *STOCK_DAY)
         signals.upsert(reconcile(holding, signals.read().join(touched, "stock", "left_semi"), STOCK_DAY), label)

@@ -10,7 +10,7 @@ from pricepanel.models.scoring import forecast_recursively
 from pricepanel.operators import dynamics, forecasting, splits, trading
 from pricepanel.operators.features import FeatureSet, add_features, feature_rows
 from pricepanel.operators.series import closes_in_cents
-from pricepanel.operators.skew import salted_join, sliced_window
+from pricepanel.operators.skew import salted_join, sliced_window, with_even_slices
 from pricepanel.sources.schemas import INPUTS
 from tests.comparing import assert_rows, tuples
 from tests.market import day, series, walk
@@ -117,7 +117,20 @@ def test_a_sliced_window_equals_a_whole_one(spark, panel, width, lookback):
     assert_rows(lagged, expected)
 
 
-def test_a_salted_join_equals_a_plain_one(spark):
+def test_even_slices_split_a_burst_of_one_stock_in_one_instant(spark):
+    burst = F.col("id") < 20_000
+    rows = spark.range(30_000).select("id", F.when(burst, -1).otherwise(F.col("id") % 500).alias("stock"), F.lit(0).alias("time"))
+    sliced = with_even_slices(rows, ["time", "id"], like=rows)
+    slices = sorted(tuples(sliced.groupBy("stock", "slice_no").agg(F.min("id"), F.max("id"), F.count("*"))))
+    assert sum(row[-1] for row in slices) == 30_000 and max(row[-1] for row in slices) < 30_000 / 8
+    busy = [row for row in slices if row[0] == -1]
+    assert all(before[3] + 1 == after[2] for before, after in zip(busy, busy[1:]))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
     skewed = spark.range(300).withColumn("key", F.when(F.col("id") < 200, 0).otherwise(F.nullif(F.col("id") % 7, F.lit(3))))
     other = spark.range(10).select((F.col("id") % 5).alias("key"), F.col("id").alias("value"))
-    assert_rows(salted_join(skewed, other, ["key"], spread_by=["id"]), skewed.join(other, "key"))
+    joined = salted_join(skewed, other, ["key"], spread_by=["id"], how=how)
+    assert_rows(joined.drop("salt"), skewed.join(other, "key", how))
+    assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 3
