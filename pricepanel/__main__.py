@@ -9,6 +9,9 @@ from collections.abc import Sequence
 
 from pricepanel.jobs import JOBS
 from pricepanel.session import build_session
+from pricepanel.sources.warehouse import VERBATIM_TEXT
+
+SAVE_OPTIONS = {"parquet": {}, "csv": {"header": True, **VERBATIM_TEXT}}
 
 
 def _option(parameter: inspect.Parameter) -> dict:
@@ -28,23 +31,28 @@ def _option(parameter: inspect.Parameter) -> dict:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="pricepanel", description="Run one job and show the first rows of its result.")
+    parser = argparse.ArgumentParser(
+        prog="pricepanel", description="Run one job and show the first rows of its result."
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
-        command.add_argument("--save-to", help="new folder to write the whole result to, as Parquet, instead of showing it")
+        command.add_argument("--save-to", help="new folder to write the whole result to instead of showing it")
+        command.add_argument("--format", choices=SAVE_OPTIONS, default="parquet", help="for --save-to")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
-    job, save_to = JOBS[arguments.pop("job")], arguments.pop("save_to")
+    job = JOBS[arguments.pop("job")]
+    save_to = arguments.pop("save_to")
+    file_format = arguments.pop("format")
     result = job(build_session(), **arguments)
     if save_to:
-        result.write.parquet(save_to)
+        result.write.save(save_to, file_format, **SAVE_OPTIONS[file_format])
     else:
         result.show(truncate=40)
 

@@ -40,6 +40,10 @@ def business_days_after(date: Column | str, calendar_days: int) -> Column:
     return F.filter(F.sequence(F.date_add(date, 1), F.date_add(date, calendar_days)), is_business_day)
 
 
+def next_business_day(date: Column | str) -> Column:
+    return business_days_after(date, 3)[0]
+
+
 def count_business_days(after: Column | str, through: Column | str) -> Column:
     """How many Mondays to Fridays lie after one date, up to and including another."""
 

@@ -19,7 +19,20 @@ from pricepanel.plans import (
 )
 from pricepanel.streaming import closes, quotes
 
-MODULES = (refresh, ingestion, features, training, backtests, forecasts, monitoring, governance, trading, exploration, quotes, closes)
+MODULES = (
+    refresh,
+    ingestion,
+    features,
+    training,
+    backtests,
+    forecasts,
+    monitoring,
+    governance,
+    trading,
+    exploration,
+    quotes,
+    closes,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

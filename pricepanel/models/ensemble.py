@@ -23,7 +23,8 @@ class Ensemble:
         address = nodes["tree_no"].astype(np.int64) << 32 | nodes["node_no"]
         order = address.argsort()
         self.nodes, address = nodes.take(order), address[order]
-        node_no, is_leaf = self.nodes["node_no"], self.nodes["feature"] == LEAF
+        node_no = self.nodes["node_no"]
+        is_leaf = self.nodes["feature"] == LEAF
         self._roots = np.flatnonzero(node_no == 0)
         self._depth = (int(node_no.max()) + 1).bit_length() - 1
         # A leaf leads to itself and has a threshold that nothing reaches, so shallow branches just wait.
@@ -32,7 +33,8 @@ class Ensemble:
 
     def _leaf_values(self, x: np.ndarray) -> np.ndarray:
         """The leaf reached per tree (rows) and day (columns)."""
-        day, row_start = np.arange(x.shape[1]), self.nodes["feature"].astype(np.int64) * x.shape[1]
+        day = np.arange(x.shape[1])
+        row_start = self.nodes["feature"].astype(np.int64) * x.shape[1]
         at = self._roots[:, None].repeat(len(day), axis=1)
         for _ in range(self._depth):
             at = self._first_child.take(at) + (x.take(row_start.take(at) + day) >= self._threshold.take(at))
@@ -64,7 +66,8 @@ def _records(nodes: pa.StructArray, feature_names: Sequence[str]) -> np.ndarray:
         unknown = set(nodes.field("feature").drop_null().to_pylist()) - set(feature_names)
         raise ValueError(f"A model splits on features that were not supplied: {sorted(unknown)}")
     records = np.zeros(len(nodes), NODE)
-    records["tree_no"], records["node_no"] = nodes.field("tree_no"), nodes.field("node_no")
+    records["tree_no"] = nodes.field("tree_no")
+    records["node_no"] = nodes.field("node_no")
     records["feature"] = feature.fill_null(LEAF)
     records["value"] = pc.if_else(feature.is_null(), nodes.field("leaf_value"), nodes.field("threshold"))
     return records
@@ -80,7 +83,8 @@ def pack_nodes(records: np.ndarray, feature_names: Sequence[str]) -> bytes:
         "gain": pa.array(records["gain"].astype(np.float32) * ~is_leaf, mask=is_leaf),
         "leaf_value": pa.array(records["value"] * is_leaf, mask=~is_leaf),
     })
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
         stream.write_batch(rows)
     return sink.getvalue().to_pybytes()

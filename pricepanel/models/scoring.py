@@ -57,9 +57,14 @@ def error_curves(models: DataFrame, keys: Sequence[str], features: FeatureSet =
 
     def curves(rows):
         pairs = zip(read_ensembles(rows, features.names), matrices(rows["days"], (*features.names, "close_price")))
-        return [np.sqrt(np.square(ensemble.staged_predictions(days[:-1]) - days[-1]).mean(axis=1)) for ensemble, days in pairs]
+        return [
+            np.sqrt(np.square(ensemble.staged_predictions(days[:-1]) - days[-1]).mean(axis=1))
+            for ensemble, days in pairs
+        ]
 
-    traced = models.select(*keys, F.size("days").cast("bigint").alias("scored_rows"), _per_model(curves, "days").alias("curve"))
+    traced = models.select(
+        *keys, F.size("days").cast("bigint").alias("scored_rows"), _per_model(curves, "days").alias("curve")
+    )
     points = traced.select("*", F.posexplode("curve").alias("index", "rmse"))
     return points.select(*keys, (F.col("index") + 1).alias("rounds"), "scored_rows", "rmse")
 
@@ -82,7 +87,8 @@ def forecast_recursively(models: DataFrame, ma_mode: str, features: FeatureSet =
         return closes
 
     def paths(rows):
-        ensembles, future = read_ensembles(rows, features.names), matrices(rows["future"], features.names)
+        ensembles = read_ensembles(rows, features.names)
+        future = matrices(rows["future"], features.names)
         return list(map(continue_closes, ensembles, rows["closes"].to_pylist(), future))
 
     def known_features(date):
@@ -96,7 +102,9 @@ def forecast_recursively(models: DataFrame, ma_mode: str, features: FeatureSet =
         .select("*", F.posexplode("dates").alias("index", "trade_date"))
         .withColumn("known", F.slice("path", 1, F.size("closes") + F.col("index")))
     )
-    used = features.calendar_columns() | features_after(F.col("known"), features, F.col("index") > 0 if doubled else None)
+    used = features.calendar_columns() | features_after(
+        F.col("known"), features, F.col("index") > 0 if doubled else None
+    )
     outcome = {"step": F.col("index") + 1, **used, "forecast": F.get("path", F.size("known"))}
     return steps.withColumns(outcome).drop("closes", "dates", "path", "known", "index")
 
@@ -123,6 +131,10 @@ def split_gains(models: DataFrame) -> DataFrame:
         F.inline(F.arrays_zip("nodes.feature", "nodes.gain")),
     )
     gains = nodes.where(F.col("feature").isNotNull()).groupBy("model_id", "feature", "stock", "model_type").agg(
-        F.count("*").alias("splits"), F.sum("gain").alias("total_gain"), (F.sum("gain") / F.count("*")).alias("mean_gain")
+        F.count("*").alias("splits"),
+        F.sum("gain").alias("total_gain"),
+        (F.sum("gain") / F.count("*")).alias("mean_gain"),
+    )
+    return gains.withColumn(
+        "importance", F.try_divide("mean_gain", F.sum("mean_gain").over(Window.partitionBy("model_id")))
     )
-    return gains.withColumn("importance", F.try_divide("mean_gain", F.sum("mean_gain").over(Window.partitionBy("model_id"))))

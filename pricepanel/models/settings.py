@@ -63,7 +63,10 @@ class TreeSettings:
 
 
 SETTING_NAMES = tuple(field.name for field in fields(TreeSettings))
-BOOSTING_SETTINGS = SETTING_NAMES[1 : SETTING_NAMES.index("max_features")]
+AVERAGING_SETTINGS = ("max_features", "min_samples_split", "min_samples_leaf", "bootstrap")
+
+# What each learner does with a setting that is left open.
+LEARNER_DEFAULTS = {BOOSTED: TreeSettings(BOOSTED), AVERAGED: TreeSettings(AVERAGED, max_depth=DEEPEST_TREE)}
 
 # The daily models, which tuning starts from; the model of the inference registry; the backtested model.
 BASE_SETTINGS = {
@@ -71,7 +74,12 @@ BASE_SETTINGS = {
     AVERAGED: TreeSettings(AVERAGED, n_estimators=40, max_depth=11),
 }
 REGISTRY_SETTINGS = TreeSettings(BOOSTED, n_estimators=40, max_depth=11)
-BACKTEST_SETTINGS = TreeSettings(BOOSTED)
+BACKTEST_SETTINGS = LEARNER_DEFAULTS[BOOSTED]
+
+
+def boosting_parameters() -> dict[str, Column]:
+    """The fields of the ``settings`` column that apply to a boosted model, by name, for logging a run."""
+    return {name: F.col("settings")[name] for name in SETTING_NAMES if name not in AVERAGING_SETTINGS}
 
 
 def with_settings(samples: DataFrame, settings: Sequence[TreeSettings]) -> DataFrame:

@@ -8,7 +8,9 @@ trees of its rows here. Feature matrices have one row per feature and one column
 import numpy as np
 
 # A node's value is its threshold, or its output if its feature is LEAF.
-NODE = np.dtype([("fit", "i4"), ("tree_no", "i4"), ("node_no", "i4"), ("feature", "i4"), ("value", "f8"), ("gain", "f8")])
+NODE = np.dtype(
+    [("fit", "i4"), ("tree_no", "i4"), ("node_no", "i4"), ("feature", "i4"), ("value", "f8"), ("gain", "f8")]
+)
 LEAF = -1
 
 # Boosting looks for cuts between at most this many quantile bins of a feature.
@@ -19,8 +21,12 @@ ONE_DAY = 2**32
 
 def _nodes(fit, tree_no, node_no, splits, feature, threshold, gain, leaf_value):
     nodes = np.empty(len(node_no), NODE)
-    nodes["fit"], nodes["tree_no"], nodes["node_no"], nodes["gain"] = fit, tree_no, node_no, gain
-    nodes["feature"], nodes["value"] = np.where(splits, feature, LEAF), np.where(splits, threshold, leaf_value)
+    nodes["fit"] = fit
+    nodes["tree_no"] = tree_no
+    nodes["node_no"] = node_no
+    nodes["gain"] = gain
+    nodes["feature"] = np.where(splits, feature, LEAF)
+    nodes["value"] = np.where(splits, threshold, leaf_value)
     return nodes
 
 
@@ -40,7 +46,8 @@ class _Bins:
         parts = np.split(x, sizes.cumsum()[:-1], axis=1)
         cuts = [[_cuts(values) for values in part] for part in parts]
         widths = np.max([[len(own) + 1 for own in of_fit] for of_fit in cuts], axis=0)
-        self.firsts, self.feature = widths.cumsum() - widths, np.arange(len(x)).repeat(widths)
+        self.firsts = widths.cumsum() - widths
+        self.feature = np.arange(len(x)).repeat(widths)
         self.threshold = np.full((len(sizes), widths.sum()), np.inf)
         for fit, of_fit in enumerate(cuts):
             for own, first in zip(of_fit, self.firsts):
@@ -50,14 +57,21 @@ class _Bins:
 
     def left_of_cuts(self, days, node, weights, totals):
         """Day count and residual sum up to every bin, for nodes with these ``totals``: (2, nodes, bins)."""
-        shape = totals.shape[1], len(self.feature)
-        slots = self.of_day.take(days, axis=1) + node * shape[1]
-        cells = np.bincount(slots.ravel(), np.tile(weights.take(days), len(slots)), shape[0] * shape[1])
-        cells = cells.astype(np.int64).reshape(shape)
+        nodes, width = totals.shape[1], len(self.feature)
+        slots = self.of_day.take(days, axis=1)
+        slots += node * width
+        cells = np.bincount(slots.ravel(), np.tile(weights.take(days), len(slots)), nodes * width)
+        cells = cells.astype(np.int64).reshape(nodes, width)
+        # Every feature's bins add up to the node's total, so taking that off restarts the running sum.
         cells[:, self.firsts[1:]] -= (totals[0] * ONE_DAY + totals[1]).astype(np.int64)[:, None]
         cells.cumsum(axis=1, out=cells)
         return np.array([(cells + ONE_DAY // 2) >> 32, cells.astype(np.int32)], np.float32)
 
+    def above(self, days, node, cut):
+        """Whether each day lies above the ``cut`` of its ``node``."""
+        row_start = self.feature[cut] * self.of_day.shape[1]
+        return self.of_day.take(row_start.take(node) + days) > cut.take(node)
+
 
 def _loss_removed(count, total, l1, l2):
     """The squared error that a penalised leaf removes from ``count`` residuals with this ``total``."""
@@ -72,48 +86,64 @@ def _cut_scores(left, totals, l1, l2, min_days):
     return scores * (np.minimum(left[0], right[0]) >= min_days) if min_days.max() > 1 else scores
 
 
-def _boosted_tree(bins, node, weights, unit, usable, tree_no, settings):
-    """One tree for each fit, and the leaf of every day. ``node`` starts as each day's fit."""
-    rules = np.array([settings["reg_alpha"] / unit, settings["reg_lambda"] + 1e-9, settings["min_child_weight"]])
+def _best_cuts(left, totals, penalties, usable):
+    """Per node: the best bin to cut after, the count and sum left of it, and the gain over not cutting."""
+    scores = _cut_scores(left, totals[..., None].astype(np.float32), *penalties[..., None].astype(np.float32))
+    cut = (scores if usable is None else np.where(usable, scores, -1)).argmax(axis=1)
+    chosen = left[:, np.arange(len(cut)), cut].astype(float)
+    return cut, chosen, _cut_scores(chosen, totals, *penalties) - _loss_removed(*totals, *penalties[:2])
+
+
+def _boosted_tree(bins, owner, weights, unit, usable, tree_no, settings):
+    """The nodes of one tree per fit, and for every day the position of its leaf among them."""
+    penalties = np.array([settings["reg_alpha"] / unit, settings["reg_lambda"] + 1e-9, settings["min_child_weight"]])
     least_gain = np.maximum(settings["gamma"], 1e-6) / unit**2
-    fit, node_no, counts = np.arange(len(unit)), np.zeros(len(unit), int), np.bincount(node, weights != 0)
-    totals = np.array([counts, np.bincount(node, weights) - counts * ONE_DAY])
-    left = bins.left_of_cuts(np.arange(len(node)), node, weights, totals)
-    levels, routes, day = [], np.empty((0, 4), int), np.arange(len(node))
 
+    # The current level: each node's fit, heap number and (count, sum), and the days on their way down.
+    fit = np.arange(len(unit))
+    node_no = np.zeros_like(fit)
+    counts = np.bincount(owner, weights != 0)
+    totals = np.array([counts, np.bincount(owner, weights) - counts * ONE_DAY])
+    days, node = np.arange(len(owner)), owner
+    left = bins.left_of_cuts(days, node, weights, totals)
+
+    levels, leaf, nodes_above = [], np.empty_like(owner), 0
     for depth in range(settings["max_depth"].max() + 1):
-        own = np.arange(len(fit))
-        splits, cut, gain = depth < settings["max_depth"][fit], np.zeros_like(fit), np.zeros(len(fit))
+        splits = depth < settings["max_depth"][fit]
         if splits.any():
-            scores = _cut_scores(left, totals.astype(np.float32)[..., None], *rules[:, fit, None].astype(np.float32))
-            cut = (scores if usable is None else np.where(usable[fit], scores, -1)).argmax(axis=1)
-            first = left[:, own, cut].astype(float)
-            gain = _cut_scores(first, totals, *rules[:, fit]) - _loss_removed(*totals, *rules[:2, fit])
+            cut, first, gain = _best_cuts(left, totals, penalties[:, fit], None if usable is None else usable[fit])
             splits &= gain > least_gain[fit]
+        else:
+            cut = gain = np.zeros_like(fit)
         levels.append((fit, node_no, splits, cut, gain, *totals))
+        leaf[days] = node + nodes_above
+        nodes_above += len(fit)
         parents = splits.nonzero()[0]
         if not len(parents):
             break
 
         # Smaller children come first. Only they are counted; their siblings follow by subtraction.
         flip = 2 * first[0, parents] > totals[0, parents]
-        parent, branch = np.concatenate([parents, parents]), np.concatenate([flip, ~flip]).astype(int)
+        parent = np.concatenate([parents, parents])
+        branch = np.concatenate([flip, ~flip]).astype(int)
+        child = np.full(2 * len(fit), -1)
+        child[2 * parent + branch] = np.arange(len(parent))
+        node = child.take(2 * node + bins.above(days, node, cut))
+        if len(parents) < len(fit):
+            moving = (node >= 0).nonzero()[0]
+            days, node = days.take(moving), node.take(moving)
         fit, node_no = fit[parent], 2 * node_no[parent] + 1 + branch
         totals = np.where(branch, (totals - first)[:, parent], first[:, parent])
-        # A route holds a node's two successors (a leaf's are itself), where its feature starts, and its cut.
-        route = np.column_stack([len(routes) + own, len(routes) + own, bins.feature[cut] * bins.of_day.shape[1], cut])
-        route[parent, branch] = len(routes) + len(own) + np.arange(len(parent))
-        routes = np.concatenate([routes, route])
-        node = routes.take(4 * node + (bins.of_day.take(routes[:, 2].take(node) + day) > routes[:, 3].take(node)))
         if depth + 1 < settings["max_depth"][fit].max():
-            days = ((node >= len(routes)) & (node < len(routes) + len(parents))).nonzero()[0]
-            smaller = bins.left_of_cuts(days, node.take(days) - len(routes), weights, totals[:, : len(parents)])
+            few = (node < len(parents)).nonzero()[0]
+            smaller = bins.left_of_cuts(days.take(few), node.take(few), weights, totals[:, : len(parents)])
             left = np.concatenate([smaller, left.take(parents, axis=1) - smaller], axis=1)
 
     fit, node_no, splits, cut, gain, count, total = map(np.concatenate, zip(*levels))
-    l1, l2 = rules[:2, fit]
+    l1, l2 = penalties[:2, fit]
     output = (total - total.clip(-l1, l1)) / (count + l2) * (unit * settings["learning_rate"])[fit]
-    return _nodes(fit, tree_no, node_no, splits, bins.feature[cut], bins.threshold[fit, cut], gain * unit[fit] ** 2, output), node
+    feature, threshold = bins.feature[cut], bins.threshold[fit, cut]
+    return _nodes(fit, tree_no, node_no, splits, feature, threshold, gain * unit[fit] ** 2, output), leaf
 
 
 def _drawn(shares, sizes, generators):
@@ -132,65 +162,91 @@ def boost(x, y, sizes, settings):
     """
     owner = np.arange(len(sizes)).repeat(sizes)
     base_score = np.bincount(owner, y) / sizes
-    residual, bins, trees = y - base_score[owner], _Bins(x, sizes), []
+    residual = y - base_score[owner]
+    bins = _Bins(x, sizes)
     generators = [np.random.default_rng(seed) for seed in settings["seed"]]
 
+    trees = []
     for tree_no in range(settings["n_estimators"][0]):
         if tree_no == settings["n_estimators"][-1]:
+            # The last fits have all their trees and drop out.
             sizes = sizes[tree_no < settings["n_estimators"]]
             settings = {name: values[: len(sizes)] for name, values in settings.items()}
-            owner, residual = owner[: sizes.sum()], residual[: sizes.sum()]
+            owner = owner[: sizes.sum()]
+            residual = residual[: sizes.sum()]
         # In this unit a fit's residuals are whole numbers whose sums are exact even in single precision.
         unit = np.ldexp(1.0, np.frexp(np.bincount(owner, np.abs(residual)) + 1e-9)[1] - 23)
-        weights, usable = np.rint(residual / unit.repeat(sizes)) + ONE_DAY, None
+        weights = np.rint(residual / unit.repeat(sizes)) + ONE_DAY
         if settings["subsample"].min() < 1:
             weights *= _drawn(settings["subsample"], sizes, generators)
+        usable = None
         if settings["colsample_bytree"].min() < 1:
-            usable = _drawn(settings["colsample_bytree"], [len(x)] * len(sizes), generators).reshape(-1, len(x))[:, bins.feature]
+            features = _drawn(settings["colsample_bytree"], [len(x)] * len(sizes), generators)
+            usable = features.reshape(-1, len(x))[:, bins.feature]
         nodes, leaf = _boosted_tree(bins, owner, weights, unit, usable, tree_no, settings)
         residual -= nodes["value"].take(leaf)
         trees.append(nodes)
     return base_score, np.concatenate(trees, dtype=NODE)
 
 
+def _random_cuts(values, deviations, sizes, settings, random):
+    """Draw one cut per feature and node. Returns the best's feature, threshold and gain, and the days below it."""
+    starts, counts = sizes.cumsum() - sizes, sizes.astype(np.float32)
+    low = np.fmin.reduceat(values, starts, axis=1)
+    high = np.fmax.reduceat(values, starts, axis=1)
+    cuts = high - (high - low) * random.random(low.shape, np.float32)
+    below = (values < cuts.repeat(sizes, axis=1)).astype(np.float32)
+    left_days = np.add.reduceat(below, starts, axis=1)
+    left_sums = np.add.reduceat(below * deviations.astype(np.float32), starts, axis=1)
+
+    gains = np.square(left_sums) * counts / np.maximum(left_days * (counts - left_days), 1)
+    gains *= np.minimum(left_days, counts - left_days) >= settings["min_samples_leaf"]
+    if settings["max_features"] < 1:
+        # Features take turns in random order, those that are constant in the node last.
+        turn = (random.random(low.shape) + (low == high)).argsort(axis=0).argsort(axis=0)
+        gains *= turn < max(1, int(settings["max_features"] * len(values)))
+    feature, node = gains.argmax(axis=0), np.arange(len(sizes))
+    is_below = below.take((feature * len(deviations)).repeat(sizes) + np.arange(len(deviations))) > 0
+    return feature, cuts[feature, node], gains[feature, node], is_below
+
+
 def _random_trees(x, y, tree_no, settings, random):
-    """Yield the levels of several extremely randomised trees over the same days."""
-    sizes, node_no = np.full(len(tree_no), len(y)), np.zeros_like(tree_no)
-    days = random.integers(len(y), size=sizes.sum()) if settings["bootstrap"] else np.tile(np.arange(len(y)), len(sizes))
+    """Yield the levels of several extremely randomised trees. ``days`` lists the days node by node."""
+    sizes = np.full(len(tree_no), len(y))
+    node_no = np.zeros_like(tree_no)
+    if settings["bootstrap"]:
+        days = random.integers(len(y), size=sizes.sum())
+    else:
+        days = np.tile(np.arange(len(y)), len(sizes))
 
     for depth in range(settings["max_depth"] + 1):
         starts, targets = sizes.cumsum() - sizes, y.take(days)
         means = np.add.reduceat(targets, starts) / sizes
-        splits, feature, threshold, gain = np.zeros(len(sizes), bool), LEAF, 0.0, 0.0
-        if depth < settings["max_depth"]:
-            values, counts = x.take(days, axis=1), sizes.astype(np.float32)
-            low, high = np.fmin.reduceat(values, starts, axis=1), np.fmax.reduceat(values, starts, axis=1)
-            cuts = high - (high - low) * random.random(low.shape, np.float32)
-            below = (values < cuts.repeat(sizes, axis=1)).astype(np.float32)
-            left_days = np.add.reduceat(below, starts, axis=1)
-            left_sums = np.add.reduceat(below * (targets - means.repeat(sizes)).astype(np.float32), starts, axis=1)
-            gains = np.square(left_sums) * counts / np.maximum(left_days * (counts - left_days), 1)
-            gains *= np.minimum(left_days, counts - left_days) >= settings["min_samples_leaf"]
-            if settings["max_features"] < 1:
-                turn = (random.random(low.shape) + (low == high)).argsort(axis=0).argsort(axis=0)
-                gains *= turn < max(1, int(settings["max_features"] * len(x)))
-            feature, own = gains.argmax(axis=0), np.arange(len(sizes))
-            threshold, gain = cuts[feature, own], gains[feature, own]
-            splits = (gain > 1e-12) & (sizes >= settings["min_samples_split"])
+        if depth == settings["max_depth"]:
+            yield _nodes(0, tree_no, node_no, False, LEAF, 0.0, 0.0, means)
+            return
+        feature, threshold, gain, is_below = _random_cuts(
+            x.take(days, axis=1), targets - means.repeat(sizes), sizes, settings, random
+        )
+        splits = (gain > 1e-12) & (sizes >= settings["min_samples_split"])
         yield _nodes(0, tree_no, node_no, splits, feature, threshold, gain, means)
-
         if not splits.any():
             return
-        first, stays = below.take((feature * len(days)).repeat(sizes) + np.arange(len(days))) > 0, splits.repeat(sizes)
-        days = np.concatenate([days.compress(stays & first), days.compress(stays & ~first)])
-        first_sizes = left_days[feature, own][splits].astype(int)
+
+        moving = splits.repeat(sizes)
+        days = np.concatenate([days.compress(moving & is_below), days.compress(moving & ~is_below)])
+        first_sizes = np.add.reduceat(is_below, starts)[splits]
         sizes = np.concatenate([first_sizes, sizes[splits] - first_sizes])
-        tree_no, node_no = np.tile(tree_no[splits], 2), np.concatenate([2 * node_no[splits] + 1, 2 * node_no[splits] + 2])
+        tree_no = np.tile(tree_no[splits], 2)
+        node_no = np.concatenate([2 * node_no[splits] + 1, 2 * node_no[splits] + 2])
 
 
 def randomise(x, y, settings, days_per_pass):
     """The nodes of extremely randomised trees (Geurts, Ernst and Wehenkel, 2006) for one fit."""
-    random, x = np.random.default_rng(settings["seed"]), x.astype(np.float32)
-    trees, per_pass = np.arange(settings["n_estimators"]), max(1, days_per_pass // len(y))
-    passes = (_random_trees(x, y, trees[first : first + per_pass], settings, random) for first in trees[::per_pass])
-    return np.concatenate([level for levels in passes for level in levels], dtype=NODE)
+    random = np.random.default_rng(settings["seed"])
+    numbers = np.arange(settings["n_estimators"])
+    per_pass = max(1, days_per_pass // len(y))
+    levels = []
+    for first in numbers[::per_pass]:
+        levels += _random_trees(x.astype(np.float32), y, numbers[first : first + per_pass], settings, random)
+    return np.concatenate(levels, dtype=NODE)

@@ -1,5 +1,7 @@
 """The data behind the chart page: checked user requests, their signals, chart lines and advice."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from pricepanel.models.settings import MODEL_TYPES
 from pricepanel.operators.series import by_date, by_stock, so_far
 from pricepanel.operators.skew import salted_join
 from pricepanel.operators.trading import (
+    BUY,
+    SELL,
     action_over,
     check_windows,
     side_of_means,
@@ -59,8 +63,12 @@ def strategy_signals(strategies: DataFrame, prices: DataFrame) -> DataFrame:
     """
     totalled = by_stock(prices).withColumn("total", F.sum("cents").over(so_far(by_date())))
     days = F.sort_array(F.collect_list(F.struct("trade_date", "total")))
-    series = totalled.groupBy("stock").agg(days["trade_date"].alias("dates"), F.array_prepend(days["total"], 0.0).alias("totals"))
-    short, long, row_no = F.col("short_rows"), F.col("long_rows"), F.col("index") + 1
+    series = totalled.groupBy("stock").agg(
+        days["trade_date"].alias("dates"), F.array_prepend(days["total"], 0.0).alias("totals")
+    )
+    short = F.col("short_rows")
+    long = F.col("long_rows")
+    row_no = F.col("index") + 1
 
     def sum_through(end, size):
         return F.get("totals", end) - F.get("totals", end - size)
@@ -84,7 +92,9 @@ def request_signals(checked: DataFrame, prices: DataFrame) -> DataFrame:
     requests = checked.where((F.col("status") == "ok") & (F.col("short_rows") < F.col("long_rows")))
     signals = strategy_signals(requests.select(*STRATEGY).distinct(), prices)
     served = salted_join(requests, signals, STRATEGY, spread_by=["request_id"])
-    return served.where(F.col("trade_date") >= F.col("start_date")).select("request_id", "trade_date", "stock", "action", "price")
+    return served.where(F.col("trade_date") >= F.col("start_date")).select(
+        "request_id", "trade_date", "stock", "action", "price"
+    )
 
 
 def chart_lines(history: DataFrame, forecasts: DataFrame, tested: DataFrame, short: int, long: int) -> DataFrame:
@@ -96,15 +106,18 @@ def chart_lines(history: DataFrame, forecasts: DataFrame, tested: DataFrame, sho
     check_windows(short, long)
     price, source = F.col("price"), F.col("source")
     parts = {"Historical": history, "Forecast": forecasts, "Testing": tested}
-    first, *others = (rows.select("stock", "trade_date", "price", F.lit(name).alias("source")) for name, rows in parts.items())
+    tagged = (rows.select("stock", "trade_date", "price", F.lit(name).alias("source")) for name, rows in parts.items())
     history_end = F.max(F.when(source == "Historical", F.col("trade_date"))).over(Window.partitionBy("stock"))
     points = (
-        first.union(others[0]).union(others[1])
+        reduce(DataFrame.union, tagged)
         .withColumns({"history_end": history_end, "traded": source != "Testing"})
-        .where(F.col("history_end").isNotNull() & ((source != "Forecast") | (F.col("trade_date") > F.col("history_end"))))
+        .where(F.col("history_end").isNotNull())
+        .where((source != "Forecast") | (F.col("trade_date") > F.col("history_end")))
     )
     line = by_date("traded")
-    averages = {f"sma_{size}": F.when(F.col("traded"), trailing_sum("price", size, line) / size) for size in (short, long)}
+    averages = {
+        f"sma_{size}": F.when(F.col("traded"), trailing_sum("price", size, line) / size) for size in (short, long)
+    }
     signalled = (
         points.withColumns(averages)
         .withColumn("side", side_of_means(F.col(f"sma_{short}"), F.col(f"sma_{long}")))
@@ -162,5 +175,5 @@ def advice_per_run(forecasts: DataFrame, prices: DataFrame, short: int, long: in
         F.min(signal_date).alias("advice_date"),
         F.min_by("forecast", signal_date).alias("advice_price"),
     )
-    advice = F.when(F.col("side") > 0, "BUY").when(F.col("side") < 0, "SELL").otherwise("HOLD")
+    advice = F.when(F.col("side") > 0, BUY).when(F.col("side") < 0, SELL).otherwise("HOLD")
     return first.select(*run, advice.alias("advice"), "advice_date", "advice_price")

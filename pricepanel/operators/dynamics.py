@@ -29,7 +29,9 @@ def decompose(closes: DataFrame, period: int) -> DataFrame:
     """
     if period < 2:
         raise ValueError(f"The seasonal period must be at least 2 rows, got {period}")
-    window, observed, reach = by_date(), F.col("observed"), period // 2
+    window = by_date()
+    observed = F.col("observed")
+    reach = period // 2
     # Null near either end of the series, which makes the trend null there too.
     ends = F.lag(observed, reach).over(window) + F.lead(observed, reach).over(window)
     surplus = ends * (0.0 if period % 2 else 0.5)
@@ -41,7 +43,8 @@ def decompose(closes: DataFrame, period: int) -> DataFrame:
     # Every phase's effect is a column of the same window pass, so the rows are sorted only once.
     detrended = observed - F.col("trend")
     effects = {
-        f"effect_{phase}": F.avg(F.when(F.col("phase") == phase, detrended)).over(whole(window)) for phase in range(period)
+        f"effect_{phase}": F.avg(F.when(F.col("phase") == phase, detrended)).over(whole(window))
+        for phase in range(period)
     }
     seasonal = F.get(F.array(*effects), "phase") - sum(F.col(name) for name in effects) / period
     parts = trended.where(F.col("n") >= 2 * period).withColumns(effects).withColumn("seasonal", seasonal)
@@ -59,7 +62,9 @@ def correlograms(closes: DataFrame, max_lag: int) -> DataFrame:
     """Per stock whose closes vary: its length ``n`` and ``acf``, the autocorrelations at lags 1 to ``max_lag``."""
     if max_lag < 1:
         raise ValueError(f"At least one lag is needed, got {max_lag}")
-    window, close, lags = by_date(), F.col("close_price"), range(1, max_lag + 1)
+    window = by_date()
+    close = F.col("close_price")
+    lags = range(1, max_lag + 1)
     earlier_closes = {f"lag_{lag}": F.lag(close, lag).over(window) for lag in lags}
     paired = by_stock(closes).withColumns({"mean": F.avg(close).over(whole(window))} | earlier_closes)
     mean = F.col("mean")
@@ -80,7 +85,9 @@ def _dot(left: Column, right: Column) -> Column:
 
 def autocorrelation_rows(correlogram: DataFrame) -> DataFrame:
     """One row per lag with Bartlett's band, outside which an autocorrelation is significant."""
-    lags = correlogram.select("stock", "n", F.col("acf").alias("all_lags"), F.posexplode_outer("acf").alias("index", "acf"))
+    lags = correlogram.select(
+        "stock", "n", F.col("acf").alias("all_lags"), F.posexplode_outer("acf").alias("index", "acf")
+    )
     shorter = F.slice("all_lags", 1, F.col("index"))
     band = CONFIDENCE_Z * F.sqrt((1 + 2 * _dot(shorter, shorter)) / F.col("n"))
     rows = lags.withColumn("lag_rows", F.col("index") + 1).where(F.col("lag_rows") < F.col("n"))
@@ -98,7 +105,8 @@ def partial_autocorrelation_rows(correlogram: DataFrame) -> DataFrame:
         def advance(partial):
             updated = F.zip_with(weights, F.reverse(weights), lambda weight, mirror: weight - partial * mirror)
             return F.struct(
-                F.array_append(updated, partial).alias("weights"), F.array_append(state["partials"], partial).alias("partials")
+                F.array_append(updated, partial).alias("weights"),
+                F.array_append(state["partials"], partial).alias("partials"),
             )
 
         # Passing the coefficient through a one-element array computes it once instead of once per weight.

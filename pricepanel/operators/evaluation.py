@@ -72,7 +72,9 @@ def errors_by_lead(matched: DataFrame) -> DataFrame:
     """Error metrics per model type and number of business days between run and forecast day."""
     lead = count_business_days("run_date", "trade_date").alias("lead_days")
     return with_nonzero_actual(matched).groupBy("model_type", lead).agg(
-        F.count("*").alias("pairs"), F.count_distinct("stock").alias("stocks"), *exact_metrics("mae", "rmse", "mape", "wape")
+        F.count("*").alias("pairs"),
+        F.count_distinct("stock").alias("stocks"),
+        *exact_metrics("mae", "rmse", "mape", "wape"),
     )
 
 
@@ -168,9 +170,17 @@ def forecast_gaps(log: DataFrame, model_types: Sequence[str], run_date: Column,
         )
         for name in map(str.upper, model_types)
     ]
-    pairs = dated.groupBy("stock", "due_run", "price_date").agg(F.array(*best).alias("best")).select("*", F.inline_outer("best"))
+    pairs = (
+        dated.groupBy("stock", "due_run", "price_date")
+        .agg(F.array(*best).alias("best"))
+        .select("*", F.inline_outer("best"))
+    )
     return pairs.where(F.col("cleared") < len(reasons)).select(
-        "stock", "model_type", F.col("due_run").alias("run_date"), "price_date", F.get(F.lit(reasons), "cleared").alias("reason")
+        "stock",
+        "model_type",
+        F.col("due_run").alias("run_date"),
+        "price_date",
+        F.get(F.lit(reasons), "cleared").alias("reason"),
     )
 
 

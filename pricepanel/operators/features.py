@@ -64,7 +64,9 @@ def add_features(closes: DataFrame, features: FeatureSet = DEFAULT_FEATURES) ->
 
 def feature_rows(prices: DataFrame, features: FeatureSet = DEFAULT_FEATURES) -> DataFrame:
     """The model input table: every stock and day whose close and features are all present."""
-    rows = add_features(daily_closes(prices), features).dropna(subset=["close_price", *features.lags, *features.averages])
+    rows = add_features(daily_closes(prices), features).dropna(
+        subset=["close_price", *features.lags, *features.averages]
+    )
     return rows.select("trade_date", "stock", "close_price", *features.names)
 
 

@@ -69,7 +69,9 @@ def features_after(closes: Column, features: FeatureSet, doubled: Column | None
 def future_frame(origins: DataFrame, features: FeatureSet = DEFAULT_FEATURES) -> DataFrame:
     """One row per day to forecast. Only step 1 has lags and averages; the later ones depend on a model."""
     days = origins.select("stock", "closes", F.posexplode("dates").alias("index", "trade_date"))
-    known = {name: F.when(F.col("index") == 0, value) for name, value in features_after(F.col("closes"), features).items()}
+    known = {
+        name: F.when(F.col("index") == 0, value) for name, value in features_after(F.col("closes"), features).items()
+    }
     filled = days.withColumns({"step": F.col("index") + 1} | features.calendar_columns() | known)
     return filled.select("trade_date", "stock", "step", *features.names)
 

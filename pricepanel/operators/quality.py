@@ -1,6 +1,6 @@
 """Checks of the price table and the quote feed for completeness."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,15 @@ def require_columns(rows: DataFrame, schema: str) -> None:
         raise ValueError("; ".join(faults))
 
 
+def first_shortfall(wanted: DataFrame, needs: Mapping[str, DataFrame]) -> DataFrame:
+    """The keys in ``wanted`` that one of the ``needs`` lacks, with the name of the first such need as ``reason``."""
+    keys = wanted.columns
+    for name, rows in needs.items():
+        wanted = wanted.join(rows.select(keys).distinct().withColumn(name, F.lit(True)), keys, "left")
+    reason = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in needs))
+    return wanted.select(*keys, reason.alias("reason")).dropna(subset="reason")
+
+
 def profile_prices(prices: DataFrame) -> DataFrame:
     """Counts of rows, copies, missing and zero closes and weekend rows, per stock and in total."""
     close, copies = F.col("close_price"), F.col("copies")
@@ -55,7 +64,9 @@ def profile_prices(prices: DataFrame) -> DataFrame:
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
     )
-    total = per_stock.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in counts), F.min("first_date"), F.max("last_date"))
+    total = per_stock.agg(
+        *(F.coalesce(F.sum(name), F.lit(0)) for name in counts), F.min("first_date"), F.max("last_date")
+    )
     return per_stock.select(F.lit(False).alias("is_total"), "*").union(total.select(F.lit(True), F.lit("ALL"), "*"))
 
 
@@ -80,7 +91,9 @@ def gaps_between_closes(closes: DataFrame) -> DataFrame:
     """Stretches of business days without a close, and on how many of those days other stocks traded."""
     missing = count_business_days("previous_date", F.date_sub("next_date", 1))
     gaps = (
-        closes.select("stock", F.lag("trade_date").over(by_date()).alias("previous_date"), F.col("trade_date").alias("next_date"))
+        closes.select(
+            "stock", F.lag("trade_date").over(by_date()).alias("previous_date"), F.col("trade_date").alias("next_date")
+        )
         .withColumn("missing_weekdays", missing)
         .where(F.col("missing_weekdays") > 0)
     )
@@ -89,7 +102,13 @@ def gaps_between_closes(closes: DataFrame) -> DataFrame:
     skipped = gaps.withColumn("day", F.explode(F.sequence(F.date_add("previous_date", 1), F.date_sub("next_date", 1))))
     return (
         skipped.join(F.broadcast(market_days), F.col("day") == F.col("market_day"), "left")
-        .groupBy("stock", "previous_date", "next_date", F.datediff("next_date", "previous_date").alias("gap_days"), "missing_weekdays")
+        .groupBy(
+            "stock",
+            "previous_date",
+            "next_date",
+            F.datediff("next_date", "previous_date").alias("gap_days"),
+            "missing_weekdays",
+        )
         .agg(F.count("market_day").cast("int").alias("missing_market_days"))
     )
 
@@ -107,7 +126,11 @@ def days_in_horizons(closes: DataFrame, horizons: Sequence[int]) -> DataFrame:
         )
         for days in horizons
     ]
-    return aged.groupBy("stock", "last_date").agg(F.array(*spans).alias("spans")).select("stock", F.inline_outer("spans"))
+    return (
+        aged.groupBy("stock", "last_date")
+        .agg(F.array(*spans).alias("spans"))
+        .select("stock", F.inline_outer("spans"))
+    )
 
 
 def estimate_tick_quartiles(ticks: DataFrame) -> DataFrame:

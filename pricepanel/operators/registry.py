@@ -16,7 +16,10 @@ from pricepanel.operators.evaluation import BACKTEST
 from pricepanel.operators.series import earlier, so_far
 
 VALIDATION, INFERENCE = "validation", "inference"
-NO_STAGE, STAGING, PRODUCTION, ARCHIVED = "None", "Staging", "Production", "Archived"
+NO_STAGE = "None"
+STAGING = "Staging"
+PRODUCTION = "Production"
+ARCHIVED = "Archived"
 
 VERSION_KEY = ["registry", "stock", "version_no"]
 
@@ -27,7 +30,10 @@ def run_id(*parts: Column | str) -> Column:
 
 
 def run_params(values: Mapping[str, Column]) -> Column:
-    entries = (F.struct(F.lit(key).alias("param_key"), value.cast("string").alias("param_value")) for key, value in values.items())
+    entries = (
+        F.struct(F.lit(key).alias("param_key"), value.cast("string").alias("param_value"))
+        for key, value in values.items()
+    )
     return F.array(*entries).alias("run_params")
 
 
@@ -73,7 +79,11 @@ def readiness(stocks: DataFrame, versions: DataFrame, models: DataFrame) -> Data
     )
     # A semi join, unlike an outer one, drops null ids before the shuffle instead of piling them on one task.
     loadable = registered.join(models, "model_id", "left_semi").select("stock", F.lit(True).alias("loadable"))
-    audited = stocks.join(registered, "stock", "left").join(loadable, "stock", "left").fillna(0, ["versions", "production_versions"])
+    audited = (
+        stocks.join(registered, "stock", "left")
+        .join(loadable, "stock", "left")
+        .fillna(0, ["versions", "production_versions"])
+    )
     status = (
         F.when(F.col("versions") == 0, "unregistered")
         .when(F.col("production_versions") == 0, "no_production")
@@ -104,7 +114,11 @@ def gate_backtests(
     measured = merged.withColumn("train_std", F.stddev_samp("close_price").over(timeline))
     spread = F.col("forecast_std")
     sound = (F.col("mape") < mape_limit) & (spread > 0) & (spread < spread_limit * F.col("train_std"))
-    return measured.where(F.col("close_price").isNull()).drop("trade_date", "close_price").withColumn("is_valid", sound.eqNullSafe(True))
+    return (
+        measured.where(F.col("close_price").isNull())
+        .drop("trade_date", "close_price")
+        .withColumn("is_valid", sound.eqNullSafe(True))
+    )
 
 
 def promotion_history(gated: DataFrame) -> DataFrame:
@@ -145,7 +159,9 @@ def settle_challengers(versions: DataFrame) -> DataFrame:
     duels = _standings(versions).where(F.col("challenger_version").isNotNull()).drop("last_version")
     return duels.withColumn("promoted", _wins(F.col("challenger_mape"))).withColumns({
         "challenger_stage": F.when(promoted, PRODUCTION).otherwise(NO_STAGE),
-        "champion_stage": F.when(F.col("champion_version").isNull(), None).when(promoted, ARCHIVED).otherwise(PRODUCTION),
+        "champion_stage": F.when(
+            F.col("champion_version").isNull(), None
+        ).when(promoted, ARCHIVED).otherwise(PRODUCTION),
     })
 
 

@@ -21,7 +21,9 @@ COLLINEAR = 1e-9
 # statistic below and above the switch point, highest power first, and the range they hold for.
 SMALL_P = (0.038269, 1.4412, 2.1659)
 LARGE_P = (-0.010368, -0.12745, 0.93202, 1.7339)
-SWITCH_POINT, LOWEST_STATISTIC, HIGHEST_STATISTIC = -1.61, -18.83, 2.74
+SWITCH_POINT = -1.61
+LOWEST_STATISTIC = -18.83
+HIGHEST_STATISTIC = 2.74
 
 
 def _triangle(values: np.ndarray, lags: int) -> np.ndarray | None:
@@ -70,7 +72,9 @@ def unit_roots(closes: DataFrame) -> DataFrame:
     steps = F.size("level") - 1
     changes = F.zip_with(F.slice("level", 2, steps), F.slice("level", 1, steps), lambda later, before: later - before)
     variants = F.create_map(F.lit("level"), F.col("level"), F.lit("difference"), changes)
-    series = levels.select("stock", F.explode(variants).alias("variant", "values")).where(F.size("values") >= MIN_VALUES)
+    series = levels.select("stock", F.explode(variants).alias("variant", "values")).where(
+        F.size("values") >= MIN_VALUES
+    )
     # Marked as non-deterministic only so that the filter on its result does not run it a second time.
     regress = F.pandas_udf(_regressions, "lags_used int, statistic double").asNondeterministic()
     fitted = series.withColumn("fit", regress("values")).where(F.col("fit.statistic").isNotNull())

@@ -93,7 +93,8 @@ def signals_only(rows: DataFrame, *keys: str) -> DataFrame:
 def intraday_signals(bars: DataFrame, short: int, long: int) -> DataFrame:
     """Signals on intraday bars in ``cents``, working on each stock one week at a time."""
     check_windows(short, long)
-    order, week = ("bar_start",), F.trunc(F.col("bar_start").cast("date"), "week")
+    order = ("bar_start",)
+    week = F.trunc(F.col("bar_start").cast("date"), "week")
 
     def side(window):
         sums = [trailing_sum("cents", size, window) for size in (short, long)]
@@ -113,7 +114,9 @@ def trading_profit(prices: DataFrame, short: int, long: int) -> DataFrame:
     ``return_pct`` relates the profit to the first price. ``reported_pct`` keeps the figure of earlier
     reports, which for an open position is 100 times the profit.
     """
-    action, cents, holding = F.col("action"), F.col("cents"), F.col("holding")
+    action = F.col("action")
+    cents = F.col("cents")
+    holding = F.col("holding")
     book = with_actions(prices, short, long).groupBy("stock").agg(
         F.count_if(action == BUY).alias("buys"),
         F.count_if(action == SELL).alias("sells"),
@@ -122,7 +125,9 @@ def trading_profit(prices: DataFrame, short: int, long: int) -> DataFrame:
         F.min_by(cents, "trade_date").alias("first_cents"),
         F.max_by(cents, "trade_date").alias("last_cents"),
     )
-    profit_cents = F.when(holding, F.col("cash") + F.col("last_cents")).otherwise(F.rint(F.col("cash") / 100) * 100 + 0.0)
+    profit_cents = F.when(holding, F.col("cash") + F.col("last_cents")).otherwise(
+        F.rint(F.col("cash") / 100) * 100 + 0.0
+    )
     return_pct = F.rint(F.try_divide(profit_cents * 1000, "first_cents")) / 10 + 0.0
     return book.select(
         "stock",
@@ -141,7 +146,8 @@ def trade_ledger(prices: DataFrame, short: int, long: int) -> DataFrame:
     ends = {f"last_{name}": F.last(name).over(whole(window)) for name in ("trade_date", "cents")}
     signals = with_actions(prices.withColumns(ends), short, long).where(F.col("action").isNotNull())
     paired = signals.withColumns({f"next_{name}": F.lead(name).over(window) for name in ("trade_date", "cents")})
-    exit_date, exit_cents = F.coalesce("next_trade_date", "last_trade_date"), F.coalesce("next_cents", "last_cents")
+    exit_date = F.coalesce("next_trade_date", "last_trade_date")
+    exit_cents = F.coalesce("next_cents", "last_cents")
     return paired.where(F.col("action") == BUY).select(
         "stock",
         F.col("trade_date").alias("buy_date"),

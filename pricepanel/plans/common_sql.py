@@ -3,13 +3,15 @@
 from pricepanel.defaults import FEATURE_NAMES
 
 CLOSES = """closes AS (
-    SELECT DISTINCT stock, trade_date, CASE WHEN isfinite(close_price) THEN close_price END AS close_price FROM raw_prices
+    SELECT DISTINCT stock, trade_date, CASE WHEN isfinite(close_price) THEN close_price END AS close_price
+    FROM raw_prices
 )"""
 
 SERIES = "series AS (SELECT DISTINCT stock, trade_date, close_price FROM raw_prices WHERE isfinite(close_price))"
 
 PRICES = f"""{SERIES},
-prices AS (SELECT stock, trade_date, round_even(close_price * 100, 0)::BIGINT AS cents, cents / 100 AS price FROM series)"""
+prices AS (SELECT stock, trade_date, round_even(close_price * 100, 0)::BIGINT AS cents, cents / 100 AS price
+    FROM series)"""
 
 TICKS = """ticks AS (
     SELECT DISTINCT *, quoted_at + to_minutes(utc_offset_minutes) AS local_time, local_time::DATE AS trade_date
@@ -56,7 +58,8 @@ boxes AS (
         f"if(b.feature = '{name}' AND n.node_no % 2 = 1, least(to_{name}, b.threshold), to_{name})"
         for name in FEATURE_NAMES
     )}
-    FROM boxes b JOIN nodes n ON n.model_id = b.model_id AND n.tree_no = b.tree_no AND (n.node_no + 1) // 2 = b.node_no + 1
+    FROM boxes b JOIN nodes n ON n.model_id = b.model_id AND n.tree_no = b.tree_no
+        AND (n.node_no + 1) // 2 = b.node_no + 1
 ),
 leaves AS MATERIALIZED (SELECT * FROM boxes WHERE feature IS NULL)"""
 
@@ -100,7 +103,8 @@ HISTORY = f"""{CLOSES},
 def signals(prices: str, order: str = "trade_date", keys: str = "stock", short: str = "3", long: str = "15") -> str:
     """The expressions ``sided`` and ``signals``: the crossover strategy on ``prices`` in cents."""
     return f"""sided AS (
-    SELECT *, CASE WHEN count(*) OVER l = {long} THEN sign(sum(cents) OVER s * {long} - sum(cents) OVER l * {short}) END AS side
+    SELECT *, CASE WHEN count(*) OVER l = {long}
+        THEN sign(sum(cents) OVER s * {long} - sum(cents) OVER l * {short}) END AS side
     FROM {prices}
     WINDOW s AS (PARTITION BY {keys} ORDER BY {order} ROWS {short} - 1 PRECEDING),
         l AS (PARTITION BY {keys} ORDER BY {order} ROWS {long} - 1 PRECEDING)

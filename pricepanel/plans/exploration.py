@@ -76,7 +76,9 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.outlying_days(closes_in_cents(_closes(spark, data_dir)))
 
 
-def price_histogram(spark: SparkSession, data_dir: str, bins: int = 20, recent_after: dt.date = RECENT_AFTER) -> DataFrame:
+def price_histogram(
+    spark: SparkSession, data_dir: str, bins: int = 20, recent_after: dt.date = RECENT_AFTER
+) -> DataFrame:
     """Each stock's prices counted in equal-width bins, for its whole history and for the recent span."""
     return distribution.histogram(distribution.in_spans(closes_in_cents(_closes(spark, data_dir)), recent_after), bins)
 

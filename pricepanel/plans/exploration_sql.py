@@ -15,7 +15,8 @@ GROUP BY ROLLUP (p.stock)"""
 
 SERIES_HEAD_TAIL = f"""WITH {CLOSES},
 numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY stock ORDER BY trade_date) AS row_no, count(*) OVER (PARTITION BY stock) AS n
+    SELECT *, row_number() OVER (PARTITION BY stock ORDER BY trade_date) AS row_no,
+        count(*) OVER (PARTITION BY stock) AS n
     FROM closes
 )
 SELECT stock, 'head' AS edge, row_no, trade_date, close_price FROM numbered WHERE row_no <= 5
@@ -24,7 +25,8 @@ SELECT stock, 'tail', row_no, trade_date, close_price FROM numbered WHERE row_no
 
 WEEKDAY_COVERAGE = f"""WITH {SERIES},
 spans AS (
-    SELECT stock, list(trade_date) AS observed, generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY) AS possible,
+    SELECT stock, list(trade_date) AS observed,
+        generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY) AS possible,
         unnest(range(7))::INT AS day_of_week
     FROM series GROUP BY stock
 )
@@ -36,7 +38,8 @@ FROM spans"""
 
 OBSERVATION_GAPS = f"""WITH {SERIES},
 steps AS (
-    SELECT stock, lag(trade_date) OVER (PARTITION BY stock ORDER BY trade_date) AS previous_date, trade_date AS next_date
+    SELECT stock, lag(trade_date) OVER (PARTITION BY stock ORDER BY trade_date) AS previous_date,
+        trade_date AS next_date
     FROM series
 ),
 skipped AS (SELECT *, unnest({business_days("previous_date + 1", "next_date - 1")}) AS day FROM steps)
@@ -74,7 +77,8 @@ def _fenced(rows: str, keys: str) -> str:
 BOX_STATS_BY_CALENDAR = f"""WITH {PRICES},
 buckets AS (
     SELECT stock, cents, unnest(['all', 'day_name', 'day_of_month', 'month', 'quarter']) AS dimension,
-        unnest(['all', dayname(trade_date), day(trade_date)::TEXT, month(trade_date)::TEXT, quarter(trade_date)::TEXT]) AS bucket
+        unnest(['all', dayname(trade_date), day(trade_date)::TEXT, month(trade_date)::TEXT, quarter(trade_date)::TEXT])
+        AS bucket
     FROM prices
 ),
 {_fenced("buckets", "stock, dimension, bucket")}
@@ -96,7 +100,8 @@ bins AS (
         unnest(range(if(width = 0, 1, 20)))::INT AS bin_no
     FROM (SELECT *, {_SPAN} FROM prices) GROUP BY stock, span
 )
-SELECT stock, span, bin_no, (low + width * bin_no / 20) / 100 AS bin_low, (low + width * (bin_no + 1) / 20) / 100 AS bin_high,
+SELECT stock, span, bin_no, (low + width * bin_no / 20) / 100 AS bin_low,
+    (low + width * (bin_no + 1) / 20) / 100 AS bin_high,
     len([
         c FOR c IN members
         IF 20 * (c - low) >= width * bin_no AND (20 * (c - low) < width * (bin_no + 1) OR bin_no = 19 OR width = 0)
@@ -108,12 +113,14 @@ centred AS (
     SELECT *, close_price - avg(close_price) OVER (PARTITION BY stock, span) AS d FROM (SELECT *, {_SPAN} FROM series)
 ),
 moments AS (
-    SELECT stock, span, count(*)::DOUBLE AS n, avg(d ** 3) / avg(d ** 2) ** 1.5 AS g1, avg(d ** 4) / avg(d ** 2) ** 2 AS b2
+    SELECT stock, span, count(*)::DOUBLE AS n, avg(d ** 3) / avg(d ** 2) ** 1.5 AS g1,
+        avg(d ** 4) / avg(d ** 2) ** 2 AS b2
     FROM centred GROUP BY ALL HAVING n >= 20 AND min(close_price) < max(close_price)
 ),
 shapes AS (
     SELECT *, g1 * sqrt((n + 1) * (n + 3) / (6 * (n - 2))) AS y,
-        sqrt(2 * (3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9)) - 1)) - 1 AS w2,
+        sqrt(2 * (3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9)) - 1)) - 1
+        AS w2,
         (b2 - 3 * (n - 1) / (n + 1)) / sqrt(24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))) AS x,
         6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))) AS b1
     FROM moments

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.defaults import FEATURE_NAMES, FORECAST_HORIZON
-from pricepanel.operators.changes import STOCK_DAY, affected_features, differing_rows, first_days, winning_revisions
+from pricepanel.operators.changes import affected_features, differing_rows, first_days, winning_revisions
 from pricepanel.operators.features import FeatureSet, add_features, feature_rows, tick_features
 from pricepanel.operators.series import daily_closes
 from pricepanel.operators.splits import fold_members, mark_holdout, separate_holdout
+from pricepanel.sources.schemas import STOCK_DAY
 from pricepanel.sources.tables import DELETED
 from pricepanel.sources.warehouse import Warehouse, read_input
 
@@ -25,7 +26,9 @@ def build_feature_table(
     return Warehouse(spark, out_dir).features.replace(rows)
 
 
-def configured_features(spark: SparkSession, data_dir: str, feature_names: Sequence[str] = EXPLORED_FEATURES) -> DataFrame:
+def configured_features(
+    spark: SparkSession, data_dir: str, feature_names: Sequence[str] = EXPLORED_FEATURES
+) -> DataFrame:
     """The listed features for every stock and day, with nulls where they are incomplete, for trying out a list."""
     features = FeatureSet(feature_names)
     rows = add_features(daily_closes(read_input(spark, data_dir, "raw_prices")), features)
@@ -39,7 +42,8 @@ def refresh_changed_features(
 
     If the table does not exist yet, it is first built from the unrevised prices.
     """
-    features, table = FeatureSet(feature_names), Warehouse(spark, out_dir).features
+    features = FeatureSet(feature_names)
+    table = Warehouse(spark, out_dir).features
     prices = read_input(spark, data_dir, "raw_prices")
     if not table.exists():
         table.replace(feature_rows(prices, features))
@@ -69,6 +73,8 @@ def holdout_split(
     Replaces ``holdout`` and its four parts ``train_inputs``, ``test_inputs``, ``train_target`` and ``test_target``.
     """
     store = Warehouse(spark, out_dir)
-    marked = store.table("holdout").replace(mark_holdout(feature_rows(read_input(spark, data_dir, "raw_prices")), horizon))
+    marked = store.table("holdout").replace(
+        mark_holdout(feature_rows(read_input(spark, data_dir, "raw_prices")), horizon)
+    )
     store.replace_tables(separate_holdout(marked)._asdict())
     return marked.select("stock", "trade_date", "close_price", "rows_from_end", "split_role")

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from pricepanel.defaults import FEATURE_NAMES, FORECAST_HORIZON
 from pricepanel.models.scoring import MODEL_COLUMNS, forecast_recursively, newest_models
 from pricepanel.models.settings import chosen_model_types
-from pricepanel.operators.changes import FORECAST_KEY, current_forecast_changes
+from pricepanel.operators.changes import current_forecast_changes
 from pricepanel.operators.features import FeatureSet, feature_rows
 from pricepanel.operators.forecasting import check_ma_mode, forecast_origins, forecast_with_predictors, future_frame
+from pricepanel.operators.quality import first_shortfall
 from pricepanel.operators.registry import INFERENCE, in_registry, production_versions
 from pricepanel.operators.series import for_symbol, latest
-from pricepanel.plans.stages import log_forecasts
+from pricepanel.plans.stages import log_forecasts, with_rest_of_run
+from pricepanel.session import materialize
+from pricepanel.sources.schemas import FORECAST_KEY
 from pricepanel.sources.warehouse import Warehouse, read_input
 
 CURRENT_FORECASTS = """stock string, model_type string, trade_date date, forecast double, run_date date,
@@ -56,10 +59,12 @@ def forecast_with_saved_models(
     With ``write``, replaces this run's rows in ``forecast_log`` and lists in ``skipped_forecasts`` the
     stocks and types that lack a model or enough history.
     """
-    model_types, features = chosen_model_types(model_type), FeatureSet(feature_names)
+    model_types = chosen_model_types(model_type)
+    features = FeatureSet(feature_names)
     check_ma_mode(ma_mode)
     all_prices = read_input(spark, data_dir, "raw_prices")
-    prices, saved = for_symbol(all_prices, symbol), for_symbol(read_input(spark, data_dir, "saved_models"), symbol)
+    prices = for_symbol(all_prices, symbol)
+    saved = for_symbol(read_input(spark, data_dir, "saved_models"), symbol)
 
     models = newest_models(saved, model_types if model_type else None)
     steps = forecast_recursively(_origins(prices, horizon, features).join(models, "stock"), ma_mode, features)
@@ -69,12 +74,16 @@ def forecast_with_saved_models(
         return forecasts
 
     store = Warehouse(spark, out_dir)
-    forecasts = log_forecasts(store, forecasts, partial=bool(model_type or symbol))
-    pair = ["stock", "model_type"]
-    expected = prices.select("stock").distinct().withColumn("model_type", F.explode(F.lit([name.upper() for name in model_types])))
-    modelled = saved.groupBy("stock", F.upper("model_type").alias("model_type")).agg(F.lit("short_history").alias("reason"))
-    skipped = expected.join(forecasts, pair, "left_anti").join(modelled, pair, "left").fillna({"reason": "no_model"})
-    store.table("skipped_forecasts").replace(skipped)
+    if model_type or symbol:
+        forecasts = materialize(forecasts)
+        log_forecasts(store, with_rest_of_run(store, forecasts))
+    else:
+        forecasts = log_forecasts(store, forecasts)
+
+    each_type = F.explode(F.lit([name.upper() for name in model_types]))
+    expected = prices.select("stock").distinct().withColumn("model_type", each_type)
+    needs = {"no_model": saved.withColumn("model_type", F.upper("model_type")), "short_history": forecasts}
+    store.table("skipped_forecasts").replace(first_shortfall(expected, needs))
     return forecasts
 
 
@@ -85,19 +94,20 @@ def forecast_with_production_models(
 
     Replaces ``production_forecasts``, and ``unserved_stocks`` with the stocks that got no forecast and why.
     """
-    store, prices = Warehouse(spark, out_dir), read_input(spark, data_dir, "raw_prices")
-    saved = read_input(spark, data_dir, "saved_models")
-    production = production_versions(in_registry(read_input(spark, data_dir, "model_versions"), INFERENCE)).where("found")
-    models = production.select("stock", "version_no", "model_id").join(saved.select("model_id", *MODEL_COLUMNS), "model_id")
-
-    steps = forecast_recursively(_origins(prices, horizon, FeatureSet()).join(models, "stock"), "doubled")
-    forecasts = store.table("production_forecasts").replace(steps.select("trade_date", "stock", "version_no", "forecast"))
-
-    # A stock is explained by the last of these stages that it reached.
-    stages = {"no_production": prices, "model_missing": production, "short_history": models, None: forecasts}
-    first, *later = (rows.select("stock", F.lit(at).alias("stage")) for at, rows in enumerate(stages.values()))
-    reached = first.union(later[0]).union(later[1]).union(later[2]).groupBy("stock").agg(F.max("stage").alias("stage"))
-    store.table("unserved_stocks").replace(reached.select("stock", F.get(F.lit(list(stages)), "stage").alias("reason")).dropna())
+    store = Warehouse(spark, out_dir)
+    prices = read_input(spark, data_dir, "raw_prices")
+    saved = read_input(spark, data_dir, "saved_models").select("model_id", *MODEL_COLUMNS)
+    versions = in_registry(read_input(spark, data_dir, "model_versions"), INFERENCE)
+    production = production_versions(versions).where("found").select("stock", "version_no", "model_id")
+
+    # The small rows travel to the models, so that each model is shuffled at most once.
+    ready = _origins(prices, horizon, FeatureSet()).join(production, "stock").join(saved, "model_id")
+    steps = forecast_recursively(ready, "doubled").select("trade_date", "stock", "version_no", "forecast")
+    forecasts = store.table("production_forecasts").replace(steps)
+
+    loadable = production.join(saved, "model_id", "left_semi")
+    needs = {"no_production": production, "model_missing": loadable, "short_history": forecasts}
+    store.table("unserved_stocks").replace(first_shortfall(prices.select("stock").distinct(), needs))
     return forecasts
 
 
@@ -108,7 +118,8 @@ def publish_current_forecasts(
 
     The runs themselves are kept in ``forecast_history``, one partition each.
     """
-    store, log = Warehouse(spark, out_dir), read_input(spark, data_dir, "forecast_log")
+    store = Warehouse(spark, out_dir)
+    log = read_input(spark, data_dir, "forecast_log")
     runs = log.where(F.col("run_date") == run_date) if run_date else log
     runs = store.partitioned("forecast_history", "run_date").replace_partitions(runs)
     current = store.keyed("current_forecasts", FORECAST_KEY, CURRENT_FORECASTS)

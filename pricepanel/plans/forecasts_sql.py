@@ -6,13 +6,15 @@ _ORIGINS = f"""{HISTORY},
 origins AS MATERIALIZED (
     SELECT stock, newest[1] AS lag_1, newest[2] AS lag_2, newest[3] AS lag_3,
         {business_days("last_date + 1", "last_date + 8")} AS dates
-    FROM (SELECT stock, max(trade_date) AS last_date, list(close_price ORDER BY trade_date DESC) AS newest FROM history GROUP BY stock)
+    FROM (SELECT stock, max(trade_date) AS last_date, list(close_price ORDER BY trade_date DESC) AS newest FROM history
+        GROUP BY stock)
     WHERE len(newest) >= 3
 )"""
 
 # Step 0 holds the last close in place of a forecast.
 _STEPS = f"""steps AS (
-    SELECT stock, model_id, dates, 0 AS step, lag_2 AS close_lag_1, lag_3 AS close_lag_2, 0::DOUBLE AS close_ma_3, lag_1 AS forecast
+    SELECT stock, model_id, dates, 0 AS step, lag_2 AS close_lag_1, lag_3 AS close_lag_2, 0::DOUBLE AS close_ma_3,
+        lag_1 AS forecast
     FROM origins JOIN models USING (stock)
     UNION ALL
     SELECT stock, model_id, dates, step, close_lag_1, close_lag_2, close_ma_3, {PREDICTION}
@@ -46,7 +48,8 @@ FROM steps
 WHERE step > 0"""
 
 FORECAST_WITH_SAVED_MODELS = f"""WITH RECURSIVE {_ORIGINS}, {NEWEST_MODELS}, {LEAVES}, {_STEPS}
-SELECT dates[step] AS trade_date, stock, step, {calendar("dates[step]")}, close_lag_1, close_lag_2, close_ma_3, forecast,
+SELECT dates[step] AS trade_date, stock, step, {calendar("dates[step]")}, close_lag_1, close_lag_2, close_ma_3,
+    forecast,
     model_type, (SELECT max(trade_date) FROM raw_prices) AS run_date
 FROM steps JOIN models USING (stock, model_id)
 WHERE step > 0"""
@@ -57,7 +60,8 @@ models AS (
     QUALIFY version_no = max(version_no) OVER (PARTITION BY stock)
 ),
 {LEAVES}, {_STEPS}
-SELECT dates[step] AS trade_date, stock, version_no, forecast FROM steps JOIN models USING (stock, model_id) WHERE step > 0"""
+SELECT dates[step] AS trade_date, stock, version_no, forecast FROM steps JOIN models USING (stock, model_id)
+WHERE step > 0"""
 
 PUBLISH_CURRENT_FORECASTS = """
 SELECT stock, model_type, trade_date, forecast, run_date, forecast_id, count(DISTINCT [run_date]) OVER w AS runs

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.models.samples import beside, pack_days
 from pricepanel.models.scoring import error_curves
-from pricepanel.models.settings import BOOSTED, BOOSTING_SETTINGS, REGISTRY_SETTINGS, with_settings
+from pricepanel.models.settings import BOOSTED, REGISTRY_SETTINGS, boosting_parameters, with_settings
 from pricepanel.models.training import fit_models, save_models
 from pricepanel.operators import registry
 from pricepanel.operators.bars import watched_stocks
@@ -38,7 +38,8 @@ def _stored_versions(store: Warehouse, data_dir: str) -> DataFrame:
 
 def sanity_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each backtest was accurate enough, and varied plausibly enough, for its model to be staged."""
-    gated = registry.gate_backtests(usable_points(read_input(spark, data_dir, "backtest_points")), _history(spark, data_dir))
+    points = usable_points(read_input(spark, data_dir, "backtest_points"))
+    gated = registry.gate_backtests(points, _history(spark, data_dir))
     return gated.select(*BACKTEST, "mape", "forecast_std", "train_std", "is_valid")
 
 
@@ -47,7 +48,9 @@ def replay_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.promotion_history(sanity_gate(spark, data_dir))
 
 
-def production_model_lookup(spark: SparkSession, data_dir: str, parameters: Sequence[str] = KNOWN_PARAMETERS) -> DataFrame:
+def production_model_lookup(
+    spark: SparkSession, data_dir: str, parameters: Sequence[str] = KNOWN_PARAMETERS
+) -> DataFrame:
     """Every stock's Production version in each registry, with the named training parameters."""
     return registry.production_versions(read_input(spark, data_dir, "model_versions"), parameters)
 
@@ -55,7 +58,9 @@ def production_model_lookup(spark: SparkSession, data_dir: str, parameters: Sequ
 def inference_readiness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every watched stock, whether inference would find exactly one loadable Production model."""
     stocks = watched_stocks(read_input(spark, data_dir, "watchlist")).where(F.col("stock") != "")
-    return registry.readiness(stocks, read_input(spark, data_dir, "model_versions"), read_input(spark, data_dir, "saved_models"))
+    return registry.readiness(
+        stocks, read_input(spark, data_dir, "model_versions"), read_input(spark, data_dir, "saved_models")
+    )
 
 
 def champion_challenger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,7 +78,8 @@ def deploy_validated_models(spark: SparkSession, data_dir: str, out_dir: str | N
     Returns the validation registry with the stages before and after. Every candidate, the discarded
     ones included, is listed with its verdict in ``deployment_candidates``.
     """
-    store, points = Warehouse(spark, out_dir), read_input(spark, data_dir, "backtest_points")
+    store = Warehouse(spark, out_dir)
+    points = read_input(spark, data_dir, "backtest_points")
     boosted = usable_points(points.where(F.col("model_type") == BOOSTED.upper()))
     gated = registry.gate_backtests(boosted, _history(spark, data_dir))
     candidates = store.table("deployment_candidates").replace(last_rows(gated, 1, "training_date"))
@@ -90,29 +96,36 @@ def deploy_validated_models(spark: SparkSession, data_dir: str, out_dir: str | N
     return report.select(*STAGE_COLUMNS, F.when(F.col("previous_stage").isNull(), registry.logged_mape()).alias("mape"))
 
 
-def train_and_register(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_name: str | None = None) -> DataFrame:
+def train_and_register(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_name: str | None = None
+) -> DataFrame:
     """Retrain each stock's inference model, make it the Production version and archive the one it replaces.
 
     Returns the inference registry with the stages before and after. Models go to ``saved_models`` and
     their error after each tree to ``training_curves``. A stock is registered once per ``run_name``, by
     default the latest price date, so a restart registers nothing twice.
     """
-    store, prices = Warehouse(spark, out_dir), read_input(spark, data_dir, "raw_prices")
+    store = Warehouse(spark, out_dir)
+    prices = read_input(spark, data_dir, "raw_prices")
     before = _stored_versions(store, data_dir)
     named = run_id(F.lit(INFERENCE), F.lit(run_name) if run_name else latest(prices), "stock")
-    samples = materialize(pack_days(feature_rows(prices)).withColumn("run_id", named).join(before, ["stock", "run_id"], "left_anti"))
+    samples = materialize(
+        pack_days(feature_rows(prices)).withColumn("run_id", named).join(before, ["stock", "run_id"], "left_anti")
+    )
 
     fitted = fit_models(with_settings(samples, [REGISTRY_SETTINGS]))
-    models = save_models(store.saved_models, fitted, slot=F.col("run_id"), taken_ids=before)
+    models = save_models(store.saved_models, fitted, F.col("run_id"), store.model_versions.highest("model_id"))
     curves = error_curves(beside(samples.drop("run_id"), models), ("run_id", "stock"))
     curves = store.keyed("training_curves", ("run_id", "rounds")).upsert(curves)
 
-    final = curves.groupBy("run_id").agg(F.max("scored_rows").alias("train_rows"), F.max_by("rmse", "rounds").alias("train_rmse"))
+    final = curves.groupBy("run_id").agg(
+        F.max("scored_rows").alias("train_rows"), F.max_by("rmse", "rounds").alias("train_rmse")
+    )
     runs = models.join(final, "run_id").select(
         "run_id",
         "stock",
         "model_id",
-        run_params({name: F.col("settings")[name] for name in BOOSTING_SETTINGS} | {"train_rows": F.col("train_rows")}),
+        run_params(boosting_parameters() | {"train_rows": F.col("train_rows")}),
         run_metrics({"train_rmse": F.col("train_rmse")}),
     )
     store.model_versions.upsert(registry.registration_changes(before, runs, INFERENCE, must_win=False))

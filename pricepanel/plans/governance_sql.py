@@ -10,7 +10,8 @@ def _deviation(value: str) -> str:
 def _newest(name: str, stage: str) -> str:
     """The expression ``name``: each registry and stock's highest version in a stage, with its finite ``mape``."""
     return f"""{name} AS (
-    SELECT *, [m.metric_value FOR m IN run_metrics IF m.metric_key = 'MAPE'][-1] AS logged, if(isfinite(logged), logged, NULL) AS mape
+    SELECT *, [m.metric_value FOR m IN run_metrics IF m.metric_key = 'MAPE'][-1] AS logged,
+        if(isfinite(logged), logged, NULL) AS mape
     FROM model_versions WHERE current_stage = '{stage}'
     QUALIFY version_no = max(version_no) OVER (PARTITION BY registry, stock)
 )"""
@@ -18,7 +19,8 @@ def _newest(name: str, stage: str) -> str:
 
 _GATED = f"""{HISTORY}, {POINTS},
 backtests AS (
-    SELECT stock, model_type, training_date, min(trade_date) AS first_date, {rounded(f"avg({PERCENTAGE_ERROR})", 4)} AS mape,
+    SELECT stock, model_type, training_date, min(trade_date) AS first_date,
+        {rounded(f"avg({PERCENTAGE_ERROR})", 4)} AS mape,
         {_deviation("forecast")} AS forecast_std
     FROM points GROUP BY ALL
 ),
@@ -32,9 +34,11 @@ gated AS (
 SANITY_GATE = f"WITH {_GATED} SELECT * FROM gated"
 
 REPLAY_DEPLOYMENTS = f"""WITH RECURSIVE {_GATED},
-queue AS MATERIALIZED (SELECT *, row_number() OVER (PARTITION BY stock, model_type ORDER BY training_date) AS turn FROM gated),
+queue AS MATERIALIZED (SELECT *, row_number() OVER (PARTITION BY stock, model_type ORDER BY training_date) AS turn
+    FROM gated),
 replayed AS (
-    SELECT DISTINCT 0::BIGINT AS turn, stock, model_type, NULL::DATE AS training_date, NULL::DOUBLE AS mape, '' AS outcome,
+    SELECT DISTINCT 0::BIGINT AS turn, stock, model_type, NULL::DATE AS training_date, NULL::DOUBLE AS mape,
+        '' AS outcome,
         NULL::DATE AS champion_date, NULL::DOUBLE AS champion_mape
     FROM queue
     UNION ALL
@@ -77,7 +81,8 @@ WHERE registry = 'validation'"""
 DEPLOY_VALIDATED_MODELS = f"""WITH {_GATED}, {_newest("champions", "Production")},
 versions AS (SELECT * FROM model_versions WHERE registry = 'validation'),
 candidates AS (
-    SELECT * FROM gated WHERE model_type = 'XGB' QUALIFY training_date = max(training_date) OVER (PARTITION BY stock) AND is_valid
+    SELECT * FROM gated WHERE model_type = 'XGB'
+    QUALIFY training_date = max(training_date) OVER (PARTITION BY stock) AND is_valid
 ),
 duels AS (
     SELECT c.stock, c.mape, p.version_no AS champion, champion IS NULL OR coalesce(p.mape >= c.mape, false) AS promoted

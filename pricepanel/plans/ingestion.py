@@ -22,7 +22,8 @@ def ingest_daily_prices(
     Replaces ``raw_prices`` and its CSV copy ``raw_prices_csv`` (header DATE,STOCK,CLOSE).
     """
     store = Warehouse(spark, out_dir)
-    ticks, watchlist = read_input(spark, data_dir, "price_ticks"), read_input(spark, data_dir, "watchlist")
+    ticks = read_input(spark, data_dir, "price_ticks")
+    watchlist = read_input(spark, data_dir, "watchlist")
     closes = store.raw_prices.replace(watched_daily_closes(ticks, watchlist, period_days))
     return store.raw_prices_csv.replace(closes)
 
@@ -80,10 +81,14 @@ def merge_price_revisions(spark: SparkSession, data_dir: str, out_dir: str | Non
     if not table.exists():
         table.replace(daily_closes(read_input(spark, data_dir, "raw_prices")))
     table.upsert(price_changes(table.read(), read_input(spark, data_dir, "price_revisions")))
-    return table.read().select("stock", "trade_date", "close_price", "revision_id", "outcome").fillna({"outcome": "unchanged"})
+    return table.read().select("stock", "trade_date", "close_price", "revision_id", "outcome").fillna(
+        {"outcome": "unchanged"}
+    )
 
 
-def append_feedback_log(spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery: str = "") -> DataFrame:
+def append_feedback_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery: str = ""
+) -> DataFrame:
     """Append users' non-empty feedback, character for character, to the CSV ``feedback_log`` and read it back.
 
     Naming the ``delivery`` makes a repeated run of it harmless.

@@ -1,6 +1,7 @@
 """The ingestion jobs restated in DuckDB SQL."""
 
 from pricepanel.plans.common_sql import REVISED, SERIES, TICKS, WATCHED
+from pricepanel.sources.csv_files import FORECAST_NUMBERS
 
 INGEST_DAILY_PRICES = f"""WITH {TICKS}
 SELECT trade_date, stock, last(price ORDER BY quoted_at, tick_id) AS close_price
@@ -26,11 +27,14 @@ APPEND_FEEDBACK_LOG = "SELECT sent_at, feedback FROM feedback_notes WHERE feedba
 
 
 def _lines(folder: str) -> str:
-    return rf"""files AS (SELECT file_id, regexp_split_to_array(file_text, '\r?\n') AS texts FROM csv_files WHERE folder = '{folder}'),
+    return rf"""files AS (SELECT file_id, regexp_split_to_array(file_text, '\r?\n') AS texts FROM csv_files
+        WHERE folder = '{folder}'),
 lines AS (
-    SELECT file_id, line_no::INT AS line_no, [lower(trim(name, ' ')) FOR name IN string_split(first_line, ',')] AS header,
+    SELECT file_id, line_no::INT AS line_no, [lower(trim(name, ' ')) FOR name IN string_split(first_line, ',')]
+        AS header,
         [trim(field, ' ') FOR field IN string_split(line, ',')] AS fields
-    FROM (SELECT file_id, texts[1] AS first_line, unnest(texts) AS line, generate_subscripts(texts, 1) AS line_no FROM files)
+    FROM (SELECT file_id, texts[1] AS first_line, unnest(texts) AS line, generate_subscripts(texts, 1) AS line_no
+        FROM files)
     WHERE line_no > 1 AND line <> ''
 )"""
 
@@ -40,11 +44,13 @@ def _field(name: str) -> str:
 
 
 def _date(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001' THEN try_cast({text} AS DATE) END"
+    return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001'
+        THEN try_cast({text} AS DATE) END"""
 
 
 def _number(text: str) -> str:
-    return rf"""CASE WHEN regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast({text} AS DOUBLE))
+    return rf"""CASE WHEN regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+        AND isfinite(try_cast({text} AS DOUBLE))
         THEN try_cast({text} AS DOUBLE) END"""
 
 
@@ -60,13 +66,14 @@ judged AS (
             ELSE 'ok' END AS status
     FROM lines
 )
-SELECT file_id, line_no, status, if(status = 'ok', trade_date, NULL) AS trade_date, if(status = 'ok', stock, NULL) AS stock,
+SELECT file_id, line_no, status, if(status = 'ok', trade_date, NULL) AS trade_date,
+    if(status = 'ok', stock, NULL) AS stock,
     if(status = 'ok', close_price, NULL) AS close_price
 FROM judged"""
 
 LOAD_FORECAST_FILES = f"""WITH {_lines("output")}
 SELECT file_id, line_no, {_date(_field("date"))} AS trade_date, {_field("stock")} AS stock,
-    {", ".join(f"{_number(_field(name))} AS {name}" for name in ("close_lag_1", "close_lag_2", "close_ma_3", "forecast"))},
+    {", ".join(f"{_number(_field(name))} AS {name}" for name in FORECAST_NUMBERS)},
     upper(nullif({_field("model_type")}, '')) AS model_type, {_date(_field("run_date"))} AS run_date
 FROM lines
 WHERE len(fields) = len(header) AND trade_date IS NOT NULL AND stock <> ''"""

@@ -6,25 +6,32 @@ from pyspark.sql import functions as F
 from pricepanel.defaults import MAPE_LIMIT
 from pricepanel.models.settings import MODEL_TYPES, chosen_model_types
 from pricepanel.operators import evaluation
-from pricepanel.operators.changes import FORECAST_KEY, differing_rows
+from pricepanel.operators.changes import differing_rows
 from pricepanel.operators.features import feature_rows
 from pricepanel.operators.series import for_symbol, latest
 from pricepanel.session import materialize
+from pricepanel.sources.schemas import FORECAST_KEY
 from pricepanel.sources.warehouse import Warehouse, read_input
 
 DAILY_KEY = ["stock", "model_type", "price_date", "run_date"]
 DAILY_PERFORMANCE = """stock string, model_type string, price_date date, run_date date, actual_date date, actual double,
     forecast double, mae double, rmse double, mape double, logged_at timestamp"""
-PERFORMANCE_HISTORY = """stock string, model_type string, trade_date date, run_date date, actual double, forecast double,
-    abs_error double, pct_error double"""
+PERFORMANCE_HISTORY = """stock string, model_type string, trade_date date, run_date date, actual double,
+    forecast double, abs_error double, pct_error double"""
 
 
 def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.matched_forecasts(read_input(spark, data_dir, "forecast_log"), read_input(spark, data_dir, "raw_prices"))
+    return evaluation.matched_forecasts(
+        read_input(spark, data_dir, "forecast_log"), read_input(spark, data_dir, "raw_prices")
+    )
 
 
 def daily_forecast_evaluation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_type: str | None = None, symbol: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_type: str | None = None,
+    symbol: str | None = None,
 ) -> DataFrame:
     """Score the latest run's forecasts of the latest price date. Both dates are taken over all stocks.
 
@@ -32,7 +39,8 @@ def daily_forecast_evaluation(
     ``unscored_forecasts`` instead of stopping the job.
     """
     model_types = [name.upper() for name in chosen_model_types(model_type)]
-    store, whole_log = Warehouse(spark, out_dir), read_input(spark, data_dir, "forecast_log")
+    store = Warehouse(spark, out_dir)
+    whole_log = read_input(spark, data_dir, "forecast_log")
     closes = materialize(evaluation.last_actuals(feature_rows(read_input(spark, data_dir, "raw_prices"))))
     dates = closes.agg(F.max("actual_date"), latest(whole_log, "run_date")).first()
     price_date, run_date = (F.lit(date).cast("date") for date in dates)
@@ -48,7 +56,8 @@ def daily_forecast_evaluation(
 
 def missing_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stocks and model types that today's evaluation cannot score, with the reason."""
-    log, history = read_input(spark, data_dir, "forecast_log"), feature_rows(read_input(spark, data_dir, "raw_prices"))
+    log = read_input(spark, data_dir, "forecast_log")
+    history = feature_rows(read_input(spark, data_dir, "raw_prices"))
     return evaluation.forecast_gaps(log, MODEL_TYPES, latest(log, "run_date"), latest(history))
 
 
@@ -78,7 +87,9 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_model_types(_matched(spark, data_dir))
 
 
-def rolling_accuracy_alerts(spark: SparkSession, data_dir: str, days: int = 5, mape_limit: float = MAPE_LIMIT) -> DataFrame:
+def rolling_accuracy_alerts(
+    spark: SparkSession, data_dir: str, days: int = 5, mape_limit: float = MAPE_LIMIT
+) -> DataFrame:
     """Each model's live error over its last scored ``days``, flagged where it reaches the quality limit."""
     return evaluation.accuracy_alerts(_matched(spark, data_dir), days, mape_limit)
 

@@ -1,6 +1,14 @@
 """The monitoring jobs restated in DuckDB SQL."""
 
-from pricepanel.plans.common_sql import FORECASTS_AHEAD, HISTORY, PERCENTAGE_ERROR, POINTS, PRICES, business_days, rounded
+from pricepanel.plans.common_sql import (
+    FORECASTS_AHEAD,
+    HISTORY,
+    PERCENTAGE_ERROR,
+    POINTS,
+    PRICES,
+    business_days,
+    rounded,
+)
 
 PAIRS = f"""{PRICES}, {FORECASTS_AHEAD},
 pairs AS (
@@ -9,18 +17,22 @@ pairs AS (
 )"""
 
 _LATEST_PAIRS = f"""{PAIRS},
-latest_pairs AS (SELECT * FROM pairs QUALIFY run_date = max(run_date) OVER (PARTITION BY stock, model_type, trade_date))"""
+latest_pairs AS (SELECT * FROM pairs QUALIFY run_date = max(run_date) OVER (PARTITION BY stock, model_type,
+    trade_date))"""
 
 DAILY_FORECAST_EVALUATION = f"""WITH {HISTORY},
 due AS (
-    SELECT stock, upper(model_type) AS model_type, trade_date AS price_date, run_date, arg_min(forecast, forecast_id) AS forecast
+    SELECT stock, upper(model_type) AS model_type, trade_date AS price_date, run_date,
+        arg_min(forecast, forecast_id) AS forecast
     FROM forecast_log
     WHERE isfinite(forecast) AND run_date = (SELECT max(run_date) FROM forecast_log)
         AND trade_date = (SELECT max(trade_date) FROM history)
     GROUP BY ALL
 ),
-ends AS (SELECT stock, max(trade_date) AS actual_date, arg_max(close_price, trade_date) AS actual FROM history GROUP BY stock)
-SELECT stock, model_type, price_date, run_date, actual_date, actual, forecast, {rounded("abs(actual - forecast)", 3)} AS mae,
+ends AS (SELECT stock, max(trade_date) AS actual_date, arg_max(close_price, trade_date) AS actual FROM history
+    GROUP BY stock)
+SELECT stock, model_type, price_date, run_date, actual_date, actual, forecast,
+    {rounded("abs(actual - forecast)", 3)} AS mae,
     mae AS rmse, {rounded(PERCENTAGE_ERROR, 3)} AS mape
 FROM due JOIN ends USING (stock)
 WHERE model_type IN ('XGB', 'ET')"""
@@ -33,13 +45,15 @@ expected AS (
 )
 SELECT e.*, CASE WHEN count(l.stock) = 0 THEN 'not_in_run'
     WHEN bool_and(trade_date <> price_date) THEN 'date_not_covered' ELSE 'no_value' END AS reason
-FROM expected e LEFT JOIN forecast_log l ON l.stock = e.stock AND upper(l.model_type) = e.model_type AND l.run_date = e.run_date
+FROM expected e LEFT JOIN forecast_log l ON l.stock = e.stock AND upper(l.model_type) = e.model_type
+    AND l.run_date = e.run_date
 WHERE e.run_date IS NOT NULL AND price_date IS NOT NULL
 GROUP BY e.stock, e.model_type, e.run_date, price_date
 HAVING count(*) FILTER (trade_date = price_date AND isfinite(forecast)) = 0"""
 
 BACKFILL_PERFORMANCE_LOG = f"""WITH {_LATEST_PAIRS}
-SELECT stock, model_type, trade_date, run_date, actual, forecast, {rounded("miss", 3)} AS abs_error, {rounded("share", 3)} AS pct_error
+SELECT stock, model_type, trade_date, run_date, actual, forecast, {rounded("miss", 3)} AS abs_error,
+    {rounded("share", 3)} AS pct_error
 FROM latest_pairs"""
 
 FORECAST_ERROR_BY_LEAD = f"""WITH {PAIRS}

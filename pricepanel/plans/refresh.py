@@ -33,12 +33,14 @@ def full_refresh(
     Every write carries the run's label and each stage works on what the one before stored. A run that
     was stopped is taken up by the next call with the same ``out_dir``, which skips the finished writes.
     """
-    store, features = Warehouse(spark, out_dir), FeatureSet(feature_names)
+    store = Warehouse(spark, out_dir)
+    features = FeatureSet(feature_names)
     # The forecasts are written last, so the newest label there is that of the last finished run.
     labels = [commit.label for commit in store.forecast_log.commits() if commit.label.startswith(RUN_PREFIX)]
     run = f"{RUN_PREFIX}{int(labels[-1].removeprefix(RUN_PREFIX)) + 1 if labels else 1}"
 
-    ticks, watchlist = read_input(spark, data_dir, "price_ticks"), read_input(spark, data_dir, "watchlist")
+    ticks = read_input(spark, data_dir, "price_ticks")
+    watchlist = read_input(spark, data_dir, "watchlist")
     prices = store.raw_prices.replace(watched_daily_closes(ticks, watchlist, period_days), run)
 
     rows = store.features.replace(feature_rows(prices, features), run)

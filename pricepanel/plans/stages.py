@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from pricepanel.functions.metrics import reported_metrics
 from pricepanel.models.samples import hold_out, pack_days
 from pricepanel.models.scoring import forecast_recursively
-from pricepanel.models.settings import BOOSTING_SETTINGS
+from pricepanel.models.settings import boosting_parameters
 from pricepanel.models.training import fit_models
 from pricepanel.operators.evaluation import BACKTEST
 from pricepanel.operators.features import FeatureSet
 from pricepanel.operators.registry import run_id, run_metrics, run_params
-from pricepanel.session import materialize
+from pricepanel.operators.series import latest
 from pricepanel.sources.warehouse import Warehouse
 
 METRICS = ("mape", "mae", "wape", "rmse")
@@ -41,21 +41,22 @@ def run_backtest(
     Writes the models to ``<experiment>_models``, every step with its features to ``backtest_points``,
     settings and metrics to ``runs`` and, last of all, the scored rows to ``<experiment>_report``.
     """
-    described = fit_models(fits, features).withColumns({"model_type": F.upper("model_type"), "training_date": training_date})
+    described = fit_models(fits, features).withColumns(
+        {"model_type": F.upper("model_type"), "training_date": training_date}
+    )
     models = store.table(f"{experiment}_models").replace(described, label)
 
     steps = forecast_recursively(models, "plain", features).withColumn("actual", F.element_at("actuals", F.col("step")))
-    chosen_by = [name for name in models.columns if name == "candidate_id"]
+    chosen_by = ["candidate_id"] if "candidate_id" in models.columns else []
     columns = ("trade_date", *BACKTEST, "actual", "forecast", "step", *chosen_by, *features.names)
     points = store.backtest_points.replace_partitions(steps.select(*columns), label)
 
     scores = points.groupBy(*BACKTEST).agg(*reported_metrics(*METRICS))
-    parameters = {name: F.col("settings")[name] for name in BOOSTING_SETTINGS} | {"features": F.lit(", ".join(features.names))}
     runs = scores.join(models.select("stock", "settings"), "stock").select(
         run_id(F.lit(experiment), *BACKTEST).alias("run_id"),
         F.lit(experiment).alias("experiment"),
         "stock",
-        run_params(parameters),
+        run_params(boosting_parameters() | {"features": F.lit(", ".join(features.names))}),
         run_metrics({name.upper(): F.col(name) for name in METRICS}),
     )
     store.runs.upsert(runs, label)
@@ -67,14 +68,17 @@ def run_backtest(
     return store.table(f"{experiment}_report").replace(report, label)
 
 
-def log_forecasts(store: Warehouse, forecasts: DataFrame, partial: bool = False, label: str = "") -> DataFrame:
-    """Replace a run in ``forecast_log`` and return its rows. A ``partial`` run replaces only its own stocks and types."""
-    log, rows = store.forecast_log, forecasts
-    highest = log.read().agg(F.max("forecast_id")).first()[0] or 0 if log.exists() else 0
-    if partial and log.exists():
-        forecasts = materialize(forecasts)
-        same_run = log.read().where(F.col("run_date") == forecasts.select(F.max("run_date")).scalar())
-        others = same_run.join(forecasts, ["stock", "model_type"], "left_anti")
-        rows = forecasts.unionByName(others, allowMissingColumns=True)
-    stored = log.replace_partitions(rows.withColumn("forecast_id", F.monotonically_increasing_id() + highest + 1), label)
-    return stored.select(forecasts.columns) if rows is forecasts else forecasts
+def log_forecasts(store: Warehouse, run: DataFrame, label: str = "") -> DataFrame:
+    """Number the forecasts of a whole run, replace that run in ``forecast_log`` and return them as stored."""
+    first_id = store.forecast_log.highest("forecast_id") + 1
+    numbered = run.withColumn("forecast_id", F.monotonically_increasing_id() + first_id)
+    return store.forecast_log.replace_partitions(numbered, label).drop("forecast_id")
+
+
+def with_rest_of_run(store: Warehouse, forecasts: DataFrame) -> DataFrame:
+    """Complete the forecasts of some stocks and model types with what their run has logged for the others."""
+    if not store.forecast_log.exists():
+        return forecasts
+    logged = store.forecast_log.read().where(F.col("run_date") == latest(forecasts, "run_date"))
+    others = logged.join(forecasts, ["stock", "model_type"], "left_anti")
+    return forecasts.unionByName(others, allowMissingColumns=True)

@@ -12,9 +12,9 @@ from pricepanel.functions.numbers import is_finite
 from pricepanel.models.settings import BOOSTED, chosen_model_types
 from pricepanel.operators import charts, trading
 from pricepanel.operators.bars import minute_bars
-from pricepanel.operators.evaluation import first_forecasts, forecasts_ahead
+from pricepanel.operators.evaluation import backtest_scores, first_forecasts, forecast_ranges, forecasts_ahead
 from pricepanel.operators.features import feature_rows
-from pricepanel.operators.series import closes_in_cents, latest, observed_closes
+from pricepanel.operators.series import closes_in_cents, last_rows, latest, observed_closes
 from pricepanel.session import materialize
 from pricepanel.sources.warehouse import read_input
 
@@ -23,7 +23,9 @@ def _cents(spark: SparkSession, data_dir: str) -> DataFrame:
     return closes_in_cents(observed_closes(read_input(spark, data_dir, "raw_prices")))
 
 
-def crossover_signals(spark: SparkSession, data_dir: str, short: int = SHORT_WINDOW, long: int = LONG_WINDOW) -> DataFrame:
+def crossover_signals(
+    spark: SparkSession, data_dir: str, short: int = SHORT_WINDOW, long: int = LONG_WINDOW
+) -> DataFrame:
     """Every stock's daily price and two moving averages, with buy and sell marks where they cross."""
     return trading.signal_table(_cents(spark, data_dir), short, long)
 
@@ -32,7 +34,9 @@ def intraday_crossover_signals(
     spark: SparkSession, data_dir: str, short: int = SHORT_WINDOW, long: int = LONG_WINDOW
 ) -> DataFrame:
     """Buy and sell signals on one-minute bars of the whole quote feed."""
-    return trading.intraday_signals(closes_in_cents(minute_bars(read_input(spark, data_dir, "price_ticks"))), short, long)
+    return trading.intraday_signals(
+        closes_in_cents(minute_bars(read_input(spark, data_dir, "price_ticks"))), short, long
+    )
 
 
 def crossover_trading_profit(
@@ -42,7 +46,9 @@ def crossover_trading_profit(
     return trading.trading_profit(_cents(spark, data_dir), short, long)
 
 
-def round_trip_trades(spark: SparkSession, data_dir: str, short: int = SHORT_WINDOW, long: int = LONG_WINDOW) -> DataFrame:
+def round_trip_trades(
+    spark: SparkSession, data_dir: str, short: int = SHORT_WINDOW, long: int = LONG_WINDOW
+) -> DataFrame:
     """A ledger of trades: each buy with the sell that closed it, its gain and its holding time."""
     return trading.trade_ledger(_cents(spark, data_dir), short, long)
 
@@ -64,7 +70,9 @@ def forecast_recommendations(
 
 def validate_chart_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """What users entered on the chart page, with defaults filled in and the first fault of each request."""
-    return charts.check_requests(read_input(spark, data_dir, "chart_requests"), read_input(spark, data_dir, "raw_prices"))
+    return charts.check_requests(
+        read_input(spark, data_dir, "chart_requests"), read_input(spark, data_dir, "raw_prices")
+    )
 
 
 def signals_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +97,9 @@ def dashboard_series(
     trading.check_windows(short, long)
     of_type = F.col("model_type") == chosen_model_types(model_type)[0].upper()
     wanted = F.col("stock") == stock if stock else F.lit(True)
-    prices, log, points = (read_input(spark, data_dir, name) for name in ("raw_prices", "forecast_log", "backtest_points"))
+    prices, log, points = (
+        read_input(spark, data_dir, name) for name in ("raw_prices", "forecast_log", "backtest_points")
+    )
 
     history = feature_rows(prices.where(wanted)).withColumnRenamed("close_price", "price")
     forecasts = first_forecasts(log.where(wanted & (F.col("run_date") == latest(log, "run_date")))).where(of_type)
@@ -98,3 +108,15 @@ def dashboard_series(
 
     lines = charts.chart_lines(history, forecasts.withColumnRenamed("forecast", "price"), tested, short, long)
     return lines.where(F.col("trade_date") >= (start_date or F.date_sub(latest(prices), CHART_DAYS)))
+
+
+def dashboard_summary(spark: SparkSession, data_dir: str, model_type: str = BOOSTED) -> DataFrame:
+    """The figures shown beside each stock's chart: its latest forecast range and its latest backtest's errors.
+
+    Either half is null for a stock that has not been forecast, or not been backtested.
+    """
+    of_type = F.col("model_type") == chosen_model_types(model_type)[0].upper()
+    ranges = forecast_ranges(read_input(spark, data_dir, "forecast_log")).where(of_type)
+    scores = backtest_scores(read_input(spark, data_dir, "backtest_points")).where(of_type)
+    latest_range = last_rows(ranges, 1, "run_date").drop("model_type")
+    return latest_range.join(last_rows(scores, 1, "training_date").drop("model_type"), "stock", "full")

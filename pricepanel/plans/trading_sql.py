@@ -1,6 +1,7 @@
 """The trading jobs restated in DuckDB SQL."""
 
 from pricepanel.plans.common_sql import FORECASTS_AHEAD, HISTORY, PRICES, TICKS, signals
+from pricepanel.plans.monitoring_sql import BACKTEST_ERROR_METRICS, FORECAST_RANGE_SUMMARY
 
 
 def _mean(size: int, keys: str) -> str:
@@ -11,7 +12,8 @@ def _mean(size: int, keys: str) -> str:
 def _crossings(rows: str, keys: str) -> str:
     """The expression ``crossings``: ``rows`` with unrounded averages and ``signal``, +1 to buy and -1 to sell."""
     return f"""averaged AS (
-    SELECT *, {_mean(3, keys)}, {_mean(15, keys)}, if(abs(sma_3 - sma_15) > 1e-9, sign(sma_3 - sma_15), NULL) AS side FROM {rows}
+    SELECT *, {_mean(3, keys)}, {_mean(15, keys)}, if(abs(sma_3 - sma_15) > 1e-9, sign(sma_3 - sma_15), NULL) AS side
+    FROM {rows}
 ),
 crossings AS (
     SELECT *, nullif(side, last_value(side IGNORE NULLS) OVER earlier) AS signal FROM averaged
@@ -20,7 +22,8 @@ crossings AS (
 
 
 def _trades(keys: str) -> str:
-    return f"""ends AS (SELECT stock, max(trade_date) AS last_date, arg_max(cents, trade_date) AS last_cents FROM prices GROUP BY stock),
+    return f"""ends AS (SELECT stock, max(trade_date) AS last_date, arg_max(cents, trade_date) AS last_cents
+        FROM prices GROUP BY stock),
 trades AS (
     SELECT *, lead(trade_date, 1, last_date) OVER w AS exit_date, lead(cents, 1, last_cents) OVER w AS exit_cents,
         lead(cents) OVER w IS NULL AS is_open
@@ -51,7 +54,8 @@ books AS (
     FROM prices LEFT JOIN (SELECT stock, trade_date, side FROM signals) USING (stock, trade_date) GROUP BY stock
 )
 SELECT stock, buys, sells, holding, gained / 100 AS profit,
-    round_even(1000 * gained / nullif(first_cents, 0), 0) / 10 AS return_pct, if(holding, gained, return_pct) AS reported_pct
+    round_even(1000 * gained / nullif(first_cents, 0), 0) / 10 AS return_pct,
+        if(holding, gained, return_pct) AS reported_pct
 FROM books"""
 
 ROUND_TRIP_TRADES = f"""WITH {PRICES}, {signals("prices")}, {_trades("stock")}
@@ -72,7 +76,8 @@ GROUP BY {_STRATEGY}"""
 FORECAST_RECOMMENDATIONS = f"""WITH {PRICES}, {FORECASTS_AHEAD},
 continued AS (
     SELECT r.*, trade_date, price
-    FROM (SELECT DISTINCT stock, model_type, run_date FROM forecasts) r JOIN prices p ON p.stock = r.stock AND trade_date <= run_date
+    FROM (SELECT DISTINCT stock, model_type, run_date FROM forecasts) r JOIN prices p
+        ON p.stock = r.stock AND trade_date <= run_date
     UNION ALL
     SELECT * FROM forecasts
 ),
@@ -98,7 +103,8 @@ SELECT * EXCLUDE (model_type),
         ELSE 'unknown_stock' END AS status
 FROM (
     SELECT DISTINCT request_id, upper(symbol) || '.SA' AS stock, {_length("short_window", 3)} AS short_rows,
-        {_length("long_window", 15)} AS long_rows, coalesce(start_date, requested_at::DATE - 14) AS start_date, model_type
+        {_length("long_window", 15)} AS long_rows, coalesce(start_date, requested_at::DATE - 14) AS start_date,
+        model_type
     FROM chart_requests
 )"""
 
@@ -128,3 +134,13 @@ lines AS (
     WHERE model_type = 'XGB' AND isfinite(forecast) AND training_date = (SELECT max(training_date) FROM backtest_points)
 )
 SELECT * FROM lines WHERE trade_date >= (SELECT max(trade_date) - 14 FROM raw_prices)"""
+
+DASHBOARD_SUMMARY = f"""WITH ranges AS (
+    SELECT * EXCLUDE (model_type) FROM ({FORECAST_RANGE_SUMMARY}) WHERE model_type = 'XGB'
+    QUALIFY run_date = max(run_date) OVER (PARTITION BY stock)
+),
+scores AS (
+    SELECT * EXCLUDE (model_type) FROM ({BACKTEST_ERROR_METRICS}) WHERE model_type = 'XGB'
+    QUALIFY training_date = max(training_date) OVER (PARTITION BY stock)
+)
+SELECT * FROM ranges FULL JOIN scores USING (stock)"""

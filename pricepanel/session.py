@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITION_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,21 +24,30 @@ SESSION_SETTINGS = {
 }
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session suited to the jobs. They also run on a session configured elsewhere."""
     builder = SparkSession.builder.appName("pricepanel").config(map=SESSION_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get(PARTITION_SETTING, None) is None:
+        spark.conf.set(PARTITION_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.partition("[")[0] != "local":
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="pricepanel-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="pricepanel-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
@@ -53,7 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for stages whose cost lies in computing, which must not be coalesced by their bytes."""
-    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    settings = (PARTITION_SETTING, "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
     return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, None) or 1) for name in settings))
 
 

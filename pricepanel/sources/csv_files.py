@@ -59,7 +59,9 @@ def land_files(archive: DataFrame, folder: str) -> DataFrame:
     shard = F.pmod(F.hash("file_id"), tasks).alias("shard")
     texts = archive.where(F.col("file_text") != "").repartition(tasks, "file_id").select(shard, "file_id", "file_text")
     texts.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
-    return read_files(spark, folder).withColumn("file_id", F.regexp_extract("file_id", r"(-?[0-9]+)\.csv$", 1).cast("bigint"))
+    return read_files(spark, folder).withColumn(
+        "file_id", F.regexp_extract("file_id", r"(-?[0-9]+)\.csv$", 1).cast("bigint")
+    )
 
 
 def _lines(files: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -117,11 +119,17 @@ def parse_price_files(files: DataFrame) -> DataFrame:
     """
     close = F.col("close_text")
     typed = _lines(files, PRICE_FIELDS).withColumns(
-        {"trade_date": _date(F.substring("date_text", 1, 10)), "stock": F.col("stock_text"), "close_price": _number(close)}
+        {
+            "trade_date": _date(F.substring("date_text", 1, 10)),
+            "stock": F.col("stock_text"),
+            "close_price": _number(close),
+        }
     )
     unreadable = F.col("close_price").isNull() & ~F.lower(close).isin("", "nan")
     judged = typed.withColumn("status", _line_fault(PRICE_FIELDS).when(unreadable, "bad_close").otherwise("ok"))
-    values = (F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in ("trade_date", "stock", "close_price"))
+    values = (
+        F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in ("trade_date", "stock", "close_price")
+    )
     return judged.select("file_id", "line_no", "status", *values, "line")
 
 

@@ -1,6 +1,11 @@
 """Declared layouts of the input tables. Times are UTC without a zone; any double may be null or NaN."""
 
-NODES = "array<struct<tree_no: int, node_no: int, feature: string, threshold: double, gain: double, leaf_value: double>>"
+STOCK_DAY = ["stock", "trade_date"]
+FORECAST_KEY = ["stock", "model_type", "trade_date"]
+
+NODES = """array<struct<
+    tree_no: int, node_no: int, feature: string, threshold: double, gain: double, leaf_value: double
+>>"""
 RUN_PARAMS = "array<struct<param_key: string, param_value: string>>"
 RUN_METRICS = "array<struct<metric_key: string, metric_value: double>>"
 
@@ -12,9 +17,11 @@ INPUTS = {
     # Daily closes. Rows with the same stock and trade_date are copies.
     "raw_prices": "trade_date date, stock string, close_price double",
     # Later downloads of closes. Rows with the same revision_id are copies.
-    "price_revisions": "revision_id bigint, fetched_at timestamp_ntz, trade_date date, stock string, close_price double",
+    "price_revisions": """revision_id bigint, fetched_at timestamp_ntz, trade_date date, stock string,
+        close_price double""",
     "csv_files": "file_id bigint, folder string, file_name string, file_text string",
-    "forecast_log": "forecast_id bigint, trade_date date, stock string, forecast double, model_type string, run_date date",
+    "forecast_log": """forecast_id bigint, trade_date date, stock string, forecast double, model_type string,
+        run_date date""",
     # Test days of backtests. Rows that agree in their first four columns are copies.
     "backtest_points": """trade_date date, stock string, model_type string, training_date date, actual double,
         forecast double""",

@@ -8,7 +8,6 @@ a write. A table takes one writer at a time.
 import re
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -54,8 +53,9 @@ class Table:
     def exists(self) -> bool:
         return bool(self.commits())
 
-    def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits())
+    def highest(self, column: str) -> int:
+        """The largest value of an id column, 0 if there is none."""
+        return (self.exists() and self.read().agg(F.max(column)).first()[0]) or 0
 
     def read(self, without: str | None = None) -> DataFrame:
         """The current rows, if wished ``without`` the write of one label.
@@ -119,7 +119,8 @@ class CsvTable(Table):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, header: Sequence[str], **options):
         super().__init__(spark, path, StructType.fromDDL(schema))
-        self.header, self.options = header, {"header": True, **options}
+        self.header = header
+        self.options = {"header": True, **options}
 
     def _load(self, paths: list[str]) -> DataFrame:
         columns = StructType()
@@ -134,7 +135,9 @@ class CsvTable(Table):
 class KeyedTable(Table):
     """A table with one row per key. An upsert writes only its own rows; reading lays them over the rest."""
 
-    MAX_OPEN_UPSERTS = 16
+    # Upserts are folded into a new full copy once there are this many and their files outnumber the
+    # rest, so a large table is rewritten only after a comparable amount of change.
+    MIN_UPSERTS_TO_FOLD = 16
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None):
         super().__init__(spark, path, schema)
@@ -145,19 +148,27 @@ class KeyedTable(Table):
 
         Where ``rows`` has a true ``is_deleted`` column, the key is removed instead.
         """
-        if len(self._live_commits()) > self.MAX_OPEN_UPSERTS:
-            self.replace(self.read())
+        paths = [commit.path for commit in self._live_commits()]
+        if len(paths) > self.MIN_UPSERTS_TO_FOLD and self._file_count(paths[1:]) > self._file_count(paths[:1]):
+            # The last key is usually a date; sorting by it lets later scans skip the other days.
+            self.replace(self.read().sortWithinPartitions(self.keys[-1]))
         return self._commit(rows, "part", label)
 
+    def _file_count(self, paths: list[str]) -> int:
+        return len(self._load(paths).inputFiles())
+
     def _combine(self, commits: list[Commit]) -> DataFrame:
-        schema = self._load([commits[0].path]).drop(DELETED).withColumn(DELETED, F.lit(False)).schema
-        base, *upserts = (self.spark.read.schema(schema).parquet(commit.path) for commit in commits)
+        base, *upserts = (commit.path for commit in commits)
+        schema = self._load([base]).withColumn(DELETED, F.lit(False)).schema
+        rows = self.spark.read.schema(schema).parquet(base)
         if upserts:
-            changes = reduce(DataFrame.union, (rows.withColumn("age", F.lit(-at)) for at, rows in enumerate(upserts)))
-            values = [F.min_by(name, "age").alias(name) for name in schema.names if name not in self.keys]
-            newest = upserts[0] if len(upserts) == 1 else changes.groupBy(self.keys).agg(*values)
-            base = base.join(changes, self.keys, "left_anti").unionByName(newest).select(schema.names)
-        return base.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
+            newest = changes = self.spark.read.schema(schema).parquet(*upserts)
+            if len(upserts) > 1:
+                number = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "_", 1).cast("int")
+                values = (F.max_by(name, "commit_no").alias(name) for name in schema.names if name not in self.keys)
+                newest = changes.withColumn("commit_no", number).groupBy(self.keys).agg(*values)
+            rows = rows.join(changes, self.keys, "left_anti").unionByName(newest).select(schema.names)
+        return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
 
 
 class PartitionedTable(Table):

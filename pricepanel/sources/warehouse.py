@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pricepanel.session import new_scratch_folder, run_together
-from pricepanel.sources.schemas import INPUTS, RUN_METRICS, RUN_PARAMS
+from pricepanel.sources.schemas import INPUTS, RUN_METRICS, RUN_PARAMS, STOCK_DAY
 from pricepanel.sources.tables import CsvTable, KeyedTable, PartitionedTable, Table
 
-STOCK_DAY = ("stock", "trade_date")
-
 STORED_PRICES = INPUTS["raw_prices"] + ", fetched_at timestamp_ntz, revision_id bigint, outcome string"
 RUNS = f"run_id string, experiment string, stock string, run_params {RUN_PARAMS}, run_metrics {RUN_METRICS}"
 
@@ -35,12 +33,15 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark, self.folder = spark, folder or new_scratch_folder(spark)
+        self.spark = spark
+        self.folder = folder or new_scratch_folder(spark)
 
         # These have the names and columns of input tables, so later jobs can read them as inputs.
         self.raw_prices = self.keyed("raw_prices", STOCK_DAY, STORED_PRICES)
         self.saved_models = self.keyed("saved_models", ("model_type", "stock", "slot"))
-        self.model_versions = self.keyed("model_versions", ("registry", "stock", "version_no"), INPUTS["model_versions"])
+        self.model_versions = self.keyed(
+            "model_versions", ("registry", "stock", "version_no"), INPUTS["model_versions"]
+        )
         self.forecast_log = self.partitioned("forecast_log", "run_date")
         self.backtest_points = self.partitioned("backtest_points", "training_date")
 

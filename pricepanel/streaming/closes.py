@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pricepanel.functions.dates import business_days_after
+from pricepanel.functions.dates import next_business_day
 from pricepanel.functions.metrics import absolute_error
 from pricepanel.functions.numbers import round_half_even
 from pricepanel.models.scoring import forecast_recursively, newest_models
-from pricepanel.operators.changes import STOCK_DAY, affected_features
+from pricepanel.operators.changes import affected_features
 from pricepanel.operators.evaluation import actuals, usable_forecasts
 from pricepanel.operators.features import DEFAULT_FEATURES, FeatureSet
 from pricepanel.operators.series import daily_closes, last_rows, observed_closes
+from pricepanel.sources.schemas import STOCK_DAY
 from pricepanel.sources.tables import KeyedTable, Table
 from pricepanel.sources.warehouse import Warehouse, read_input
 from pricepanel.streaming.feeds import DELIVERIES, for_each_batch, replay, within_range_of
@@ -37,12 +38,15 @@ def _append_new_days(table: Table, closes: DataFrame, in_range: Column, label: s
 
 
 def live_features(store: Warehouse) -> KeyedTable:
-    return store.keyed("live_features", STOCK_DAY, ", ".join([CLOSES, *(f"{name} double" for name in PRICE_FEATURES.names)]))
+    return store.keyed(
+        "live_features", STOCK_DAY, ", ".join([CLOSES, *(f"{name} double" for name in PRICE_FEATURES.names)])
+    )
 
 
 def feature_writer(prices: DataFrame, store: Warehouse) -> DataStreamWriter:
     """Keep ``live_features`` current. A late day rewrites, or removes, the rows that look back to it."""
-    closes, features = store.table("state/feature_closes", CLOSES), live_features(store)
+    closes = store.table("state/feature_closes", CLOSES)
+    features = live_features(store)
 
     def apply(batch, label):
         earlier = closes.read()
@@ -52,7 +56,9 @@ def feature_writer(prices: DataFrame, store: Warehouse) -> DataStreamWriter:
     return for_each_batch(prices, store, "features", apply)
 
 
-def stream_feature_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_feature_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Lag and moving-average features, maintained as daily closes arrive and corrected when one comes late."""
     store = Warehouse(spark, out_dir)
     replay(store, data_dir, feature_writer, {"prices": "raw_prices"}, deliveries)
@@ -65,20 +71,27 @@ def next_day_forecasts(store: Warehouse) -> KeyedTable:
 
 def next_day_writer(prices: DataFrame, models: DataFrame, store: Warehouse) -> DataStreamWriter:
     """Keep ``next_day_forecasts`` current. Of each stock's past, only the last three closes are remembered."""
-    tails, lookback = store.keyed("state/last_closes", ("stock",), TAILS), DEFAULT_FEATURES.lookback
+    tails = store.keyed("state/last_closes", ("stock",), TAILS)
+    lookback = DEFAULT_FEATURES.lookback
+
+    def update_tails(batch, label):
+        remembered = tails.read().join(batch.select("stock").distinct(), "stock", "left_semi")
+        closes = observed_closes(batch.unionByName(remembered.select("stock", F.inline("days"))))
+        day = F.struct("trade_date", round_half_even("close_price", 2).alias("close_price"))
+        newest = last_rows(closes, lookback).groupBy("stock").agg(F.sort_array(F.collect_list(day)).alias("days"))
+        return tails.upsert(newest, label)
 
     def apply(batch, label):
-        remembered = tails.read().join(batch.select("stock").distinct(), "stock", "left_semi").select("stock", F.inline("days"))
-        newest = last_rows(observed_closes(batch.unionByName(remembered)), lookback)
-        days = F.sort_array(F.collect_list(F.struct("trade_date", "close_price")))
-        touched = tails.upsert(newest.groupBy("stock").agg(days.alias("days")), label)
-        origins = touched.where(F.size("days") == lookback).select(
-            "stock", F.col("days.close_price").alias("closes"), F.element_at("days.trade_date", -1).alias("last_date")
+        last_date = F.element_at("days.trade_date", -1)
+        origins = update_tails(batch, label).where(F.size("days") == lookback).select(
+            "stock",
+            last_date.alias("last_date"),
+            F.col("days.close_price").alias("closes"),
+            F.array(next_business_day(last_date)).alias("dates"),
         )
-        rounded = F.transform("closes", lambda close: round_half_even(close, 2))
-        ready = origins.withColumns({"closes": rounded, "dates": F.slice(business_days_after("last_date", 3), 1, 1)})
-        forecasts = forecast_recursively(ready.join(newest_models(models), "stock"), "plain")
-        next_day_forecasts(store).upsert(forecasts.select("stock", "model_type", "last_date", "trade_date", "forecast"), label)
+        steps = forecast_recursively(origins.join(newest_models(models), "stock"), "plain")
+        forecasts = steps.select("stock", "model_type", "last_date", "trade_date", "forecast")
+        next_day_forecasts(store).upsert(forecasts, label)
 
     return for_each_batch(prices, store, "next_day", apply)
 

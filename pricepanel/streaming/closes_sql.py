@@ -1,11 +1,22 @@
 """The final tables of the streams on daily closes, restated in DuckDB SQL over the whole input."""
 
-from pricepanel.plans.common_sql import HISTORY, IN_LEAF, LEAVES, NEWEST_MODELS, PREDICTION, PRICES, business_days, calendar
+from pricepanel.plans.common_sql import (
+    HISTORY,
+    IN_LEAF,
+    LEAVES,
+    NEWEST_MODELS,
+    PREDICTION,
+    PRICES,
+    business_days,
+    calendar,
+)
 
-STREAM_FEATURE_ROWS = f"WITH {HISTORY} SELECT stock, trade_date, close_price, close_lag_1, close_lag_2, close_ma_3 FROM history"
+STREAM_FEATURE_ROWS = f"""WITH {HISTORY}
+SELECT stock, trade_date, close_price, close_lag_1, close_lag_2, close_ma_3 FROM history"""
 
 STREAM_NEXT_DAY_FORECAST = f"""WITH RECURSIVE {PRICES}, {NEWEST_MODELS}, {LEAVES},
-ends AS (SELECT stock, max(trade_date) AS last_date, list(price ORDER BY trade_date DESC) AS newest FROM prices GROUP BY stock),
+ends AS (SELECT stock, max(trade_date) AS last_date, list(price ORDER BY trade_date DESC) AS newest FROM prices
+    GROUP BY stock),
 next_days AS (
     SELECT stock, last_date, trade_date, {calendar("trade_date")}, newest[1] AS close_lag_1, newest[2] AS close_lag_2,
         (newest[3] + newest[2] + newest[1]) / 3 AS close_ma_3

@@ -9,25 +9,28 @@ from pyspark.sql.streaming import DataStreamWriter
 from pricepanel.sources.schemas import INPUTS
 from pricepanel.sources.warehouse import Warehouse, read_input
 
-# A backlog is worked off in batches of about this size.
-MAX_BATCH_BYTES = 32 * 2**30
-
 DELIVERIES = 3
 
 # The column by which each feed's rows reach the system.
 ARRIVAL_ORDER = {"price_ticks": "published_at", "raw_prices": "trade_date", "forecast_log": "run_date"}
 
 
-def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet files that appear in ``folder`` as a stream with the declared schema of the input ``name``."""
-    return spark.readStream.schema(INPUTS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(folder)
+def read_feed(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
+    """The Parquet files that appear in ``folder`` as a stream with the declared schema of the input ``name``.
+
+    ``options`` are those of Spark's file source, such as ``maxBytesPerTrigger`` for working off a backlog.
+    """
+    return spark.readStream.schema(INPUTS[name]).options(**options).parquet(folder)
 
 
-def for_each_batch(stream: DataFrame, store: Warehouse, job: str, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+def for_each_batch(
+    stream: DataFrame, store: Warehouse, job: str, apply: Callable[[DataFrame, str], None]
+) -> DataStreamWriter:
     """A writer that hands ``apply`` every batch with a label for its writes.
 
     After a stop Spark repeats the unfinished batch under the same label, and tables skip the writes
-    that they already hold, so each batch takes effect exactly once.
+    that they already hold, so each batch takes effect exactly once. The checkpoint and the tables
+    therefore belong together: to start afresh, use a new warehouse.
     """
     writer = stream.writeStream.option("checkpointLocation", store.path(f"checkpoints/{job}"))
     return writer.foreachBatch(lambda batch, batch_id: apply(batch, f"{job}-{batch_id}"))
@@ -66,7 +69,8 @@ def replay(
     """Feed archived input tables to a streaming job in order of arrival, as for a backfill.
 
     ``feeds`` maps the job's stream arguments to input names. The job is shown one more delivery at a
-    time and run from its checkpoint until it has caught up.
+    time and takes it as one batch, so more ``deliveries`` make smaller batches. A warehouse copies each
+    archive only once: calling again resumes a stopped replay and does nothing after a finished one.
     """
     if deliveries < 1:
         raise ValueError(f"At least one delivery is needed, got {deliveries}")

@@ -14,10 +14,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pricepanel.defaults import LONG_WINDOW, SHORT_WINDOW
 from pricepanel.functions.dates import bar_start, minutes, utc_instant
 from pricepanel.operators.bars import closing_tick, daily_bars, priced_ticks, watched_stocks, with_trade_date
-from pricepanel.operators.changes import STOCK_DAY, outranking, reconcile
+from pricepanel.operators.changes import outranking, reconcile
 from pricepanel.operators.series import closes_in_cents
 from pricepanel.operators.trading import check_windows, signals_only, with_actions
-from pricepanel.session import materialize
+from pricepanel.sources.schemas import INPUTS, STOCK_DAY
 from pricepanel.sources.tables import KeyedTable
 from pricepanel.sources.warehouse import Warehouse, read_input
 from pricepanel.streaming.feeds import DELIVERIES, for_each_batch, replay, within_range_of
@@ -26,7 +26,8 @@ LATE_AFTER_MINUTES = 60
 
 CLOSES = "stock string, trade_date date, close_price double, quoted_at timestamp_ntz, tick_id bigint"
 SIGNALS = "stock string, trade_date date, action string, price double"
-HOURLY_BARS = "stock string, hour_start timestamp_ntz, close_price double, ticks bigint, quoted_at timestamp_ntz, tick_id bigint"
+HOURLY_BARS = """stock string, hour_start timestamp_ntz, close_price double, ticks bigint, quoted_at timestamp_ntz,
+    tick_id bigint"""
 TICK_COUNTS = "deliveries bigint, ticks bigint, missing_prices bigint, zero_prices bigint, late_ticks bigint"
 
 
@@ -53,7 +54,9 @@ def daily_close_writer(ticks: DataFrame, watchlist: DataFrame, store: Warehouse)
     return for_each_batch(ticks, store, "daily_closes", apply)
 
 
-def stream_daily_closes(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_daily_closes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """The daily closes of the watched stocks, kept current from the quote feed however late a tick comes."""
     store = Warehouse(spark, out_dir)
     job = partial(daily_close_writer, watchlist=read_input(spark, data_dir, "watchlist"))
@@ -65,10 +68,13 @@ def live_signals(store: Warehouse) -> KeyedTable:
     return store.keyed("live_signals", STOCK_DAY, SIGNALS)
 
 
-def signal_writer(ticks: DataFrame, store: Warehouse, short: int = SHORT_WINDOW, long: int = LONG_WINDOW) -> DataStreamWriter:
+def signal_writer(
+    ticks: DataFrame, store: Warehouse, short: int = SHORT_WINDOW, long: int = LONG_WINDOW
+) -> DataStreamWriter:
     """Keep ``live_signals`` current: stocks with a changed close are re-examined, and only differences are written."""
     check_windows(short, long)
-    closes, signals = store.keyed("state/signal_closes", STOCK_DAY, CLOSES), live_signals(store)
+    closes = store.keyed("state/signal_closes", STOCK_DAY, CLOSES)
+    signals = live_signals(store)
 
     def apply(batch, label):
         touched = _merge_closes(closes, batch, daily_bars(batch), label).select("stock").distinct()
@@ -98,24 +104,38 @@ def hourly_bar_writer(ticks: DataFrame, store: Warehouse, disorder: str = "1 hou
     The feed must come in order of publication, give or take ``disorder``. A redelivery repeats the
     time of first publication, so ids need to be remembered only that long.
     """
-    bars, late = hourly_bars(store), store.table("late_ticks")
-    timed = priced_ticks(ticks).withColumn("published", utc_instant("published_at")).withWatermark("published", disorder)
+    bars = hourly_bars(store)
+    late = store.table("late_ticks", INPUTS["price_ticks"])
+    timed = (
+        priced_ticks(ticks)
+        .withColumn("published", utc_instant("published_at"))
+        .withWatermark("published", disorder)
+    )
     first_deliveries = timed.dropDuplicates(["tick_id", "published"]).drop("published")
 
-    def apply(batch, label):
-        batch = materialize(batch)
-        late.append(batch.where(_is_late()), label)
-        fresh = batch.where(~_is_late()).withColumns({"hour_start": bar_start("quoted_at", 60), "ticks": F.lit(1), "fresh": F.lit(True)})
+    def add_to_bars(on_time, label):
+        fresh = on_time.withColumns({"hour_start": bar_start("quoted_at", 60), "ticks": F.lit(1), "fresh": F.lit(True)})
         stored = bars.read().where(within_range_of(fresh, "hour_start")).withColumnRenamed("close_price", "price")
         merged = fresh.unionByName(stored, allowMissingColumns=True).groupBy(bars.keys).agg(
             closing_tick(), F.sum("ticks").alias("ticks"), F.bool_or("fresh").alias("changed")
         )
         bars.upsert(merged.where("changed").select(*bars.keys, "ticks", "closing.*"), label)
 
+    def apply(batch, label):
+        try:
+            # Counting reads every partition, which the deduplication needs in order to save its state.
+            if batch.persist().count():
+                late.append(batch.where(_is_late()), label)
+                add_to_bars(batch.where(~_is_late()), label)
+        finally:
+            batch.unpersist()
+
     return for_each_batch(first_deliveries, store, "hourly_bars", apply)
 
 
-def stream_hourly_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_hourly_bars(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Hourly bars from the quote feed, without redeliveries and with late quotes set aside."""
     store = Warehouse(spark, out_dir)
     replay(store, data_dir, hourly_bar_writer, {"ticks": "price_ticks"}, deliveries)
@@ -133,9 +153,17 @@ def feed_quality_writer(ticks: DataFrame, store: Warehouse) -> DataStreamWriter:
     ids: a redelivery sets a bit that is already set, and words combine before any shuffle.
     """
     counts = feed_quality(store)
-    words = store.keyed("state/tick_bits", ("published_date", "word_no"), f"published_date date, word_no bigint, {TICK_COUNTS}")
-    price, bit = F.col("price"), F.expr("shiftleft(1L, int(tick_id & 63))")
-    kinds = {"ticks": F.lit(True), "missing_prices": price.isNull() | F.isnan(price), "zero_prices": price == 0, "late_ticks": _is_late()}
+    words = store.keyed(
+        "state/tick_bits", ("published_date", "word_no"), f"published_date date, word_no bigint, {TICK_COUNTS}"
+    )
+    price = F.col("price")
+    bit = F.expr("shiftleft(1L, int(tick_id & 63))")
+    kinds = {
+        "ticks": F.lit(True),
+        "missing_prices": price.isNull() | F.isnan(price),
+        "zero_prices": price == 0,
+        "late_ticks": _is_late(),
+    }
 
     def apply(batch, label):
         fresh = batch.select(
@@ -156,7 +184,9 @@ def feed_quality_writer(ticks: DataFrame, store: Warehouse) -> DataStreamWriter:
     return for_each_batch(ticks, store, "feed_quality", apply)
 
 
-def stream_feed_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_feed_quality(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """The feed's reliability per day of publication: deliveries, distinct ticks, and missing, zero and late ones."""
     store = Warehouse(spark, out_dir)
     replay(store, data_dir, feed_quality_writer, {"ticks": "price_ticks"}, deliveries)

@@ -15,7 +15,8 @@ STREAM_CROSSOVER_SIGNALS = f"""WITH {_CLOSING_TICKS}, {signals("closing")}
 SELECT stock, trade_date, action, cents / 100 AS price FROM signals"""
 
 STREAM_HOURLY_BARS = f"""WITH {TICKS}
-SELECT stock, date_trunc('hour', quoted_at) AS hour_start, last(price ORDER BY quoted_at, tick_id) AS close_price, count(*) AS ticks
+SELECT stock, date_trunc('hour', quoted_at) AS hour_start, last(price ORDER BY quoted_at, tick_id) AS close_price,
+    count(*) AS ticks
 FROM ticks
 WHERE published_at <= quoted_at + INTERVAL 1 HOUR
 GROUP BY ALL"""

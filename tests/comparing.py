@@ -47,7 +47,8 @@ def _same(left, right, tolerance):
 
 def assert_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """The same rows in any order; doubles may differ by the relative ``tolerance``."""
-    actual, expected = sorted(tuples(actual), key=_sort_key), sorted(tuples(expected), key=_sort_key)
+    actual = sorted(tuples(actual), key=_sort_key)
+    expected = sorted(tuples(expected), key=_sort_key)
     wrong = [
         (got, wanted)
         for got, wanted in zip(actual, expected)

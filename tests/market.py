@@ -9,18 +9,29 @@ import pyarrow.parquet as pq
 
 from pricepanel.defaults import FEATURE_NAMES
 
-TEXT, DATE, TIME, INT, LONG, REAL = pa.string(), pa.date32(), pa.timestamp("us"), pa.int32(), pa.int64(), pa.float64()
+TEXT = pa.string()
+DATE = pa.date32()
+TIME = pa.timestamp("us")
+INT = pa.int32()
+LONG = pa.int64()
+REAL = pa.float64()
 NODE = pa.struct({"tree_no": INT, "node_no": INT, "feature": TEXT, "threshold": REAL, "gain": REAL, "leaf_value": REAL})
 
 COLUMNS = {
-    "price_ticks": dict(tick_id=LONG, stock=TEXT, quoted_at=TIME, utc_offset_minutes=INT, price=REAL, published_at=TIME),
+    "price_ticks": dict(
+        tick_id=LONG, stock=TEXT, quoted_at=TIME, utc_offset_minutes=INT, price=REAL, published_at=TIME
+    ),
     "watchlist": dict(symbol=TEXT, added_on=DATE),
     "raw_prices": dict(trade_date=DATE, stock=TEXT, close_price=REAL),
     "price_revisions": dict(revision_id=LONG, fetched_at=TIME, trade_date=DATE, stock=TEXT, close_price=REAL),
     "csv_files": dict(file_id=LONG, folder=TEXT, file_name=TEXT, file_text=TEXT),
     "forecast_log": dict(forecast_id=LONG, trade_date=DATE, stock=TEXT, forecast=REAL, model_type=TEXT, run_date=DATE),
-    "backtest_points": dict(trade_date=DATE, stock=TEXT, model_type=TEXT, training_date=DATE, actual=REAL, forecast=REAL),
-    "saved_models": dict(model_id=LONG, stock=TEXT, model_type=TEXT, base_score=REAL, tree_weight=REAL, nodes=pa.list_(NODE)),
+    "backtest_points": dict(
+        trade_date=DATE, stock=TEXT, model_type=TEXT, training_date=DATE, actual=REAL, forecast=REAL
+    ),
+    "saved_models": dict(
+        model_id=LONG, stock=TEXT, model_type=TEXT, base_score=REAL, tree_weight=REAL, nodes=pa.list_(NODE)
+    ),
     "model_versions": dict(
         run_id=TEXT,
         registry=TEXT,
@@ -34,7 +45,13 @@ COLUMNS = {
     ),
     "param_grid": dict(candidate_id=LONG, model_type=TEXT, n_estimators=INT, max_depth=INT, learning_rate=REAL),
     "chart_requests": dict(
-        request_id=LONG, requested_at=TIME, symbol=TEXT, model_type=TEXT, start_date=DATE, short_window=TEXT, long_window=TEXT
+        request_id=LONG,
+        requested_at=TIME,
+        symbol=TEXT,
+        model_type=TEXT,
+        start_date=DATE,
+        short_window=TEXT,
+        long_window=TEXT,
     ),
     "feedback_notes": dict(sent_at=TIME, feedback=TEXT),
 }
@@ -42,7 +59,9 @@ COLUMNS = {
 ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.25, 0.004)
 LAST_DAY = dt.date(2021, 3, 17)
 NOON = dt.datetime(2021, 3, 17, 12)
-GRID = [(4, "xgb", 5, 2, 0.5), (2, "xgb", 8, 4, None), (9, "xgb", 5, 2, 0.5), (5, "et", 6, 3, None), (6, "et", 4, 6, 0.1)]
+GRID = [
+    (4, "xgb", 5, 2, 0.5), (2, "xgb", 8, 4, None), (9, "xgb", 5, 2, 0.5), (5, "et", 6, 3, None), (6, "et", 4, 6, 0.1)
+]
 
 FEEDBACK = [
     None, "", " ", "null", "NULL", "plain", "plain", ' padded, with "quotes" ', '"', '""', '"a', 'a"', '",', ',"', "\\",
@@ -103,17 +122,23 @@ def _prices(chance):
     rows += series("FLAT.SA", [0.1] * 90) + series("ZERO.SA", [0.0] * 40) + series("VOID.SA", [None, math.nan] * 5)
     rows += series("LINE.SA", [float(at) for at in range(70)]) + series("MINUS.SA", walk(80, chance.random(), -7.0))
     rows += series("HALF.SA", [chance.choice((1.005, 0.125, 2.675, 1.115)) for _ in range(70)])
-    rows += series("STEPS.SA", [1.1 + 0.1 * (at // 18 % 3) for at in range(150)]) + series("walk0.sa", walk(25, chance.random()))
+    rows += series("STEPS.SA", [1.1 + 0.1 * (at // 18 % 3) for at in range(150)]) + series(
+        "walk0.sa", walk(25, chance.random())
+    )
     rows += [(day(-4 - age), "ALL", close) for age, close in enumerate(walk(40, chance.random()))]
     return [row for row in rows if row[0] != day(-100)]
 
 
 def _ticks(chance):
     rows = []
-    for stock, offset, count, days in (("WALK0.SA", -180, 900, 45), ("WALK1.SA", 720, 300, 45), ("WALK2.SA", 345, 120, 4000), ("OFF.SA", -480, 60, 6)):
+    for stock, offset, count, days in (
+        ("WALK0.SA", -180, 900, 45), ("WALK1.SA", 720, 300, 45), ("WALK2.SA", 345, 120, 4000), ("OFF.SA", -480, 60, 6)
+    ):
         for price in walk(count, chance.random()):
             # The hours around 02:00 cover the gap and the overlap of daylight saving time.
-            quoted = NOON - dt.timedelta(days=chance.randrange(days), minutes=chance.choice((0, 570, 599, 600, chance.randrange(1440))))
+            quoted = NOON - dt.timedelta(
+                days=chance.randrange(days), minutes=chance.choice((0, 570, 599, 600, chance.randrange(1440)))
+            )
             delay = dt.timedelta(seconds=chance.choice((0.1, 1, 2, 3, 3600, 3600.000001, 200_000, -90_000)))
             rows.append((stock, quoted, offset, _spoil(chance, round(price, 3)), quoted + delay))
     ids = chance.sample(range(-100, 3000), len(rows) - 2) + [2**63 - 1, -(2**63)]
@@ -132,15 +157,23 @@ def _tree(chance, tree_no, level, node_no=0):
 def _files(chance):
     """Deliberately damaged CSV texts."""
     values = {
-        "date": ["2021-03-01"] * 8 + ["2020-02-29 00:00:00-03:00", " 2021-03-02 ", "2021-02-30", "2021-3-1", "", "0000-01-01", "Date"],
+        "date": ["2021-03-01"] * 8 + [
+            "2020-02-29 00:00:00-03:00", " 2021-03-02 ", "2021-02-30", "2021-3-1", "", "0000-01-01", "Date"
+        ],
         "stock": ["AAA.SA"] * 6 + [" aaa.sa", "", " ", '"Q"', "A\tB"],
         "model_type": ["xgb", "ET", ""],
         "run_date": ["2021-03-01", "", "2021-13-01", "2021-03-01 10:00"],
     }
-    numbers = ["1.5"] * 5 + ["", "NaN", "nan", "inf", "-2e3", "+.5", "7.", "1e999", "1d", "0x10", "1_0", "1,5", "\t1", "n/a", "."]
+    numbers = ["1.5"] * 5 + [
+        "", "NaN", "nan", "inf", "-2e3", "+.5", "7.", "1e999", "1d", "0x10", "1_0", "1,5", "\t1", "n/a", "."
+    ]
     headers = {
         "raw": ["DATE,STOCK,CLOSE", ",Date,Stock,Close", " close , date,stock,CLOSE", "Date,Stock", ""],
-        "output": ["DATE,STOCK,CLOSE_LAG_1,CLOSE_LAG_2,CLOSE_MA_3,FORECAST,MODEL_TYPE,RUN_DATE", "stock,date,Forecast,MODEL_TYPE", "DATE,FORECAST"],
+        "output": [
+            "DATE,STOCK,CLOSE_LAG_1,CLOSE_LAG_2,CLOSE_MA_3,FORECAST,MODEL_TYPE,RUN_DATE",
+            "stock,date,Forecast,MODEL_TYPE",
+            "DATE,FORECAST",
+        ],
     }
     files = []
     for folder, own in headers.items():
@@ -149,7 +182,13 @@ def _files(chance):
             names = [name.strip().lower() for name in header.split(",")]
             lines = [",".join(chance.choice(values.get(name, numbers)) for name in names) for _ in range(40)]
             lines = chance.sample([*lines, "", " ", header, "2021-03-01", "a\rb"], 45)
-            files.append((folder, "../same.csv", chance.choice(("\n", "\r\n")).join([header, *lines]) + chance.choice(("", "\n", "\r"))))
+            files.append(
+                (
+                    folder,
+                    "../same.csv",
+                    chance.choice(("\n", "\r\n")).join([header, *lines]) + chance.choice(("", "\n", "\r")),
+                )
+            )
     return [(file_id, *file) for file_id, file in enumerate(files, start=-3)]
 
 
@@ -157,7 +196,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """A market with every kind of dirt that the tables allow: copies, ties, gaps, flat series and odd numbers."""
     chance = random.Random(seed)
     prices = _prices(chance)
-    level = {stock: close for _, stock, close in prices if close is not None and math.isfinite(close)} | {"GHOST.SA": 5.0}
+    level = {
+        stock: close for _, stock, close in prices if close is not None and math.isfinite(close)
+    } | {"GHOST.SA": 5.0}
     stocks = sorted(level)
 
     def near(stock, spread=0.02):
@@ -173,7 +214,14 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         if chance.random() < 0.8
     ]
     points = [
-        (day(trained - age), stock, model_type, day(trained), near(stock, 0.005), level[stock] if trained == -21 else near(stock, 0.005))
+        (
+            day(trained - age),
+            stock,
+            model_type,
+            day(trained),
+            near(stock, 0.005),
+            level[stock] if trained == -21 else near(stock, 0.005),
+        )
         for stock in stocks
         for model_type in ("XGB", "ET", "xgb")
         for trained in (-400, -28, -21, -14, -7, 0)
@@ -183,10 +231,21 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     models = []
     for model_id, stock in enumerate(chance.choices(stocks, k=120)):
         nodes = [node for tree_no in range(chance.randint(1, 5)) for node in _tree(chance, tree_no, level[stock])]
-        models.append((model_id, stock, chance.choice(("xgb", "XGB", "et")), level[stock], chance.random(), chance.sample(nodes, len(nodes))))
+        models.append(
+            (
+                model_id,
+                stock,
+                chance.choice(("xgb", "XGB", "et")),
+                level[stock],
+                chance.random(),
+                chance.sample(nodes, len(nodes)),
+            )
+        )
 
     def entries(keys, values):
-        return chance.choice((None, [], *([(chance.choice(keys), chance.choice(values)) for _ in range(4)] for _ in range(6))))
+        return chance.choice(
+            (None, [], *([(chance.choice(keys), chance.choice(values)) for _ in range(4)] for _ in range(6)))
+        )
 
     versions = [
         (
@@ -205,16 +264,28 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         for number in chance.sample(range(1, 12), chance.randint(0, 5))
     ]
     revisions = [
-        (number, NOON + dt.timedelta(hours=chance.randrange(3)), day(chance.randint(-12, 2)), stock, chance.choice((near(stock), level[stock] + 1e-4)))
+        (
+            number,
+            NOON + dt.timedelta(hours=chance.randrange(3)),
+            day(chance.randint(-12, 2)),
+            stock,
+            chance.choice((near(stock), level[stock] + 1e-4)),
+        )
         for number, stock in enumerate(chance.choices(stocks[::2], k=300))
     ]
     revisions += [(1000 + number, NOON, *row) for number, row in enumerate(chance.sample(prices, 40))]
-    windows = (None, None, "1", "2", "3", " 5 ", "015", "15", "40", "999999999", "1234567890", "0", "-1", "2.5", "", "５", "7\n")
+    windows = (
+        None, None, "1", "2", "3", " 5 ", "015", "15", "40", "999999999", "1234567890", "0", "-1", "2.5", "", "５", "7\n"
+    )
     requests = [
         (
             number,
             NOON - dt.timedelta(hours=chance.randrange(2000)),
-            chance.choice(("walk0",) * 8 + ("WALK1", "Steps", "half", "minus", "void", "len3", " walk0", "WALK0.SA", "ção", "", None)),
+            chance.choice(
+                ("walk0",) * 8 + (
+                    "WALK1", "Steps", "half", "minus", "void", "len3", " walk0", "WALK0.SA", "ção", "", None
+                )
+            ),
             chance.choice((None, None, "xgb", "xgb", "et", "et", "XGB", "")),
             chance.choice((None, day(-300), day(-30), day(5))),
             chance.choice(windows[:6] * 5 + windows),
@@ -234,5 +305,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "model_versions": versions,
         "param_grid": GRID,
         "chart_requests": _with_copies(chance, requests),
-        "feedback_notes": [(dt.datetime(2021, 3, 14, 2, 30, 0, 7 * (at // 2)), text) for at, text in enumerate(FEEDBACK, start=1)],
+        "feedback_notes": [
+            (dt.datetime(2021, 3, 14, 2, 30, 0, 7 * (at // 2)), text) for at, text in enumerate(FEEDBACK, start=1)
+        ],
     }

@@ -54,7 +54,9 @@ def test_kolmogorov_tail_equals_its_long_series(spark):
 
 def test_day_counts_equal_counting_day_by_day(spark):
     spans = [(dt.date(1969, 12, 20) + dt.timedelta(start), length) for start in range(16) for length in range(17)]
-    rows = spark.createDataFrame([(first, first + dt.timedelta(length)) for first, length in spans], "first date, last date")
+    rows = spark.createDataFrame(
+        [(first, first + dt.timedelta(length)) for first, length in spans], "first date, last date"
+    )
     counted = rows.select(
         "first", "last", dates.count_business_days("first", "last"), dates.count_weekday(F.lit(2), "first", "last")
     )

@@ -20,7 +20,9 @@ def test_job_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     expected, actual = run_sql(data_dir, statement_of(name)), JOBS[name](spark, data_dir).toArrow()
     assert expected.num_rows > 0
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert list(zip(actual.schema.names, actual.schema.types)) == list(
+        zip(expected.schema.names, expected.schema.types)
+    )
     assert_rows(actual, expected)
 
 

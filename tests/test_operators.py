@@ -68,8 +68,12 @@ def test_a_saved_model_forecasts_like_the_same_rule_as_an_expression(spark, pric
         return F.when(x["close_ma_5"] >= 20, 18.5).when(x["day_of_week"] >= 2, 22.5).otherwise(20.5)
 
     columns = ["trade_date", "step", *features.names, "forecast"]
-    expected = forecasting.forecast_with_predictors(origins, {"RULE": rule}, features).where(F.col("ma_mode") == ma_mode)
-    assert_rows(forecast_recursively(origins.join(model, "stock"), ma_mode, features).select(columns), expected.select(columns))
+    expected = forecasting.forecast_with_predictors(origins, {"RULE": rule}, features).where(
+        F.col("ma_mode") == ma_mode
+    )
+    assert_rows(
+        forecast_recursively(origins.join(model, "stock"), ma_mode, features).select(columns), expected.select(columns)
+    )
 
 
 def test_folds_of_ten_rows_test_the_last_three_pairs(prices):
@@ -89,7 +93,9 @@ def test_decomposition_recovers_a_season_on_a_straight_trend(prices, period):
 
 
 @few_examples
-@given(st.lists(st.lists(st.integers(8, 11), max_size=40), min_size=8, max_size=12), st.integers(1, 3), st.integers(0, 4))
+@given(
+    st.lists(st.lists(st.integers(8, 11), max_size=40), min_size=8, max_size=12), st.integers(1, 3), st.integers(0, 4)
+)
 def test_signals_equal_a_scan_with_a_remembered_side(prices, panel, short, extra):
     long, expected = short + extra, []
     rows = [series(f"S{number}", [cents / 100 for cents in own]) for number, own in enumerate(panel)]
@@ -109,17 +115,29 @@ def test_signals_equal_a_scan_with_a_remembered_side(prices, panel, short, extra
 @few_examples
 @given(st.lists(st.sets(st.integers(0, 99)), min_size=5, max_size=9), st.integers(1, 30), st.integers(1, 6))
 def test_a_sliced_window_equals_a_whole_one(spark, panel, width, lookback):
-    rows = spark.createDataFrame([(stock, time) for stock, times in enumerate(panel) for time in times], "stock int, time int")
+    rows = spark.createDataFrame(
+        [(stock, time) for stock, times in enumerate(panel) for time in times], "stock int, time int"
+    )
     lagged = sliced_window(
-        rows, ["time"], F.floor(F.col("time") / width), lookback, lambda window: {"earlier": F.lag("time", lookback).over(window)}
+        rows,
+        ["time"],
+        F.floor(F.col("time") / width),
+        lookback,
+        lambda window: {"earlier": F.lag("time", lookback).over(window)},
     )
-    expected = [(stock, *pair) for stock, times in enumerate(panel) for pair in zip(sorted(times), [None] * lookback + sorted(times))]
+    expected = [
+        (stock, *pair)
+        for stock, times in enumerate(panel)
+        for pair in zip(sorted(times), [None] * lookback + sorted(times))
+    ]
     assert_rows(lagged, expected)
 
 
 def test_even_slices_split_a_burst_of_one_stock_in_one_instant(spark):
     burst = F.col("id") < 20_000
-    rows = spark.range(30_000).select("id", F.when(burst, -1).otherwise(F.col("id") % 500).alias("stock"), F.lit(0).alias("time"))
+    rows = spark.range(30_000).select(
+        "id", F.when(burst, -1).otherwise(F.col("id") % 500).alias("stock"), F.lit(0).alias("time")
+    )
     sliced = with_even_slices(rows, ["time", "id"], like=rows)
     slices = sorted(tuples(sliced.groupBy("stock", "slice_no").agg(F.min("id"), F.max("id"), F.count("*"))))
     assert sum(row[-1] for row in slices) == 30_000 and max(row[-1] for row in slices) < 30_000 / 8
@@ -129,7 +147,9 @@ def test_even_slices_split_a_burst_of_one_stock_in_one_instant(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
-    skewed = spark.range(300).withColumn("key", F.when(F.col("id") < 200, 0).otherwise(F.nullif(F.col("id") % 7, F.lit(3))))
+    skewed = spark.range(300).withColumn(
+        "key", F.when(F.col("id") < 200, 0).otherwise(F.nullif(F.col("id") % 7, F.lit(3)))
+    )
     other = spark.range(10).select((F.col("id") % 5).alias("key"), F.col("id").alias("value"))
     joined = salted_join(skewed, other, ["key"], spread_by=["id"], how=how)
     assert_rows(joined.drop("salt"), skewed.join(other, "key", how))

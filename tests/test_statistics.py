@@ -54,7 +54,9 @@ def test_shapiro_wilk(spark, data_dir):
     expected = []
     for stock, span, closes in samples_of(data_dir):
         n = len(closes)
-        scores, u, log_n = np.array([NORMAL.inv_cdf((i + 0.625) / (n + 0.25)) for i in range(n)]), n**-0.5, math.log(n)
+        scores = np.array([NORMAL.inv_cdf((i + 0.625) / (n + 0.25)) for i in range(n)])
+        u = n**-0.5
+        log_n = math.log(n)
         unit = scores / np.linalg.norm(scores)
         last = unit[-1] + 0.221157 * u - 0.147981 * u**2 - 2.071190 * u**3 + 4.434685 * u**4 - 2.706056 * u**5
         before = unit[-2] + 0.042981 * u - 0.293762 * u**2 - 1.752461 * u**3 + 5.682633 * u**4 - 3.582633 * u**5
@@ -110,7 +112,11 @@ def unit_root_rows(data_dir):
                 continue
             lags = min(range(most + 1), key=lambda order: fits[order][0])
             s = regress_changes(values, lags, lags)[1]
-            z = 2.1659 + 1.4412 * s + 0.038269 * s**2 if s <= -1.61 else 1.7339 + 0.93202 * s - 0.12745 * s**2 - 0.010368 * s**3
+            z = (
+                2.1659 + 1.4412 * s + 0.038269 * s**2
+                if s <= -1.61
+                else 1.7339 + 0.93202 * s - 0.12745 * s**2 - 0.010368 * s**3
+            )
             p = 1.0 if s > 2.74 else 0.0 if s < -18.83 else lower_tail(z)
             yield stock, variant, lags, n - 1 - lags, s, p, p < 0.05
 
@@ -121,7 +127,9 @@ def test_unit_root_test_equals_one_regression_per_lag_order(spark, data_dir):
 
 def test_exploratory_report_agrees_with_the_single_analyses(spark, data_dir, out_dir):
     outliers = Counter(run_sql(data_dir, exploration_sql.PRICE_OUTLIERS)["stock"].to_pylist())
-    normal = {row[0]: row[-1] >= 0.05 for row in tuples(run_sql(data_dir, exploration_sql.NORMALITY_K2)) if row[1] == "all"}
+    normal = {
+        row[0]: row[-1] >= 0.05 for row in tuples(run_sql(data_dir, exploration_sql.NORMALITY_K2)) if row[1] == "all"
+    }
     seasons = by_stock(data_dir, exploration_sql.SEASONAL_DECOMPOSITION)
     stationary = {row[:2] for row in unit_root_rows(data_dir) if row[-1]}
     significant, closes = defaultdict(int), closes_of(data_dir)
@@ -171,7 +179,10 @@ def test_error_percentiles_are_near_in_rank(spark, data_dir):
 
 def test_active_stocks_are_near_the_exact_counts(spark, data_dir):
     sql = """SELECT coalesce(month, 'all'), count(*), count(DISTINCT stock), count(DISTINCT (stock, day))
-        FROM (SELECT *, (quoted_at + to_minutes(utc_offset_minutes))::DATE AS day, strftime(day, '%Y-%m') AS month FROM price_ticks)
+        FROM (
+            SELECT *, (quoted_at + to_minutes(utc_offset_minutes))::DATE AS day, strftime(day, '%Y-%m') AS month
+            FROM price_ticks
+        )
         WHERE isfinite(price) GROUP BY ROLLUP (month)"""
     exact = {period: counts for period, *counts in tuples(run_sql(data_dir, sql))}
     for period, deliveries, *estimates in tuples(exploration.approx_active_stocks(spark, data_dir)):

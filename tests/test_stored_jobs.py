@@ -59,7 +59,9 @@ def test_ingest_writes_csv_and_a_rerun_replaces_it(spark, awkward_market, store)
 
 
 def test_loading_files_twice_adds_nothing_and_keeps_the_text_of_bad_lines(spark, make_market, store):
-    data_dir = make_market(csv_files=[(1, "raw", "a.csv", "Close,Date,Stock\r\n1.5,2021-03-17,A\r\n\r\n1,5,2021-03-17,A\n")])
+    data_dir = make_market(
+        csv_files=[(1, "raw", "a.csv", "Close,Date,Stock\r\n1.5,2021-03-17,A\r\n\r\n1,5,2021-03-17,A\n")]
+    )
     for _ in range(2):
         ingestion.load_price_files(spark, data_dir, store.folder)
     assert_rows(store.table("loaded_prices").read(), [(1, 2, LAST_DAY, "A", 1.5)])
@@ -82,28 +84,41 @@ def test_feedback_deliveries_add_up_and_are_ordinary_csv(spark, awkward_market,
     assert sorted(text for _, text in records) == sorted(text for _, text in TABLES["feedback_notes"][1::2] if text)
 
 
-def test_revisions_give_the_same_closes_in_any_order_and_after_a_crash(spark, awkward_market, make_market, store, crash_while_writing):
-    deliveries = [make_market(raw_prices=TABLES["raw_prices"], price_revisions=TABLES["price_revisions"][part::3]) for part in range(3)]
+def test_revisions_give_the_same_closes_in_any_order_and_after_a_crash(
+    spark, awkward_market, make_market, store, crash_while_writing
+):
+    deliveries = [
+        make_market(raw_prices=TABLES["raw_prices"], price_revisions=TABLES["price_revisions"][part::3])
+        for part in range(3)
+    ]
     with crash_while_writing("raw_prices", spare=1):
         ingestion.merge_price_revisions(spark, deliveries[0], store.folder)
     assert store.raw_prices.read().where("revision_id IS NOT NULL").isEmpty()
     for part in (2, 0, 1, 2):
         merged = ingestion.merge_price_revisions(spark, deliveries[part], store.folder)
-    assert_rows(merged.drop("outcome"), run_sql(awkward_market, ingestion_sql.MERGE_PRICE_REVISIONS).drop_columns("outcome"))
+    assert_rows(
+        merged.drop("outcome"), run_sql(awkward_market, ingestion_sql.MERGE_PRICE_REVISIONS).drop_columns("outcome")
+    )
 
 
 def test_refreshed_features_equal_a_rebuild_and_a_second_refresh_finds_nothing(spark, awkward_market, store):
     assert not features.refresh_changed_features(spark, awkward_market, store.folder).isEmpty()
     assert features.refresh_changed_features(spark, awkward_market, store.folder).isEmpty()
-    assert_rows(store.features.read(), feature_rows(ingestion.merge_price_revisions(spark, awkward_market)), tolerance=0)
+    assert_rows(
+        store.features.read(), feature_rows(ingestion.merge_price_revisions(spark, awkward_market)), tolerance=0
+    )
 
 
 def test_holdout_parts_keep_inputs_apart_from_the_target(spark, make_market, store):
     features.holdout_split(spark, make_market(raw_prices=series("A", walk(13, 1))), store.folder)
     parts = {name: store.table(name).read() for name in ("train_inputs", "test_inputs", "train_target", "test_target")}
     for name, rows in parts.items():
-        assert ("close_price" in rows.columns, len(rows.columns)) == ((True, 3) if name.endswith("target") else (False, 11))
-        assert sorted(row.trade_date for row in rows.collect()) == (weekdays(7) if name.startswith("test") else weekdays(10)[:3])
+        assert ("close_price" in rows.columns, len(rows.columns)) == (
+            (True, 3) if name.endswith("target") else (False, 11)
+        )
+        assert sorted(row.trade_date for row in rows.collect()) == (
+            weekdays(7) if name.startswith("test") else weekdays(10)[:3]
+        )
 
 
 def constant_model(model_id, stock, model_type, value):
@@ -116,7 +131,9 @@ def test_a_forecast_run_replaces_only_its_own_rows_and_reports_what_it_skipped(s
     def run(value, **options):
         pairs = (("A.SA", "xgb"), ("A.SA", "et"), ("B.SA", "xgb"), ("SHORT.SA", "et"))
         models = [constant_model(number, *pair, value) for number, pair in enumerate(pairs)]
-        return forecasts.forecast_with_saved_models(spark, make_market(raw_prices=prices, saved_models=models), store.folder, **options)
+        return forecasts.forecast_with_saved_models(
+            spark, make_market(raw_prices=prices, saved_models=models), store.folder, **options
+        )
 
     assert run(0.0, write=False).count() == 18 and not store.forecast_log.exists()
     run(1.0, run_date=day(-1))
@@ -126,7 +143,9 @@ def test_a_forecast_run_replaces_only_its_own_rows_and_reports_what_it_skipped(s
     assert_rows(store.table("skipped_forecasts").read(), skipped)
     assert run(4.0, symbol="a", model_type="et").count() == 6
     log = store.forecast_log.read().collect()
-    assert Counter((row.run_date, row.forecast) for row in log) == {(day(-1), 1.0): 18, (LAST_DAY, 3.0): 12, (LAST_DAY, 4.0): 6}
+    assert Counter((row.run_date, row.forecast) for row in log) == {
+        (day(-1), 1.0): 18, (LAST_DAY, 3.0): 12, (LAST_DAY, 4.0): 6
+    }
     assert len({row.forecast_id for row in log}) == len(log)
 
 
@@ -134,7 +153,9 @@ def test_stocks_without_a_usable_production_model_are_reported(spark, make_marke
     stages = {"OK": ("Production", 1), "STAGED": ("Staging", 1), "LOST": ("Production", 2), "SHORT": ("Production", 1)}
     data_dir = make_market(
         raw_prices=[row for stock in (*stages, "NEW") for row in series(stock, walk(4 if stock == "SHORT" else 9, 1))],
-        model_versions=[(stock, "inference", stock, 1, stage, NOON, model_id, [], []) for stock, (stage, model_id) in stages.items()],
+        model_versions=[
+            (stock, "inference", stock, 1, stage, NOON, model_id, [], []) for stock, (stage, model_id) in stages.items()
+        ],
         saved_models=[constant_model(1, "OK", "xgb", 1.0)],
     )
     forecasts.forecast_with_production_models(spark, data_dir, store.folder)
@@ -154,7 +175,9 @@ def test_runs_can_be_published_in_any_order_and_twice(spark, make_market, store)
 def test_the_daily_evaluation_logs_each_score_once(spark, awkward_market, store):
     expected = run_sql(awkward_market, monitoring_sql.DAILY_FORECAST_EVALUATION)
     stock, model_type = next(row[:2] for row in tuples(expected) if row[0].endswith(".SA"))
-    one = monitoring.daily_forecast_evaluation(spark, awkward_market, store.folder, model_type.lower(), stock.removesuffix(".SA").lower())
+    one = monitoring.daily_forecast_evaluation(
+        spark, awkward_market, store.folder, model_type.lower(), stock.removesuffix(".SA").lower()
+    )
     assert_rows(one, [row for row in tuples(expected) if row[:2] == (stock, model_type)])
     for _ in range(2):
         monitoring.daily_forecast_evaluation(spark, awkward_market, store.folder)
@@ -171,7 +194,9 @@ def test_a_second_backfill_writes_no_row(spark, small_market, store):
 
 
 def stages_of(versions):
-    return {tuple(row[:3]): row[3] for row in tuples(versions.select(["registry", "stock", "version_no", "current_stage"]))}
+    return {
+        tuple(row[:3]): row[3] for row in tuples(versions.select(["registry", "stock", "version_no", "current_stage"]))
+    }
 
 
 def test_verdicts_change_only_the_challenger_and_the_champion(spark, awkward_market, store):
@@ -183,7 +208,9 @@ def test_verdicts_change_only_the_challenger_and_the_champion(spark, awkward_mar
     assert stages_of(store.model_versions.read()) == expected
 
 
-def test_a_deployment_is_all_or_nothing_and_registers_no_candidate_twice(spark, small_market, store, crash_while_writing):
+def test_a_deployment_is_all_or_nothing_and_registers_no_candidate_twice(
+    spark, small_market, store, crash_while_writing
+):
     with crash_while_writing("model_versions", spare=1):
         governance.deploy_validated_models(spark, small_market, store.folder)
     assert stages_of(store.model_versions.read()) == stages_of(run_sql(small_market, "FROM model_versions"))
@@ -209,7 +236,13 @@ def test_retraining_registers_one_production_version_per_stock(spark, awkward_ma
     ]
     expected += [(stock, highest(stock) + 1, None, "Production", len(rows)) for stock, rows in history.items()]
     assert_rows([row[:5] for row in report], expected)
-    spread = dict(tuples(run_sql(awkward_market, f"SELECT stock, stddev_pop(close_price) FROM ({BUILD_FEATURE_TABLE}) GROUP BY stock")))
+    spread = dict(
+        tuples(
+            run_sql(
+                awkward_market, f"SELECT stock, stddev_pop(close_price) FROM ({BUILD_FEATURE_TABLE}) GROUP BY stock"
+            )
+        )
+    )
     assert all(row.train_rmse <= spread[row.stock] + 0.01 for row in report if row.previous_stage is None)
 
     models = store.saved_models.read()
@@ -253,10 +286,30 @@ def test_a_refresh_stopped_in_every_stage_ends_like_an_unbroken_one(spark, feed,
 
 
 def test_jobs_chain_through_one_folder_from_the_command_line(spark, feed, tmp_path):
-    for job in ("ingest_daily_prices", "train_stock_models", "backtest_report", "forecast_with_saved_models", "train_and_register"):
+    for job in (
+        "ingest_daily_prices",
+        "train_stock_models",
+        "backtest_report",
+        "forecast_with_saved_models",
+        "train_and_register",
+    ):
         main([job, "--data-dir", feed, "--out-dir", feed])
-    main(["dashboard_series", "--data-dir", feed, "--stock", "LONG.SA", "--start-date", "2021-03-15", "--save-to", f"{tmp_path}/chart"])
-    assert Counter(row["class"] for row in spark.read.parquet(f"{tmp_path}/chart").collect()) == {"Historical": 3, "Forecast": 6, "Testing": 3}
+    main(
+        [
+            "dashboard_series",
+            "--data-dir",
+            feed,
+            "--stock",
+            "LONG.SA",
+            "--start-date",
+            "2021-03-15",
+            "--save-to",
+            f"{tmp_path}/chart",
+        ]
+    )
+    assert Counter(row["class"] for row in spark.read.parquet(f"{tmp_path}/chart").collect()) == {
+        "Historical": 3, "Forecast": 6, "Testing": 3
+    }
     assert dict(tuples(governance.inference_readiness_audit(spark, feed).groupBy("status").count())) == {"ready": 3}
     assert forecasts.forecast_with_production_models(spark, feed).count() == 12
     shares = JOBS["feature_importance"](spark, feed).where("stock = 'LONG.SA'").groupBy("model_id").sum("importance")
@@ -264,8 +317,8 @@ def test_jobs_chain_through_one_folder_from_the_command_line(spark, feed, tmp_pa
 
 
 def test_command_line_options_follow_the_arguments_of_the_job():
-    words = "forecast_with_saved_models --data-dir in --no-write --run-date 2021-03-17 --horizon 9 --feature-names month close_lag_1"
-    options = build_parser().parse_args(words.split())
+    words = "--data-dir in --no-write --run-date 2021-03-17 --horizon 9 --feature-names month close_lag_1"
+    options = build_parser().parse_args(["forecast_with_saved_models", *words.split()])
     assert (options.write, options.run_date, options.horizon) == (False, LAST_DAY, 9)
     assert options.feature_names == ["month", "close_lag_1"]
     assert all(name in build_parser().format_help() for name in JOBS)
@@ -294,5 +347,7 @@ def test_wrong_arguments_are_rejected_before_any_work(job, options):
 
 def test_the_quality_report_checks_the_columns(spark, tmp_path):
     pq.write_table(pa.table({"trade_date": ["2021-03-17"], "stock": ["A"]}), tmp_path / "raw_prices.parquet")
-    with pytest.raises(ValueError, match="trade_date should be date but is string; close_price should be double but is absent"):
+    with pytest.raises(
+        ValueError, match="trade_date should be date but is string; close_price should be double but is absent"
+    ):
         exploration.data_quality_report(spark, str(tmp_path))

@@ -59,7 +59,7 @@ def test_a_crashed_write_is_invisible_and_can_be_repeated(spark, pairs, out_dir,
 
 @pytest.mark.parametrize("schema", [PAIRS, None])
 def test_upserts_and_deletions_act_like_a_dictionary_across_compactions(spark, out_dir, monkeypatch, schema):
-    monkeypatch.setattr(KeyedTable, "MAX_OPEN_UPSERTS", 3)
+    monkeypatch.setattr(KeyedTable, "MIN_UPSERTS_TO_FOLD", 3)
     table, expected = KeyedTable(spark, out_dir, ["key"], schema), {}
     for turn in range(7):
         changes = [(key, None if key == turn else f"v{turn}", (key + turn) % 4 == 0) for key in range(turn % 3, 9, 2)]
@@ -73,7 +73,9 @@ def test_upserts_and_deletions_act_like_a_dictionary_across_compactions(spark, o
 
 
 def test_only_the_partitions_written_are_replaced(spark, out_dir):
-    table, monday, tuesday = PartitionedTable(spark, out_dir, "day"), dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    table = PartitionedTable(spark, out_dir, "day")
+    monday = dt.date(2024, 1, 1)
+    tuesday = dt.date(2024, 1, 2)
     for rows in ([(monday, 1), (monday, 2), (tuesday, 3), (None, 4)], [(monday, 5)], [], [(None, 6)]):
         assert_rows(table.replace_partitions(spark.createDataFrame(rows, "day date, value int")), rows)
     assert_rows(PartitionedTable(spark, out_dir, "day").read(), [(monday, 5), (tuesday, 3), (None, 6)])

@@ -135,7 +135,9 @@ def test_a_flat_target_gives_single_leaves():
 def test_a_packed_model_predicts_as_before_whatever_the_order_of_features():
     x, y = sample(80, 11)
     [model] = boosted([(x, y)], [TreeSettings(n_estimators=5)])
-    stored = pa.record_batch({"base_score": [model.base_score], "tree_weight": [1.0], "nodes": [pack_nodes(model.nodes, list("abcd"))]})
+    stored = pa.record_batch(
+        {"base_score": [model.base_score], "tree_weight": [1.0], "nodes": [pack_nodes(model.nodes, list("abcd"))]}
+    )
     [reloaded] = read_ensembles(stored, list("dcba"))
     assert np.array_equal(reloaded.predict(x[::-1].copy()), model.predict(x))
     with pytest.raises(ValueError, match="not supplied"):
