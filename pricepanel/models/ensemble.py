@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 
 from pricepanel.models.trees import LEAF, NODE
 
+WALKS_AT_ONCE = 16_000
+
 
 class Ensemble:
     """One model, laid out so that all its trees can be walked for many days at once."""
@@ -25,27 +27,36 @@ class Ensemble:
         self.nodes, address = nodes.take(order), address[order]
         node_no = self.nodes["node_no"]
         is_leaf = self.nodes["feature"] == LEAF
+        self._feature = self.nodes["feature"].clip(0).astype(np.int64)
         self._roots = np.flatnonzero(node_no == 0)
         self._depth = (int(node_no.max()) + 1).bit_length() - 1
         # A leaf leads to itself and has a threshold that nothing reaches, so shallow branches just wait.
         self._first_child = np.where(is_leaf, np.arange(len(nodes)), address.searchsorted(address + node_no + 1))
         self._threshold = np.where(is_leaf, np.nan, self.nodes["value"])
 
-    def _leaf_values(self, x: np.ndarray) -> np.ndarray:
-        """The leaf reached per tree (rows) and day (columns)."""
-        day = np.arange(x.shape[1])
-        row_start = self.nodes["feature"].astype(np.int64) * x.shape[1]
-        at = self._roots[:, None].repeat(len(day), axis=1)
-        for _ in range(self._depth):
-            at = self._first_child.take(at) + (x.take(row_start.take(at) + day) >= self._threshold.take(at))
-        return self.nodes["value"][at]
+    def _leaf_values(self, x: np.ndarray) -> Iterator[np.ndarray]:
+        """The leaf reached per tree (rows) and day (columns), a few trees at a time to keep memory small."""
+        days = x.shape[1]
+        day = np.arange(days)
+        trees_at_once = max(1, WALKS_AT_ONCE // max(days, 1))
+        for first in range(0, len(self._roots), trees_at_once):
+            at = self._roots[first : first + trees_at_once, None].repeat(days, axis=1)
+            for _ in range(self._depth):
+                value = x.take(self._feature.take(at) * days + day)
+                at = self._first_child.take(at) + (value >= self._threshold.take(at))
+            yield self.nodes["value"][at]
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        return self.base_score + self.tree_weight * self._leaf_values(x).sum(axis=0)
-
-    def staged_predictions(self, x: np.ndarray) -> np.ndarray:
-        """Row r holds the predictions of the first r + 1 trees."""
-        return self.base_score + self.tree_weight * self._leaf_values(x).cumsum(axis=0)
+        return self.base_score + self.tree_weight * sum(leaves.sum(axis=0) for leaves in self._leaf_values(x))
+
+    def error_curve(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """The root mean squared error of the first tree, of the first two, and so on."""
+        miss, errors = self.base_score - y, []
+        for leaves in self._leaf_values(x):
+            staged = miss + self.tree_weight * leaves.cumsum(axis=0)
+            errors.append(np.sqrt(np.square(staged).mean(axis=1)))
+            miss = staged[-1]
+        return np.concatenate(errors)
 
 
 def _spans(lists: pa.ListArray) -> Iterator[slice]:

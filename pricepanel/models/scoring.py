@@ -57,10 +57,7 @@ def error_curves(models: DataFrame, keys: Sequence[str], features: FeatureSet =
 
     def curves(rows):
         pairs = zip(read_ensembles(rows, features.names), matrices(rows["days"], (*features.names, "close_price")))
-        return [
-            np.sqrt(np.square(ensemble.staged_predictions(days[:-1]) - days[-1]).mean(axis=1))
-            for ensemble, days in pairs
-        ]
+        return [ensemble.error_curve(days[:-1], days[-1]) for ensemble, days in pairs]
 
     traced = models.select(
         *keys, F.size("days").cast("bigint").alias("scored_rows"), _per_model(curves, "days").alias("curve")

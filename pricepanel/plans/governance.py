@@ -19,7 +19,6 @@ from pricepanel.operators.evaluation import BACKTEST, usable_points
 from pricepanel.operators.features import feature_rows
 from pricepanel.operators.registry import INFERENCE, VALIDATION, in_registry, run_id, run_metrics, run_params
 from pricepanel.operators.series import last_rows, latest
-from pricepanel.session import materialize
 from pricepanel.sources.warehouse import Warehouse, read_input
 
 KNOWN_PARAMETERS = ("max_depth", "learning_rate", "n_estimators")
@@ -109,14 +108,11 @@ def train_and_register(
     prices = read_input(spark, data_dir, "raw_prices")
     before = _stored_versions(store, data_dir)
     named = run_id(F.lit(INFERENCE), F.lit(run_name) if run_name else latest(prices), "stock")
-    samples = materialize(
-        pack_days(feature_rows(prices)).withColumn("run_id", named).join(before, ["stock", "run_id"], "left_anti")
-    )
+    samples = pack_days(feature_rows(prices)).withColumn("run_id", named).join(before, ["stock", "run_id"], "left_anti")
 
-    fitted = fit_models(with_settings(samples, [REGISTRY_SETTINGS]))
+    fitted = fit_models(with_settings(samples, [REGISTRY_SETTINGS]), keep_days=True)
     models = save_models(store.saved_models, fitted, F.col("run_id"), store.model_versions.highest("model_id"))
-    curves = error_curves(beside(samples.drop("run_id"), models), ("run_id", "stock"))
-    curves = store.keyed("training_curves", ("run_id", "rounds")).upsert(curves)
+    curves = store.keyed("training_curves", ("run_id", "rounds")).upsert(error_curves(models, ("run_id", "stock")))
 
     final = curves.groupBy("run_id").agg(
         F.max("scored_rows").alias("train_rows"), F.max_by("rmse", "rounds").alias("train_rmse")

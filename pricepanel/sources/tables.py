@@ -16,6 +16,12 @@ from pyspark.sql.types import StructType
 
 DELETED = "is_deleted"
 
+# Readers load thousands of rows at once, up to a row group. With a packed model in each row, only
+# small groups keep that within a task's memory.
+SMALL_ROW_GROUPS = {
+    "parquet.block.size": 2 * 2**20, "parquet.page.size.row.check.min": 2, "parquet.page.size.row.check.max": 8
+}
+
 
 class Commit(NamedTuple):
     """One finished write. A ``full`` one replaces all before it; a ``part`` adds to them."""
@@ -58,7 +64,7 @@ class Table:
         return (self.exists() and self.read().agg(F.max(column)).first()[0]) or 0
 
     def read(self, without: str | None = None) -> DataFrame:
-        """The current rows, if wished ``without`` the write of one label.
+        """The current rows, optionally ``without`` the write that has that label.
 
         A table with a declared schema reads as empty before its first write.
         """
@@ -105,7 +111,8 @@ class Table:
         return self.spark.read.schema(schema) if schema else self.spark.read
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        return writer.options(**SMALL_ROW_GROUPS) if "binary" in dict(rows.dtypes).values() else writer
 
     def _load(self, paths: list[str]) -> DataFrame:
         return self._reader().parquet(*paths)
@@ -182,13 +189,16 @@ class PartitionedTable(Table):
         """Replace the partitions that occur in ``rows``, leave the others, and return the rows as stored."""
         return self._commit(rows, "part", label)
 
+    def exists(self) -> bool:
+        return bool(self._newest_folders(self._live_commits()))
+
+    def _newest_folders(self, commits: list[Commit]) -> list[str]:
+        """Each partition's folder in the last write that has one."""
+        found = (path for commit in commits for path in matching_paths(self.spark, f"{commit.path}/part_value=*"))
+        return list({path.rpartition("/")[2]: path for path in found}.values())
+
     def _combine(self, commits: list[Commit]) -> DataFrame:
-        seen, parts = set(), []
-        for commit in reversed(commits):
-            folders = {path.rpartition("/")[2] for path in matching_paths(self.spark, f"{commit.path}/part_value=*")}
-            parts += [f"{commit.path}/{folder}" for folder in sorted(folders - seen)]
-            seen |= folders
-        return self._load(parts or [commits[-1].path])
+        return self._load(self._newest_folders(commits) or [commits[-1].path])
 
     def _load(self, paths: list[str]) -> DataFrame:
         return self._reader().option("recursiveFileLookup", True).parquet(*paths)

@@ -12,12 +12,12 @@ from pricepanel.sources.tables import CsvTable, KeyedTable, PartitionedTable, Ta
 STORED_PRICES = INPUTS["raw_prices"] + ", fetched_at timestamp_ntz, revision_id bigint, outcome string"
 RUNS = f"run_id string, experiment string, stock string, run_params {RUN_PARAMS}, run_metrics {RUN_METRICS}"
 
-# CSV options under which any text survives the round trip: always quoted, quotes doubled, nothing
-# trimmed, and line breaks inside a field left as they are.
+# CSV options under which any text survives the round trip: quotes doubled, no other escape
+# character (by default NUL is one), nothing trimmed, and line breaks inside a field left as they are.
 VERBATIM_TEXT = {
     "multiLine": True,
-    "quoteAll": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

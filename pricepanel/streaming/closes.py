@@ -76,8 +76,9 @@ def next_day_writer(prices: DataFrame, models: DataFrame, store: Warehouse) -> D
 
     def update_tails(batch, label):
         remembered = tails.read().join(batch.select("stock").distinct(), "stock", "left_semi")
-        closes = observed_closes(batch.unionByName(remembered.select("stock", F.inline("days"))))
-        day = F.struct("trade_date", round_half_even("close_price", 2).alias("close_price"))
+        rounded = batch.withColumn("close_price", round_half_even("close_price", 2))
+        closes = observed_closes(rounded.unionByName(remembered.select("stock", F.inline("days"))))
+        day = F.struct("trade_date", "close_price")
         newest = last_rows(closes, lookback).groupBy("stock").agg(F.sort_array(F.collect_list(day)).alias("days"))
         return tails.upsert(newest, label)
 

@@ -2,6 +2,7 @@
 
 import csv
 import glob
+import itertools
 from collections import Counter
 
 import pyarrow as pa
@@ -84,6 +85,12 @@ def test_feedback_deliveries_add_up_and_are_ordinary_csv(spark, awkward_market,
     assert sorted(text for _, text in records) == sorted(text for _, text in TABLES["feedback_notes"][1::2] if text)
 
 
+def test_every_short_mix_of_awkward_characters_survives_the_feedback_log(spark, make_market):
+    texts = ["".join(mix) for length in range(1, 5) for mix in itertools.product('a,"\\\r\n \0#', repeat=length)]
+    notes = [(NOON, text) for text in texts]
+    assert_rows(ingestion.append_feedback_log(spark, make_market(feedback_notes=notes)), notes)
+
+
 def test_revisions_give_the_same_closes_in_any_order_and_after_a_crash(
     spark, awkward_market, make_market, store, crash_while_writing
 ):

@@ -109,6 +109,15 @@ def test_a_late_day_without_a_close_removes_the_features_after_it(store, deliver
     assert tuples(closes.live_features(store).read()) == [("A", day(-2), 4.0, 3.0, 2.0, 2.0)]
 
 
+def test_a_close_delivered_again_does_not_count_as_another_day(spark, make_market, store, deliver):
+    nodes = [(0, 0, "close_lag_2", 2.5, 1.0, None), (0, 1, None, None, None, -1.0), (0, 2, None, None, None, 1.0)]
+    models = read_input(spark, make_market(saved_models=[(1, "A", "et", 0.0, 1.0, nodes)]), "saved_models")
+    rows = series("A", [1.001, 2.001, 3.001])
+    for delivery in (rows, rows[-1:]):
+        deliver(partial(closes.next_day_writer, models=models), raw_prices=delivery)
+        assert tuples(closes.next_day_forecasts(store).read()) == [("A", "ET", day(0), day(1), -1.0)]
+
+
 def test_a_stopped_replay_resumes_with_the_unfinished_batch(spark, small_market, store, crash_while_writing):
     with crash_while_writing("feed_quality", spare=2):
         quotes.stream_feed_quality(spark, small_market, store.folder, deliveries=4)

@@ -91,7 +91,7 @@ def test_a_fit_does_not_depend_on_those_grown_beside_it():
     for together, own_sample, own in zip(boosted(samples, settings), samples, settings):
         [alone] = boosted([own_sample], [own])
         assert together.nodes["tree_no"].max() == own.n_estimators - 1
-        assert np.array_equal(together.staged_predictions(own_sample[0]), alone.staged_predictions(own_sample[0]))
+        assert np.array_equal(together.error_curve(*own_sample), alone.error_curve(*own_sample))
 
 
 def test_sampling_limits_what_each_tree_sees_and_follows_the_seed():
