@@ -1,14 +1,14 @@
-"""Probability distributions that Spark SQL lacks, as closed-form column expressions."""
+"""Probability distributions that Spark SQL lacks, as closed-form column expressions.
+
+Each takes its argument as a column name or a short SQL expression, which the formula repeats.
+"""
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricepanel.functions.numbers import as_column
-
 # Numerators and denominators of W. J. Cody's rational approximations to the normal distribution
 # function (Mathematics of Computation 23, 1969), highest power first.
 CDF_CENTRE = (
@@ -39,41 +39,42 @@ QUANTILE_TAIL = (
 )
 
 
-def polynomial(x: Column, coefficients: Sequence[float]) -> Column:
-    """Horner's scheme; the coefficient of the highest power comes first."""
-    return reduce(lambda total, coefficient: total * x + coefficient, coefficients[1:], F.lit(coefficients[0]))
+def _horner(x: str, coefficients: Sequence[float]) -> str:
+    return reduce(lambda total, term: f"({total} * ({x}) + {term!r}D)", coefficients[1:], f"{coefficients[0]!r}D")
+
+
+def _rational(x: str, coefficients: tuple[Sequence[float], Sequence[float]]) -> str:
+    return f"({_horner(x, coefficients[0])} / {_horner(x, coefficients[1])})"
 
 
-def _rational(x: Column, coefficients: tuple[Sequence[float], Sequence[float]]) -> Column:
-    return polynomial(x, coefficients[0]) / polynomial(x, coefficients[1])
+def polynomial(x: str, coefficients: Sequence[float]) -> Column:
+    """The polynomial in ``x`` whose first coefficient is that of the highest power."""
+    return F.expr(_horner(x, coefficients))
 
 
-def normal_cdf(z: Column | str) -> Column:
+def normal_cdf(z: str) -> Column:
     """The standard normal probability below ``z``, to an absolute error of 1e-15."""
-    z = as_column(z)
-    # The tail underflows to 0 well before 40; the bound keeps its polynomials from overflowing.
-    distance = F.least(F.abs(z), F.lit(40.0))
-    tail = F.exp(distance * distance / -2) * _rational(distance, CDF_TAIL)
-    centre = 0.5 + z * _rational(z * z, CDF_CENTRE)
-    return F.when(distance <= 0.66291, centre).otherwise((z > 0).cast("double") - F.signum(z) * tail)
+    # The tail underflows to 0 before 40; the bound keeps its polynomials from overflowing.
+    distance = f"least(abs({z}), 40D)"
+    square = f"{distance} * {distance}"
+    centre = f"0.5D + ({z}) * {_rational(square, CDF_CENTRE)}"
+    tail = f"exp({square} / -2) * {_rational(distance, CDF_TAIL)}"
+    return F.expr(f"if({distance} <= 0.66291D, {centre}, double(({z}) > 0) - sign({z}) * {tail})")
 
 
-def normal_quantile(p: Column | str) -> Column:
+def normal_quantile(p: str) -> Column:
     """The inverse of ``normal_cdf``, to double precision for ``p`` at least 1e-11 away from 0 and 1."""
-    p = as_column(p)
-    offset = p - 0.5
-    centre = offset * _rational(0.180625 - offset * offset, QUANTILE_CENTRE)
-    tail = _rational(F.sqrt(-F.log(F.least(p, 1 - p))) - 1.6, QUANTILE_TAIL)
-    return F.when(F.abs(offset) <= 0.425, centre).otherwise(F.signum(offset) * tail)
+    offset = f"(({p}) - 0.5D)"
+    centre = _rational(f"0.180625D - {offset} * {offset}", QUANTILE_CENTRE)
+    tail = _rational(f"sqrt(-ln(least({p}, 1 - ({p})))) - 1.6D", QUANTILE_TAIL)
+    return F.expr(f"if(abs({offset}) <= 0.425D, {offset} * {centre}, sign({offset}) * {tail})")
 
 
-def kolmogorov_tail(x: Column | str) -> Column:
+def kolmogorov_tail(x: str) -> Column:
     """The probability above a positive ``x`` in the limiting Kolmogorov distribution.
 
     Its two theta series reach double precision within five terms, each on its own side of 1.
     """
-    x = as_column(x)
-    square = x * x
-    below = sum(F.exp(-((k * math.pi) ** 2 / 8) / square) for k in (1, 3, 5)) * math.sqrt(2 * math.pi) / x
-    above = sum(F.exp(square * (-2 * k * k)) * (2 if k % 2 else -2) for k in range(1, 6))
-    return F.when(x < 1, 1 - below).otherwise(above)
+    below = " + ".join(f"exp(-pow({k} * pi() / ({x}), 2) / 8)" for k in (1, 3, 5))
+    above = " + ".join(f"{(-1) ** (k - 1)} * exp(-2 * pow({k} * ({x}), 2))" for k in range(1, 6))
+    return F.expr(f"if(({x}) < 1, 1 - ({below}) * sqrt(2 * pi()) / ({x}), 2 * ({above}))")

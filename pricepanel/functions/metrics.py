@@ -27,7 +27,8 @@ def error_metrics() -> dict[str, Column]:
     return {
         "mape": F.avg(percentage_error()),
         "mae": F.avg(error),
-        "rmse": F.sqrt(F.avg(error * error)),
+        # With equal errors, rounding alone could put the root just below the mean.
+        "rmse": F.greatest(F.sqrt(F.avg(error * error)), F.avg(error)),
         "wape": F.try_divide(F.sum(error), F.sum("actual")),
     }
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import BinaryType, DataType
 
 from pricepanel.models.ensemble import matrices, read_ensembles, unpack_nodes
 from pricepanel.operators.features import DEFAULT_FEATURES, FeatureSet
-from pricepanel.operators.forecasting import check_ma_mode, features_after
+from pricepanel.operators.forecasting import check_ma_mode
 from pricepanel.sources.schemas import NODES
 
 MODEL_COLUMNS = ("base_score", "tree_weight", "nodes")
@@ -72,38 +72,33 @@ def forecast_recursively(models: DataFrame, ma_mode: str, features: FeatureSet =
     Each input row has a model, the ``closes`` that the forecasts continue and the ``dates`` to forecast.
     """
     doubled = check_ma_mode(ma_mode) == "doubled"
+    # Each step is a vector of the features and the forecast. Spark fills in the calendar, the task the rest.
+    slots = (*features.names, "forecast")
 
-    def continue_closes(ensemble, closes, x):
-        for step in range(x.shape[1]):
+    def fill_steps(ensemble, closes, steps):
+        for step in range(steps.shape[1]):
+            averaged = [*closes, closes[-1]] if doubled and step else closes
             for name, size in features.lags.items():
-                x[features.names.index(name), step] = closes[-size]
+                steps[slots.index(name), step] = closes[-size]
             for name, size in features.averages.items():
-                window = [*closes, closes[-1]] if doubled and step else closes
-                x[features.names.index(name), step] = np.cumsum(window[-size:])[-1] / size
-            closes.append(ensemble.predict(x[:, step : step + 1])[0])
-        return closes
+                steps[slots.index(name), step] = np.cumsum(averaged[-size:])[-1] / size
+            steps[-1, step] = ensemble.predict(steps[:-1, step : step + 1])[0]
+            closes.append(steps[-1, step])
+        return steps.T.ravel()
 
-    def paths(rows):
+    def forecast(rows):
         ensembles = read_ensembles(rows, features.names)
-        future = matrices(rows["future"], features.names)
-        return list(map(continue_closes, ensembles, rows["closes"].to_pylist(), future))
+        return list(map(fill_steps, ensembles, rows["closes"].to_pylist(), matrices(rows["steps"], slots)))
 
-    def known_features(date):
+    def open_step(date):
         calendar = features.calendar_columns(date)
-        return F.struct(*(calendar.get(name, F.lit(0.0)).alias(name) for name in features.names))
-
-    path = _per_model(paths, "closes", F.transform("dates", known_features).alias("future"))
-    steps = (
-        models.withColumn("path", path)
-        .drop(*MODEL_COLUMNS)
-        .select("*", F.posexplode("dates").alias("index", "trade_date"))
-        .withColumn("known", F.slice("path", 1, F.size("closes") + F.col("index")))
-    )
-    used = features.calendar_columns() | features_after(
-        F.col("known"), features, F.col("index") > 0 if doubled else None
-    )
-    outcome = {"step": F.col("index") + 1, **used, "forecast": F.get("path", F.size("known"))}
-    return steps.withColumns(outcome).drop("closes", "dates", "path", "known", "index")
+        return F.struct(*(calendar.get(name, F.lit(0.0)).alias(name) for name in slots))
+
+    filled = models.withColumn("filled", _per_model(forecast, "closes", F.transform("dates", open_step).alias("steps")))
+    days = filled.drop(*MODEL_COLUMNS).select("*", F.posexplode("dates").alias("index", "trade_date"))
+    offset = F.col("index") * len(slots)
+    values = {name: F.get("filled", offset + at) for at, name in enumerate(slots)} | features.calendar_columns()
+    return days.withColumns({"step": F.col("index") + 1} | values).drop("closes", "dates", "filled", "index")
 
 
 def with_node_rows(models: DataFrame) -> DataFrame:
@@ -132,6 +127,5 @@ def split_gains(models: DataFrame) -> DataFrame:
         F.sum("gain").alias("total_gain"),
         (F.sum("gain") / F.count("*")).alias("mean_gain"),
     )
-    return gains.withColumn(
-        "importance", F.try_divide("mean_gain", F.sum("mean_gain").over(Window.partitionBy("model_id")))
-    )
+    of_all_features = F.sum("mean_gain").over(Window.partitionBy("model_id"))
+    return gains.withColumn("importance", F.try_divide("mean_gain", of_all_features))

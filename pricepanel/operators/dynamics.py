@@ -62,18 +62,17 @@ def correlograms(closes: DataFrame, max_lag: int) -> DataFrame:
     """Per stock whose closes vary: its length ``n`` and ``acf``, the autocorrelations at lags 1 to ``max_lag``."""
     if max_lag < 1:
         raise ValueError(f"At least one lag is needed, got {max_lag}")
-    window = by_date()
-    close = F.col("close_price")
     lags = range(1, max_lag + 1)
-    earlier_closes = {f"lag_{lag}": F.lag(close, lag).over(window) for lag in lags}
-    paired = by_stock(closes).withColumns({"mean": F.avg(close).over(whole(window))} | earlier_closes)
-    mean = F.col("mean")
-    centred = close - mean
+    close = F.col("close_price")
+    centred = by_stock(closes).withColumn("deviation", close - F.avg(close).over(whole(by_date())))
+    paired = centred.selectExpr(
+        "*", *(f"lag(deviation, {lag}) OVER (PARTITION BY stock ORDER BY trade_date) AS lag_{lag}" for lag in lags)
+    )
     sums = paired.groupBy("stock").agg(
         F.count("*").alias("n"),
         (F.min(close) < F.max(close)).alias("varies"),
-        F.sum(centred * centred).alias("squares"),
-        F.array(*(F.sum(centred * (F.col(name) - mean)) for name in earlier_closes)).alias("products"),
+        F.expr("sum(deviation * deviation)").alias("squares"),
+        F.array(*(F.expr(f"sum(deviation * lag_{lag})") for lag in lags)).alias("products"),
     )
     acf = F.transform("products", lambda product: F.try_divide(product, "squares"))
     return sums.where("varies").select("stock", "n", acf.alias("acf"))

@@ -110,9 +110,9 @@ def accuracy_alerts(matched: DataFrame, days: int, limit: float) -> DataFrame:
         "day_no": F.row_number().over(window),
         "rolling_mape": round_half_even(F.avg(percentage_error()).over(window.rowsBetween(1 - days, 0)), 4),
     })
-    judged = rolling.where(F.col("day_no") >= days).withColumn("breach", F.col("rolling_mape") >= limit)
+    checked = rolling.where(F.col("day_no") >= days).withColumn("breach", F.col("rolling_mape") >= limit)
     new_alert = F.col("breach") & ~F.lag("breach", 1, False).over(window)
-    return judged.select("stock", "model_type", "trade_date", "rolling_mape", "breach", new_alert.alias("new_alert"))
+    return checked.select("stock", "model_type", "trade_date", "rolling_mape", "breach", new_alert.alias("new_alert"))
 
 
 def forecast_ranges(log: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.dates import business_days_after
-from pricepanel.functions.numbers import zero_if_noise
+from pricepanel.functions.numbers import NOISE
 from pricepanel.operators.features import DEFAULT_FEATURES, FeatureSet
 from pricepanel.operators.series import by_date, by_stock, last_rows
 
@@ -112,6 +112,15 @@ def forecast_with_predictors(
     )
 
 
+def _error_totals(step: int, forecast: str) -> Column:
+    """Aggregate: the sums behind the error metrics of a forecast column. Errors within noise count as none."""
+    miss = f"abs(actual_{step} - {forecast})"
+    error = f"if({miss} < {NOISE}, 0, {miss})"
+    return F.expr(f"""struct(
+        {step} AS step, sum({error}) AS absolute, sum({error} * {error}) AS squared, sum(actual_{step}) AS actuals
+    )""")
+
+
 def walk_forward_errors(prices: DataFrame, steps: int, predictors: Mapping[str, Predictor] = BASELINES) -> DataFrame:
     """Errors per stock, predictor and step of plain recursive forecasts from every day with enough neighbours.
 
@@ -123,22 +132,16 @@ def walk_forward_errors(prices: DataFrame, steps: int, predictors: Mapping[str,
     around |= {f"actual_{step}": F.lead("price", step).over(window) for step in range(1, steps + 1)}
     origins = by_stock(prices).withColumns(around).dropna(subset=["back_2", f"actual_{steps}"])
 
-    paths = {name: [F.col("back_2"), F.col("back_1"), F.col("price")] for name in predictors}
+    paths = {name: ["back_2", "back_1", "price"] for name in predictors}
     totals = []
     for step in range(1, steps + 1):
-        forecasts, actual = {}, F.col(f"actual_{step}")
+        forecasts = {}
         for number, (name, path) in enumerate(paths.items()):
-            x = {"close_lag_1": path[-1], "close_lag_2": path[-2], "close_ma_3": (path[-3] + path[-2] + path[-1]) / 3}
-            forecasts[f"forecast_{number}_{step}"] = predictors[name](x)
-            path.append(F.col(f"forecast_{number}_{step}"))
-            error = zero_if_noise(F.abs(actual - path[-1]))
-            totals.append(F.struct(
-                F.lit(name).alias("predictor"),
-                F.lit(step).alias("step"),
-                F.sum(error).alias("absolute"),
-                F.sum(error * error).alias("squared"),
-                F.sum(actual).alias("actuals"),
-            ))
+            mean = F.expr("({} + {} + {}) / 3".format(*path[-3:]))
+            x = {"close_lag_1": F.col(path[-1]), "close_lag_2": F.col(path[-2]), "close_ma_3": mean}
+            path.append(f"forecast_{number}_{step}")
+            forecasts[path[-1]] = predictors[name](x)
+            totals.append(_error_totals(step, path[-1]).withField("predictor", F.lit(name)))
         origins = origins.withColumns(forecasts)
 
     summed = origins.groupBy("stock").agg(F.count("*").alias("origins"), F.array(*totals).alias("totals"))

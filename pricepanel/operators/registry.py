@@ -15,7 +15,9 @@ from pricepanel.functions.numbers import finite_or_null, sample_deviation
 from pricepanel.operators.evaluation import BACKTEST
 from pricepanel.operators.series import earlier, so_far
 
-VALIDATION, INFERENCE = "validation", "inference"
+# The two registries, and the stages of a version in them.
+VALIDATION = "validation"
+INFERENCE = "inference"
 NO_STAGE = "None"
 STAGING = "Staging"
 PRODUCTION = "Production"
@@ -156,12 +158,11 @@ def _wins(mape: Column) -> Column:
 def settle_challengers(versions: DataFrame) -> DataFrame:
     """The verdict on each stock's newest Staging version against its newest Production version."""
     promoted = F.col("promoted")
+    has_champion = F.col("champion_version").isNotNull()
     duels = _standings(versions).where(F.col("challenger_version").isNotNull()).drop("last_version")
     return duels.withColumn("promoted", _wins(F.col("challenger_mape"))).withColumns({
         "challenger_stage": F.when(promoted, PRODUCTION).otherwise(NO_STAGE),
-        "champion_stage": F.when(
-            F.col("champion_version").isNull(), None
-        ).when(promoted, ARCHIVED).otherwise(PRODUCTION),
+        "champion_stage": F.when(has_champion, F.when(promoted, ARCHIVED).otherwise(PRODUCTION)),
     })
 
 

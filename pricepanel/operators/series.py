@@ -41,12 +41,12 @@ def by_stock(rows: DataFrame) -> DataFrame:
 
 def daily_closes(prices: DataFrame) -> DataFrame:
     """One row per stock and day. A close that is not finite becomes null but keeps its row."""
-    return prices.select("stock", "trade_date", finite_or_null("close_price").alias("close_price")).distinct()
+    return prices.groupBy("stock", "trade_date").agg(F.max(finite_or_null("close_price")).alias("close_price"))
 
 
 def observed_closes(prices: DataFrame) -> DataFrame:
     """One row per stock and day with a finite close."""
-    return prices.where(is_finite("close_price")).select("stock", "trade_date", "close_price").distinct()
+    return daily_closes(prices.where(is_finite("close_price")))
 
 
 def closes_in_cents(closes: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.distributions import normal_cdf, polynomial
@@ -55,16 +55,23 @@ def _regressions(series: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([_dickey_fuller(values) for values in series], columns=["lags_used", "statistic"])
 
 
-def _p_value(statistic: Column) -> Column:
-    score = F.when(statistic <= SWITCH_POINT, polynomial(statistic, SMALL_P)).otherwise(polynomial(statistic, LARGE_P))
-    inside = F.transform(F.array(score), lambda z: zero_if_noise(normal_cdf(z)))[0]
-    return F.when(statistic > HIGHEST_STATISTIC, 1.0).when(statistic < LOWEST_STATISTIC, 0.0).otherwise(inside)
+def _with_p_value(tests: DataFrame) -> DataFrame:
+    statistic = F.col("statistic")
+    small = polynomial("statistic", SMALL_P)
+    large = polynomial("statistic", LARGE_P)
+    p_value = (
+        F.when(statistic > HIGHEST_STATISTIC, 1.0)
+        .when(statistic < LOWEST_STATISTIC, 0.0)
+        .otherwise(zero_if_noise(normal_cdf("score")))
+    )
+    scored = tests.withColumn("score", F.when(statistic <= SWITCH_POINT, small).otherwise(large))
+    return scored.select(*tests.columns, p_value.alias("p_value"))
 
 
 def unit_roots(closes: DataFrame) -> DataFrame:
     """One test per stock and variant with at least 30 values. A singular or exact fit gives no row.
 
-    Spark assembles the series and judges the statistic; only the least-squares step runs in NumPy.
+    Spark assembles the series and interprets the statistic; only the least-squares step runs in NumPy.
     """
     levels = by_stock(closes).groupBy("stock").agg(
         F.sort_array(F.collect_list(F.struct("trade_date", "close_price")))["close_price"].alias("level")
@@ -78,11 +85,11 @@ def unit_roots(closes: DataFrame) -> DataFrame:
     # Marked as non-deterministic only so that the filter on its result does not run it a second time.
     regress = F.pandas_udf(_regressions, "lags_used int, statistic double").asNondeterministic()
     fitted = series.withColumn("fit", regress("values")).where(F.col("fit.statistic").isNotNull())
-    return fitted.select(
+    tests = fitted.select(
         "stock",
         "variant",
         "fit.lags_used",
         (F.size("values") - 1 - F.col("fit.lags_used")).cast("bigint").alias("observations"),
         "fit.statistic",
-        _p_value(F.col("fit.statistic")).alias("p_value"),
-    ).withColumn("stationary", F.col("p_value") < SIGNIFICANCE)
+    )
+    return _with_p_value(tests).withColumn("stationary", F.col("p_value") < SIGNIFICANCE)

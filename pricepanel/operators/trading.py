@@ -175,15 +175,15 @@ def window_sweep(prices: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFra
         .withColumns({f"side_{name}": _side(*pair) for pair, name in names.items()})
         .withColumns(held | {"move": F.col("cents") - F.lag("cents").over(window)})
     )
-    results = []
-    for (short, long), name in names.items():
-        holding = F.col(f"held_{name}").eqNullSafe(1)
-        results.append(F.struct(
-            F.lit(short).alias("short_rows"),
-            F.lit(long).alias("long_rows"),
-            F.count_if((F.col(f"side_{name}") == 1) & ~holding).alias("trades"),
-            (F.sum(F.when(holding, F.col("move")).otherwise(0.0)) / 100).alias("gain"),
-        ))
+    results = [
+        F.expr(f"""struct(
+            {short} AS short_rows,
+            {long} AS long_rows,
+            count_if(side_{name} = 1 AND held_{name} IS DISTINCT FROM 1) AS trades,
+            sum(if(held_{name} = 1, move, 0)) / 100 AS gain
+        )""")
+        for (short, long), name in names.items()
+    ]
     ranking = Window.partitionBy("stock").orderBy(F.desc("gain"), "short_rows", "long_rows")
     per_pair = days.groupBy("stock").agg(F.array(*results).alias("results")).select("stock", F.inline_outer("results"))
     return per_pair.withColumn("place", F.row_number().over(ranking))

@@ -55,7 +55,7 @@ def _number(text: str) -> str:
 
 
 LOAD_PRICE_FILES = f"""WITH {_lines("raw")},
-judged AS (
+checked AS (
     SELECT file_id, line_no, left({_field("date")}, 10) AS day_text, {_date("day_text")} AS trade_date,
         {_field("stock")} AS stock, {_number(_field("close"))} AS close_price,
         CASE WHEN NOT list_has_all(header, ['date', 'stock', 'close']) THEN 'bad_header'
@@ -69,7 +69,7 @@ judged AS (
 SELECT file_id, line_no, status, if(status = 'ok', trade_date, NULL) AS trade_date,
     if(status = 'ok', stock, NULL) AS stock,
     if(status = 'ok', close_price, NULL) AS close_price
-FROM judged"""
+FROM checked"""
 
 LOAD_FORECAST_FILES = f"""WITH {_lines("output")}
 SELECT file_id, line_no, {_date(_field("date"))} AS trade_date, {_field("stock")} AS stock,

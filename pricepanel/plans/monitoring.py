@@ -83,7 +83,7 @@ def approx_error_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's better model type in live use, judged on the days that both forecast."""
+    """Each stock's better model type in live use, compared on the days that both forecast."""
     return evaluation.compare_model_types(_matched(spark, data_dir))
 
 

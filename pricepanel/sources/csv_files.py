@@ -1,7 +1,8 @@
-"""Tolerant readers for price and forecast CSV files whose headers differ from file to file.
+"""Readers for price and forecast CSV files.
 
-Spark's CSV source applies one column order to all files and forgets line numbers, so these readers
-take each file as text, look its columns up in its own header and judge every line on its own.
+Archived files differ in their headers and may be damaged. Spark's CSV source applies one column order
+to all files and forgets line numbers, so the ``parse_*`` functions take each file as text, look its
+columns up in its own header and check every line on its own.
 """
 
 import re
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.numbers import finite_or_null
 from pricepanel.session import task_count
+from pricepanel.sources.paths import full_uri
 
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DECIMAL_NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
@@ -22,6 +24,19 @@ PRICE_FIELDS = ("date", "stock", "close")
 FORECAST_NUMBERS = ("close_lag_1", "close_lag_2", "close_ma_3", "forecast")
 
 
+def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Well-formed price files of any size that share one header naming date, stock and close, in any case.
+
+    Unlike ``parse_price_files``, this splits a large file between tasks, and fails on a damaged line.
+    """
+    rows = spark.read.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+    return rows.select(
+        F.substring("date", 1, 10).cast("date").alias("trade_date"),
+        F.col("stock").alias("stock"),
+        F.col("close").cast("double").alias("close_price"),
+    )
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under a folder, ready for the parsers, with its path as ``file_id``."""
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
@@ -41,6 +56,8 @@ def land_files(archive: DataFrame, folder: str) -> DataFrame:
     Tasks write ``<file_id>.csv`` themselves: Spark's writers cannot name files, and would rename every
     one of them in a serial commit. A repeated task puts the same bytes in the same place.
     """
+    spark = archive.sparkSession
+    folder = full_uri(spark, folder)
 
     def write(batches):
         for batch in batches:
@@ -54,14 +71,12 @@ def land_files(archive: DataFrame, folder: str) -> DataFrame:
             yield batch.select(["file_id"])
 
     _open_folder(folder)
-    spark = archive.sparkSession
     tasks = task_count(spark)
     shard = F.pmod(F.hash("file_id"), tasks).alias("shard")
     texts = archive.where(F.col("file_text") != "").repartition(tasks, "file_id").select(shard, "file_id", "file_text")
     texts.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
-    return read_files(spark, folder).withColumn(
-        "file_id", F.regexp_extract("file_id", r"(-?[0-9]+)\.csv$", 1).cast("bigint")
-    )
+    id_in_name = F.regexp_extract("file_id", r"(-?[0-9]+)\.csv$", 1).cast("bigint")
+    return read_files(spark, folder).withColumn("file_id", id_in_name)
 
 
 def _lines(files: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -126,11 +141,11 @@ def parse_price_files(files: DataFrame) -> DataFrame:
         }
     )
     unreadable = F.col("close_price").isNull() & ~F.lower(close).isin("", "nan")
-    judged = typed.withColumn("status", _line_fault(PRICE_FIELDS).when(unreadable, "bad_close").otherwise("ok"))
+    checked = typed.withColumn("status", _line_fault(PRICE_FIELDS).when(unreadable, "bad_close").otherwise("ok"))
     values = (
         F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in ("trade_date", "stock", "close_price")
     )
-    return judged.select("file_id", "line_no", "status", *values, "line")
+    return checked.select("file_id", "line_no", "status", *values, "line")
 
 
 def parse_forecast_files(files: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricepanel.sources.paths import matching_paths
+
 DELETED = "is_deleted"
 
 # Readers load thousands of rows at once, up to a row group. With a packed model in each row, only
@@ -32,13 +34,6 @@ class Commit(NamedTuple):
     path: str
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, on whichever file system the session resolves it to."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return [status.getPath().toString() for status in found or []]
-
-
 class Table:
     """A Parquet table that can be replaced or appended to.
 

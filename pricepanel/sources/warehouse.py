@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pricepanel.session import new_scratch_folder, run_together
+from pricepanel.sources.csv_files import read_price_csv
+from pricepanel.sources.paths import matching_paths
 from pricepanel.sources.schemas import INPUTS, RUN_METRICS, RUN_PARAMS, STOCK_DAY
 from pricepanel.sources.tables import CsvTable, KeyedTable, PartitionedTable, Table
 
@@ -71,24 +73,30 @@ class Warehouse:
         return dict(zip(tables, run_together(self.spark, lambda name: self.table(name).replace(tables[name]), tables)))
 
 
-def _stored_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+def _other_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The stored table or the price CSV that stands in for an input's Parquet files, if there is one."""
     table = getattr(Warehouse(spark, data_dir), name, None)
-    return table.read() if table and table.exists() else None
+    if table and table.exists():
+        return table.read()
+    if name == "raw_prices" and matching_paths(spark, f"{data_dir}/{name}.csv"):
+        return read_price_csv(spark, f"{data_dir}/{name}.csv")
+    return None
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema.
 
     This is ``<data_dir>/<name>.parquet``, unless an earlier job stored a table of that name in
-    ``data_dir``: one job's ``out_dir`` can serve as the next job's ``data_dir``.
+    ``data_dir``: one job's ``out_dir`` can serve as the next job's ``data_dir``. Prices may also be
+    given as ``raw_prices.csv``.
     """
-    stored = _stored_input(spark, data_dir, name)
-    if stored is not None:
-        return stored.select(StructType.fromDDL(INPUTS[name]).names)
+    other = _other_source(spark, data_dir, name)
+    if other is not None:
+        return other.select(StructType.fromDDL(INPUTS[name]).names)
     return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_as_found(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the schema of its files, for checking it: a declared one would hide absent columns."""
-    stored = _stored_input(spark, data_dir, name)
-    return spark.read.parquet(f"{data_dir}/{name}.parquet") if stored is None else stored
+    other = _other_source(spark, data_dir, name)
+    return spark.read.parquet(f"{data_dir}/{name}.parquet") if other is None else other

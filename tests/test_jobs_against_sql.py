@@ -14,19 +14,34 @@ def statement_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The pending result of each selected case. A small job leaves most cores idle, so several run side by side."""
+
+    def run(name, data_dir):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["market", "awkward_market"])
 @pytest.mark.parametrize("name", list(filter(statement_of, JOBS)))
-def test_job_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected, actual = run_sql(data_dir, statement_of(name)), JOBS[name](spark, data_dir).toArrow()
+def test_job_matches_its_sql(results, request, name, tables):
+    expected = run_sql(request.getfixturevalue(tables), statement_of(name))
+    actual = results[name, tables].result()
     assert expected.num_rows > 0
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(
-        zip(expected.schema.names, expected.schema.types)
-    )
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_rows(actual, expected)
 
 
+@pytest.mark.parametrize("tables", ["empty_market"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_market, name):
-    total_rows = name in ("data_quality_report", "approx_active_stocks")
-    assert len(JOBS[name](spark, empty_market).collect()) == total_rows
+def test_job_runs_on_empty_tables(results, name, tables):
+    total_rows = 1 if name in ("data_quality_report", "approx_active_stocks") else 0
+    assert results[name, tables].result().num_rows == total_rows

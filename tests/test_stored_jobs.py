@@ -75,6 +75,13 @@ def test_a_plain_folder_of_files_can_be_parsed(spark, tmp_path):
     assert line.file_id.endswith("/prices.csv") and line[1:6] == (2, "ok", LAST_DAY, "A", None)
 
 
+def test_prices_may_be_given_as_one_csv_file(spark, tmp_path):
+    lines = [",Stock,Date,Close", "0,A,2021-03-15 00:00:00-03:00,1.5", "1,A,2021-03-16,", "2,A,2021-03-17,nan"]
+    (tmp_path / "raw_prices.csv").write_text("\n".join(lines))
+    rows = features.configured_features(spark, str(tmp_path), ["close_lag_1"])
+    assert_rows(rows, [("A", day(-2), 1.5, None), ("A", day(-1), None, 1.5), ("A", day(0), None, None)])
+
+
 def test_feedback_deliveries_add_up_and_are_ordinary_csv(spark, awkward_market, make_market, store):
     first, second = (make_market(feedback_notes=TABLES["feedback_notes"][half::2]) for half in (0, 1))
     for data_dir, delivery in ((first, "one"), (first, "one"), (second, "two")):
