@@ -182,7 +182,8 @@ class PartitionedTable(Table):
 
     def replace_partitions(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Replace the partitions that occur in ``rows``, leave the others, and return the rows as stored."""
-        return self._commit(rows, "part", label)
+        # Unlike repartitioning, rebalancing splits a partition that is too large for one task.
+        return self._commit(rows.hint("rebalance", self.column), "part", label)
 
     def exists(self) -> bool:
         return bool(self._newest_folders(self._live_commits()))
@@ -200,6 +201,4 @@ class PartitionedTable(Table):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # The files keep the column itself, so that folders of different writes can be read in one scan.
-        # Unlike repartitioning, rebalancing splits a partition that is too large for one task.
-        spread = rows.hint("rebalance", self.column).withColumn("part_value", F.col(self.column))
-        return super()._writer(spread).partitionBy("part_value")
+        return super()._writer(rows.withColumn("part_value", F.col(self.column))).partitionBy("part_value")

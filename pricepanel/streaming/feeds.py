@@ -59,7 +59,9 @@ def _stage(store: Warehouse, data_dir: str, name: str, deliveries: int) -> str:
     inbox = store.partitioned(f"inbox/{name}", "delivery")
     if not inbox.exists():
         rows = read_input(store.spark, data_dir, name)
-        inbox.replace(rows.withColumn("delivery", _delivery_number(rows, ARRIVAL_ORDER[name], deliveries)))
+        numbered = rows.withColumn("delivery", _delivery_number(rows, ARRIVAL_ORDER[name], deliveries))
+        # Spread by time of arrival, each delivery has many files, so that many tasks can read its batch.
+        inbox.replace(numbered.hint("rebalance", ARRIVAL_ORDER[name]))
     return inbox.commits()[-1].path
 
 
