@@ -10,7 +10,7 @@ from pricepanel.defaults import FEATURE_NAMES
 from pricepanel.functions.dates import CALENDAR_PARTS
 from pricepanel.functions.numbers import round_half_even
 from pricepanel.operators.bars import distinct_ticks
-from pricepanel.operators.series import by_date, daily_closes
+from pricepanel.operators.series import by_date, by_stock, daily_closes
 from pricepanel.operators.skew import sliced_window, with_even_slices
 
 
@@ -58,7 +58,7 @@ def preceding_mean(value: str, size: int, window: WindowSpec) -> Column:
 
 def add_features(closes: DataFrame, features: FeatureSet = DEFAULT_FEATURES) -> DataFrame:
     """Round daily closes to cents and add the features, null where earlier closes are missing."""
-    rounded = closes.withColumn("close_price", round_half_even("close_price", 2))
+    rounded = by_stock(closes).withColumn("close_price", round_half_even("close_price", 2))
     return rounded.withColumns(features.window_columns(by_date())).withColumns(features.calendar_columns())
 
 

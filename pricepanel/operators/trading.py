@@ -53,12 +53,8 @@ def action_over(window: WindowSpec) -> Column:
 
 
 def with_trailing_cents(prices: DataFrame, sizes: Iterable[int]) -> DataFrame:
-    """Add ``cents_<size>``, the trailing sum, as a difference of running totals: one cost for any size."""
-    window = by_date()
-    totalled = by_stock(prices).withColumn("total", F.sum("cents").over(so_far(window)))
-    before = F.col("total") - F.col("cents")
-    sums = {f"cents_{size}": F.col("total") - F.lag(before, size - 1).over(window) for size in sizes}
-    return totalled.withColumns(sums).drop("total")
+    """Add ``cents_<size>``, the trailing sum of each size."""
+    return by_stock(prices).withColumns({f"cents_{size}": trailing_sum("cents", size, by_date()) for size in sizes})
 
 
 def _side(short: int, long: int) -> Column:

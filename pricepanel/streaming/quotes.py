@@ -106,11 +106,9 @@ def hourly_bar_writer(ticks: DataFrame, store: Warehouse, disorder: str = "1 hou
     """
     bars = hourly_bars(store)
     late = store.table("late_ticks", INPUTS["price_ticks"])
-    timed = (
-        priced_ticks(ticks)
-        .withColumn("published", utc_instant("published_at"))
-        .withWatermark("published", disorder)
-    )
+    # A watermark starts at the Unix epoch and would drop a tick stamped at or before it.
+    published = F.greatest(utc_instant("published_at"), F.timestamp_seconds(F.lit(1)))
+    timed = priced_ticks(ticks).withColumn("published", published).withWatermark("published", disorder)
     first_deliveries = timed.dropDuplicates(["tick_id", "published"]).drop("published")
 
     def add_to_bars(on_time, label):

@@ -64,9 +64,10 @@ GRID = [
 ]
 
 FEEDBACK = [
-    None, "", " ", "null", "NULL", "plain", "plain", ' padded, with "quotes" ', '"', '""', '"a', 'a"', '",', ',"', "\\",
-    '\\"', "\\\\", "a\\", "\n", "\r", "\r\n", "a\rb\nc\r\nd\n\re", "\t", "#hash", "é é \U0001f4c8", "﻿mark",
-    "Date,Feedback", '"\n"', "a b\x85c", "nul\0inside", "word " * 5000,
+    None, "", " ", "null", "NULL", "plain", "plain", "Date,Feedback", "#hash", "word " * 5000,
+    ' padded, with "quotes" ', '"', '""', '"a', 'a"', '",', ',"', '"\n"', "\\", '\\"', "\\\\", "a\\",
+    "\n", "\r", "\r\n", "a\rb\nc\r\nd\n\re", "\t", "a\N{LINE SEPARATOR}b\x85c", "nul\0inside",
+    "\N{LATIN SMALL LETTER E WITH ACUTE} e\N{COMBINING ACUTE ACCENT} \U0001f4c8", "\N{ZERO WIDTH NO-BREAK SPACE}mark",
 ]
 
 
@@ -122,9 +123,8 @@ def _prices(chance):
     rows += series("FLAT.SA", [0.1] * 90) + series("ZERO.SA", [0.0] * 40) + series("VOID.SA", [None, math.nan] * 5)
     rows += series("LINE.SA", [float(at) for at in range(70)]) + series("MINUS.SA", walk(80, chance.random(), -7.0))
     rows += series("HALF.SA", [chance.choice((1.005, 0.125, 2.675, 1.115)) for _ in range(70)])
-    rows += series("STEPS.SA", [1.1 + 0.1 * (at // 18 % 3) for at in range(150)]) + series(
-        "walk0.sa", walk(25, chance.random())
-    )
+    rows += series("STEPS.SA", [1.1 + 0.1 * (at // 18 % 3) for at in range(150)])
+    rows += series("walk0.sa", walk(25, chance.random()))
     rows += [(day(-4 - age), "ALL", close) for age, close in enumerate(walk(40, chance.random()))]
     return [row for row in rows if row[0] != day(-100)]
 

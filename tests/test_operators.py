@@ -112,6 +112,11 @@ def test_signals_equal_a_scan_with_a_remembered_side(prices, panel, short, extra
     assert_rows(trading.intraday_signals(cents.withColumnRenamed("trade_date", "bar_start"), short, long), expected)
 
 
+def test_one_absurd_price_does_not_blur_the_averages_after_it(prices):
+    table = trading.signal_table(closes_in_cents(prices(series("A", [1e20, 0.01, 0.02, 0.03]))), 1, 2)
+    assert column(table, "sma_2")[2:] == [0.015, 0.025]
+
+
 @few_examples
 @given(st.lists(st.sets(st.integers(0, 99)), min_size=5, max_size=9), st.integers(1, 30), st.integers(1, 6))
 def test_a_sliced_window_equals_a_whole_one(spark, panel, width, lookback):

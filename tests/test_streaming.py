@@ -1,5 +1,6 @@
 """Streaming jobs end with the same tables whatever the order of arrival, and survive a stop in mid-batch."""
 
+import datetime as dt
 from functools import partial
 
 import pytest
@@ -92,6 +93,13 @@ def test_hourly_bars_ignore_redeliveries_in_later_batches(awkward_market, store,
     assert_rows(store.table("late_ticks").read(), run_sql(awkward_market, late))
 
 
+def test_hourly_bars_keep_ticks_stamped_at_or_before_the_epoch(store, deliver):
+    times = [dt.datetime(1969, 12, 30), dt.datetime(1969, 12, 31), dt.datetime(1970, 1, 1)]
+    for tick_id, time in enumerate(times):
+        deliver(quotes.hourly_bar_writer, price_ticks=[(tick_id, "A", time, 0, 1.0, time)] * 2)
+    assert_rows(quotes.hourly_bars(store).read().select("hour_start", "ticks"), [(time, 1) for time in times])
+
+
 def test_a_later_quote_withdraws_the_signal_of_its_day(store, deliver):
     job, signals = partial(quotes.signal_writer, short=1, long=2), quotes.live_signals(store)
     yesterday, later = NOON.replace(day=16), NOON.replace(hour=15)
