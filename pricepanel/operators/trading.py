@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricepanel.functions.numbers import NOISE
-from pricepanel.operators.series import by_date, by_stock, earlier, so_far, whole
+from pricepanel.operators.series import by_date, by_stock, earlier, whole
 from pricepanel.operators.skew import sliced_window
 
 BUY, SELL = "BUY", "SELL"
