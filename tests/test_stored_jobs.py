@@ -299,6 +299,17 @@ def test_a_refresh_stopped_in_every_stage_ends_like_an_unbroken_one(spark, feed,
     assert [len(store.table(name).commits()) for name in stages] == [2] * 5
 
 
+def test_a_warehouse_can_be_refreshed_with_other_features_and_horizons(spark, feed, store):
+    for names, horizon, stocks, days in ((["CLOSE_LAG_4", "close_ma_7"], 10, 1, 7), (["day_of_week"], 4, 3, 3)):
+        options = {"feature_names": names, "horizon": horizon}
+        columns = ["stock", "model_type", "trade_date", "forecast"]
+        refreshed = refresh.full_refresh(spark, feed, store.folder, **options).select(columns)
+        assert refreshed.count() == stocks * 2 * days
+        assert store.features.read().columns[3:] == [name.lower() for name in names]
+        again = forecasts.forecast_with_saved_models(spark, store.folder, write=False, **options)
+        assert_rows(again.select(columns), refreshed, tolerance=0)
+
+
 def test_jobs_chain_through_one_folder_from_the_command_line(spark, feed, tmp_path):
     for job in (
         "ingest_daily_prices",
