@@ -22,16 +22,16 @@ class Ensemble:
 
     def __init__(self, base_score: float, tree_weight: float, nodes: np.ndarray):
         self.base_score, self.tree_weight = base_score, tree_weight
-        address = nodes["tree_no"].astype(np.int64) << 32 | nodes["node_no"]
-        order = address.argsort()
-        self.nodes, address = nodes.take(order), address[order]
-        node_no = self.nodes["node_no"]
-        is_leaf = self.nodes["feature"] == LEAF
+        self.nodes = nodes.take(np.lexsort((nodes["node_no"], nodes["tree_no"])))
+        is_root, is_leaf = self.nodes["node_no"] == 0, self.nodes["feature"] == LEAF
         self._feature = self.nodes["feature"].clip(0).astype(np.int64)
-        self._roots = np.flatnonzero(node_no == 0)
-        self._depth = (int(node_no.max()) + 1).bit_length() - 1
+        self._roots = np.flatnonzero(is_root)
+        last = int(self.nodes["node_no"].max())
+        self._depth = (last >> 32) + 1 if last >> 32 else (last + 1).bit_length() - 1
+        # Nodes are in level order, so before a split's children come the roots and the children of earlier splits.
+        children = is_root.cumsum() + 2 * ((~is_leaf).cumsum() - 1)
         # A leaf leads to itself and has a threshold that nothing reaches, so shallow branches just wait.
-        self._first_child = np.where(is_leaf, np.arange(len(nodes)), address.searchsorted(address + node_no + 1))
+        self._first_child = np.where(is_leaf, np.arange(len(nodes)), children)
         self._threshold = np.where(is_leaf, np.nan, self.nodes["value"])
 
     def _leaf_values(self, x: np.ndarray) -> Iterator[np.ndarray]:
@@ -94,6 +94,10 @@ def pack_nodes(records: np.ndarray, feature_names: Sequence[str]) -> bytes:
         "gain": pa.array(records["gain"].astype(np.float32) * ~is_leaf, mask=is_leaf),
         "leaf_value": pa.array(records["value"] * is_leaf, mask=~is_leaf),
     })
+    return pack_rows(rows)
+
+
+def pack_rows(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:

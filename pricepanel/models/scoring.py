@@ -102,16 +102,20 @@ def forecast_recursively(models: DataFrame, ma_mode: str, features: FeatureSet =
 
 
 def with_node_rows(models: DataFrame) -> DataFrame:
-    """The models with their ``nodes`` as an array of structs, for inspecting or exporting packed ones."""
+    """The models with their ``nodes`` as an array of structs, for inspecting or exporting packed ones.
+
+    Nodes below depth 30, where heap numbers outgrow 32 bits, are only numbered in level order.
+    """
     if models.schema["nodes"].dataType != BinaryType():
         return models
-    node_type = to_arrow_type(DataType.fromDDL(NODES).elementType)
+    rows_type = DataType.fromDDL(NODES.replace("node_no: int", "node_no: bigint"))
+    node_type = to_arrow_type(rows_type.elementType)
 
     def expand(packed: pa.Array) -> pa.Array:
         nodes = [unpack_nodes(model).cast(node_type) for model in packed]
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, nodes)]), pa.concat_arrays(nodes))
 
-    return models.withColumn("nodes", F.arrow_udf(expand, NODES)("nodes"))
+    return models.withColumn("nodes", F.arrow_udf(expand, rows_type)("nodes"))
 
 
 def split_gains(models: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 BOOSTED, AVERAGED = "xgb", "et"
 MODEL_TYPES = (BOOSTED, AVERAGED)
 
-# Nodes are numbered as in a binary heap, and the numbers must fit 32 bits.
-DEEPEST_TREE = 30
+UNLIMITED_DEPTH = 2**31 - 1
 
 _SQL_TYPES = {str: "string", int: "int", float: "double", bool: "boolean"}
 
@@ -52,8 +51,8 @@ class TreeSettings:
 
     def __post_init__(self):
         chosen_model_types(self.model_type)
-        if self.n_estimators < 1 or not 0 <= self.max_depth <= DEEPEST_TREE:
-            raise ValueError(f"A model needs at least one tree and a depth from 0 to {DEEPEST_TREE}")
+        if self.n_estimators < 1 or self.max_depth < 0:
+            raise ValueError("A model needs at least one tree and a depth of 0 or more")
 
     def column(self, **overrides: Column) -> Column:
         """These settings as a struct, with any of them replaced by a column's value where that is not null."""
@@ -66,7 +65,7 @@ SETTING_NAMES = tuple(field.name for field in fields(TreeSettings))
 AVERAGING_SETTINGS = ("max_features", "min_samples_split", "min_samples_leaf", "bootstrap")
 
 # What each learner does with a setting that is left open.
-LEARNER_DEFAULTS = {BOOSTED: TreeSettings(BOOSTED), AVERAGED: TreeSettings(AVERAGED, max_depth=DEEPEST_TREE)}
+LEARNER_DEFAULTS = {BOOSTED: TreeSettings(BOOSTED), AVERAGED: TreeSettings(AVERAGED, max_depth=UNLIMITED_DEPTH)}
 
 # The daily models, which tuning starts from; the model of the inference registry; the backtested model.
 BASE_SETTINGS = {

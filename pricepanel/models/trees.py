@@ -5,18 +5,17 @@ candidate and fold. So Spark lays out those fits as rows (see ``training``), and
 trees of its rows here. Feature matrices have one row per feature and one column per day.
 """
 
+import itertools
+
 import numpy as np
 
 # A node's value is its threshold, or its output if its feature is LEAF.
 NODE = np.dtype(
-    [("fit", "i4"), ("tree_no", "i4"), ("node_no", "i4"), ("feature", "i4"), ("value", "f8"), ("gain", "f8")]
+    [("fit", "i4"), ("tree_no", "i4"), ("node_no", "i8"), ("feature", "i4"), ("value", "f8"), ("gain", "f8")]
 )
 LEAF = -1
-
-# Boosting looks for cuts between at most this many quantile bins of a feature.
-MAX_BINS = 128
-# Added to each whole-number residual, so that one pass both counts days and sums residuals.
-ONE_DAY = 2**32
+HEAP_DEPTH = 30
+DAY_BITS = 2**32 - 1
 
 
 def _nodes(fit, tree_no, node_no, splits, feature, threshold, gain, leaf_value):
@@ -30,120 +29,101 @@ def _nodes(fit, tree_no, node_no, splits, feature, threshold, gain, leaf_value):
     return nodes
 
 
-def _cuts(values):
-    """Thresholds halfway between neighbouring values, thinned to quantiles if there are too many."""
-    ordered = np.sort(values)
-    steps = np.flatnonzero(np.diff(ordered) > 1e-12 * np.abs(ordered[1:]))
-    if len(steps) >= MAX_BINS:
-        steps = steps[np.unique((steps + 1) * (MAX_BINS - 1) // len(ordered), return_index=True)[1]]
-    return (ordered[steps] + ordered[steps + 1]) / 2
-
-
-class _Bins:
-    """The days of several fits, each binned by its own cuts. The bins of all features share one axis."""
-
-    def __init__(self, x, sizes):
-        parts = np.split(x, sizes.cumsum()[:-1], axis=1)
-        cuts = [[_cuts(values) for values in part] for part in parts]
-        widths = np.max([[len(own) + 1 for own in of_fit] for of_fit in cuts], axis=0)
-        self.firsts = widths.cumsum() - widths
-        self.feature = np.arange(len(x)).repeat(widths)
-        self.threshold = np.full((len(sizes), widths.sum()), np.inf)
-        for fit, of_fit in enumerate(cuts):
-            for own, first in zip(of_fit, self.firsts):
-                self.threshold[fit, first : first + len(own)] = own
-        binned = [[own.searchsorted(values, "right") for own, values in zip(*pair)] for pair in zip(cuts, parts)]
-        self.of_day = np.hstack(binned) + self.firsts[:, None]
-
-    def left_of_cuts(self, days, node, weights, totals):
-        """Day count and residual sum up to every bin, for nodes with these ``totals``: (2, nodes, bins)."""
-        nodes, width = totals.shape[1], len(self.feature)
-        slots = self.of_day.take(days, axis=1)
-        slots += node * width
-        cells = np.bincount(slots.ravel(), np.tile(weights.take(days), len(slots)), nodes * width)
-        cells = cells.astype(np.int64).reshape(nodes, width)
-        # Every feature's bins add up to the node's total, so taking that off restarts the running sum.
-        cells[:, self.firsts[1:]] -= (totals[0] * ONE_DAY + totals[1]).astype(np.int64)[:, None]
-        cells.cumsum(axis=1, out=cells)
-        return np.array([(cells + ONE_DAY // 2) >> 32, cells.astype(np.int32)], np.float32)
-
-    def above(self, days, node, cut):
-        """Whether each day lies above the ``cut`` of its ``node``."""
-        row_start = self.feature[cut] * self.of_day.shape[1]
-        return self.of_day.take(row_start.take(node) + days) > cut.take(node)
-
-
-def _loss_removed(count, total, l1, l2):
-    """The squared error that a penalised leaf removes from ``count`` residuals with this ``total``."""
-    if l1.any():
-        total = np.maximum(np.abs(total) - l1, 0)
-    return total * total / (count + l2)
-
-
-def _cut_scores(left, totals, l1, l2, min_days):
-    right = totals - left
-    scores = _loss_removed(*left, l1, l2) + _loss_removed(*right, l1, l2)
-    return scores * (np.minimum(left[0], right[0]) >= min_days) if min_days.max() > 1 else scores
-
-
-def _best_cuts(left, totals, penalties, usable):
-    """Per node: the best bin to cut after, the count and sum left of it, and the gain over not cutting."""
-    scores = _cut_scores(left, totals[..., None].astype(np.float32), *penalties[..., None].astype(np.float32))
-    cut = (scores if usable is None else np.where(usable, scores, -1)).argmax(axis=1)
-    chosen = left[:, np.arange(len(cut)), cut].astype(float)
-    return cut, chosen, _cut_scores(chosen, totals, *penalties) - _loss_removed(*totals, *penalties[:2])
-
-
-def _boosted_tree(bins, owner, weights, unit, usable, tree_no, settings):
-    """The nodes of one tree per fit, and for every day the position of its leaf among them."""
+def _child_numbers(node_no, branch, depth):
+    """Heap numbers while they fit 32 bits. Further down, numbers that keep the same order."""
+    heap = 2 * node_no + 1 + branch
+    return heap if depth < HEAP_DEPTH else (depth << 32) + heap.argsort().argsort()
+
+
+def _presorted(x, owner):
+    """Per feature, the days ordered by fit and value, each as (rank of its value << 32 | day)."""
+    days = np.array([np.lexsort((values, owner)) for values in x])
+    ordered = np.take_along_axis(x, days, axis=1)
+    # Values that differ only by rounding noise, as equal averages can, share a rank.
+    ranks = (np.diff(ordered, prepend=ordered[:, :1]) > 1e-12 * np.abs(ordered)).cumsum(axis=1)
+    return ranks << 32 | days
+
+
+def _only(columns, is_kept):
+    return columns.ravel().compress(is_kept.ravel()).reshape(len(columns), -1)
+
+
+def _loss_removed(total, l1, weight):
+    """The squared error that a leaf removes from residuals with this ``total``, which is overwritten."""
+    if l1 is not None:
+        np.abs(total, out=total)
+        np.maximum(total, l1, out=total)
+        total -= l1
+    total *= total
+    total *= weight
+    return total
+
+
+def _best_cuts(columns, residuals, sizes, totals, l1, l2, min_days):
+    """Try every cut of every feature. Per node: the best's feature, place, count and sum to its left, and gain."""
+    starts, node = sizes.cumsum() - sizes, np.arange(len(sizes)).repeat(sizes)
+    # Taking off the total of the node before restarts the running sum.
+    residuals[:, starts[1:]] -= totals[:-1]
+    sums = residuals.cumsum(axis=1, out=residuals)
+    on_left = np.arange(1, len(node) + 1) - starts[node]
+    on_right = sizes[node] - on_left
+    allowed = np.minimum(on_left, on_right) >= np.maximum(min_days, 1)[node]
+    left, shrink = sums.astype(float), l1[node] if l1.any() else None
+    scores = _loss_removed(totals.astype(float)[node] - left, shrink, allowed / (on_right + l2[node]))
+    scores += _loss_removed(left, shrink, allowed / (on_left + l2[node]))
+    scores[:, :-1] *= (columns[:, 1:] ^ columns[:, :-1]) > DAY_BITS
+
+    by_place = scores.max(axis=0)
+    best = np.maximum.reduceat(by_place, starts)
+    winners = np.flatnonzero(by_place == best[node])
+    place = winners[winners.searchsorted(starts)]
+    feature = scores[:, place].argmax(axis=0)
+    gain = best - _loss_removed(totals.astype(float), l1, 1 / (sizes + l2))
+    return feature, place, on_left[place], sums[feature, place], gain
+
+
+def _boosted_tree(x, columns, owner, residuals, unit, tree_no, settings):
+    """The nodes of one tree per fit, and every day's output, grown on the days and features in ``columns``.
+
+    ``columns`` lists the days node by node. Splitting keeps their order within a node, so nothing is sorted again.
+    """
     penalties = np.array([settings["reg_alpha"] / unit, settings["reg_lambda"] + 1e-9, settings["min_child_weight"]])
     least_gain = np.maximum(settings["gamma"], 1e-6) / unit**2
 
-    # The current level: each node's fit, heap number and (count, sum), and the days on their way down.
-    fit = np.arange(len(unit))
-    node_no = np.zeros_like(fit)
-    counts = np.bincount(owner, weights != 0)
-    totals = np.array([counts, np.bincount(owner, weights) - counts * ONE_DAY])
+    # The current level: each node's fit, number, count and sum, and all days, drawn or not, on their way down.
+    fit, node_no = np.arange(len(unit)), np.zeros(len(unit), np.int64)
+    drawn = columns[0] & DAY_BITS
+    sizes = np.bincount(owner.take(drawn))
+    totals = np.add.reduceat(residuals.take(drawn), sizes.cumsum() - sizes)
     days, node = np.arange(len(owner)), owner
-    left = bins.left_of_cuts(days, node, weights, totals)
-
-    levels, leaf, nodes_above = [], np.empty_like(owner), 0
-    for depth in range(settings["max_depth"].max() + 1):
-        splits = depth < settings["max_depth"][fit]
-        if splits.any():
-            cut, first, gain = _best_cuts(left, totals, penalties[:, fit], None if usable is None else usable[fit])
-            splits &= gain > least_gain[fit]
-        else:
-            cut = gain = np.zeros_like(fit)
-        levels.append((fit, node_no, splits, cut, gain, *totals))
-        leaf[days] = node + nodes_above
-        nodes_above += len(fit)
-        parents = splits.nonzero()[0]
-        if not len(parents):
-            break
-
-        # Smaller children come first. Only they are counted; their siblings follow by subtraction.
-        flip = 2 * first[0, parents] > totals[0, parents]
+
+    levels, outputs, branches = [], np.empty(len(owner)), np.empty(len(owner), np.int8)
+    for depth in itertools.count():
+        l1, l2, min_days = penalties[:, fit]
+        output = (totals - totals.clip(-l1, l1)) / (sizes + l2) * (unit * settings["learning_rate"])[fit]
+        outputs[days] = output.take(node)
+        if not (splits := depth < settings["max_depth"][fit]).any():
+            return [*levels, _nodes(fit, tree_no, node_no, False, LEAF, 0.0, 0.0, output)], outputs
+        listed = columns & DAY_BITS
+        feature, place, left_size, left_total, gain = _best_cuts(
+            columns, residuals.take(listed), sizes, totals, l1, l2, min_days
+        )
+        splits &= gain > least_gain[fit]
+        threshold = (x[feature, listed[feature, place]] + x[feature, listed[feature, place + splits]]) / 2
+        levels.append(_nodes(fit, tree_no, node_no, splits, feature, threshold, gain * unit[fit] ** 2, output))
+        if not len(parents := splits.nonzero()[0]):
+            return levels, outputs
+
+        moving, above = splits.take(node), x[feature.take(node), days] >= threshold.take(node)
+        if depth + 1 < settings["max_depth"][fit[parents]].max():
+            branches[days] = (1 + above) * moving
+            taken = branches.take(listed)
+            columns = np.hstack([_only(columns, taken == 1), _only(columns, taken == 2)])
+        days, node = days[moving], ((splits.cumsum() - 1).take(node) + above * len(parents))[moving]
+        sizes = np.concatenate([left_size[parents], (sizes - left_size)[parents]])
+        totals = np.concatenate([left_total[parents], (totals - left_total)[parents]])
         parent = np.concatenate([parents, parents])
-        branch = np.concatenate([flip, ~flip]).astype(int)
-        child = np.full(2 * len(fit), -1)
-        child[2 * parent + branch] = np.arange(len(parent))
-        node = child.take(2 * node + bins.above(days, node, cut))
-        if len(parents) < len(fit):
-            moving = (node >= 0).nonzero()[0]
-            days, node = days.take(moving), node.take(moving)
-        fit, node_no = fit[parent], 2 * node_no[parent] + 1 + branch
-        totals = np.where(branch, (totals - first)[:, parent], first[:, parent])
-        if depth + 1 < settings["max_depth"][fit].max():
-            few = (node < len(parents)).nonzero()[0]
-            smaller = bins.left_of_cuts(days.take(few), node.take(few), weights, totals[:, : len(parents)])
-            left = np.concatenate([smaller, left.take(parents, axis=1) - smaller], axis=1)
-
-    fit, node_no, splits, cut, gain, count, total = map(np.concatenate, zip(*levels))
-    l1, l2 = penalties[:2, fit]
-    output = (total - total.clip(-l1, l1)) / (count + l2) * (unit * settings["learning_rate"])[fit]
-    feature, threshold = bins.feature[cut], bins.threshold[fit, cut]
-    return _nodes(fit, tree_no, node_no, splits, feature, threshold, gain * unit[fit] ** 2, output), leaf
+        fit, node_no = fit[parent], _child_numbers(node_no[parent], np.arange(len(parent)) >= len(parents), depth)
 
 
 def _drawn(shares, sizes, generators):
@@ -155,7 +135,7 @@ def _drawn(shares, sizes, generators):
 
 
 def boost(x, y, sizes, settings):
-    """Gradient boosting under squared error (Chen and Guestrin, 2016) for fits whose days lie end to end.
+    """Exact greedy boosting under squared error (Chen and Guestrin, 2016) for fits whose days lie end to end.
 
     ``settings`` maps each setting to an array with one value per fit; fits with more trees come first.
     Returns each fit's starting prediction and the nodes of all trees.
@@ -163,30 +143,29 @@ def boost(x, y, sizes, settings):
     owner = np.arange(len(sizes)).repeat(sizes)
     base_score = np.bincount(owner, y) / sizes
     residual = y - base_score[owner]
-    bins = _Bins(x, sizes)
+    presorted = _presorted(x, owner)
     generators = [np.random.default_rng(seed) for seed in settings["seed"]]
 
-    trees = []
+    levels = []
     for tree_no in range(settings["n_estimators"][0]):
         if tree_no == settings["n_estimators"][-1]:
             # The last fits have all their trees and drop out.
             sizes = sizes[tree_no < settings["n_estimators"]]
             settings = {name: values[: len(sizes)] for name, values in settings.items()}
-            owner = owner[: sizes.sum()]
-            residual = residual[: sizes.sum()]
-        # In this unit a fit's residuals are whole numbers whose sums are exact even in single precision.
-        unit = np.ldexp(1.0, np.frexp(np.bincount(owner, np.abs(residual)) + 1e-9)[1] - 23)
-        weights = np.rint(residual / unit.repeat(sizes)) + ONE_DAY
-        if settings["subsample"].min() < 1:
-            weights *= _drawn(settings["subsample"], sizes, generators)
-        usable = None
+            owner, residual, presorted = (part[..., : sizes.sum()].copy() for part in (owner, residual, presorted))
+        # In this unit a fit's residuals are whole numbers, so its sums are exact whichever fits lie beside it.
+        unit = np.ldexp(1.0, np.frexp(np.bincount(owner, np.abs(residual)) + 1e-9)[1] - 52)
+        residuals, columns = np.rint(residual / unit.repeat(sizes)).astype(np.int64), presorted
         if settings["colsample_bytree"].min() < 1:
-            features = _drawn(settings["colsample_bytree"], [len(x)] * len(sizes), generators)
-            usable = features.reshape(-1, len(x))[:, bins.feature]
-        nodes, leaf = _boosted_tree(bins, owner, weights, unit, usable, tree_no, settings)
-        residual -= nodes["value"].take(leaf)
-        trees.append(nodes)
-    return base_score, np.concatenate(trees, dtype=NODE)
+            # Without its ranks a feature seems constant, and so is never cut.
+            features = _drawn(settings["colsample_bytree"], [len(x)] * len(sizes), generators).reshape(-1, len(x))
+            columns = columns & np.where(features.T, -1, DAY_BITS).repeat(sizes, axis=1)
+        if settings["subsample"].min() < 1:
+            columns = _only(columns, _drawn(settings["subsample"], sizes, generators).take(columns & DAY_BITS))
+        nodes, outputs = _boosted_tree(x, columns, owner, residuals, unit, tree_no, settings)
+        residual -= outputs
+        levels += nodes
+    return base_score, np.concatenate(levels, dtype=NODE)
 
 
 def _random_cuts(values, deviations, sizes, settings, random):
@@ -238,7 +217,7 @@ def _random_trees(x, y, tree_no, settings, random):
         first_sizes = np.add.reduceat(is_below, starts)[splits]
         sizes = np.concatenate([first_sizes, sizes[splits] - first_sizes])
         tree_no = np.tile(tree_no[splits], 2)
-        node_no = np.concatenate([2 * node_no[splits] + 1, 2 * node_no[splits] + 2])
+        node_no = _child_numbers(np.tile(node_no[splits], 2), np.arange(len(sizes)) >= splits.sum(), depth)
 
 
 def randomise(x, y, settings, days_per_pass):

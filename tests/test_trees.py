@@ -71,13 +71,13 @@ def leaf_members(ensemble, x):
         TreeSettings(n_estimators=2, max_depth=0),
     ],
 )
-@pytest.mark.parametrize("days", [1, 2, 9, 100])
+@pytest.mark.parametrize("days", [1, 2, 9, 100, 300, 2700])
 def test_boosting_equals_exhaustive_greedy_search(settings, days):
     x, y = sample(days, seed=days)
     expected = np.full(days, y.mean())
     for _ in range(settings.n_estimators):
         expected += greedy_tree(x, y - expected, settings)
-    assert boosted([(x, y)], [settings])[0].predict(x) == pytest.approx(expected, abs=1e-4)
+    assert boosted([(x, y)], [settings])[0].predict(x) == pytest.approx(expected, abs=1e-7)
 
 
 def test_a_fit_does_not_depend_on_those_grown_beside_it():
@@ -103,7 +103,7 @@ def test_sampling_limits_what_each_tree_sees_and_follows_the_seed():
         assert len(set(first.nodes["feature"][first.nodes["tree_no"] == tree_no]) - {trees.LEAF}) <= 2
 
 
-def test_both_learners_generalise_beyond_the_number_of_bins():
+def test_both_learners_generalise_to_new_days():
     (x, y), (new_x, new_y) = sample(2000, 6), sample(500, 7)
     for model in (boosted([(x, y)], [TreeSettings()])[0], averaged(x, y, n_estimators=40, max_depth=11)):
         assert np.sqrt(np.square(model.predict(new_x) - new_y).mean()) < 0.2 * new_y.std()
@@ -126,6 +126,16 @@ def test_deep_random_trees_memorise_unless_they_are_bootstrapped():
     assert averaged(x, y, n_estimators=5, max_depth=30, bootstrap=True).predict(x) != pytest.approx(y)
 
 
+def test_trees_grow_as_deep_as_they_are_allowed_to():
+    # The best cut of an alternating target peels off one day, as do most random cuts of values so far apart.
+    x, rising, alternating = 4.0 ** np.arange(60)[None], np.arange(60.0), np.arange(60) % 2.0
+    settings = TreeSettings(n_estimators=1, max_depth=100, learning_rate=1.0, reg_lambda=0.0)
+    deep, limited = boosted([(x, alternating)] * 2, [settings, replace(settings, max_depth=35)])
+    for model, y in ((deep, alternating), (averaged(x, rising, n_estimators=3, max_depth=100), rising)):
+        assert model.nodes["node_no"].max() > 2**32 and model.predict(x) == pytest.approx(y, abs=1e-6)
+    assert len(limited.nodes) == 2 * 35 + 1
+
+
 def test_a_flat_target_gives_single_leaves():
     x, y = sample(50, 10)[0], np.full(50, 0.1)
     for model in (boosted([(x, y)], [TreeSettings(n_estimators=3)])[0], averaged(x, y, n_estimators=3)):
@@ -144,7 +154,7 @@ def test_a_packed_model_predicts_as_before_whatever_the_order_of_features():
         list(read_ensembles(stored, list("acd")))
 
 
-@pytest.mark.parametrize("wrong", [{"model_type": "lgb"}, {"n_estimators": 0}, {"max_depth": 31}])
+@pytest.mark.parametrize("wrong", [{"model_type": "lgb"}, {"n_estimators": 0}, {"max_depth": -1}])
 def test_impossible_settings_are_rejected(wrong):
     with pytest.raises(ValueError):
         TreeSettings(**wrong)
