@@ -5,11 +5,23 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches() -> None:
+    """Unless the session says otherwise, send Python 1 MB of rows at a time instead of 64 MB.
+
+    Texts fill every batch to the limit, and both sides would map and release several buffers of that size for each.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, "1m")
+
 
 def utf8(name: str) -> Column:
     """A text column's bytes, with null read as empty. Tasks then need not decode, nor fail on broken text."""
@@ -25,6 +37,7 @@ def cells(column: pa.Array) -> Iterator:
 
 def batched(function: Callable, returns: str) -> Callable[..., Column]:
     """Turn a function of one document into a column function that moves whole Arrow batches."""
+    prefer_small_batches()
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

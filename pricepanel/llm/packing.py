@@ -7,8 +7,6 @@ queue's deficit at any point. The partitions thus continue one schedule without
 """
 
 import functools
-import os
-from array import array
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -16,18 +14,14 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from pricepanel.llm.columns import cells, utf8
+from pricepanel.llm.columns import cells, prefer_small_batches, utf8
 from pricepanel.llm.scratch import Scratch
+from pricepanel.llm.tokens import load_encoder
 
 CREDIT_BITS = 16
-CACHED_WORDS = 1_300_000
-LONGEST_CACHED_WORD = 64
 DOCUMENTS_AT_ONCE = 1_000
 BROADCAST_ROWS = 1_000_000
-# A tokenizer that encodes this text as it encodes its words one by one is taken to ignore white space.
-SPACING_PROBE = " It's  a\ttest,\n\nof 12 34 (Ünïcode) \r\ń !? 's  "
 PIECES = (
     "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long,"
     " token_ids binary"
@@ -59,11 +53,12 @@ def pack_documents(
     if window < 1 or any(not 0 < weight < np.inf for weight in (weights or {}).values()):
         raise ValueError("window and weights must be positive")
     spark = docs.sparkSession
+    prefer_small_batches()
     docs = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), utf8("text").alias("data"))
     sources = list(weights) if weights else _largest_sources(docs, max_queues)
-    with open(os.fspath(tokenizer_path), encoding="utf-8") as file:
+    with open(tokenizer_path, encoding="utf-8") as file:
         settings = (file.read(), end_id)
-    id_type = _Encoder(*settings).id_type
+    id_type = load_encoder(*settings).id_type
     enqueue = functools.partial(_enqueue, shared=spark.sparkContext.broadcast({"settings": settings}), sources=sources)
     queued = docs.mapInArrow(enqueue, "doc_id long, source string, doc_tokens long, queue int, ahead long, ids binary")
     scratch = Scratch(spark)
@@ -133,42 +128,6 @@ class Schedule:
         return found[:, np.argsort(found[0], kind="stable")]
 
 
-class _Encoder(dict):
-    """Turns texts into packed ids, and remembers those of a bounded number of words."""
-
-    def __init__(self, definition: str, end_id: int):
-        self.definition = definition
-        largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self.id_type = "H" if largest_id < 1 << 16 else "I"
-        self.ending = array(self.id_type, [end_id]).tobytes()
-
-    @functools.cached_property
-    def tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @functools.cached_property
-    def ignores_spacing(self) -> bool:
-        probe = SPACING_PROBE.encode()
-        return self._ids(probe) == b"".join(map(self._ids, probe.split()))
-
-    def encode(self, data: bytes) -> bytes:
-        ids = b"".join(map(self.__getitem__, data.split())) if self.ignores_spacing else self._ids(data)
-        return ids + self.ending
-
-    def _ids(self, data: bytes) -> bytes:
-        encoding = self.tokenizer.encode(data.decode(errors="replace"), add_special_tokens=False)
-        return array(self.id_type, encoding.ids).tobytes()
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._ids(word)
-        if len(self) < CACHED_WORDS and len(word) <= LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
-
-
 def _largest_sources(docs: DataFrame, count: int) -> list[str | None]:
     return [row.source for row in docs.groupBy("source").count().orderBy(F.desc("count"), "source").take(count)]
 
@@ -181,11 +140,11 @@ def _enqueue(batches: Iterator[pa.RecordBatch], shared: Broadcast, sources: list
     """Tokenise a partition, and note how many of its tokens are ahead of each document in the same queue."""
     # A broadcast value lives as long as the Python worker, so later tasks find the encoder's words there.
     if "encoder" not in shared.value:
-        shared.value["encoder"] = _Encoder(*shared.value["settings"])
+        shared.value["encoder"] = load_encoder(*shared.value["settings"])
     encoder = shared.value["encoder"]
     queue_of, lengths = {source: queue for queue, source in enumerate(sources)}, [0] * (len(sources) + 1)
     for batch in _slices(batches):
-        ids = [encoder.encode(data) for data in cells(batch["data"])]
+        ids = encoder.encode(batch["data"].to_pylist())
         sizes = [len(packed) // len(encoder.ending) for packed in ids]
         queues, ahead = [queue_of.get(source, len(sources)) for source in cells(batch["source"])], []
         for queue, size in zip(queues, sizes):

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pricepanel.session import new_scratch_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A writer and a reader each hold a whole row group, and a file can be split between tasks only at one.
+ROW_GROUP_BYTES = 8 << 20
 
 
 class Scratch:
@@ -25,7 +27,7 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         path = f"{self._folder}/{next(self._numbers)}"
         with self._discarding_shuffles():
-            rows.write.parquet(path)
+            rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._paths[table] = path
         return table
