@@ -30,15 +30,18 @@ ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
+# Words by which classes, ids and roles mark adverts.
+ADVERT_WORDS = frozenset("ad ads adsense advert advertisement advertising adverts promo sponsor sponsored".split())
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. ``names`` holds its class, id and role. The page itself has no parent."""
+    """A block-level element. ``words`` are those of its class, id and role. The page itself has no parent."""
 
     tag: str
-    names: str
+    words: frozenset[str]
     parent: "Element | None"
 
 
@@ -67,7 +70,7 @@ class _Open(NamedTuple):
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.elements, self.blocks = [Element("body", "", None)], []
+        self.elements, self.blocks = [Element("body", frozenset(), None)], []
         self._stack, self._open_tags = [_Open("", self.elements[0], False)], Counter()
         self._text, self._linked = [], 0
 
@@ -81,17 +84,20 @@ class _Reader(HTMLParser):
         if tag in VOID or tag in ("html", "head", "body"):
             return
         attributes = {name: value or "" for name, value in attrs}
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+        words = frozenset(map(str.lower, NAME_WORD.findall(names)))
         _, element, hidden = self._stack[-1]
         hidden = (
             hidden
             or tag in NOT_PROSE
+            or (tag not in BLOCKS and bool(words & ADVERT_WORDS))
             or "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
             or bool(INVISIBLE_STYLE.search(attributes.get("style", "")))
         )
         if tag in BLOCKS:
             self.end_block()
-            element = Element(tag, " ".join(attributes.get(name, "") for name in ("class", "id", "role")), element)
+            element = Element(tag, words, element)
             self.elements.append(element)
         self._stack.append(_Open(tag, element, hidden))
         self._open_tags[tag] += 1

@@ -6,27 +6,24 @@ over the tree of paths lets headings, lists and short paragraphs share in the sc
 and a threshold selects the paths. A page needs no other page, so there is no shuffle.
 """
 
-import functools
-import re
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from pricepanel.llm.columns import batched, utf8
-from pricepanel.llm.html_blocks import HEADINGS, TEXT_MARKUP, Block, Element, read_blocks
+from pricepanel.llm.html_blocks import ADVERT_WORDS, HEADINGS, TEXT_MARKUP, Block, Element, read_blocks
 
 # Sentence punctuation of Latin, CJK, Arabic and Indic scripts.
 PUNCTUATION = ".,;:!?。，、；：！？،؟।"
 # Tags, and words in classes, ids and roles, with which authors mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary consent "
-    "contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related share sharing side sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright dialog disclaimer "
+    "foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "recommended related share sharing side sidebar signup social subscribe toolbar topbar widget".split()
 )
 COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply respond responses".split())
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # How strongly markup claims to hold the article, and what a path counts for outside the strongest claim.
 CLAIMS = {"main": 1, "article": 2}
@@ -41,6 +38,7 @@ class _Path:
     tag: str
     claim: int = 0
     furniture: bool = False
+    has_children: bool = False
     blocks: int = 0
     chars: int = 0
     linked_chars: int = 0
@@ -52,7 +50,8 @@ class _Path:
 
     def permeability(self) -> float:
         """The share of a score that crosses between this path and its parent."""
-        return 1.0 if self.tag in TEXT_MARKUP or self.tag == "section" or self.parent.claim == CLAIMS["article"] else DECAY
+        is_layout = self.has_children if self.tag == "td" else self.tag not in TEXT_MARKUP | {"section"}
+        return DECAY if is_layout and self.parent.claim < CLAIMS["article"] else 1.0
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -64,8 +63,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     Null html and pages without content give an empty text. Pages are read whole, however long, deep or
     broken, and each row by itself. A column ``text`` is replaced and all others pass through.
     """
-    extract = functools.partial(main_text, threshold=threshold)
-    return pages.withColumn("text", batched(lambda data: extract(data.decode(errors="replace")), "string")(utf8("html")))
+    extract = batched(lambda data: main_text(data.decode(errors="replace"), threshold), "string")
+    return pages.withColumn("text", extract(utf8("html")))
 
 
 def main_text(html: str, threshold: float = 0.5) -> str:
@@ -83,19 +82,20 @@ def main_text(html: str, threshold: float = 0.5) -> str:
 
 
 def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]:
-    """Each element's path, with the totals of its blocks. A step is a tag with the words of its class, id and role."""
-    wrappers = _wrappers(elements, blocks)
+    """Each element's path, with the totals of its blocks.
+
+    A step is a tag with its words and with whether it holds paragraphs, which tells nameless cells and boxes apart.
+    """
+    suspects = _furniture(elements, blocks)
+    with_paragraphs = {element.parent for element in elements if element.tag == "p"}
     path_of, steps = {elements[0]: _Path(None, elements[0].tag)}, {}
     for element in elements[1:]:
         parent, tag = path_of[element.parent], element.tag
-        words = frozenset(word.lower() for word in NAME_WORD.findall(element.names))
-        hints = words & FURNITURE_WORDS | {tag} & FURNITURE_TAGS
-        if tag in HEADINGS or element in wrappers or (parent.claim and hints == {"header"}):
-            hints = set()
-        furniture = parent.furniture or bool(hints or words & COMMENT_WORDS)
-        if (step := (parent, tag, words, furniture)) not in steps:
+        # Within an article, a header holds its title.
+        furniture = parent.furniture or bool(suspects.get(element, set()) - ({"header"} if parent.claim else set()))
+        if (step := (parent, tag, element.words, furniture, element in with_paragraphs)) not in steps:
             steps[step] = _Path(parent, tag, max(parent.claim, CLAIMS.get(tag, 0)), furniture)
-        path_of[element] = steps[step]
+        path_of[element], parent.has_children = steps[step], True
     for block in blocks:
         path = path_of[block.element]
         path.blocks += 1
@@ -105,22 +105,24 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _P
     return path_of
 
 
-def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """Elements that hold the article whatever they are called, like ``<div class="has-sidebar">`` or a page-wide form."""
-    chars = dict.fromkeys(elements, 0)
+def _furniture(elements: list[Element], blocks: list[Block]) -> dict[Element, frozenset[str]]:
+    """The elements whose tag or words mark them as furniture, with those marks.
+
+    Those that hold the article are spared whatever they are called, like a page-wide form or a "has-sidebar".
+    """
+    inside = {element: Counter([element.tag]) for element in elements}
     for block in blocks:
-        chars[block.element] += len(block.text) - block.linked_chars
-    inside = {element: {element.tag} & {"article", "main", "h1", "p"} for element in elements}
+        inside[block.element]["#text"] += len(block.text) - block.linked_chars
     for element in reversed(elements[1:]):
-        chars[element.parent] += chars[element]
-        inside[element.parent] |= inside[element]
-    signs = {"article"} if "article" in inside[elements[0]] else {"h1", "p"}
-    return {
-        element
-        for element in elements
-        if "main" in inside[element]
-        or (element.tag not in FURNITURE_TAGS - {"form"} and signs <= inside[element] and 2 * chars[element] > chars[elements[0]])
-    }
+        inside[element.parent].update(inside[element])
+    page, found = inside[elements[0]], {}
+    for element, own in inside.items():
+        marks = element.words & FURNITURE_WORDS | element.words & COMMENT_WORDS | FURNITURE_TAGS & {element.tag}
+        if marks and element.tag not in HEADINGS and not own["main"]:
+            has_story = (own["h1"] and own["p"]) or (0 < own["article"] == page["article"] and not marks & COMMENT_WORDS)
+            if element.tag in FURNITURE_TAGS - {"form"} or not (has_story and 2 * own["#text"] > page["#text"]):
+                found[element] = marks
+    return found
 
 
 def _smoothed_scores(paths: list[_Path]) -> dict[_Path, float]:
