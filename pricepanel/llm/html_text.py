@@ -119,7 +119,8 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> dict[Element, fr
     for element, own in inside.items():
         marks = element.words & FURNITURE_WORDS | element.words & COMMENT_WORDS | FURNITURE_TAGS & {element.tag}
         if marks and element.tag not in HEADINGS and not own["main"]:
-            has_story = (own["h1"] and own["p"]) or (0 < own["article"] == page["article"] and not marks & COMMENT_WORDS)
+            has_all_articles = 0 < own["article"] == page["article"] and not marks & COMMENT_WORDS
+            has_story = has_all_articles or (own["h1"] and own["p"])
             if element.tag in FURNITURE_TAGS - {"form"} or not (has_story and 2 * own["#text"] > page["#text"]):
                 found[element] = marks
     return found
@@ -138,5 +139,5 @@ def _smoothed_scores(paths: list[_Path]) -> dict[_Path, float]:
     for path in paths[1:]:
         scores[path] = max(scores[path], scores[path.parent] * path.permeability())
     # A list of links is navigation, even in the middle of an article; a linked heading is still its heading.
-    unlinked = {path: 1 if path.tag in HEADINGS else 1 - (path.linked_chars / max(path.chars, 1)) ** 3 for path in paths}
-    return {path: scores[path] * unlinked[path] / best for path in paths}
+    linked = {path: 0 if path.tag in HEADINGS else path.linked_chars / max(path.chars, 1) for path in paths}
+    return {path: scores[path] * (1 - linked[path] ** 3) / best for path in paths}

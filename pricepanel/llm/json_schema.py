@@ -7,6 +7,9 @@ properties, additionalProperties and items. Others are ignored.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The values of one level that are still to be checked, each with its schema, and the violations so far.
+WALK = "struct<places: array<struct<path: string, value: variant, schema: variant>>, found: array<string>>"
+
 
 def violations(value: Column, schema: Column) -> Column:
     """A sorted array such as ["$.city: missing", "$.days[1]: wrong type"]. It is empty if either input is null."""
@@ -16,8 +19,7 @@ def violations(value: Column, schema: Column) -> Column:
         found = F.concat(state["found"], F.flatten(F.transform(places, _own_violations)))
         return F.struct(_checkable(F.flatten(F.transform(places, _children))).alias("places"), found.alias("found"))
 
-    start = F.struct(_checkable(F.array(_place(F.lit("$"), value, schema))), F.array())
-    start = start.cast("struct<places: array<struct<path: string, value: variant, schema: variant>>, found: array<string>>")
+    start = F.struct(_checkable(F.array(_place(F.lit("$"), value, schema))), F.array()).cast(WALK)
     # A schema is at most as deep as it has opening braces.
     levels = F.sequence(F.lit(0), F.coalesce(F.regexp_count(F.to_json(schema), F.lit(r"\{")), F.lit(0)))
     return F.aggregate(levels, start, one_level_down, lambda state: F.array_sort(state["found"]))

@@ -90,10 +90,9 @@ def search(index: GraphIndex, queries: DataFrame, k: int, beam: int = 200, block
     compared as if padded with zeros. An id on several rows counts once, with its best score. Other columns
     are ignored, and without queries or indexed rows the result is empty.
     """
-    spark = queries.sparkSession
-    queries = usable_vectors(queries)
-    blocks = max(math.ceil(queries.count() / block_size), math.ceil(spark.sparkContext.defaultParallelism / index.shards))
-    asked = queries.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks))).withColumn("shard", _each(index.shards))
+    queries, cores = usable_vectors(queries), queries.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(queries.count() / block_size, cores / index.shards))
+    asked = queries.select("*", F.pmod(F.hash("vec_id"), blocks).alias("block"), _each(index.shards).alias("shard"))
     walk = functools.partial(_search_shard, found=k + 1, beam=max(beam, k + 1), dimensions=index.dimensions)
     digest_type = index.graph.schema["digest"].dataType.simpleString()
     found = (

@@ -18,7 +18,7 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per message, tool call and tool result: (conv_id, position, kind, call_id, problems, json).
 
     ``messages`` has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls`` (see ``CALLS_TYPE``; ``arguments`` is
-    JSON) and ``tool_call_id``, which marks the result of a call. ``tools`` has ``name`` and ``parameters``, a JSON Schema.
+    JSON) and ``tool_call_id``, which marks a call's result. ``tools`` has ``name`` and ``parameters``, a JSON Schema.
 
     ``position`` counts from 0 in order of turn. A message's calls follow it in topological order of ``depends_on``,
     and each call is followed by its result, wherever the log had it. ``json`` has sorted keys at every level and no

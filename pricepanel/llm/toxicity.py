@@ -66,11 +66,12 @@ class ToxicityModel:
             return docs.withColumn("score", F.lit(self.base_rate))
         vector, raw, calibrated = (unused_name(docs, stem) for stem in ("vector", "raw", "calibrated"))
         describe = batched(functools.partial(dense_features, lexicons=self.lexicons), "array<double>")
-        rows = _with_probability(docs.withColumn(vector, array_to_vector(describe(utf8("text")))), self.trees, vector, raw)
-        score = F.col(raw)
+        described = docs.withColumn(vector, array_to_vector(describe(utf8("text"))))
+        rows, score = _with_probability(described, self.trees, vector, raw), F.col(raw)
         if self.calibration is not None:
             names = {self.calibration.featuresCol: raw, self.calibration.predictionCol: calibrated}
-            rows, score = self.calibration.transform(rows, names), (1 - TIE_BREAK) * F.col(calibrated) + TIE_BREAK * score
+            rows = self.calibration.transform(rows, names)
+            score = (1 - TIE_BREAK) * F.col(calibrated) + TIE_BREAK * score
         return rows.withColumn("score", score).drop(vector, raw, calibrated)
 
 
@@ -187,5 +188,6 @@ def _learn_lexicons(sample: DataFrame, size: int) -> list[tuple[Lexicon, Lexicon
 
 
 def _with_probability(rows: DataFrame, trees: GBTClassificationModel, features: str, name: str) -> DataFrame:
-    names = {trees.featuresCol: features, trees.probabilityCol: name, trees.rawPredictionCol: "", trees.predictionCol: ""}
+    unwanted = {trees.rawPredictionCol: "", trees.predictionCol: ""}
+    names = unwanted | {trees.featuresCol: features, trees.probabilityCol: name}
     return trees.transform(rows, names).withColumn(name, vector_to_array(name)[1])

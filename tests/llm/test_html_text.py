@@ -25,7 +25,7 @@ EXPECTED = f"Title\n{FIRST}\nPart two\nShort.\none\ntwo\n{SECOND}"
         f'<form><div class="wrap has-sidebar"><div>{STORY}</div><div class="sideBar">{prose(50, 6)}</div></div></form>',
         f"<div><div>{STORY.replace('<p>', '<div><p>', 1)}</div></div><div><ul>{LINKS}</ul></div></div>",
         f"<table><tr><td><ul>{LINKS}</ul>Since long ago<td>{STORY}<tr><td>Write to us.</table>",
-        f"<article><header>{STORY.replace('<p>', '</header><p>', 1)}<footer>Tags</footer></article><div>{CHATTER}</div>",
+        f"<article><header>{STORY.replace('<p>', '</header><p>', 1)}<footer>Tags</footer></article><div>{CHATTER}",
     ],
     ids=["semantic", "meaningless names", "misleading wrappers", "title outside", "layout table", "article header"],
 )

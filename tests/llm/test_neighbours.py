@@ -35,7 +35,8 @@ def test_descent_finds_true_neighbours_and_search_reaches_the_recall(spark):
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    rows = [*enumerate(unusable, start=90), (None, [9.0, 9.0]), (1, [3.0]), (1, [3.0]), (2, [-1.0, 5.0]), (3, [2.0, 7.0])]
+    rows = [*enumerate(unusable, start=90), (None, [9.0, 9.0])]
+    rows += [(1, [3.0]), (1, [3.0]), (2, [-1.0, 5.0]), (3, [2.0, 7.0])]
     rows = embeddings(spark, rows + [(number, [2.0, 0.0]) for number in range(10, 60)])
     index = build_index(rows)
     assert_rows(

@@ -39,7 +39,7 @@ def documents(spark, rows):
 def test_looking_words_up_gives_the_ids_of_the_library(tokenizer, table_bits):
     encoder = WordwiseEncoder(tokenizer, END, table_bits)
     tricky = [*"aZ1 .'=\0\t\x1c\x85\xa0×÷ÉßÿİΣ̸́…", "'s", "'ll", "word", "<|endoftext|>", "<|ENDOFTEXT|>"]
-    pieces = st.sampled_from([*tricky, "qzxjkvwqzxjkvw"]) | st.characters(codec="utf-8") | st.characters(codec="latin-1")
+    pieces = st.sampled_from([*tricky, "qzxjkvw" * 2]) | st.characters(codec="utf-8") | st.characters(codec="latin-1")
 
     @settings(max_examples=400, deadline=None, database=None)
     @given(st.lists(st.lists(pieces, max_size=25).map("".join), min_size=1, max_size=4))
@@ -72,7 +72,8 @@ def test_the_schedule_equals_serving_the_queues_in_turn():
 
 
 def test_pieces_rebuild_every_document_and_fill_every_sequence_to_the_mixture(spark, tokenizer):
-    rows = [(number, ["web", "web", "web", "books", None][number % 5], prose(7 * number, number)) for number in range(40)]
+    sources = ["web", "web", "web", "books", None]
+    rows = [(number, sources[number % 5], prose(7 * number, number)) for number in range(40)]
     rows += [(40, "web", None), (41, "rare", ""), (42, "rarer", prose(4_000, 42)), (None, "web", "no id"), rows[7]]
     packed = pack_documents(documents(spark, rows), tokenizer_path(), END, window=256, max_queues=3)
     pieces = packed.orderBy("sequence_id", "offset").collect()
