@@ -59,29 +59,36 @@ def strategy_signals(strategies: DataFrame, prices: DataFrame) -> DataFrame:
     """All signals of each distinct (``stock``, ``short_rows``, ``long_rows``), from prices in ``cents``.
 
     Window frames cannot vary by row, so each stock's running totals are packed into one array, from
-    which the sum of any length is two look-ups.
+    which the sum of any length is two look-ups. The totals are decimals, so that one absurd close cannot
+    swallow the cents of all later days. Closes too large even for those are totalled apart, and outweigh the rest.
     """
-    totalled = by_stock(prices).withColumn("total", F.sum("cents").over(so_far(by_date())))
-    days = F.sort_array(F.collect_list(F.struct("trade_date", "total")))
+    exact = F.col("cents").try_cast("decimal(24, 0)")
+    parts = {"exact": F.coalesce(exact, F.lit(0)), "huge": F.when(exact.isNull(), F.col("cents")).otherwise(0.0)}
+    totalled = by_stock(prices).withColumns({name: F.sum(part).over(so_far(by_date())) for name, part in parts.items()})
+    days = F.sort_array(F.collect_list(F.struct("trade_date", "cents", *parts)))
     series = totalled.groupBy("stock").agg(
-        days["trade_date"].alias("dates"), F.array_prepend(days["total"], 0.0).alias("totals")
+        days["trade_date"].alias("dates"),
+        days["cents"].alias("prices"),
+        *(F.array_prepend(days[name], F.lit(0).cast(totalled.schema[name].dataType)).alias(name) for name in parts),
     )
     short = F.col("short_rows")
     long = F.col("long_rows")
     row_no = F.col("index") + 1
 
-    def sum_through(end, size):
-        return F.get("totals", end) - F.get("totals", end - size)
-
     def side_at(end):
-        return side_of_sums(sum_through(end, short), short, sum_through(end, long), long)
+        def sum_of(totals, size):
+            return F.get(totals, end) - F.get(totals, end - size)
+
+        return F.coalesce(
+            *(side_of_sums(sum_of(totals, short), short, sum_of(totals, long), long) for totals in ("huge", "exact"))
+        )
 
     # A row on the same side as the row before it cannot be a signal, so it need not be sorted.
     turns = (
         salted_join(strategies, series, ["stock"], spread_by=STRATEGY)
         .select("*", F.posexplode_outer("dates").alias("index", "trade_date"))
         .where(~side_at(row_no).eqNullSafe(side_at(row_no - 1)))
-        .select(*STRATEGY, "salt", "trade_date", sum_through(row_no, 1).alias("cents"), side_at(row_no).alias("side"))
+        .select(*STRATEGY, "salt", "trade_date", F.get("prices", "index").alias("cents"), side_at(row_no).alias("side"))
     )
     signalled = turns.withColumn("action", action_over(by_date("salt", "short_rows", "long_rows")))
     return signals_only(signalled, *STRATEGY, "trade_date")
