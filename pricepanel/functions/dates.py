@@ -79,9 +79,3 @@ def bar_start(time: Column | str, interval_minutes: Column | int) -> Column:
     minute_of_day = F.hour(time) * 60 + F.minute(time)
     midnight = as_column(time).cast("date").cast("timestamp_ntz")
     return midnight + minutes(minute_of_day - minute_of_day % interval_minutes)
-
-
-def utc_instant(utc_time: Column | str) -> Column:
-    """The instant that a zone-less UTC time stands for. A plain cast would apply the session's zone."""
-    elapsed = as_column(utc_time) - F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_seconds(elapsed.cast("decimal(18, 6)"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Magnitudes below this are floating-point noise rather than signal.
 NOISE = 1e-9
+DECIMAL_NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 
 def as_column(value: Column | str) -> Column:
@@ -24,6 +25,11 @@ def finite_or_null(value: Column | str) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def parse_decimal(text: Column) -> Column:
+    """A text as a finite double, or null. A plain cast would also accept spaces, "1d" and hexadecimal."""
+    return F.when(text.rlike(DECIMAL_NUMBER), finite_or_null(text.try_cast("double")))
+
+
 def round_half_even(value: Column | str, digits: int) -> Column:
     """Round the scaled double half to even, as NumPy does. Spark's ``round`` goes half up."""
     scale = float(10**digits)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pricepanel.plans import (
     backtests,
     exploration,
+    exports,
     features,
     forecasts,
     governance,
@@ -22,6 +23,7 @@ from pricepanel.streaming import closes, quotes
 MODULES = (
     refresh,
     ingestion,
+    exports,
     features,
     training,
     backtests,

@@ -18,9 +18,9 @@ def pack_days(rows: DataFrame, features: FeatureSet = DEFAULT_FEATURES) -> DataF
     return by_stock(rows).groupBy("stock").agg(F.sort_array(F.collect_list(day)).alias("days"))
 
 
-def beside(samples: DataFrame, rows: DataFrame) -> DataFrame:
-    """Join samples to their stock's ``rows``. Spark underestimates arrays, so it is kept from broadcasting them."""
-    return samples.hint("merge").join(rows, "stock")
+def beside(samples: DataFrame, rows: DataFrame, key: str = "stock") -> DataFrame:
+    """Join samples or models to their ``rows``. Spark underestimates arrays, so it is kept from broadcasting them."""
+    return samples.hint("merge").join(rows, key)
 
 
 def hold_out(samples: DataFrame, test_rows: int, least_train_rows: int) -> DataFrame:

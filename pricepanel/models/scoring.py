@@ -12,18 +12,24 @@ from pyspark.sql.types import BinaryType, DataType
 from pricepanel.models.ensemble import matrices, read_ensembles, unpack_nodes
 from pricepanel.operators.features import DEFAULT_FEATURES, FeatureSet
 from pricepanel.operators.forecasting import check_ma_mode
-from pricepanel.sources.schemas import NODES
+from pricepanel.sources.schemas import CURRENT_SLOT, NODES
 
 MODEL_COLUMNS = ("base_score", "tree_weight", "nodes")
 
 
-def newest_models(models: DataFrame, model_types: Sequence[str] | None = None) -> DataFrame:
-    """Each stock's model with the highest id, per upper-cased type; all types unless some are named."""
+def daily_models(models: DataFrame, model_types: Sequence[str] | None = None) -> DataFrame:
+    """The models that belong to no registered version, with upper-cased types; all types unless some are named."""
     typed = models.withColumn("model_type", F.upper("model_type"))
-    if model_types is not None:
-        typed = typed.where(F.col("model_type").isin([name.upper() for name in model_types]))
-    newest_first = Window.partitionBy("stock", "model_type").orderBy(F.desc("model_id"))
-    return typed.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1).drop("age")
+    if "slot" in models.columns:
+        typed = typed.where(F.col("slot") == CURRENT_SLOT).drop("slot")
+    return typed if model_types is None else typed.where(F.col("model_type").isin(*map(str.upper, model_types)))
+
+
+def newest_models(models: DataFrame, model_types: Sequence[str] | None = None) -> DataFrame:
+    """Of the ``daily_models``, each stock's with the highest id per type. They are chosen without moving any nodes."""
+    daily = daily_models(models, model_types)
+    newest = daily.groupBy("stock", "model_type").agg(F.max("model_id").alias("model_id"))
+    return daily.join(newest.select("model_id"), "model_id", "left_semi")
 
 
 def _per_model(compute: Callable[[pa.RecordBatch], list[np.ndarray]], *inputs: Column | str) -> Column:

@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricepanel.defaults import FEATURE_NAMES, FORECAST_HORIZON
-from pricepanel.operators.changes import affected_features, differing_rows, first_days, winning_revisions
+from pricepanel.operators.changes import revised_closes, winning_revisions
 from pricepanel.operators.features import FeatureSet, add_features, feature_rows, tick_features
 from pricepanel.operators.series import daily_closes
 from pricepanel.operators.splits import fold_members, mark_holdout, separate_holdout
+from pricepanel.plans.stages import applied_revisions, rebuild_features, revise_features
+from pricepanel.session import materialize
 from pricepanel.sources.schemas import STOCK_DAY
-from pricepanel.sources.tables import DELETED
 from pricepanel.sources.warehouse import Warehouse, read_input
 
 EXPLORED_FEATURES = ("close_lag_1", "close_lag_2", "close_lag_5", "close_ma_5", "close_ma_10")
@@ -23,7 +23,7 @@ def build_feature_table(
     """Replace ``features``: the close and the listed features of every stock and day that has them all."""
     features = FeatureSet(feature_names)
     rows = feature_rows(read_input(spark, data_dir, "raw_prices"), features)
-    return Warehouse(spark, out_dir).features.replace(rows)
+    return rebuild_features(Warehouse(spark, out_dir), rows)
 
 
 def configured_features(
@@ -40,18 +40,17 @@ def refresh_changed_features(
 ) -> DataFrame:
     """Bring ``features`` up to date with the price revisions, writing and returning only the rows that differ.
 
-    If the table does not exist yet, it is first built from the unrevised prices.
+    If the table does not exist yet, it is first built from the unrevised prices. Applied revisions are
+    remembered, so that deliveries add up, in whatever order they come.
     """
     features = FeatureSet(feature_names)
-    table = Warehouse(spark, out_dir).features
-    prices = read_input(spark, data_dir, "raw_prices")
-    if not table.exists():
-        table.replace(feature_rows(prices, features))
-    revised = winning_revisions(read_input(spark, data_dir, "price_revisions"))
-    reached = affected_features(daily_closes(prices), revised, features)
-    at_risk = table.read().join(first_days(revised), "stock").where(F.col("trade_date") >= F.col("first_day"))
-    # Revisions never take a close away, so a row that is incomplete now was not stored before either.
-    changes = table.upsert(differing_rows(reached.where(~F.col(DELETED)), at_risk.drop("first_day"), STOCK_DAY))
+    store = Warehouse(spark, out_dir)
+    prices, delivered = (read_input(spark, data_dir, name) for name in ("raw_prices", "price_revisions"))
+    if not store.features.exists():
+        rebuild_features(store, feature_rows(prices, features))
+    earlier = applied_revisions(store).read().join(delivered.select("stock").distinct(), "stock", "left_semi")
+    revised = materialize(winning_revisions(delivered.unionByName(earlier)))
+    changes = revise_features(store, revised_closes(daily_closes(prices), revised), revised, features)
     return changes.select(*STOCK_DAY, "outcome", "close_price", *features.lags, *features.averages)
 
 

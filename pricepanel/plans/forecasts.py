@@ -7,22 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.defaults import FEATURE_NAMES, FORECAST_HORIZON
+from pricepanel.models.samples import beside
 from pricepanel.models.scoring import MODEL_COLUMNS, forecast_recursively, newest_models
 from pricepanel.models.settings import chosen_model_types
-from pricepanel.operators.changes import current_forecast_changes
 from pricepanel.operators.features import FeatureSet, feature_rows
 from pricepanel.operators.forecasting import check_ma_mode, forecast_origins, forecast_with_predictors, future_frame
 from pricepanel.operators.quality import first_shortfall
 from pricepanel.operators.registry import INFERENCE, in_registry, production_versions
 from pricepanel.operators.series import for_symbol, latest
-from pricepanel.plans.stages import log_forecasts, with_rest_of_run
+from pricepanel.plans.stages import forecast_run, log_forecasts, publish_runs, report_skipped, with_rest_of_run
 from pricepanel.session import materialize
-from pricepanel.sources.schemas import FORECAST_KEY
 from pricepanel.sources.warehouse import Warehouse, read_input
 
-CURRENT_FORECASTS = """stock string, model_type string, trade_date date, forecast double, run_date date,
-    forecast_id bigint, run_dates array<date>"""
-
 
 def _origins(prices: DataFrame, horizon: int, features: FeatureSet) -> DataFrame:
     return forecast_origins(feature_rows(prices, features), horizon, features)
@@ -67,41 +63,40 @@ def forecast_with_saved_models(
     saved = for_symbol(read_input(spark, data_dir, "saved_models"), symbol)
 
     models = newest_models(saved, model_types if model_type else None)
-    steps = forecast_recursively(_origins(prices, horizon, features).join(models, "stock"), ma_mode, features)
-    dated = steps.withColumn("run_date", F.lit(run_date) if run_date else latest(all_prices))
-    forecasts = dated.select("trade_date", "stock", "step", *features.names, "forecast", "model_type", "run_date")
+    dated = F.lit(run_date) if run_date else latest(all_prices)
+    forecasts = forecast_run(feature_rows(prices, features), models, dated, horizon, features, ma_mode)
     if not write:
         return forecasts
 
     store = Warehouse(spark, out_dir)
     if model_type or symbol:
         forecasts = materialize(forecasts)
-        log_forecasts(store, with_rest_of_run(store, forecasts))
+        log_forecasts(store, data_dir, with_rest_of_run(store, forecasts))
     else:
-        forecasts = log_forecasts(store, forecasts)
-
-    each_type = F.explode(F.lit([name.upper() for name in model_types]))
-    expected = prices.select("stock").distinct().withColumn("model_type", each_type)
-    needs = {"no_model": saved.withColumn("model_type", F.upper("model_type")), "short_history": forecasts}
-    store.table("skipped_forecasts").replace(first_shortfall(expected, needs))
+        forecasts = log_forecasts(store, data_dir, forecasts)
+    report_skipped(store, prices, saved, forecasts, model_types)
     return forecasts
 
 
 def forecast_with_production_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: int = FORECAST_HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    horizon: int = FORECAST_HORIZON,
+    registry: str = INFERENCE,
 ) -> DataFrame:
-    """Forecast each stock with the model that the inference registry marks as Production.
+    """Forecast each stock with the model that a registry marks as Production.
 
     Replaces ``production_forecasts``, and ``unserved_stocks`` with the stocks that got no forecast and why.
     """
     store = Warehouse(spark, out_dir)
     prices = read_input(spark, data_dir, "raw_prices")
     saved = read_input(spark, data_dir, "saved_models").select("model_id", *MODEL_COLUMNS)
-    versions = in_registry(read_input(spark, data_dir, "model_versions"), INFERENCE)
+    versions = in_registry(read_input(spark, data_dir, "model_versions"), registry)
     production = production_versions(versions).where("found").select("stock", "version_no", "model_id")
 
     # The small rows travel to the models, so that each model is shuffled at most once.
-    ready = _origins(prices, horizon, FeatureSet()).join(production, "stock").join(saved, "model_id")
+    ready = beside(saved, _origins(prices, horizon, FeatureSet()).join(production, "stock"), "model_id")
     steps = forecast_recursively(ready, "doubled").select("trade_date", "stock", "version_no", "forecast")
     forecasts = store.table("production_forecasts").replace(steps)
 
@@ -116,12 +111,8 @@ def publish_current_forecasts(
 ) -> DataFrame:
     """Merge one logged run, or all of them, into ``current_forecasts``: the newest forecast per stock, type and day.
 
-    The runs themselves are kept in ``forecast_history``, one partition each.
+    The runs themselves are kept in ``forecast_history``. Publishing a corrected run withdraws its earlier form.
     """
-    store = Warehouse(spark, out_dir)
     log = read_input(spark, data_dir, "forecast_log")
-    runs = log.where(F.col("run_date") == run_date) if run_date else log
-    runs = store.partitioned("forecast_history", "run_date").replace_partitions(runs)
-    current = store.keyed("current_forecasts", FORECAST_KEY, CURRENT_FORECASTS)
-    current.upsert(current_forecast_changes(current.read(), runs))
-    return current.read().withColumn("runs", F.size("run_dates").cast("bigint")).drop("run_dates")
+    current = publish_runs(Warehouse(spark, out_dir), log.where(F.col("run_date") == run_date) if run_date else log)
+    return current.withColumn("runs", F.size("run_dates").cast("bigint")).drop("run_dates")

@@ -6,22 +6,25 @@ the input. All changes of a run are one write, so no reader sees a promotion wit
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.models.samples import pack_days
-from pricepanel.models.scoring import error_curves
-from pricepanel.models.settings import BOOSTED, REGISTRY_SETTINGS, boosting_parameters, with_settings
-from pricepanel.models.training import fit_models, save_models
+from pricepanel.defaults import FORECAST_HORIZON
+from pricepanel.models.samples import beside, pack_days
+from pricepanel.models.scoring import MODEL_COLUMNS, error_curves, forecast_recursively
+from pricepanel.models.settings import BACKTEST_SETTINGS, BOOSTED, REGISTRY_SETTINGS, boosting_parameters, with_settings
+from pricepanel.models.training import fit_models
 from pricepanel.operators import registry
 from pricepanel.operators.bars import watched_stocks
 from pricepanel.operators.evaluation import BACKTEST, usable_points
-from pricepanel.operators.features import feature_rows
+from pricepanel.operators.features import DEFAULT_FEATURES, feature_rows
+from pricepanel.operators.forecasting import forecast_origins
 from pricepanel.operators.registry import INFERENCE, VALIDATION, in_registry, run_id, run_metrics, run_params
-from pricepanel.operators.series import last_rows, latest
+from pricepanel.operators.series import daily_closes, last_rows, latest
+from pricepanel.plans.stages import backtest_samples, content_digest, save_models, score_backtest
+from pricepanel.session import materialize
 from pricepanel.sources.warehouse import Warehouse, read_input
 
-KNOWN_PARAMETERS = ("max_depth", "learning_rate", "n_estimators")
 STAGE_COLUMNS = ("stock", "version_no", "previous_stage", "current_stage")
 
 
@@ -35,6 +38,10 @@ def _stored_versions(store: Warehouse, data_dir: str) -> DataFrame:
     return store.model_versions.read()
 
 
+def _gated_metrics() -> Column:
+    return run_metrics({name.upper(): F.col(name) for name in ("mape", "rmse", "mae", "wape")})
+
+
 def sanity_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each backtest was accurate enough, and varied plausibly enough, for its model to be staged."""
     points = usable_points(read_input(spark, data_dir, "backtest_points"))
@@ -48,7 +55,7 @@ def replay_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def production_model_lookup(
-    spark: SparkSession, data_dir: str, parameters: Sequence[str] = KNOWN_PARAMETERS
+    spark: SparkSession, data_dir: str, parameters: Sequence[str] = registry.KNOWN_PARAMETERS
 ) -> DataFrame:
     """Every stock's Production version in each registry, with the named training parameters."""
     return registry.production_versions(read_input(spark, data_dir, "model_versions"), parameters)
@@ -75,34 +82,82 @@ def deploy_validated_models(spark: SparkSession, data_dir: str, out_dir: str | N
     """Gate each stock's newest boosted backtest, register it if sound, and promote it unless the champion is better.
 
     Returns the validation registry with the stages before and after. Every candidate, the discarded
-    ones included, is listed with its verdict in ``deployment_candidates``.
+    ones included, is listed with its verdict in ``deployment_candidates``. If ``backtest_report`` left the
+    tested model in ``data_dir``, it is saved and the new version points to it.
     """
     store = Warehouse(spark, out_dir)
     points = read_input(spark, data_dir, "backtest_points")
     boosted = usable_points(points.where(F.col("model_type") == BOOSTED.upper()))
     gated = registry.gate_backtests(boosted, _history(spark, data_dir))
     candidates = store.table("deployment_candidates").replace(last_rows(gated, 1, "training_date"))
-    runs = candidates.where("is_valid").select(
-        run_id(F.lit("backtest"), *BACKTEST).alias("run_id"),
-        "stock",
-        F.lit(None).cast("bigint").alias("model_id"),
-        run_params({name: F.col(name) for name in ("model_type", "training_date")}),
-        run_metrics({name.upper(): F.col(name) for name in ("mape", "rmse", "mae", "wape")}),
-    )
     before = _stored_versions(store, data_dir)
+    sound = candidates.where("is_valid").withColumn("run_id", run_id(F.lit("backtest"), *BACKTEST))
+    sound = sound.join(before, ["stock", "run_id"], "left_anti")
+    parameters = {name: F.col(name) for name in ("model_type", "training_date")}
+    tested = Warehouse(spark, data_dir).table("backtest_models")
+    if tested.exists():
+        models = tested.read().hint("merge").join(sound.select(*BACKTEST, "run_id"), list(BACKTEST))
+        saved = save_models(store, data_dir, models, F.col("run_id"))
+        sound = sound.join(saved.select("run_id", "model_id", "settings"), "run_id", "left")
+        parameters = boosting_parameters() | parameters
+    else:
+        sound = sound.withColumn("model_id", F.lit(None).cast("bigint"))
+    runs = sound.select("run_id", "stock", "model_id", run_params(parameters), _gated_metrics())
     store.model_versions.upsert(registry.registration_changes(before, runs, VALIDATION, must_win=True))
     report = registry.stage_report(before, store.model_versions.read(), VALIDATION)
     return report.select(*STAGE_COLUMNS, F.when(F.col("previous_stage").isNull(), registry.logged_mape()).alias("mape"))
 
 
+def release_tested_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: int = FORECAST_HORIZON
+) -> DataFrame:
+    """Backtest a fresh model per stock, gate and promote it, and forecast with the very model that was tested.
+
+    Returns each stock's test days and coming days with its ``outcome``: discarded, outranked or promoted. Only
+    promoted models forecast. Stores the backtest in ``release_points`` and ``release_report``, all verdicts in
+    ``deployment_candidates`` and the forecasts in ``release_forecasts``. The same prices are released once, so
+    a restart or a rerun registers nothing twice.
+    """
+    store = Warehouse(spark, out_dir)
+    closes = materialize(daily_closes(read_input(spark, data_dir, "raw_prices")))
+    history, label = materialize(feature_rows(closes)), f"release-{content_digest(closes)}"
+    fits = with_settings(backtest_samples(history, horizon, DEFAULT_FEATURES), [BACKTEST_SETTINGS])
+    fitted = fit_models(fits).withColumns({"training_date": latest(closes), "run_id": run_id(F.lit(label), "stock")})
+    models = save_models(store, data_dir, fitted, F.col("run_id"), label)
+    report = score_backtest(store, models, DEFAULT_FEATURES, "release", label)
+
+    gated = registry.gate_backtests(usable_points(report.withColumnRenamed("price", "forecast")), history)
+    named = models.select("stock", "run_id", "model_id", "settings").join(gated, "stock", "left")
+    candidates = store.table("deployment_candidates").replace(named, label)
+    parameters = run_params(boosting_parameters() | {"training_date": F.col("training_date")})
+    runs = candidates.where("is_valid").select("run_id", "stock", "model_id", parameters, _gated_metrics())
+    changes = registry.registration_changes(_stored_versions(store, data_dir), runs, VALIDATION, must_win=True)
+    versions = store.model_versions.upsert(changes, label).select("run_id", "version_no", "current_stage", "model_id")
+
+    is_promoted = F.col("current_stage") == registry.PRODUCTION
+    origins = forecast_origins(history, horizon)
+    served = beside(models.select("stock", "model_id", *MODEL_COLUMNS), versions.where(is_promoted), "model_id")
+    steps = forecast_recursively(beside(served, origins), "doubled")
+    forecasts = steps.select("stock", "trade_date", "version_no", F.col("forecast").alias("price"))
+    forecasts = store.table("release_forecasts").replace(forecasts, label).drop("version_no")
+
+    coming = origins.select("stock", F.explode("dates").alias("trade_date"), F.lit("Forecast").alias("class"))
+    days = report.select("stock", "trade_date", "class", "actual", "price").unionByName(
+        coming.join(forecasts, ["stock", "trade_date"], "left"), allowMissingColumns=True
+    )
+    outcome = F.when(F.col("version_no").isNull(), "discarded").when(is_promoted, "promoted").otherwise("outranked")
+    verdicts = candidates.join(versions, "run_id", "left")
+    return days.join(verdicts.select("stock", "mape", outcome.alias("outcome"), "version_no"), "stock")
+
+
 def train_and_register(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_name: str | None = None
 ) -> DataFrame:
     """Retrain each stock's inference model, make it the Production version and archive the one it replaces.
 
-    Returns the inference registry with the stages before and after. Models go to ``saved_models`` and
-    their error after each tree to ``training_curves``. A stock is registered once per ``run_name``, by
-    default the latest price date, so a restart registers nothing twice.
+    Returns the inference registry with the stages before and after. Models go to ``saved_models``, where the
+    daily forecast does not choose them, and their error after each tree to ``training_curves``. A stock is
+    registered once per ``run_name``, by default the latest price date, so a restart registers nothing twice.
     """
     store = Warehouse(spark, out_dir)
     prices = read_input(spark, data_dir, "raw_prices")
@@ -111,7 +166,7 @@ def train_and_register(
     samples = pack_days(feature_rows(prices)).withColumn("run_id", named).join(before, ["stock", "run_id"], "left_anti")
 
     fitted = fit_models(with_settings(samples, [REGISTRY_SETTINGS]), keep_days=True)
-    models = save_models(store.saved_models, fitted, F.col("run_id"), store.model_versions.highest("model_id"))
+    models = save_models(store, data_dir, fitted, F.col("run_id"))
     curves = store.keyed("training_curves", ("run_id", "rounds")).upsert(error_curves(models, ("run_id", "stock")))
 
     final = curves.groupBy("run_id").agg(

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from pricepanel.defaults import INGEST_PERIOD_DAYS
 from pricepanel.operators.bars import calendar_bars, venue_time_bars, watched_daily_closes
-from pricepanel.operators.changes import price_changes
-from pricepanel.operators.series import daily_closes, observed_closes
+from pricepanel.operators.series import observed_closes
+from pricepanel.plans.stages import merge_revisions
 from pricepanel.session import materialize, new_scratch_folder
-from pricepanel.sources.csv_files import land_files, parse_forecast_files, parse_price_files
+from pricepanel.sources.csv_files import land_files, parse_backtest_files, parse_forecast_files, parse_price_files
 from pricepanel.sources.warehouse import Warehouse, read_input
 
 
@@ -51,14 +51,17 @@ def _load_archive(
     return loaded, store.table(f"quarantined_{name}").replace(rejected)
 
 
+def _every_line(loaded: DataFrame, rejected: DataFrame) -> DataFrame:
+    return rejected.drop("line").unionByName(loaded.withColumn("status", F.lit("ok")), allowMissingColumns=True)
+
+
 def load_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the archived price files, whatever their header, and report every line with its status.
 
     Good lines replace ``loaded_prices``; the others go to ``quarantined_prices`` with their text.
     """
     archive = read_input(spark, data_dir, "csv_files").where(F.col("folder") == "raw")
-    loaded, rejected = _load_archive(Warehouse(spark, out_dir), archive, "prices", parse_price_files)
-    return rejected.drop("line").unionByName(loaded.withColumn("status", F.lit("ok")), allowMissingColumns=True)
+    return _every_line(*_load_archive(Warehouse(spark, out_dir), archive, "prices", parse_price_files))
 
 
 def load_forecast_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,19 +74,23 @@ def load_forecast_files(spark: SparkSession, data_dir: str, out_dir: str | None
     return loaded
 
 
+def load_backtest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read the archived backtest reports, whatever their header, and report every line with its status.
+
+    Good lines replace ``loaded_backtests``; the others go to ``quarantined_backtests`` with their text.
+    """
+    archive = read_input(spark, data_dir, "backtest_files")
+    return _every_line(*_load_archive(Warehouse(spark, out_dir), archive, "backtests", parse_backtest_files))
+
+
 def merge_price_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert later downloads into ``raw_prices`` and return the whole table with each row's outcome.
 
     The table starts as a copy of the input prices. Rows remember the download they came from, so
     revisions may be delivered twice or out of order.
     """
-    table = Warehouse(spark, out_dir).raw_prices
-    if not table.exists():
-        table.replace(daily_closes(read_input(spark, data_dir, "raw_prices")))
-    table.upsert(price_changes(table.read(), read_input(spark, data_dir, "price_revisions")))
-    return table.read().select("stock", "trade_date", "close_price", "revision_id", "outcome").fillna(
-        {"outcome": "unchanged"}
-    )
+    merged = merge_revisions(Warehouse(spark, out_dir), data_dir).fillna({"outcome": "unchanged"})
+    return merged.select("stock", "trade_date", "close_price", "revision_id", "outcome")
 
 
 def append_feedback_log(

@@ -1,7 +1,7 @@
 """The ingestion jobs restated in DuckDB SQL."""
 
 from pricepanel.plans.common_sql import REVISED, SERIES, TICKS, WATCHED
-from pricepanel.sources.csv_files import FORECAST_NUMBERS
+from pricepanel.sources.csv_files import BACKTEST_NUMBERS, FORECAST_NUMBERS
 
 INGEST_DAILY_PRICES = f"""WITH {TICKS}
 SELECT trade_date, stock, last(price ORDER BY quoted_at, tick_id) AS close_price
@@ -26,9 +26,8 @@ MERGE_PRICE_REVISIONS = f"WITH {REVISED} SELECT * FROM revised"
 APPEND_FEEDBACK_LOG = "SELECT sent_at, feedback FROM feedback_notes WHERE feedback <> ''"
 
 
-def _lines(folder: str) -> str:
-    return rf"""files AS (SELECT file_id, regexp_split_to_array(file_text, '\r?\n') AS texts FROM csv_files
-        WHERE folder = '{folder}'),
+def _lines(files: str) -> str:
+    return rf"""files AS (SELECT file_id, regexp_split_to_array(file_text, '\r?\n') AS texts FROM {files}),
 lines AS (
     SELECT file_id, line_no::INT AS line_no, [lower(trim(name, ' ')) FOR name IN string_split(first_line, ',')]
         AS header,
@@ -54,7 +53,7 @@ def _number(text: str) -> str:
         THEN try_cast({text} AS DOUBLE) END"""
 
 
-LOAD_PRICE_FILES = f"""WITH {_lines("raw")},
+LOAD_PRICE_FILES = f"""WITH {_lines("csv_files WHERE folder = 'raw'")},
 checked AS (
     SELECT file_id, line_no, left({_field("date")}, 10) AS day_text, {_date("day_text")} AS trade_date,
         {_field("stock")} AS stock, {_number(_field("close"))} AS close_price,
@@ -71,9 +70,34 @@ SELECT file_id, line_no, status, if(status = 'ok', trade_date, NULL) AS trade_da
     if(status = 'ok', close_price, NULL) AS close_price
 FROM checked"""
 
-LOAD_FORECAST_FILES = f"""WITH {_lines("output")}
+LOAD_FORECAST_FILES = f"""WITH {_lines("csv_files WHERE folder = 'output'")}
 SELECT file_id, line_no, {_date(_field("date"))} AS trade_date, {_field("stock")} AS stock,
     {", ".join(f"{_number(_field(name))} AS {name}" for name in FORECAST_NUMBERS)},
     upper(nullif({_field("model_type")}, '')) AS model_type, {_date(_field("run_date"))} AS run_date
 FROM lines
 WHERE len(fields) = len(header) AND trade_date IS NOT NULL AND stock <> ''"""
+
+
+_UNREADABLE_NUMBER = " OR ".join(
+    f"{_number(_field(name))} IS NULL AND lower({_field(name)}) NOT IN ('', 'nan', 'inf', '-inf')"
+    for name in BACKTEST_NUMBERS
+)
+
+LOAD_BACKTEST_FILES = f"""WITH {_lines("backtest_files")},
+checked AS (
+    SELECT file_id, line_no, {_date(f"left({_field('date')}, 10)")} AS trade_date, {_field("stock")} AS stock,
+        CASE upper({_field("model")}) WHEN 'XGBREGRESSOR' THEN 'XGB' WHEN 'EXTRATREESREGRESSOR' THEN 'ET'
+            WHEN '' THEN NULL ELSE upper({_field("model")}) END AS model_type,
+        {_date(f"left({_field('training_date')}, 10)")} AS training_date,
+        {", ".join(f"{_number(_field(name))} AS {name}" for name in BACKTEST_NUMBERS)},
+        nullif({_field("class")}, '') AS class,
+        CASE WHEN NOT list_has_all(header, ['date', 'stock', 'training_date', 'actual', 'price']) THEN 'bad_header'
+            WHEN len(fields) <> len(header) THEN 'bad_fields'
+            WHEN trade_date IS NULL OR training_date IS NULL THEN 'bad_date'
+            WHEN stock = '' THEN 'bad_stock'
+            WHEN {_UNREADABLE_NUMBER} THEN 'bad_number'
+            ELSE 'ok' END AS status
+    FROM lines
+)
+FROM (SELECT file_id, line_no, status FROM checked)
+LEFT JOIN (FROM checked WHERE status = 'ok') USING (file_id, line_no, status)"""

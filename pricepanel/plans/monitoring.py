@@ -6,18 +6,15 @@ from pyspark.sql import functions as F
 from pricepanel.defaults import MAPE_LIMIT
 from pricepanel.models.settings import MODEL_TYPES, chosen_model_types
 from pricepanel.operators import evaluation
-from pricepanel.operators.changes import differing_rows
 from pricepanel.operators.features import feature_rows
 from pricepanel.operators.series import for_symbol, latest
+from pricepanel.plans.stages import backfill_performance
 from pricepanel.session import materialize
-from pricepanel.sources.schemas import FORECAST_KEY
 from pricepanel.sources.warehouse import Warehouse, read_input
 
 DAILY_KEY = ["stock", "model_type", "price_date", "run_date"]
 DAILY_PERFORMANCE = """stock string, model_type string, price_date date, run_date date, actual_date date, actual double,
     forecast double, mae double, rmse double, mape double, logged_at timestamp"""
-PERFORMANCE_HISTORY = """stock string, model_type string, trade_date date, run_date date, actual double,
-    forecast double, abs_error double, pct_error double"""
 
 
 def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +47,9 @@ def daily_forecast_evaluation(
     performance = store.table("daily_performance", DAILY_PERFORMANCE)
     logged = performance.read().where(F.col("price_date") == price_date)
     performance.append(scores.join(logged, DAILY_KEY, "left_anti").withColumn("logged_at", F.current_timestamp()))
-    store.table("unscored_forecasts").replace(evaluation.forecast_gaps(log, model_types, run_date, price_date))
+    # A row without a run stands for each stock with history, so that one that was never forecast is reported too.
+    expected = log.unionByName(for_symbol(closes, symbol).select("stock"), allowMissingColumns=True)
+    store.table("unscored_forecasts").replace(evaluation.forecast_gaps(expected, model_types, run_date, price_date))
     return scores
 
 
@@ -66,10 +65,8 @@ def backfill_performance_log(spark: SparkSession, data_dir: str, out_dir: str |
 
     Only rows that are new or differ are written, so a second run changes nothing.
     """
-    history = Warehouse(spark, out_dir).keyed("performance_history", FORECAST_KEY, PERFORMANCE_HISTORY)
-    errors = evaluation.daily_errors(_matched(spark, data_dir))
-    history.upsert(differing_rows(errors, history.read(), FORECAST_KEY).drop("outcome"))
-    return history.read()
+    log, prices = (read_input(spark, data_dir, name) for name in ("forecast_log", "raw_prices"))
+    return backfill_performance(Warehouse(spark, out_dir), log, prices)
 
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:

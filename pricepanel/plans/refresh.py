@@ -1,4 +1,4 @@
-"""The whole daily run, from quotes to forecasts."""
+"""The two daily runs: from quotes to forecasts with retraining, and the evening update without."""
 
 from collections.abc import Sequence
 
@@ -6,18 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.defaults import FEATURE_NAMES, FORECAST_HORIZON, INGEST_PERIOD_DAYS
-from pricepanel.models.samples import pack_days
-from pricepanel.models.scoring import forecast_recursively
-from pricepanel.models.settings import BACKTEST_SETTINGS, BASE_SETTINGS, with_settings
-from pricepanel.models.training import fit_models, save_models
+from pricepanel.functions.metrics import absolute_error
+from pricepanel.functions.numbers import round_half_even
+from pricepanel.models.samples import beside, pack_days
+from pricepanel.models.scoring import forecast_recursively, newest_models
+from pricepanel.models.settings import BACKTEST_SETTINGS, BASE_SETTINGS, MODEL_TYPES, with_settings
+from pricepanel.models.training import fit_models
 from pricepanel.operators.bars import watched_daily_closes
+from pricepanel.operators.changes import unpublished_runs
+from pricepanel.operators.evaluation import LOG_DIGITS, actuals
 from pricepanel.operators.features import FeatureSet, feature_rows
 from pricepanel.operators.forecasting import forecast_origins
 from pricepanel.operators.series import latest
-from pricepanel.plans.stages import backtest_samples, log_forecasts, run_backtest
-from pricepanel.sources.warehouse import Warehouse, read_input
+from pricepanel.plans import stages
+from pricepanel.sources.schemas import FORECAST_KEY, STOCK_DAY
+from pricepanel.sources.tables import Table
+from pricepanel.sources.warehouse import Warehouse, read_input, with_stored
 
-RUN_PREFIX = "refresh-"
+
+def _unfinished_run(written_last: Table, job: str) -> str:
+    """The label of a job's next run, or of the one that stopped before it had written its last table."""
+    finished = [commit.label for commit in written_last.commits() if commit.label.startswith(f"{job}-")]
+    return f"{job}-{int(finished[-1].split('-')[1]) + 1 if finished else 1}"
 
 
 def full_refresh(
@@ -35,24 +45,68 @@ def full_refresh(
     """
     store = Warehouse(spark, out_dir)
     features = FeatureSet(feature_names)
-    # The forecasts are written last, so the newest label there is that of the last finished run.
-    labels = [commit.label for commit in store.forecast_log.commits() if commit.label.startswith(RUN_PREFIX)]
-    run = f"{RUN_PREFIX}{int(labels[-1].removeprefix(RUN_PREFIX)) + 1 if labels else 1}"
+    run = _unfinished_run(store.forecast_log, "refresh")
 
     ticks = read_input(spark, data_dir, "price_ticks")
     watchlist = read_input(spark, data_dir, "watchlist")
     prices = store.raw_prices.replace(watched_daily_closes(ticks, watchlist, period_days), run)
 
-    rows = store.features.replace(feature_rows(prices, features), run)
+    rows = stages.rebuild_features(store, feature_rows(prices, features), run)
 
     fits = with_settings(pack_days(rows, features), list(BASE_SETTINGS.values()))
-    models = save_models(store.saved_models, fit_models(fits, features), label=run)
+    models = stages.save_models(store, data_dir, fit_models(fits, features), label=run)
 
-    tests = with_settings(backtest_samples(rows, horizon, features), [BACKTEST_SETTINGS])
-    run_backtest(store, tests, latest(prices), features, "backtest", run)
+    tests = with_settings(stages.backtest_samples(rows, horizon, features), [BACKTEST_SETTINGS])
+    stages.run_backtest(store, tests, latest(prices), features, "backtest", run)
 
     origins = forecast_origins(rows, horizon, features).withColumn("last_close", F.element_at("closes", -1))
-    steps = forecast_recursively(models.join(origins, "stock"), "doubled", features)
+    steps = forecast_recursively(beside(models, origins), "doubled", features)
     dated = steps.withColumns({"model_type": F.upper("model_type"), "run_date": latest(prices)})
     reported = ("stock", "model_type", "trade_date", "step", "last_close", "forecast", "run_date")
-    return log_forecasts(store, dated.select(*reported, *features.names), label=run).select(*reported)
+    return stages.log_forecasts(store, data_dir, dated.select(*reported, *features.names), run).select(*reported)
+
+
+def daily_update(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    horizon: int = FORECAST_HORIZON,
+    feature_names: Sequence[str] = FEATURE_NAMES,
+) -> DataFrame:
+    """Merge new downloads, refresh features, forecast with the saved models, publish, and score earlier forecasts.
+
+    Returns the current forecasts, marking those of the new run, with the close and the error where the day has
+    passed. Deliveries to one ``out_dir`` build on each other. A stopped run is taken up by the next call with
+    the same revisions, which skips the finished writes.
+    """
+    store, features = Warehouse(spark, out_dir), FeatureSet(feature_names)
+    delivery = stages.content_digest(read_input(spark, data_dir, "price_revisions").distinct())
+    run = f"{_unfinished_run(stages.performance_history(store), 'update')}-{delivery}"
+
+    prices = stages.merge_revisions(store, data_dir, run)
+    run_date = F.lit(prices.agg(F.max("trade_date")).first()[0]).cast("date")
+
+    if store.features.exists():
+        stages.revise_features(store, prices, prices.where(F.col("revision_id").isNotNull()), features, run)
+    else:
+        stages.rebuild_features(store, feature_rows(prices, features), run)
+
+    saved = read_input(spark, data_dir, "saved_models")
+    forecasts = stages.forecast_run(store.features.read(), newest_models(saved), run_date, horizon, features)
+    forecasts = stages.log_forecasts(store, data_dir, forecasts, run)
+    stages.report_skipped(store, prices, saved, forecasts, MODEL_TYPES, run)
+
+    log = with_stored(read_input(spark, data_dir, "forecast_log"), store, "forecast_log")
+    current = stages.publish_runs(store, unpublished_runs(log, stages.forecast_history(store).read()), run)
+
+    stages.backfill_performance(store, log, prices, run)
+
+    new = forecasts.select(*FORECAST_KEY, "run_date", F.lit(True).alias("is_new"))
+    passed = prices.where(F.col("trade_date") >= current.select(F.min("trade_date")).scalar())
+    error = F.when(F.col("run_date") < F.col("trade_date"), round_half_even(absolute_error(), LOG_DIGITS))
+    return (
+        current.join(new, [*FORECAST_KEY, "run_date"], "left")
+        .join(actuals(passed), STOCK_DAY, "left")
+        .select(*FORECAST_KEY, "forecast", "run_date", "is_new", "actual", error.alias("abs_error"))
+        .fillna({"is_new": False})
+    )

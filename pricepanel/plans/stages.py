@@ -1,20 +1,87 @@
 """Steps that write to the warehouse and are shared by several jobs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.metrics import reported_metrics
-from pricepanel.models.samples import hold_out, pack_days
-from pricepanel.models.scoring import forecast_recursively
+from pricepanel.models.samples import beside, hold_out, pack_days
+from pricepanel.models.scoring import daily_models, forecast_recursively
 from pricepanel.models.settings import boosting_parameters
 from pricepanel.models.training import fit_models
-from pricepanel.operators.evaluation import BACKTEST
+from pricepanel.operators import changes
+from pricepanel.operators.evaluation import BACKTEST, daily_errors, matched_forecasts
 from pricepanel.operators.features import FeatureSet
+from pricepanel.operators.forecasting import forecast_origins
+from pricepanel.operators.quality import first_shortfall
 from pricepanel.operators.registry import run_id, run_metrics, run_params
-from pricepanel.operators.series import latest
-from pricepanel.sources.warehouse import Warehouse
+from pricepanel.operators.series import daily_closes, latest
+from pricepanel.sources.schemas import CURRENT_SLOT, FORECAST_KEY, INPUTS, STOCK_DAY
+from pricepanel.sources.tables import DELETED, KeyedTable, PartitionedTable
+from pricepanel.sources.warehouse import Warehouse, find_input, next_id, read_input
 
 METRICS = ("mape", "mae", "wape", "rmse")
+CURRENT_FORECASTS = """stock string, model_type string, trade_date date, forecast double, run_date date,
+    forecast_id bigint, run_dates array<date>"""
+PERFORMANCE_HISTORY = """stock string, model_type string, trade_date date, run_date date, actual double,
+    forecast double, abs_error double, pct_error double"""
+
+
+def merge_revisions(store: Warehouse, data_dir: str, label: str = "") -> DataFrame:
+    """Upsert the input's revisions into ``raw_prices``, which starts as a copy of its prices, and return the table."""
+    table = store.raw_prices
+    if not table.exists():
+        table.replace(daily_closes(read_input(store.spark, data_dir, "raw_prices")))
+    table.upsert(changes.price_changes(table.read(), read_input(store.spark, data_dir, "price_revisions")), label)
+    return table.read()
+
+
+def applied_revisions(store: Warehouse) -> KeyedTable:
+    """The revision of each stock and day that ``features`` already reflects."""
+    return store.keyed("state/applied_revisions", STOCK_DAY, INPUTS["price_revisions"])
+
+
+def rebuild_features(store: Warehouse, rows: DataFrame, label: str = "") -> DataFrame:
+    """Replace ``features``. The revisions applied so far are forgotten, so that they can be delivered again."""
+    applied = applied_revisions(store)
+    if applied.exists():
+        applied.replace(applied.read().limit(0), label)
+    return store.features.replace(rows, label)
+
+
+def revise_features(
+    store: Warehouse, closes: DataFrame, revised: DataFrame, features: FeatureSet, label: str = ""
+) -> DataFrame:
+    """Upsert and return the feature rows changed by those winning revisions that have not been applied yet.
+
+    ``closes`` are the daily closes with all revisions in them.
+    """
+    applied = applied_revisions(store)
+    pending = revised.select(applied.read().columns).subtract(applied.read())
+    reached = changes.affected_features(closes, pending, features)
+    stored = store.features.read().join(changes.first_days(pending), "stock")
+    at_risk = stored.where(F.col("trade_date") >= F.col("first_day")).drop("first_day")
+    # Revisions never take a close away, so a row that is incomplete now was not stored before either.
+    changed = store.features.upsert(changes.differing_rows(reached.where(~F.col(DELETED)), at_risk, STOCK_DAY), label)
+    applied.upsert(pending, label)
+    return changed
+
+
+def save_models(
+    store: Warehouse, data_dir: str, models: DataFrame, slot: Column | None = None, label: str = ""
+) -> DataFrame:
+    """Store models in ``saved_models`` under their type, stock and slot, and return them as reloaded.
+
+    Each gets a ``model_id`` above all that are saved or that a registered version refers to.
+    """
+    first_id = next_id(store, data_dir, "model_id", "saved_models", "model_versions")
+    identity = {
+        "model_id": F.monotonically_increasing_id() + first_id,
+        "model_type": F.lower("model_type"),
+        "slot": F.lit(CURRENT_SLOT) if slot is None else slot,
+    }
+    return store.saved_models.upsert(models.withColumns(identity), label)
 
 
 def backtest_samples(rows: DataFrame, horizon: int, features: FeatureSet, least_train_rows: int = 0) -> DataFrame:
@@ -36,20 +103,28 @@ def backtest_samples(rows: DataFrame, horizon: int, features: FeatureSet, least_
 def run_backtest(
     store: Warehouse, fits: DataFrame, training_date: Column, features: FeatureSet, experiment: str, label: str = ""
 ) -> DataFrame:
-    """Fit ``backtest_samples`` with their ``settings``, forecast the held-out days and store the outcome.
-
-    Writes the models to ``<experiment>_models``, every step with its features to ``backtest_points``,
-    settings and metrics to ``runs`` and, last of all, the scored rows to ``<experiment>_report``.
-    """
+    """Fit ``backtest_samples`` with their ``settings``, keep the models in ``<experiment>_models`` and test them."""
     described = fit_models(fits, features).withColumns(
         {"model_type": F.upper("model_type"), "training_date": training_date}
     )
     models = store.table(f"{experiment}_models").replace(described, label)
+    return score_backtest(store, models, features, experiment, label)
 
-    steps = forecast_recursively(models, "plain", features).withColumn("actual", F.element_at("actuals", F.col("step")))
-    chosen_by = ["candidate_id"] if "candidate_id" in models.columns else []
+
+def score_backtest(
+    store: Warehouse, models: DataFrame, features: FeatureSet, experiment: str, label: str = ""
+) -> DataFrame:
+    """Forecast the held-out days of stored backtest models, and store and return the outcome.
+
+    Writes every step with its features to ``<experiment>_points``, settings and metrics to ``runs`` and,
+    last of all, the scored rows to ``<experiment>_report``.
+    """
+    steps = forecast_recursively(models, "plain", features).withColumns(
+        {"actual": F.element_at("actuals", F.col("step")), "model_type": F.upper("model_type")}
+    )
+    chosen_by = [name for name in ("candidate_id", "model_id") if name in models.columns]
     columns = ("trade_date", *BACKTEST, "actual", "forecast", "step", *chosen_by, *features.names)
-    points = store.backtest_points.replace_partitions(steps.select(*columns), label)
+    points = store.partitioned(f"{experiment}_points", "training_date").replace_partition(steps.select(*columns), label)
 
     scores = points.groupBy(*BACKTEST).agg(*reported_metrics(*METRICS))
     runs = scores.join(models.select("stock", "settings"), "stock").select(
@@ -68,17 +143,71 @@ def run_backtest(
     return store.table(f"{experiment}_report").replace(report, label)
 
 
-def log_forecasts(store: Warehouse, run: DataFrame, label: str = "") -> DataFrame:
+def forecast_run(
+    rows: DataFrame, models: DataFrame, run_date: Column, horizon: int, features: FeatureSet, ma_mode: str = "doubled"
+) -> DataFrame:
+    """Each model's forecasts of the business days after its stock's last feature row, with the features used."""
+    steps = forecast_recursively(beside(models, forecast_origins(rows, horizon, features)), ma_mode, features)
+    columns = ("trade_date", "stock", "step", *features.names, "forecast", "model_type")
+    return steps.select(*columns, run_date.alias("run_date"))
+
+
+def log_forecasts(store: Warehouse, data_dir: str, run: DataFrame, label: str = "") -> DataFrame:
     """Number the forecasts of a whole run, replace that run in ``forecast_log`` and return them as stored."""
-    first_id = store.forecast_log.highest("forecast_id") + 1
+    first_id = next_id(store, data_dir, "forecast_id", "forecast_log")
     numbered = run.withColumn("forecast_id", F.monotonically_increasing_id() + first_id)
-    return store.forecast_log.replace_partitions(numbered, label).drop("forecast_id")
+    return store.forecast_log.replace_partition(numbered, label).drop("forecast_id")
 
 
 def with_rest_of_run(store: Warehouse, forecasts: DataFrame) -> DataFrame:
     """Complete the forecasts of some stocks and model types with what their run has logged for the others."""
-    if not store.forecast_log.exists():
+    log = find_input(store.spark, store.folder, "forecast_log")
+    if log is None:
         return forecasts
-    logged = store.forecast_log.read().where(F.col("run_date") == latest(forecasts, "run_date"))
-    others = logged.join(forecasts, ["stock", "model_type"], "left_anti")
+    in_run = F.col("run_date") == latest(forecasts, "run_date")
+    others = log.where(in_run).join(forecasts, ["stock", "model_type"], "left_anti")
+    if store.forecast_log.exists():
+        # Stored runs also hold the features of each step.
+        steps = store.forecast_log.read().where(in_run).drop(*log.drop("forecast_id").columns)
+        others = others.join(steps, "forecast_id", "left")
     return forecasts.unionByName(others, allowMissingColumns=True)
+
+
+def report_skipped(
+    store: Warehouse, prices: DataFrame, saved: DataFrame, run: DataFrame, model_types: Sequence[str], label: str = ""
+) -> None:
+    """Replace ``skipped_forecasts``: the types for which a priced or modelled stock got no forecast, and why."""
+    models = daily_models(saved).select("stock", "model_type")
+    stocks = prices.select("stock").union(models.select("stock")).distinct()
+    expected = stocks.withColumn("model_type", F.explode(F.lit([name.upper() for name in model_types])))
+    skipped = first_shortfall(expected, {"no_model": models, "short_history": run})
+    store.table("skipped_forecasts").replace(skipped, label)
+
+
+def forecast_history(store: Warehouse) -> PartitionedTable:
+    return store.partitioned("forecast_history", "run_date", INPUTS["forecast_log"])
+
+
+def publish_runs(store: Warehouse, runs: DataFrame, label: str = "") -> DataFrame:
+    """Put logged runs in ``forecast_history``, bring ``current_forecasts`` in line with it and return that table."""
+    history = forecast_history(store)
+    runs = history.replace_partitions(runs, label)
+    current = store.keyed("current_forecasts", FORECAST_KEY, CURRENT_FORECASTS)
+    current.upsert(changes.current_forecast_changes(current.read(), runs, history.read()), label)
+    return current.read()
+
+
+def performance_history(store: Warehouse) -> KeyedTable:
+    return store.keyed("performance_history", FORECAST_KEY, PERFORMANCE_HISTORY)
+
+
+def backfill_performance(store: Warehouse, log: DataFrame, prices: DataFrame, label: str = "") -> DataFrame:
+    """Upsert the rows of ``performance_history`` that are new or differ, and return that table."""
+    history, errors = performance_history(store), daily_errors(matched_forecasts(log, prices))
+    history.upsert(changes.differing_rows(errors, history.read(), FORECAST_KEY).drop("outcome"), label)
+    return history.read()
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A short name for a set of distinct rows, whatever their order, to label the writes that follow from them."""
+    return f"{(rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0] or 0) % 2**64:016x}"

@@ -1,4 +1,4 @@
-"""Readers for price and forecast CSV files.
+"""Readers for price, forecast and backtest CSV files.
 
 Archived files differ in their headers and may be damaged. Spark's CSV source applies one column order
 to all files and forgets line numbers, so the ``parse_*`` functions take each file as text, look its
@@ -13,15 +13,17 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.functions.numbers import finite_or_null
+from pricepanel.functions.numbers import parse_decimal
 from pricepanel.session import task_count
 from pricepanel.sources.paths import full_uri
 
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-DECIMAL_NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 PRICE_FIELDS = ("date", "stock", "close")
 FORECAST_NUMBERS = ("close_lag_1", "close_lag_2", "close_ma_3", "forecast")
+BACKTEST_NUMBERS = ("actual", "price", "mape", "mae", "wape", "rmse")
+# How backtest reports name the model types.
+REPORTED_MODELS = {"XGB": "XGBRegressor", "ET": "ExtraTreesRegressor"}
 
 
 def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -113,20 +115,22 @@ def _date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
-def _number(text: Column) -> Column:
-    return F.when(text.rlike(DECIMAL_NUMBER), finite_or_null(text.try_cast("double")))
-
-
-def _line_fault(required: Sequence[str]) -> Column:
+def _line_fault(required: Sequence[str], dates: Sequence[str] = ("trade_date",)) -> Column:
     """The first structural fault of a line, as a ``when`` chain that callers may extend."""
     return (
         F.when(F.least(*(F.col("place")[name] for name in required)) == 0, "bad_header")
         .when(~F.col("fits_header"), "bad_fields")
-        .when(F.col("trade_date").isNull(), "bad_date")
+        .when(F.exists(F.array(*dates), F.isnull), "bad_date")
         .when(F.col("stock_text") == "", "bad_stock")
     )
 
 
+def _checked(lines: DataFrame, fault: Column, names: Sequence[str]) -> DataFrame:
+    """Each line's ``status``, and the named columns where that is ``ok``."""
+    values = (F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in names)
+    return lines.withColumn("status", fault.otherwise("ok")).select("file_id", "line_no", "status", *values, "line")
+
+
 def parse_price_files(files: DataFrame) -> DataFrame:
     """One row per line with its ``status``; ``ok`` lines carry a typed date, stock and close.
 
@@ -137,15 +141,12 @@ def parse_price_files(files: DataFrame) -> DataFrame:
         {
             "trade_date": _date(F.substring("date_text", 1, 10)),
             "stock": F.col("stock_text"),
-            "close_price": _number(close),
+            "close_price": parse_decimal(close),
         }
     )
     unreadable = F.col("close_price").isNull() & ~F.lower(close).isin("", "nan")
-    checked = typed.withColumn("status", _line_fault(PRICE_FIELDS).when(unreadable, "bad_close").otherwise("ok"))
-    values = (
-        F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in ("trade_date", "stock", "close_price")
-    )
-    return checked.select("file_id", "line_no", "status", *values, "line")
+    fault = _line_fault(PRICE_FIELDS).when(unreadable, "bad_close")
+    return _checked(typed, fault, ("trade_date", "stock", "close_price"))
 
 
 def parse_forecast_files(files: DataFrame) -> DataFrame:
@@ -160,8 +161,31 @@ def parse_forecast_files(files: DataFrame) -> DataFrame:
         _line_fault(("date", "stock")).otherwise("ok").alias("status"),
         "trade_date",
         F.col("stock_text").alias("stock"),
-        *(_number(F.col(f"{name}_text")).alias(name) for name in FORECAST_NUMBERS),
+        *(parse_decimal(F.col(f"{name}_text")).alias(name) for name in FORECAST_NUMBERS),
         F.upper(F.nullif("model_type_text", F.lit(""))).alias("model_type"),
         _date(F.col("run_date_text")).alias("run_date"),
         "line",
     )
+
+
+def parse_backtest_files(files: DataFrame) -> DataFrame:
+    """One row per line with its ``status``; ``ok`` lines carry a typed test day, its metrics and its model type.
+
+    A time after a date is ignored. A number that is absent, empty, ``nan`` or infinite is missing, not a fault.
+    """
+    model = F.upper(F.nullif("model_text", F.lit("")))
+    known_types = (F.when(model == reported.upper(), name) for name, reported in REPORTED_MODELS.items())
+    values = {
+        "trade_date": _date(F.substring("date_text", 1, 10)),
+        "stock": F.col("stock_text"),
+        "model_type": F.coalesce(*known_types, model),
+        "training_date": _date(F.substring("training_date_text", 1, 10)),
+        **{name: parse_decimal(F.col(f"{name}_text")) for name in BACKTEST_NUMBERS},
+        "class": F.nullif("class_text", F.lit("")),
+    }
+    fault = _line_fault(("date", "stock", "training_date", "actual", "price"), dates=("trade_date", "training_date"))
+    for name in BACKTEST_NUMBERS:
+        is_missing = F.lower(f"{name}_text").isin("", "nan", "inf", "-inf")
+        fault = fault.when(F.col(name).isNull() & ~is_missing, "bad_number")
+    lines = _lines(files, ("date", "stock", "model", "training_date", *BACKTEST_NUMBERS, "class"))
+    return _checked(lines.withColumns(values), fault, list(values))

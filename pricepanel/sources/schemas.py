@@ -3,6 +3,9 @@
 STOCK_DAY = ["stock", "trade_date"]
 FORECAST_KEY = ["stock", "model_type", "trade_date"]
 
+# Daily training replaces the saved model in this slot; a registered model has a slot of its own and stays.
+CURRENT_SLOT = "current"
+
 NODES = """array<struct<
     tree_no: int, node_no: int, feature: string, threshold: double, gain: double, leaf_value: double
 >>"""
@@ -20,6 +23,7 @@ INPUTS = {
     "price_revisions": """revision_id bigint, fetched_at timestamp_ntz, trade_date date, stock string,
         close_price double""",
     "csv_files": "file_id bigint, folder string, file_name string, file_text string",
+    "backtest_files": "file_id bigint, file_name string, file_text string",
     "forecast_log": """forecast_id bigint, trade_date date, stock string, forecast double, model_type string,
         run_date date""",
     # Test days of backtests. Rows that agree in their first four columns are copies.

@@ -40,6 +40,10 @@ class Table:
     A write may carry a label, such as a run or batch name; writing the same label again does nothing.
     """
 
+    # Small writes are folded into a new full copy once there are this many and their files outnumber
+    # the rest, so a large table is rewritten only after a comparable amount of change.
+    MIN_WRITES_TO_FOLD = 16
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark, self.path, self.schema = spark, path, schema
         self._written_schema = None
@@ -54,16 +58,9 @@ class Table:
     def exists(self) -> bool:
         return bool(self.commits())
 
-    def highest(self, column: str) -> int:
-        """The largest value of an id column, 0 if there is none."""
-        return (self.exists() and self.read().agg(F.max(column)).first()[0]) or 0
-
-    def read(self, without: str | None = None) -> DataFrame:
-        """The current rows, optionally ``without`` the write that has that label.
-
-        A table with a declared schema reads as empty before its first write.
-        """
-        if live := [commit for commit in self._live_commits() if commit.label != without]:
+    def read(self) -> DataFrame:
+        """The current rows. A table with a declared schema reads as empty before its first write."""
+        if live := self._live_commits():
             return self._combine(live)
         if self.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
@@ -77,6 +74,12 @@ class Table:
         """Add ``rows`` and return them as stored."""
         return self._commit(rows, "part", label)
 
+    def compact(self, order: str) -> None:
+        """Fold many small writes into one if it is time to. Sorted by a date, it lets later scans skip other days."""
+        paths = [commit.path for commit in self._live_commits()]
+        if len(paths) > self.MIN_WRITES_TO_FOLD and self._file_count(paths[1:]) > self._file_count(paths[:1]):
+            self.replace(self.read().sortWithinPartitions(order))
+
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for a retention policy to clear."""
         live = self._live_commits()
@@ -86,6 +89,9 @@ class Table:
         commits = self.commits()
         return commits[max((at for at, commit in enumerate(commits) if commit.kind == "full"), default=0) :]
 
+    def _file_count(self, paths: list[str]) -> int:
+        return len(self._load(paths).inputFiles())
+
     def _commit(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         if not re.fullmatch(r"[\w.-]*", label):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
@@ -128,18 +134,18 @@ class CsvTable(Table):
         columns = StructType()
         for name, field in zip(self.header, self.schema):
             columns.add(name, field.dataType)
-        return self.spark.read.options(**self.options).csv(paths, columns, mode="FAILFAST").toDF(*self.schema.names)
+        reader = self.spark.read.options(recursiveFileLookup=True, **self.options)
+        return reader.csv(paths, columns, mode="FAILFAST").toDF(*self.schema.names)
 
     def _save(self, rows: DataFrame, path: str) -> None:
         self._writer(rows.select(self.schema.names).toDF(*self.header)).options(**self.options).csv(path)
 
 
 class KeyedTable(Table):
-    """A table with one row per key. An upsert writes only its own rows; reading lays them over the rest."""
+    """A table with one row per key. An upsert writes only its own rows; reading lays them over the rest.
 
-    # Upserts are folded into a new full copy once there are this many and their files outnumber the
-    # rest, so a large table is rewritten only after a comparable amount of change.
-    MIN_UPSERTS_TO_FOLD = 16
+    Without a declared schema, it has the columns of all its writes, other than ``outcome``, which describes a write.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None):
         super().__init__(spark, path, schema)
@@ -150,18 +156,18 @@ class KeyedTable(Table):
 
         Where ``rows`` has a true ``is_deleted`` column, the key is removed instead.
         """
-        paths = [commit.path for commit in self._live_commits()]
-        if len(paths) > self.MIN_UPSERTS_TO_FOLD and self._file_count(paths[1:]) > self._file_count(paths[:1]):
-            # The last key is usually a date; sorting by it lets later scans skip the other days.
-            self.replace(self.read().sortWithinPartitions(self.keys[-1]))
+        self.compact(order=self.keys[-1])
         return self._commit(rows, "part", label)
 
-    def _file_count(self, paths: list[str]) -> int:
-        return len(self._load(paths).inputFiles())
+    def _all_columns(self, paths: list[str]) -> DataFrame:
+        if self.schema:
+            return self._load(paths[:1])
+        one_file_each = [file for path in paths for file in matching_paths(self.spark, f"{path}/part-00000-*")]
+        return self.spark.read.parquet(*one_file_each, mergeSchema=True).drop("outcome")
 
     def _combine(self, commits: list[Commit]) -> DataFrame:
         base, *upserts = (commit.path for commit in commits)
-        schema = self._load([base]).withColumn(DELETED, F.lit(False)).schema
+        schema = self._all_columns([base, *upserts]).withColumn(DELETED, F.lit(False)).schema
         rows = self.spark.read.schema(schema).parquet(base)
         if upserts:
             newest = changes = self.spark.read.schema(schema).parquet(*upserts)
@@ -185,6 +191,10 @@ class PartitionedTable(Table):
         # Unlike repartitioning, rebalancing splits a partition that is too large for one task.
         return self._commit(rows.hint("rebalance", self.column), "part", label)
 
+    def replace_partition(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """``replace_partitions`` for the rows of a single partition, which need no shuffle."""
+        return self._commit(rows, "part", label)
+
     def exists(self) -> bool:
         return bool(self._newest_folders(self._live_commits()))
 
@@ -202,3 +212,11 @@ class PartitionedTable(Table):
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # The files keep the column itself, so that folders of different writes can be read in one scan.
         return super()._writer(rows.withColumn("part_value", F.col(self.column))).partitionBy("part_value")
+
+
+class PartitionedCsvTable(CsvTable, PartitionedTable):
+    """CSV files of which none mixes values of ``column``, named as in the header."""
+
+    def __init__(self, spark: SparkSession, path: str, column: str, schema: str, header: Sequence[str], **options):
+        PartitionedTable.__init__(self, spark, path, column, StructType.fromDDL(schema))
+        self.header, self.options = header, {"header": True, **options}

@@ -1,18 +1,23 @@
 """Where jobs find their inputs and put their outputs."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricepanel.models.ensemble import pack_rows
 from pricepanel.session import new_scratch_folder, run_together
 from pricepanel.sources.csv_files import read_price_csv
 from pricepanel.sources.paths import matching_paths
-from pricepanel.sources.schemas import INPUTS, RUN_METRICS, RUN_PARAMS, STOCK_DAY
+from pricepanel.sources.schemas import CURRENT_SLOT, INPUTS, RUN_METRICS, RUN_PARAMS, STOCK_DAY
 from pricepanel.sources.tables import CsvTable, KeyedTable, PartitionedTable, Table
 
 STORED_PRICES = INPUTS["raw_prices"] + ", fetched_at timestamp_ntz, revision_id bigint, outcome string"
 RUNS = f"run_id string, experiment string, stock string, run_params {RUN_PARAMS}, run_metrics {RUN_METRICS}"
+REPLACED_TOGETHER = {"forecast_log": ("run_date",), "backtest_points": ("stock", "model_type", "training_date")}
 
 # CSV options under which any text survives the round trip: quotes doubled, no other escape
 # character (by default NUL is one), nothing trimmed, and line breaks inside a field left as they are.
@@ -73,30 +78,66 @@ class Warehouse:
         return dict(zip(tables, run_together(self.spark, lambda name: self.table(name).replace(tables[name]), tables)))
 
 
-def _other_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    """The stored table or the price CSV that stands in for an input's Parquet files, if there is one."""
-    table = getattr(Warehouse(spark, data_dir), name, None)
-    if table and table.exists():
-        return table.read()
-    if name == "raw_prices" and matching_paths(spark, f"{data_dir}/{name}.csv"):
-        return read_price_csv(spark, f"{data_dir}/{name}.csv")
-    return None
+def with_stored(given: DataFrame | None, store: Warehouse, name: str) -> DataFrame | None:
+    """An input table after the writes that jobs have made to the warehouse's table of that name.
+
+    Stored models add to the given ones, and stored runs and backtests replace only their given namesakes.
+    The other tables are stored whole.
+    """
+    table = getattr(store, name, None)
+    if not (table and table.exists()):
+        return given
+    stored = table.read().select(*StructType.fromDDL(INPUTS[name]).names, *["slot"] * (name == "saved_models"))
+    if given is None:
+        return stored
+    if name == "saved_models":
+        packed = F.arrow_udf(_packed_nodes, "binary")("nodes")
+        return stored.unionByName(given.withColumns({"nodes": packed, "slot": F.lit(CURRENT_SLOT)}))
+    if name in REPLACED_TOGETHER:
+        # In a struct, a null run date equals itself.
+        unit = F.struct(*REPLACED_TOGETHER[name])
+        replaced = stored.select(unit.alias("unit")).distinct()
+        return stored.unionByName(given.join(replaced, unit == F.col("unit"), "left_anti"))
+    return stored
+
+
+def _packed_nodes(models: pa.Array) -> pa.Array:
+    return pa.array([pack_rows(pa.RecordBatch.from_struct_array(nodes.values)) for nodes in models], pa.binary())
+
+
+def _price_csv(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    path = f"{data_dir}/{name}.csv"
+    return read_price_csv(spark, path) if name == "raw_prices" and matching_paths(spark, path) else None
+
+
+def find_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """``read_input``, or None if the folder has no such table."""
+    given, path = _price_csv(spark, data_dir, name), f"{data_dir}/{name}.parquet"
+    if given is None and matching_paths(spark, path):
+        given = spark.read.schema(INPUTS[name]).parquet(path)
+    return with_stored(given, Warehouse(spark, data_dir), name)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema.
 
-    This is ``<data_dir>/<name>.parquet``, unless an earlier job stored a table of that name in
+    This is ``<data_dir>/<name>.parquet`` together with what earlier jobs stored under that name in
     ``data_dir``: one job's ``out_dir`` can serve as the next job's ``data_dir``. Prices may also be
     given as ``raw_prices.csv``.
     """
-    other = _other_source(spark, data_dir, name)
-    if other is not None:
-        return other.select(StructType.fromDDL(INPUTS[name]).names)
-    return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
+    if (rows := find_input(spark, data_dir, name)) is None:
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}")
+    return rows
 
 
 def read_as_found(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the schema of its files, for checking it: a declared one would hide absent columns."""
-    other = _other_source(spark, data_dir, name)
+    other = with_stored(_price_csv(spark, data_dir, name), Warehouse(spark, data_dir), name)
     return spark.read.parquet(f"{data_dir}/{name}.parquet") if other is None else other
+
+
+def next_id(store: Warehouse, data_dir: str, column: str, *names: str) -> int:
+    """A number above every value of ``column`` in the named tables, given or stored, of both folders."""
+    found = (find_input(store.spark, folder, name) for folder in {data_dir, store.folder} for name in names)
+    ids = [rows.select(column) for rows in found if rows is not None]
+    return ((ids and reduce(DataFrame.union, ids).agg(F.max(column)).first()[0]) or 0) + 1

@@ -14,15 +14,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from pricepanel.functions.dates import next_business_day
 from pricepanel.functions.metrics import absolute_error
 from pricepanel.functions.numbers import round_half_even
+from pricepanel.models.samples import beside
 from pricepanel.models.scoring import forecast_recursively, newest_models
 from pricepanel.operators.changes import affected_features
 from pricepanel.operators.evaluation import actuals, usable_forecasts
 from pricepanel.operators.features import DEFAULT_FEATURES, FeatureSet
 from pricepanel.operators.series import daily_closes, last_rows, observed_closes
+from pricepanel.session import materialize
 from pricepanel.sources.schemas import STOCK_DAY
-from pricepanel.sources.tables import KeyedTable, Table
+from pricepanel.sources.tables import DELETED, KeyedTable, Table
 from pricepanel.sources.warehouse import Warehouse, read_input
-from pricepanel.streaming.feeds import DELIVERIES, for_each_batch, replay, within_range_of
+from pricepanel.streaming.feeds import DELIVERIES, for_each_batch, on_days_of, replay
+from pricepanel.streaming.state import Neighbourhood
 
 PRICE_FEATURES = FeatureSet([*DEFAULT_FEATURES.lags, *DEFAULT_FEATURES.averages])
 
@@ -32,9 +35,10 @@ TAILS = "stock string, days array<struct<trade_date: date, close_price: double>>
 NEXT_DAY = "stock string, model_type string, last_date date, trade_date date, forecast double"
 
 
-def _append_new_days(table: Table, closes: DataFrame, in_range: Column, label: str) -> DataFrame:
+def _append_new_days(table: Table, closes: DataFrame, on_days: Column, label: str) -> DataFrame:
     """Append those of a batch's ``closes`` whose stock and day the table lacks, and return them."""
-    return table.append(closes.join(table.read().where(in_range), STOCK_DAY, "left_anti"), label)
+    table.compact(order="trade_date")
+    return table.append(closes.join(table.read().where(on_days), STOCK_DAY, "left_anti"), label)
 
 
 def live_features(store: Warehouse) -> KeyedTable:
@@ -49,9 +53,9 @@ def feature_writer(prices: DataFrame, store: Warehouse) -> DataStreamWriter:
     features = live_features(store)
 
     def apply(batch, label):
-        earlier = closes.read()
-        arrivals = _append_new_days(closes, daily_closes(batch), within_range_of(batch, "trade_date"), label)
-        features.upsert(affected_features(earlier, arrivals, PRICE_FEATURES), label)
+        arrivals = _append_new_days(closes, daily_closes(batch), on_days_of(batch, "trade_date"), label)
+        near = Neighbourhood(store, "feature", arrivals, PRICE_FEATURES.lookback, label)
+        features.upsert(affected_features(near.of(closes.read()).drop("first_day"), arrivals, PRICE_FEATURES), label)
 
     return for_each_batch(prices, store, "features", apply)
 
@@ -70,7 +74,11 @@ def next_day_forecasts(store: Warehouse) -> KeyedTable:
 
 
 def next_day_writer(prices: DataFrame, models: DataFrame, store: Warehouse) -> DataStreamWriter:
-    """Keep ``next_day_forecasts`` current. Of each stock's past, only the last three closes are remembered."""
+    """Keep ``next_day_forecasts`` current. Of each stock's past, only the last three closes are remembered.
+
+    The newest models are picked once, when the writer is made, and a batch moves only those of its own stocks.
+    """
+    newest = materialize(newest_models(models))
     tails = store.keyed("state/last_closes", ("stock",), TAILS)
     lookback = DEFAULT_FEATURES.lookback
 
@@ -79,8 +87,8 @@ def next_day_writer(prices: DataFrame, models: DataFrame, store: Warehouse) -> D
         rounded = batch.withColumn("close_price", round_half_even("close_price", 2))
         closes = observed_closes(rounded.unionByName(remembered.select("stock", F.inline("days"))))
         day = F.struct("trade_date", "close_price")
-        newest = last_rows(closes, lookback).groupBy("stock").agg(F.sort_array(F.collect_list(day)).alias("days"))
-        return tails.upsert(newest, label)
+        last = last_rows(closes, lookback).groupBy("stock").agg(F.sort_array(F.collect_list(day)).alias("days"))
+        return tails.upsert(last, label)
 
     def apply(batch, label):
         last_date = F.element_at("days.trade_date", -1)
@@ -90,7 +98,7 @@ def next_day_writer(prices: DataFrame, models: DataFrame, store: Warehouse) -> D
             F.col("days.close_price").alias("closes"),
             F.array(next_business_day(last_date)).alias("dates"),
         )
-        steps = forecast_recursively(origins.join(newest_models(models), "stock"), "plain")
+        steps = forecast_recursively(beside(newest.join(origins, "stock", "left_semi"), origins), "plain")
         forecasts = steps.select("stock", "model_type", "last_date", "trade_date", "forecast")
         next_day_forecasts(store).upsert(forecasts, label)
 
@@ -111,20 +119,31 @@ def live_performance(store: Warehouse) -> Table:
     return store.table("live_performance", f"{FORECASTS}, actual double, abs_error double")
 
 
+def waiting_forecasts(store: Warehouse) -> KeyedTable:
+    return store.keyed("state/waiting_forecasts", ("forecast_id", "trade_date"), FORECASTS)
+
+
 def scoring_writer(forecasts: DataFrame, prices: DataFrame, store: Warehouse) -> DataStreamWriter:
-    """Append each forecast to ``live_performance`` in the batch in which the later of it and its close arrives."""
-    seen_forecasts = store.table("state/scoring_forecasts", FORECASTS)
+    """Append each forecast to ``live_performance`` in the batch in which the later of it and its close arrives.
+
+    A forecast is remembered only until it is scored. Closes stay, since a forecast may come arbitrarily late.
+    """
+    waiting = waiting_forecasts(store)
     seen_actuals = store.table("state/scoring_actuals", "stock string, trade_date date, actual double")
+    performance = live_performance(store)
     ahead = usable_forecasts(forecasts).where(F.col("run_date") < F.col("trade_date"))
+    is_scored = F.col("actual").isNotNull()
 
     def apply(batch, label):
-        in_range = within_range_of(batch, "trade_date")
-        waiting = seen_forecasts.read(without=label).where(in_range)
-        new_actuals = _append_new_days(seen_actuals, actuals(batch), in_range, label)
-        new_forecasts = seen_forecasts.append(batch.where(F.col("forecast_id").isNotNull()).drop("close_price"), label)
-        all_actuals = seen_actuals.read().where(in_range)
-        pairs = new_forecasts.join(all_actuals, STOCK_DAY).unionByName(waiting.join(new_actuals, STOCK_DAY))
-        live_performance(store).append(pairs.withColumn("abs_error", absolute_error()), label)
+        on_days = on_days_of(batch, "trade_date")
+        _append_new_days(seen_actuals, actuals(batch), on_days, label)
+        old = waiting.read().where(on_days).withColumn("waited", F.lit(True))
+        new = batch.where(F.col("forecast_id").isNotNull()).drop("close_price").withColumn("waited", F.lit(False))
+        due = materialize(old.unionByName(new).join(seen_actuals.read().where(on_days), STOCK_DAY, "left"))
+        performance.compact(order="trade_date")
+        performance.append(due.where(is_scored).withColumn("abs_error", absolute_error()).drop("waited"), label)
+        # Written last, because a repeated batch has to find the forecasts that it evicts.
+        waiting.upsert(due.where(F.col("waited") == is_scored).withColumnRenamed("waited", DELETED), label)
 
     return for_each_batch(ahead.unionByName(prices, allowMissingColumns=True), store, "scoring", apply)
 

@@ -1,6 +1,6 @@
 """Input folders as streams, and the replay of archived tables through a streaming job."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +36,13 @@ def for_each_batch(
     return writer.foreachBatch(lambda batch, batch_id: apply(batch, f"{job}-{batch_id}"))
 
 
-def within_range_of(batch: DataFrame, column: str) -> Column:
-    """A filter for the stored rows that lie within the batch's range of a time column.
+def on_days_of(batch: DataFrame, column: str) -> Column:
+    """A filter for the stored rows that fall on one of the batch's days in a date column.
 
-    The bounds are fetched as two literals, which lets a scan skip the files of all other days.
+    The days, which the calendar bounds, are fetched as literals. That lets a scan skip the files of all others.
     """
-    bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.col(column).between(*(F.lit(bound).cast(batch.schema[column].dataType) for bound in bounds))
+    days = batch.agg(F.collect_set(F.unix_date(column))).first()[0]
+    return F.expr(f"{column} IN ({', '.join(f'date_from_unix_date({day})' for day in days or ['NULL'])})")
 
 
 def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
@@ -55,14 +55,23 @@ def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
 
 
 def _stage(store: Warehouse, data_dir: str, name: str, deliveries: int) -> str:
-    """Write an archived input, once, as a folder of files per delivery, and return the folder above them."""
+    """Write the rows of an archived input that are not staged yet, as a folder of files per delivery.
+
+    Returns a pattern for the folders above those of the deliveries.
+    """
     inbox = store.partitioned(f"inbox/{name}", "delivery")
-    if not inbox.exists():
-        rows = read_input(store.spark, data_dir, name)
+    rows, staged = read_input(store.spark, data_dir, name), [commit.path for commit in inbox.commits()]
+    if staged:
+        rows = rows.exceptAll(store.spark.read.schema(rows.schema).parquet(*staged, recursiveFileLookup=True))
+    if not (staged and rows.isEmpty()):
         numbered = rows.withColumn("delivery", _delivery_number(rows, ARRIVAL_ORDER[name], deliveries))
         # Spread by time of arrival, each delivery has many files, so that many tasks can read its batch.
-        inbox.replace(numbered.hint("rebalance", ARRIVAL_ORDER[name]))
-    return inbox.commits()[-1].path
+        inbox.append(numbered.hint("rebalance", ARRIVAL_ORDER[name]))
+    return f"{inbox.path}/{_any_of(commit.path.rpartition('/')[2] for commit in inbox.commits())}"
+
+
+def _any_of(names: Iterable) -> str:
+    return "{" + ",".join(map(str, names)) + "}"
 
 
 def replay(
@@ -72,12 +81,12 @@ def replay(
 
     ``feeds`` maps the job's stream arguments to input names. The job is shown one more delivery at a
     time and takes it as one batch, so more ``deliveries`` make smaller batches. A warehouse copies each
-    archive only once: calling again resumes a stopped replay and does nothing after a finished one.
+    row only once: calling again resumes a stopped replay and goes on with the rows that are new since.
     """
     if deliveries < 1:
         raise ValueError(f"At least one delivery is needed, got {deliveries}")
     folders = {name: _stage(store, data_dir, name, deliveries) for name in feeds.values()}
     for arrived in range(1, deliveries + 1):
-        numbers = "*" if arrived == deliveries else "{" + ",".join(map(str, range(arrived))) + "}"
+        numbers = "*" if arrived == deliveries else _any_of(range(arrived))
         streams = {key: read_feed(store.spark, f"{folders[name]}/*={numbers}", name) for key, name in feeds.items()}
         job(**streams, store=store).trigger(availableNow=True).start().awaitTermination()

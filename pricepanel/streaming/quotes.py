@@ -2,7 +2,7 @@
 
 Each ``*_writer`` takes a stream of ticks and returns a writer to start with any trigger. Each
 ``stream_*`` job replays the archived feed through one of them and returns the table it maintains.
-Where no tick may be dropped for lateness, the stored table is the state, so executors hold none.
+No tick is dropped for lateness, so what has to be remembered lies in tables rather than on executors.
 """
 
 from functools import partial
@@ -12,22 +12,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pricepanel.defaults import LONG_WINDOW, SHORT_WINDOW
-from pricepanel.functions.dates import bar_start, minutes, utc_instant
+from pricepanel.functions.dates import bar_start, minutes
 from pricepanel.operators.bars import closing_tick, daily_bars, priced_ticks, watched_stocks, with_trade_date
-from pricepanel.operators.changes import outranking, reconcile
-from pricepanel.operators.series import closes_in_cents
-from pricepanel.operators.trading import check_windows, signals_only, with_actions
+from pricepanel.operators.changes import beside_stored, outranking
+from pricepanel.operators.series import by_date, closes_in_cents, so_far
+from pricepanel.operators.trading import action_over, check_windows, with_actions
+from pricepanel.session import materialize
 from pricepanel.sources.schemas import INPUTS, STOCK_DAY
-from pricepanel.sources.tables import KeyedTable
+from pricepanel.sources.tables import DELETED, KeyedTable
 from pricepanel.sources.warehouse import Warehouse, read_input
-from pricepanel.streaming.feeds import DELIVERIES, for_each_batch, replay, within_range_of
+from pricepanel.streaming.feeds import DELIVERIES, for_each_batch, on_days_of, replay
+from pricepanel.streaming.state import Neighbourhood, first_deliveries
 
 LATE_AFTER_MINUTES = 60
 
 CLOSES = "stock string, trade_date date, close_price double, quoted_at timestamp_ntz, tick_id bigint"
 SIGNALS = "stock string, trade_date date, action string, price double"
+SIGNAL_DAYS = f"{SIGNALS}, held int, was_signal boolean"
 HOURLY_BARS = """stock string, hour_start timestamp_ntz, close_price double, ticks bigint, quoted_at timestamp_ntz,
-    tick_id bigint"""
+    tick_id bigint, quoted_date date"""
 TICK_COUNTS = "deliveries bigint, ticks bigint, missing_prices bigint, zero_prices bigint, late_ticks bigint"
 
 
@@ -37,7 +40,7 @@ def _is_late() -> Column:
 
 def _merge_closes(table: KeyedTable, ticks: DataFrame, closes: DataFrame, label: str) -> DataFrame:
     """Upsert those of a batch's ``closes`` that come from a later tick than the stored one, and return them."""
-    stored = table.read().where(within_range_of(with_trade_date(ticks), "trade_date"))
+    stored = table.read().where(on_days_of(with_trade_date(ticks), "trade_date"))
     return table.upsert(outranking(closes, stored, STOCK_DAY, rank=("quoted_at", "tick_id")).drop("stored"), label)
 
 
@@ -71,16 +74,32 @@ def live_signals(store: Warehouse) -> KeyedTable:
 def signal_writer(
     ticks: DataFrame, store: Warehouse, short: int = SHORT_WINDOW, long: int = LONG_WINDOW
 ) -> DataStreamWriter:
-    """Keep ``live_signals`` current: stocks with a changed close are re-examined, and only differences are written."""
+    """Keep ``live_signals`` current. Only the days from a changed close on are re-examined.
+
+    Every day's ``held`` side, the last that the averages took, is stored, so the strategy can resume at any day.
+    """
     check_windows(short, long)
     closes = store.keyed("state/signal_closes", STOCK_DAY, CLOSES)
-    signals = live_signals(store)
+    days = store.keyed("state/signal_days", STOCK_DAY, SIGNAL_DAYS)
+    is_past = F.col("trade_date") < F.col("first_day")
+    outcome = {
+        "action": action_over(by_date()),
+        "price": F.col("cents") / 100,
+        "held": F.last("side", ignorenulls=True).over(so_far(by_date())),
+    }
 
     def apply(batch, label):
-        touched = _merge_closes(closes, batch, daily_bars(batch), label).select("stock").distinct()
-        prices = closes_in_cents(closes.read().join(touched, "stock", "left_semi"))
-        holding = signals_only(with_actions(prices, short, long), *STOCK_DAY)
-        signals.upsert(reconcile(holding, signals.read().join(touched, "stock", "left_semi"), STOCK_DAY), label)
+        near = Neighbourhood(store, "signal", _merge_closes(closes, batch, daily_bars(batch), label), long, label)
+        prices = beside_stored(closes_in_cents(near.of(closes.read())), near.of(days.read()), STOCK_DAY)
+        changed = (
+            with_actions(prices, short, long)
+            .withColumn("side", F.when(is_past, F.col("stored.held")).otherwise(F.col("side")))
+            .withColumns(outcome)
+            .where(~is_past & (F.struct(*outcome) != F.struct(*(f"stored.{name}" for name in outcome))))
+            .select(*STOCK_DAY, *outcome, F.col("stored.action").isNotNull().alias("was_signal"))
+        )
+        signalled = days.upsert(changed, label).where(F.col("action").isNotNull() | F.col("was_signal"))
+        live_signals(store).upsert(signalled.withColumn(DELETED, F.col("action").isNull()), label)
 
     return for_each_batch(ticks, store, "signals", apply)
 
@@ -95,40 +114,30 @@ def stream_crossover_signals(
 
 
 def hourly_bars(store: Warehouse) -> KeyedTable:
-    return store.keyed("hourly_bars", ("stock", "hour_start"), HOURLY_BARS)
+    return store.keyed("hourly_bars", ("stock", "hour_start", "quoted_date"), HOURLY_BARS)
 
 
-def hourly_bar_writer(ticks: DataFrame, store: Warehouse, disorder: str = "1 hour") -> DataStreamWriter:
+def hourly_bar_writer(ticks: DataFrame, store: Warehouse) -> DataStreamWriter:
     """Keep ``hourly_bars`` current and append ticks published over an hour after their quote to ``late_ticks``.
 
-    The feed must come in order of publication, give or take ``disorder``. A redelivery repeats the
-    time of first publication, so ids need to be remembered only that long.
+    Every priced tick reaches one of the two exactly once, in whatever order and however often it is delivered.
     """
     bars = hourly_bars(store)
     late = store.table("late_ticks", INPUTS["price_ticks"])
-    # A watermark starts at the Unix epoch and would drop a tick stamped at or before it.
-    published = F.greatest(utc_instant("published_at"), F.timestamp_seconds(F.lit(1)))
-    timed = priced_ticks(ticks).withColumn("published", published).withWatermark("published", disorder)
-    first_deliveries = timed.dropDuplicates(["tick_id", "published"]).drop("published")
-
-    def add_to_bars(on_time, label):
-        fresh = on_time.withColumns({"hour_start": bar_start("quoted_at", 60), "ticks": F.lit(1), "fresh": F.lit(True)})
-        stored = bars.read().where(within_range_of(fresh, "hour_start")).withColumnRenamed("close_price", "price")
+    hour = {"hour_start": bar_start("quoted_at", 60), "quoted_date": F.col("quoted_at").cast("date")}
+
+    def apply(batch, label):
+        new = materialize(first_deliveries(store, "hourly_bar", priced_ticks(batch), label))
+        late.compact(order="published_at")
+        late.append(new.where(_is_late()), label)
+        fresh = new.where(~_is_late()).withColumns(hour | {"ticks": F.lit(1), "fresh": F.lit(True)})
+        stored = bars.read().where(on_days_of(fresh, "quoted_date")).withColumnRenamed("close_price", "price")
         merged = fresh.unionByName(stored, allowMissingColumns=True).groupBy(bars.keys).agg(
             closing_tick(), F.sum("ticks").alias("ticks"), F.bool_or("fresh").alias("changed")
         )
         bars.upsert(merged.where("changed").select(*bars.keys, "ticks", "closing.*"), label)
 
-    def apply(batch, label):
-        try:
-            # Counting reads every partition, which the deduplication needs in order to save its state.
-            if batch.persist().count():
-                late.append(batch.where(_is_late()), label)
-                add_to_bars(batch.where(~_is_late()), label)
-        finally:
-            batch.unpersist()
-
-    return for_each_batch(first_deliveries, store, "hourly_bars", apply)
+    return for_each_batch(ticks, store, "hourly_bars", apply)
 
 
 def stream_hourly_bars(
@@ -137,7 +146,7 @@ def stream_hourly_bars(
     """Hourly bars from the quote feed, without redeliveries and with late quotes set aside."""
     store = Warehouse(spark, out_dir)
     replay(store, data_dir, hourly_bar_writer, {"ticks": "price_ticks"}, deliveries)
-    return hourly_bars(store).read().drop("quoted_at", "tick_id")
+    return hourly_bars(store).read().select("stock", "hour_start", "close_price", "ticks")
 
 
 def feed_quality(store: Warehouse) -> KeyedTable:
@@ -145,17 +154,9 @@ def feed_quality(store: Warehouse) -> KeyedTable:
 
 
 def feed_quality_writer(ticks: DataFrame, store: Warehouse) -> DataStreamWriter:
-    """Keep ``feed_quality``, the daily counts of repeated, missing, zero and late quotes, current.
-
-    Exact counts have to remember every tick. They are kept as one bit each, in words of 64 neighbouring
-    ids: a redelivery sets a bit that is already set, and words combine before any shuffle.
-    """
+    """Keep ``feed_quality`` current, by adding each batch's deliveries and its new ticks to the daily counts."""
     counts = feed_quality(store)
-    words = store.keyed(
-        "state/tick_bits", ("published_date", "word_no"), f"published_date date, word_no bigint, {TICK_COUNTS}"
-    )
-    price = F.col("price")
-    bit = F.expr("shiftleft(1L, int(tick_id & 63))")
+    price, day = F.col("price"), F.col("published_at").cast("date").alias("published_date")
     kinds = {
         "ticks": F.lit(True),
         "missing_prices": price.isNull() | F.isnan(price),
@@ -164,20 +165,13 @@ def feed_quality_writer(ticks: DataFrame, store: Warehouse) -> DataStreamWriter:
     }
 
     def apply(batch, label):
-        fresh = batch.select(
-            F.col("published_at").cast("date").alias("published_date"),
-            F.shiftright("tick_id", 6).alias("word_no"),
-            F.lit(1).alias("deliveries"),
-            *(F.when(is_kind, bit).otherwise(0).alias(name) for name, is_kind in kinds.items()),
-        )
-        stored = words.read().where(within_range_of(fresh, "published_date"))
-        merged = fresh.unionByName(stored).groupBy(words.keys).agg(
-            F.sum("deliveries").alias("deliveries"), *(F.bit_or(name).alias(name) for name in kinds)
-        )
-        days = words.upsert(merged, label).groupBy("published_date").agg(
-            F.sum("deliveries").alias("deliveries"), *(F.sum(F.bit_count(name)).alias(name) for name in kinds)
-        )
-        counts.upsert(days, label)
+        delivered = batch.groupBy(day).agg(F.count("*").alias("deliveries"))
+        new = first_deliveries(store, "feed_quality", batch, label)
+        added = new.groupBy(day).agg(*(F.count_if(is_kind).alias(name) for name, is_kind in kinds.items()))
+        stored = counts.read().join(delivered, "published_date", "left_semi")
+        both = stored.unionByName(delivered.join(added, "published_date", "left").fillna(0))
+        totals = (F.sum(name).alias(name) for name in ("deliveries", *kinds))
+        counts.upsert(both.groupBy("published_date").agg(*totals), label)
 
     return for_each_batch(ticks, store, "feed_quality", apply)
 

@@ -25,6 +25,7 @@ COLUMNS = {
     "raw_prices": dict(trade_date=DATE, stock=TEXT, close_price=REAL),
     "price_revisions": dict(revision_id=LONG, fetched_at=TIME, trade_date=DATE, stock=TEXT, close_price=REAL),
     "csv_files": dict(file_id=LONG, folder=TEXT, file_name=TEXT, file_text=TEXT),
+    "backtest_files": dict(file_id=LONG, file_name=TEXT, file_text=TEXT),
     "forecast_log": dict(forecast_id=LONG, trade_date=DATE, stock=TEXT, forecast=REAL, model_type=TEXT, run_date=DATE),
     "backtest_points": dict(
         trade_date=DATE, stock=TEXT, model_type=TEXT, training_date=DATE, actual=REAL, forecast=REAL
@@ -192,6 +193,27 @@ def _files(chance):
     return [(file_id, *file) for file_id, file in enumerate(files, start=-3)]
 
 
+def _reports(chance):
+    """Deliberately damaged backtest reports."""
+    dates = ["2021-03-01"] * 12 + ["2020-02-29 00:00:00", " 2021-03-02 ", "2021-02-30", ""]
+    values = {
+        "date": dates,
+        "training_date": dates,
+        "stock": ["AAA.SA"] * 8 + [" aaa.sa", " "],
+        "model": ["XGBRegressor", "extratreesregressor", "Ridge", ""],
+        "class": ["Testing", "testing", ""],
+    }
+    numbers = ["1.5"] * 40 + ["", "NaN", "inf", "-INF", "+inf", "-2e3", "+.5", "1e999", "1,5", "n/a"]
+    full = "Date,Actual,Price,MAPE,MAE,WAPE,RMSE,Model,Stock,Training_Date,Class"
+    texts = [None, "", full]
+    shuffled, incomplete = "stock, price ,actual,training_date,date,price", "Date,Actual,Price,Stock"
+    for header in (full, f",{full.upper()}", shuffled, incomplete):
+        names = [name.strip().lower() for name in header.split(",")]
+        lines = [",".join(chance.choice(values.get(name, numbers)) for name in names) for _ in range(60)]
+        texts.append(chance.choice(("\n", "\r\n")).join([header, *lines, "", header, "2021-03-01,1"]))
+    return [(file_id, "report.csv", text) for file_id, text in enumerate(texts)]
+
+
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """A market with every kind of dirt that the tables allow: copies, ties, gaps, flat series and odd numbers."""
     chance = random.Random(seed)
@@ -308,4 +330,5 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "feedback_notes": [
             (dt.datetime(2021, 3, 14, 2, 30, 0, 7 * (at // 2)), text) for at, text in enumerate(FEEDBACK, start=1)
         ],
+        "backtest_files": _reports(chance),
     }

@@ -73,14 +73,8 @@ def test_weekend_adjusted_horizon():
 
 def test_times_in_the_gap_of_daylight_saving_time_stay_put(spark):
     time = F.lit("2021-03-14 02:37:12.000005").cast("timestamp_ntz")
-    row = spark.range(1).select(dates.bar_start(time, 15), dates.venue_time(time, F.lit(-180)), dates.utc_instant(time))
-    assert tuples(row) == [
-        (
-            dt.datetime(2021, 3, 14, 2, 30),
-            dt.datetime(2021, 3, 13, 23, 37, 12, 5),
-            dt.datetime(2021, 3, 14, 2, 37, 12, 5, tzinfo=dt.UTC),
-        )
-    ]
+    row = spark.range(1).select(dates.bar_start(time, 15), dates.venue_time(time, F.lit(-180)))
+    assert tuples(row) == [(dt.datetime(2021, 3, 14, 2, 30), dt.datetime(2021, 3, 13, 23, 37, 12, 5))]
 
 
 @pytest.mark.parametrize(

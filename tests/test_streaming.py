@@ -3,13 +3,16 @@
 import datetime as dt
 from functools import partial
 
+import pyarrow.dataset as ds
 import pytest
 
+from pricepanel.sources.tables import Table
 from pricepanel.sources.warehouse import Warehouse, read_input
 from pricepanel.streaming import closes, closes_sql, quotes, quotes_sql
 from pricepanel.streaming.feeds import read_feed
+from pricepanel.streaming.state import Neighbourhood
 from tests.comparing import assert_rows, run_sql, tuples
-from tests.market import NOON, awkward_tables, day, series, write_tables
+from tests.market import NOON, awkward_tables, day, series, walk, write_tables
 
 TABLES = awkward_tables(seed=7)
 
@@ -87,7 +90,7 @@ def test_hourly_bars_ignore_redeliveries_in_later_batches(awkward_market, store,
     with crash_while_writing("hourly_bars"):
         deliver(quotes.hourly_bar_writer, price_ticks=ticks[: 2 * third])
     deliver(quotes.hourly_bar_writer, price_ticks=ticks)
-    bars = quotes.hourly_bars(store).read().drop("quoted_at", "tick_id")
+    bars = quotes.hourly_bars(store).read().select("stock", "hour_start", "close_price", "ticks")
     assert_rows(bars, run_sql(awkward_market, quotes_sql.STREAM_HOURLY_BARS))
     late = "SELECT DISTINCT * FROM price_ticks WHERE isfinite(price) AND published_at > quoted_at + INTERVAL 1 HOUR"
     assert_rows(store.table("late_ticks").read(), run_sql(awkward_market, late))
@@ -132,3 +135,76 @@ def test_a_stopped_replay_resumes_with_the_unfinished_batch(spark, small_market,
     counts = quotes.stream_feed_quality(spark, small_market, store.folder, deliveries=4)
     assert_rows(counts, run_sql(small_market, quotes_sql.STREAM_FEED_QUALITY))
     assert len(quotes.feed_quality(store).commits()) == 4
+
+
+def test_a_second_replay_goes_on_with_the_rows_that_are_new(spark, make_market, awkward_market, store):
+    quotes.stream_feed_quality(spark, make_market(price_ticks=TABLES["price_ticks"][::2]), store.folder, deliveries=1)
+    for _ in range(2):
+        counts = quotes.stream_feed_quality(spark, awkward_market, store.folder, deliveries=1)
+        assert_rows(counts, run_sql(awkward_market, quotes_sql.STREAM_FEED_QUALITY))
+
+
+def test_an_on_time_tick_from_a_delayed_file_still_enters_its_bar(store, deliver):
+    for tick_id, time in enumerate((NOON, NOON.replace(day=20), NOON.replace(day=21), NOON.replace(minute=5))):
+        deliver(quotes.hourly_bar_writer, price_ticks=[(tick_id, "A", time, 0, float(tick_id), time)])
+    assert tuples(quotes.hourly_bars(store).read().orderBy("hour_start"))[0][:4] == ("A", NOON, 3.0, 2)
+
+
+def rows_last_written(store, *names):
+    paths = (store.table(name).commits()[-1].path.removeprefix("file:") for name in names)
+    return [ds.dataset(path).count_rows() for path in paths]
+
+
+@pytest.fixture
+def rows_nearby(monkeypatch):
+    """The number of stored rows that each look at a neighbourhood took in."""
+    sizes, select = [], Neighbourhood.of
+
+    def counted(near, days):
+        sizes.append(days.where(near._scanned).count())
+        return select(near, days)
+
+    monkeypatch.setattr(Neighbourhood, "of", counted)
+    return sizes
+
+
+def daily_ticks(count):
+    """One tick a day, with ids far enough apart for each to have a word of bits to itself."""
+    times = [(NOON.combine(date, NOON.time()), close) for date, _, close in series("A", walk(count, 1))]
+    return [(100 * at, "A", time, 0, close, time) for at, (time, close) in enumerate(times)]
+
+
+def test_a_small_batch_of_ticks_rewrites_only_its_own_words_and_days(store, deliver):
+    ticks = daily_ticks(500)
+    for delivery in (ticks[:-1], [ticks[0], ticks[-1]]):
+        deliver(quotes.feed_quality_writer, price_ticks=delivery)
+    assert rows_last_written(store, "state/feed_quality_ticks", "feed_quality") == [2, 2]
+    assert tuples(quotes.feed_quality(store).read().groupBy().sum("deliveries", "ticks")) == [(501, 500)]
+
+
+def test_new_closes_resume_the_signals_from_the_days_just_before(make_market, store, deliver, rows_nearby):
+    ticks = daily_ticks(500)
+    for delivery in (ticks[:-2], ticks[-2:]):
+        deliver(quotes.signal_writer, price_ticks=delivery)
+    assert rows_nearby[-2:] == [15 + 2, 15]
+    assert rows_last_written(store, "state/signal_closes", "state/signal_days") == [2, 2]
+    expected = run_sql(make_market(price_ticks=ticks), quotes_sql.STREAM_CROSSOVER_SIGNALS)
+    assert_rows(quotes.live_signals(store).read(), expected)
+
+
+def test_new_closes_need_only_the_three_before_them(store, deliver, rows_nearby):
+    rows = series("A", walk(500, 1))
+    for delivery in (rows[:-2], rows[-2:]):
+        deliver(closes.feature_writer, raw_prices=delivery)
+    assert rows_nearby[-1] == 3 + 2 and rows_last_written(store, "live_features") == [2]
+
+
+def test_scored_forecasts_are_evicted_and_small_writes_are_folded(store, deliver, monkeypatch):
+    monkeypatch.setattr(Table, "MIN_WRITES_TO_FOLD", 2)
+    for at in range(4):
+        forecast = (at, day(at + 1), "A", 2.0, "XGB", day(at))
+        deliver(closes.scoring_writer, forecast_log=[forecast], raw_prices=[(day(at), "A", 1.5)])
+    waiting, scored = closes.waiting_forecasts(store), closes.live_performance(store)
+    assert_rows(waiting.read().select("forecast_id"), [(3,)])
+    assert_rows(scored.read().select("forecast_id", "abs_error"), [(at, 0.5) for at in range(3)])
+    assert waiting.superseded_folders() and scored.superseded_folders()

@@ -42,7 +42,6 @@ def test_a_label_is_written_once(spark, pairs, out_dir):
     assert_rows(table.append(pairs((2, "b")), "run_1.a-b"), [(1, "a")])
     table.append(pairs((3, "c")), "run_2")
     assert_rows(table.read(), [(1, "a"), (3, "c")])
-    assert_rows(table.read(without="run_2"), [(1, "a")])
     with pytest.raises(ValueError, match="label"):
         table.append(pairs((4, "d")), "../elsewhere")
 
@@ -59,7 +58,7 @@ def test_a_crashed_write_is_invisible_and_can_be_repeated(spark, pairs, out_dir,
 
 @pytest.mark.parametrize("schema", [PAIRS, None])
 def test_upserts_and_deletions_act_like_a_dictionary_across_compactions(spark, out_dir, monkeypatch, schema):
-    monkeypatch.setattr(KeyedTable, "MIN_UPSERTS_TO_FOLD", 3)
+    monkeypatch.setattr(KeyedTable, "MIN_WRITES_TO_FOLD", 3)
     table, expected = KeyedTable(spark, out_dir, ["key"], schema), {}
     for turn in range(7):
         changes = [(key, None if key == turn else f"v{turn}", (key + turn) % 4 == 0) for key in range(turn % 3, 9, 2)]
