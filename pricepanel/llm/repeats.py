@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from pricepanel.llm.arrays import Ranges, merged, runs
-from pricepanel.llm.columns import batched, cells, unused_name, utf8
+from pricepanel.llm.columns import batched, cells, prefer_small_batches, unused_name, utf8
 
 DOCUMENT = ["doc_id", "variant"]
 STRETCH = [*DOCUMENT, "offset"]
-PROBES_PER_BATCH = 500_000
+PROBES_PER_BATCH = 200_000
 
 
 class Probes(NamedTuple):
@@ -29,6 +29,12 @@ class Probes(NamedTuple):
     ends: np.ndarray
 
 
+class _Probed(NamedTuple):
+    stretch: tuple[int, int, int]
+    circle: int | None
+    probes: Probes
+
+
 NO_PROBES = Probes(np.empty((0, 2), np.int64), np.empty(0, np.int64), np.empty(0, np.int64))
 
 
@@ -80,17 +86,22 @@ def repeated(stretches: DataFrame, probe: Callable[..., Probes], rule: Callable,
     probes themselves and pass on two witnesses for them, so a passage that fills a third of the corpus
     adds no more to the shuffle than it would to a partial aggregate, and nothing has to be joined back.
     Unless the answer is ``final``, half of each fingerprint is enough: a collision only keeps a candidate.
+
+    Adjacent stretches with the same ``circle``, if there is such a column and it is not null, are known to match
+    none but each other. They are judged in one batch, and nothing but their result is shuffled.
     """
+    prefer_small_batches()
     key = ["high", "low"] if final else ["high"]
-    inputs = [name for name in stretches.columns if name not in STRETCH]
+    circle = F.col("circle") if "circle" in stretches.columns else F.lit(None).cast("long")
+    inputs = stretches.drop(*STRETCH, "circle").columns
 
     def probe_and_combine(batches):
         rows = (row for batch in batches for row in zip(*map(cells, batch.columns)))
-        probed = ((row[: len(STRETCH)], probe(*row[len(STRETCH) :])) for row in rows)
+        probed = (_Probed((doc, variant, offset), own, probe(*rest)) for doc, variant, offset, own, *rest in rows)
         return (_combined(batch, rule, key) for batch in _full_batches(probed))
 
     schema = "doc_id long, variant int, offset int, start int, end int, settled boolean, "
-    probes = stretches.select(*STRETCH, *inputs).mapInArrow(
+    probes = stretches.select(*STRETCH, circle, *inputs).mapInArrow(
         probe_and_combine, schema + ", ".join(f"{half} long" for half in key)
     )
     doc, alike = F.col("doc_id"), Window.partitionBy(*key)
@@ -98,24 +109,24 @@ def repeated(stretches: DataFrame, probe: Callable[..., Probes], rule: Callable,
     return probes.withColumn("settled", F.col("settled") | verdict).where("settled").select(*STRETCH, "start", "end")
 
 
-def _full_batches(probed: Iterable[tuple[tuple, Probes]]) -> Iterator[list]:
+def _full_batches(probed: Iterable[_Probed]) -> Iterator[list[_Probed]]:
     batch, size = [], 0
-    for name, probes in probed:
-        if len(probes.keys):
-            batch.append((name, probes))
-            size += len(probes.keys)
-        if size >= PROBES_PER_BATCH:
+    for each in probed:
+        if size >= PROBES_PER_BATCH and (each.circle is None or each.circle != batch[-1].circle):
             yield batch
             batch, size = [], 0
+        if len(each.probes.keys):
+            batch.append(each)
+            size += len(each.probes.keys)
     if batch:
         yield batch
 
 
-def _combined(batch: list[tuple[tuple, Probes]], rule: Callable, key: list[str]) -> pa.RecordBatch:
+def _combined(batch: list[_Probed], rule: Callable, key: list[str]) -> pa.RecordBatch:
     """A batch's open probes and witnesses, followed by the merged ranges that it settles by itself."""
-    names = np.array([name for name, _ in batch], np.int64)
-    keys, starts, ends = map(np.concatenate, zip(*(probes for _, probes in batch)))
-    owners = np.repeat(np.arange(len(batch)), [len(probes.keys) for _, probes in batch])
+    names = np.array([each.stretch for each in batch], np.int64)
+    keys, starts, ends = map(np.concatenate, zip(*(each.probes for each in batch)))
+    owners = np.repeat(np.arange(len(batch)), [len(each.probes.keys) for each in batch])
 
     order = np.argsort(keys[:, 0])
     docs = names[owners[order], 0]
@@ -127,6 +138,7 @@ def _combined(batch: list[tuple[tuple, Probes]], rule: Callable, key: list[str])
     for extreme in (lowest, highest):
         rows = np.flatnonzero(docs == extreme)
         is_sent[rows[runs(group[rows])[0]]] = True
+    is_sent &= np.array([each.circle is None for each in batch])[owners[order]]
 
     sent, done = np.sort(order[is_sent]), order[settled]
     done_starts, done_ends = merged(owners[done] << 32 | starts[done], owners[done] << 32 | ends[done])

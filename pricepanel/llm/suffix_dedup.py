@@ -20,13 +20,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.llm import repeats
-from pricepanel.llm.arrays import GOLDEN, Ranges, between, eight_grams, members, merged, sliding_min
+from pricepanel.llm.arrays import GOLDEN, Ranges, between, eight_grams, members, sliding_min
 from pricepanel.llm.columns import batched, utf8, with_fields
-from pricepanel.llm.repeats import NO_PROBES, STRETCH, Probes, fingerprints, union_of
+from pricepanel.llm.repeats import DOCUMENT, STRETCH, Probes, fingerprints, union_of
 from pricepanel.llm.scratch import Scratch
 
 PAIR = ["rank", "next_rank"]
-POSITIONS = "array<struct<position: int, start: int, end: int, needed: int, rank: long, next_rank: long>>"
+POSITIONS = """array<struct<
+    position: int, start: int, end: int, led_start: int, led_end: int, rank: long, next_rank: long
+>>"""
+# The strings led by a phrase that occurs more often than this are compared across tasks rather than in one.
+LARGEST_CIRCLE = 4_000
 RESULT = "text binary, n_bytes long, n_removed long, removed_spans array<struct<start: int, end: int>>"
 
 
@@ -59,9 +63,10 @@ def _repeated_spans(docs: DataFrame, threshold: int) -> DataFrame:
     positions = batched(functools.partial(_positions, threshold=threshold), POSITIONS)
     phrases = scratch.store(stretches.select(*STRETCH, F.inline(positions("data"))))
     first_ranks = scratch.store(_reranked(phrases))
-    scratch.release(phrases)
-    shared = shared_prefixes(first_ranks.drop("needed"), threshold, scratch).unionByName(copies)
-    return shared.unionByName(_exact_edges(stretches, first_ranks, shared, threshold))
+    shared = shared_prefixes(first_ranks, threshold, scratch).unionByName(copies)
+    without_phrase = phrases.where(F.col("rank").isNull())
+    in_doubt = _sticking_out(first_ranks, shared).unionByName(without_phrase, allowMissingColumns=True)
+    return shared.unionByName(scratch.store(_repeated_strings(stretches, in_doubt, threshold)))
 
 
 def _unfinished_stretches(docs: DataFrame, threshold: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -94,7 +99,7 @@ def _reranked(pairs: DataFrame) -> DataFrame:
         .count()
         .where(F.col("count") > 1)
         .orderBy(PAIR)
-        .select(*PAIR, F.monotonically_increasing_id().alias("new_rank"))
+        .select(*PAIR, "count", F.monotonically_increasing_id().alias("new_rank"))
     )
     return pairs.join(ranks.hint("merge"), PAIR).drop(*PAIR).withColumnRenamed("new_rank", "rank")
 
@@ -106,7 +111,7 @@ def shared_prefixes(ranked: DataFrame, threshold: int, scratch: Scratch) -> Data
     """
     in_order = Window.partitionBy(*STRETCH).orderBy("position")
     past_threshold = F.col("end") - F.col("start") >= threshold
-    found, step = ranked.where(past_threshold), 1
+    levels, step = [ranked], 1
     while not ranked.where(~past_threshold).isEmpty():
         pairs = (
             ranked.withColumn("next", F.lead(F.struct("position", "end", "rank"), step).over(in_order))
@@ -114,30 +119,44 @@ def shared_prefixes(ranked: DataFrame, threshold: int, scratch: Scratch) -> Data
             .select(*STRETCH, "position", "start", "next.end", "rank", F.col("next.rank").alias("next_rank"))
         )
         ranked, step = scratch.store(_reranked(pairs)), 2 * step
-        found = found.unionByName(ranked.where(past_threshold))
-    return found.select(*STRETCH, "start", "end")
+        levels.append(ranked)
+    found = (level.where(past_threshold).select(*STRETCH, "start", "end") for level in levels)
+    return functools.reduce(DataFrame.union, found)
 
 
-def _exact_edges(stretches: DataFrame, first_ranks: DataFrame, shared: DataFrame, threshold: int) -> DataFrame:
-    """Repeated strings that the shared prefixes may not cover: at their edges, or where no whole phrase fits."""
-    leading = first_ranks.where(F.col("needed").isNotNull()).select(*STRETCH, "position", "start", "needed", "rank")
+def _sticking_out(first_ranks: DataFrame, shared: DataFrame) -> DataFrame:
+    """All phrases of each rank under which some string reaches beyond the shared prefixes."""
+    leading = first_ranks.where(F.col("led_start").isNotNull())
     before = Window.partitionBy(*STRETCH).orderBy("start").rangeBetween(Window.unboundedPreceding, -1)
     open_ranks = (
-        leading.unionByName(shared, allowMissingColumns=True)
+        leading.drop("end")
+        .unionByName(shared, allowMissingColumns=True)
         .withColumn("reach", F.coalesce(F.max("end").over(before), F.lit(0)))
-        .where(F.col("reach") < F.col("needed"))
+        .where(F.col("reach") < F.col("led_end"))
         .select("rank")
         .distinct()
     )
-    asked = (
-        leading.join(open_ranks.hint("shuffle_hash"), "rank", "left_semi")
-        .groupBy(STRETCH)
-        .agg(F.collect_list("position").alias("positions"))
+    return leading.join(open_ranks.hint("shuffle_hash"), "rank", "left_semi")
+
+
+def _repeated_strings(stretches: DataFrame, in_doubt: DataFrame, threshold: int) -> DataFrame:
+    """Compare the strings from ``led_start`` to ``led_end`` of each row one by one, and return the repeated ones."""
+    parts = F.collect_list(F.struct("led_start", "led_end", "rank", "count")).alias("parts")
+    salt = F.pmod(F.hash(*STRETCH), F.ceil(F.col("count") / LARGEST_CIRCLE))
+    zones = (
+        stretches.join(in_doubt.groupBy(STRETCH).agg(parts).hint("shuffle_hash"), STRETCH)
+        .select(*STRETCH, "data", F.inline("parts"))
+        .select(
+            *DOCUMENT,
+            (F.col("offset") + F.col("led_start")).alias("offset"),
+            F.substring("data", F.col("led_start") + 1, F.col("led_end") - F.col("led_start")).alias("data"),
+            F.when(F.col("count") <= LARGEST_CIRCLE, F.col("rank")).alias("circle"),
+            F.xxhash64("rank", F.coalesce(salt, F.hash(*STRETCH))).alias("group"),
+        )
     )
+    together = zones.repartition("group").sortWithinPartitions("group", "circle").drop("group")
     probe = functools.partial(_string_probes, threshold=threshold)
-    starts = repeats.repeated(
-        stretches.join(asked.hint("shuffle_hash"), STRETCH, "left"), probe, repeats.anywhere_else, final=True
-    )
+    starts = repeats.repeated(together, probe, repeats.anywhere_else, final=True)
     return starts.withColumn("end", F.col("end") + (threshold - 1))
 
 
@@ -172,29 +191,24 @@ def _candidates(data: bytes, first: np.ndarray, last: np.ndarray, threshold: int
     return [(low, data[low : high + threshold - 1]) for low, high in zip(lows.tolist(), highs.tolist())]
 
 
-def _led_strings(starts: np.ndarray, size: int, threshold: int) -> Ranges:
-    """For each phrase, where the strings start in which no earlier phrase does. The range may be empty."""
-    edges = np.minimum(np.append(0, starts + 1), size - threshold + 1)
-    return edges[:-1], edges[1:]
-
-
 def _positions(data: bytes, threshold: int) -> list[tuple]:
-    """A stretch's phrases, with the end of the last string that each leads and its fingerprint as a first pair."""
-    starts, ends = _phrases(data, threshold)
-    led = zip(*(edge.tolist() for edge in _led_strings(starts, len(data), threshold)))
-    needed = [high - 1 + threshold if low < high else None for low, high in led]
-    pairs = fingerprints(data, starts, ends).T.tolist()
-    return list(zip(range(len(starts)), starts.tolist(), ends.tolist(), needed, *pairs))
-
+    """A row per phrase, with its fingerprint as a first pair and the bytes of the strings whose first phrase it is.
 
-def _string_probes(data: bytes, positions: np.ndarray, threshold: int) -> Probes:
-    """Every string that one of the phrases at ``positions`` leads, and every string that holds no phrase."""
+    Further rows, with nothing but such a range of bytes, stand for the strings that hold no whole phrase.
+    """
     starts, ends = _phrases(data, threshold)
-    led, bare = _led_strings(starts, len(data), threshold), _starts_avoiding(starts, ends, len(data), threshold)
-    strings = members(*merged(np.append(led[0][positions], bare[0]), np.append(led[1][positions], bare[1])))
-    if not len(strings):
-        return NO_PROBES
-    return Probes(fingerprints(data, strings, strings + threshold), strings, strings + 1)
+    lows = np.maximum(np.append(0, starts + 1)[:-1], ends - threshold).tolist()
+    highs = np.minimum(starts + threshold, len(data)).tolist()
+    led = [(low, high) if high - low >= threshold else (None, None) for low, high in zip(lows, highs)]
+    phrases = zip(starts.tolist(), ends.tolist(), led, fingerprints(data, starts, ends).tolist())
+    rows = [(position, start, end, *own, *pair) for position, (start, end, own, pair) in enumerate(phrases)]
+    bare = zip(*(edge.tolist() for edge in _starts_avoiding(starts, ends, len(data), threshold)))
+    return rows + [(None, None, None, low, high + threshold - 1, None, None) for low, high in bare]
+
+
+def _string_probes(data: bytes, threshold: int) -> Probes:
+    starts = np.arange(len(data) - threshold + 1)
+    return Probes(fingerprints(data, starts, starts + threshold), starts, starts + 1)
 
 
 def _without_spans(data: bytes, ranges: np.ndarray, as_bytes: bool) -> tuple:
