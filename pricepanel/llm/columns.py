@@ -1,4 +1,4 @@
-"""Ways to add computed columns to a table whose other columns are unknown."""
+"""Ways to add columns to a table whose other columns are unknown."""
 
 import itertools
 from collections.abc import Callable, Iterator
@@ -58,3 +58,14 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     name = unused_name(rows, "record")
     rows = rows.withColumn(name, record)
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Hash-join rows to an aggregate with one row per ``key``, in such a way that a hot key is split between tasks.
+
+    Adaptive execution splits a join only if both sides come straight from a shuffle, which an aggregate that is
+    already placed by the key does not. Comparing the keys inside arrays makes Spark shuffle it once more.
+    """
+    other = unused_name(rows, key)
+    rekeyed = summary.withColumnRenamed(key, other).hint("shuffle_hash")
+    return rows.join(rekeyed, F.array(key) == F.array(other), how).drop(other)

@@ -7,6 +7,7 @@ entries are numbered in slices of turns, so a single agent session may be a larg
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricepanel.llm.columns import join_summary
 from pricepanel.llm.json_schema import violations
 from pricepanel.llm.scratch import Scratch
 
@@ -34,18 +35,14 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     scratch = Scratch(messages.sparkSession)
     entries = scratch.store(_entries(messages))
     said, calls, results = (entries.where(F.col("kind") == kind) for kind in ("message", "tool_call", "tool_result"))
-    first_calls, first_results = _first_places(calls, "first_call"), _first_places(results, "first_result")
-
-    def linked(rows: DataFrame) -> DataFrame:
-        return rows.join(first_calls, "link", "left").join(first_results, "link", "left")
-
-    lines = (
+    firsts = scratch.store(_first_places(entries))
+    calls = join_summary(_with_unmet_dependencies(calls, firsts), firsts, "link", "left")
+    lines = scratch.store(
         _line(said, F.col("place"), F.array(), content=F.col("text"), role=F.col("role"))
-        .unionByName(_call_lines(linked(_with_unmet_dependencies(calls, first_calls)), tools))
-        .unionByName(_result_lines(linked(results)))
+        .unionByName(_call_lines(calls, tools))
+        .unionByName(_result_lines(join_summary(results, firsts, "link")))
     )
-    lines = scratch.store(lines)
-    scratch.release(entries)
+    scratch.release(entries, firsts)
     return _numbered(lines).select("conv_id", "position", "kind", "call_id", "problems", "json")
 
 
@@ -99,17 +96,18 @@ def _entries(messages: DataFrame) -> DataFrame:
     )
 
 
-def _first_places(entries: DataFrame, name: str) -> DataFrame:
-    firsts = entries.where(F.col("call_id").isNotNull()).groupBy("link").agg(F.min("place").alias(name))
-    return firsts.hint("shuffle_hash")
+def _first_places(entries: DataFrame) -> DataFrame:
+    """For each identifier, the places of the first call and the first result that carry it."""
+    kinds = ("call", "result")
+    firsts = (F.min(F.when(F.col("kind") == f"tool_{kind}", F.col("place"))).alias(f"first_{kind}") for kind in kinds)
+    return entries.where(F.col("call_id").isNotNull()).groupBy("link").agg(*firsts)
 
 
-def _with_unmet_dependencies(calls: DataFrame, first_calls: DataFrame) -> DataFrame:
+def _with_unmet_dependencies(calls: DataFrame, firsts: DataFrame) -> DataFrame:
     calls = calls.withColumn("entry", F.struct("conv_id", "place"))
+    needs = calls.select("conv_id", "entry", "place", F.explode("call.depends_on").alias("needed"))
     unmet = (
-        calls.select("conv_id", "entry", "place", F.explode("call.depends_on").alias("needed"))
-        .withColumn("link", _link(F.col("needed")))
-        .join(first_calls, "link", "left")
+        join_summary(needs.withColumn("link", _link(F.col("needed"))), firsts, "link", "left")
         .where(F.col("first_call").isNull() | (F.col("first_call") >= F.col("place")))
         .select("entry", F.lit(True).alias("unmet"))
         .distinct()
