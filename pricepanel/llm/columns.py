@@ -61,7 +61,7 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Hash-join rows to an aggregate with one row per ``key``, in such a way that a hot key is split between tasks.
+    """Hash-join rows to an aggregate with a row or a few per ``key``, so that a hot key is split between tasks.
 
     Adaptive execution splits a join only if both sides come straight from a shuffle, which an aggregate that is
     already placed by the key does not. Comparing the keys inside arrays makes Spark shuffle it once more.

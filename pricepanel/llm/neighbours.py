@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.llm.arrays import GOLDEN, place_in_run, runs
-from pricepanel.llm.columns import batched
+from pricepanel.llm.columns import batched, join_summary
 from pricepanel.llm.scratch import Scratch
 
 NODES_PER_BLOCK = 128
@@ -102,7 +102,7 @@ def search(index: GraphIndex, queries: DataFrame, k: int, beam: int = 200, block
     )
     # Copies of a vector tie, so only its smallest ids can be among the nearest, one of which may be the query's.
     copies = _first(index.members.distinct(), k + 1, "digest", F.asc("vec_id")).drop("rank")
-    pairs = found.join(copies, "digest").where(F.col("vec_id") != F.col("query_id"))
+    pairs = join_summary(found, copies, "digest").where(F.col("vec_id") != F.col("query_id"))
     scores = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return _first(scores, k, "query_id", F.desc("score"), F.asc("vec_id")).select("query_id", "rank", "vec_id", "score")
 
