@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from pricepanel.llm.arrays import Ranges, merged, runs
-from pricepanel.llm.columns import batched, cells, prefer_small_batches, unused_name, utf8
+from pricepanel.llm.columns import batched, cells, join_summary, prefer_small_batches, unused_name, utf8
 
 DOCUMENT = ["doc_id", "variant"]
 STRETCH = [*DOCUMENT, "offset"]
@@ -169,7 +169,7 @@ def narrowed(stretches: DataFrame, ranges: DataFrame, cut: Callable, how: str =
 def with_copy_summary(stretches: DataFrame, *aggregates: Column) -> DataFrame:
     """Add aggregates over all stretches with the same bytes. They combine before the shuffle, unlike a window."""
     hashed = stretches.withColumn("digest", F.struct(F.xxhash64("data"), F.xxhash64(F.lit(1), "data")))
-    return hashed.join(hashed.groupBy("digest").agg(*aggregates).hint("shuffle_hash"), "digest").drop("digest")
+    return join_summary(hashed, hashed.groupBy("digest").agg(*aggregates), "digest").drop("digest")
 
 
 def beside_documents(docs: DataFrame, spans: DataFrame) -> tuple[DataFrame, str]:

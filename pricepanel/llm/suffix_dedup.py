@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm import repeats
 from pricepanel.llm.arrays import GOLDEN, Ranges, between, eight_grams, members, sliding_min
-from pricepanel.llm.columns import batched, utf8, with_fields
+from pricepanel.llm.columns import batched, join_summary, utf8, with_fields
 from pricepanel.llm.repeats import DOCUMENT, STRETCH, Probes, fingerprints, union_of
 from pricepanel.llm.scratch import Scratch
 
@@ -136,7 +136,7 @@ def _sticking_out(first_ranks: DataFrame, shared: DataFrame) -> DataFrame:
         .select("rank")
         .distinct()
     )
-    return leading.join(open_ranks.hint("shuffle_hash"), "rank", "left_semi")
+    return join_summary(leading, open_ranks, "rank", "left_semi")
 
 
 def _repeated_strings(stretches: DataFrame, in_doubt: DataFrame, threshold: int) -> DataFrame:
