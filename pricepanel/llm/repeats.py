@@ -87,8 +87,9 @@ def repeated(stretches: DataFrame, probe: Callable[..., Probes], rule: Callable,
     adds no more to the shuffle than it would to a partial aggregate, and nothing has to be joined back.
     Unless the answer is ``final``, half of each fingerprint is enough: a collision only keeps a candidate.
 
-    Adjacent stretches with the same ``circle``, if there is such a column and it is not null, are known to match
-    none but each other. They are judged in one batch, and nothing but their result is shuffled.
+    What a task sends depends on its batches, so a partition's stretches must come in the same order if it is
+    computed again. Adjacent stretches with the same ``circle``, if there is such a column and it is not null,
+    are known to match none but each other. They are judged in one batch, and only their result is shuffled.
     """
     prefer_small_batches()
     key = ["high", "low"] if final else ["high"]

@@ -31,6 +31,7 @@ POSITIONS = """array<struct<
 >>"""
 # The strings led by a phrase that occurs more often than this are compared across tasks rather than in one.
 LARGEST_CIRCLE = 4_000
+STRINGS_PER_ROW = 50_000
 RESULT = "text binary, n_bytes long, n_removed long, removed_spans array<struct<start: int, end: int>>"
 
 
@@ -151,10 +152,10 @@ def _repeated_strings(stretches: DataFrame, in_doubt: DataFrame, threshold: int)
             (F.col("offset") + F.col("led_start")).alias("offset"),
             F.substring("data", F.col("led_start") + 1, F.col("led_end") - F.col("led_start")).alias("data"),
             F.when(F.col("count") <= LARGEST_CIRCLE, F.col("rank")).alias("circle"),
-            F.xxhash64("rank", F.coalesce(salt, F.hash(*STRETCH))).alias("group"),
+            F.xxhash64("rank", F.coalesce(salt, F.hash(*STRETCH, "led_start"))).alias("group"),
         )
     )
-    together = zones.repartition("group").sortWithinPartitions("group", "circle").drop("group")
+    together = zones.repartition("group").sortWithinPartitions("group", "circle", *STRETCH).drop("group")
     probe = functools.partial(_string_probes, threshold=threshold)
     starts = repeats.repeated(together, probe, repeats.anywhere_else, final=True)
     return starts.withColumn("end", F.col("end") + (threshold - 1))
@@ -203,7 +204,8 @@ def _positions(data: bytes, threshold: int) -> list[tuple]:
     phrases = zip(starts.tolist(), ends.tolist(), led, fingerprints(data, starts, ends).tolist())
     rows = [(position, start, end, *own, *pair) for position, (start, end, own, pair) in enumerate(phrases)]
     bare = zip(*(edge.tolist() for edge in _starts_avoiding(starts, ends, len(data), threshold)))
-    return rows + [(None, None, None, low, high + threshold - 1, None, None) for low, high in bare]
+    parts = ((at, min(at + STRINGS_PER_ROW, high)) for low, high in bare for at in range(low, high, STRINGS_PER_ROW))
+    return rows + [(None, None, None, low, high + threshold - 1, None, None) for low, high in parts]
 
 
 def _string_probes(data: bytes, threshold: int) -> Probes:

@@ -43,6 +43,7 @@ def test_doubling_stops_once_no_candidate_is_left(spark, monkeypatch):
 def test_bytes_of_repeated_strings_are_cut(spark, monkeypatch, threshold, circle, batch):
     monkeypatch.setattr(repeats, "PROBES_PER_BATCH", batch)
     monkeypatch.setattr(suffix_dedup, "LARGEST_CIRCLE", circle)
+    monkeypatch.setattr(suffix_dedup, "STRINGS_PER_ROW", batch)
     core = prose(200, "core").encode("ascii", "ignore").decode()
     exact, short = core[:threshold], core[threshold : 2 * threshold - 1]
     on_the_edge = [(700, f"<{exact}>"), (701, f"[{exact}]"), (702, f"<{short}>"), (703, f"[{short}]")]
