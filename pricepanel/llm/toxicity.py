@@ -153,12 +153,13 @@ def _second_person(words: list[bytes], pronouns: set[bytes], abuse: set[bytes])
 
 
 def _terms(data: bytes) -> list[list[bytes]]:
+    """A text's distinct words, and the stem of each, so that a stem counts once for every form it takes."""
     words = set(_words(data)[0])
-    return [list(words), list({word[:STEM_BYTES] for word in words if len(word) >= STEM_BYTES})]
+    return [list(words), [word[:STEM_BYTES] for word in words if len(word) >= STEM_BYTES]]
 
 
 def _weight(toxic: Column, total: Column) -> Column:
-    """A cautious share of toxic documents among those with a term: the lower end of its 95% Wilson interval."""
+    """A cautious share of a term's uses that are in toxic texts: the lower end of its 95% Wilson interval."""
     z = 1.96
     spread = z * F.sqrt(F.try_divide(toxic * (total - toxic), total) + z * z / 4)
     return F.coalesce((toxic + z * z / 2 - spread) / (total + z * z), F.lit(0.0))
