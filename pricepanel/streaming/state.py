@@ -53,11 +53,11 @@ class Neighbourhood:
         )
         self._stocks = table.upsert(stocks, label).drop("dates")
         earliest, unbounded = self._stocks.agg(F.min("read_from"), F.bool_or(F.isnull("read_from"))).first()
-        self._scanned = F.lit(True) if unbounded else F.col("trade_date") >= F.lit(earliest)
+        self.scanned = F.lit(True) if unbounded else F.col("trade_date") >= F.lit(earliest)
 
     def of(self, days: DataFrame) -> DataFrame:
         """Those of a daily table's rows that lie in it, each with its stock's ``first_day`` among the arrivals."""
-        near = days.where(self._scanned).join(self._stocks, "stock")
+        near = days.where(self.scanned).join(self._stocks, "stock")
         return near.where(F.col("trade_date") >= F.coalesce("read_from", "trade_date")).drop("read_from")
 
 

@@ -161,7 +161,7 @@ def rows_nearby(monkeypatch):
     sizes, select = [], Neighbourhood.of
 
     def counted(near, days):
-        sizes.append(days.where(near._scanned).count())
+        sizes.append(days.where(near.scanned).count())
         return select(near, days)
 
     monkeypatch.setattr(Neighbourhood, "of", counted)
