@@ -107,22 +107,24 @@ def fit_quality(
         scratch.release(described)
         return QualityModel(-math.inf if good_share == 0.0 else math.inf, {})
 
-    def with_features(values: list[Column]) -> DataFrame:
-        return in_few_tasks(described, size).select("label", array_to_vector(F.array(*values)).alias("features"))
-
-    statistics = F.col("statistics")
+    vectors = array_to_vector(F.array(*(F.col("statistics")[name] for name in Statistics._fields)))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=3, seed=0)
-    rules = tree_paths(forest.fit(with_features([statistics[name] for name in Statistics._fields])).toDebugString)
-    model = QualityModel(math.log(good_share / (1 - good_share)), {})
-    if rules:
-        regression = LogisticRegression(elasticNetParam=1.0, regParam=lasso, maxIter=60, tol=1e-5)
-        fit = regression.fit(with_features([_holds(rule, statistics).cast("double") for rule in rules]))
-        weights = fit.coefficients.toArray().tolist()
-        model = QualityModel(fit.intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
+    rules = tree_paths(forest.fit(in_few_tasks(described, size).withColumn("features", vectors)).toDebugString)
+    model = _weighted(rules, described, lasso) if rules else QualityModel(math.log(good_share / (1 - good_share)), {})
     scratch.release(described)
     return model
 
 
+def _weighted(rules: list[Rule], described: DataFrame, lasso: float) -> QualityModel:
+    """Texts that meet the same rules are alike to the regression, so its many steps need only one small task each."""
+    met = F.array(*(_holds(rule, F.col("statistics")) for rule in rules)).alias("met")
+    patterns = described.select("label", met).groupBy("label", "met").count().coalesce(1).sortWithinPartitions("met")
+    regression = LogisticRegression(weightCol="count", elasticNetParam=1.0, regParam=lasso, maxIter=60, tol=1e-5)
+    fit = regression.fit(patterns.withColumn("features", array_to_vector(F.col("met").cast("array<double>"))))
+    weights = fit.coefficients.toArray().tolist()
+    return QualityModel(fit.intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
+
+
 def tree_paths(description: str) -> list[Rule]:
     """The distinct paths to the nodes of trees as MLlib prints them, with one space of indentation per level."""
     rules, path = set(), []
