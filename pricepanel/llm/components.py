@@ -3,40 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.llm.columns import join_summary
 from pricepanel.llm.scratch import Scratch
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch, like: DataFrame | None = None) -> DataFrame:
     """(node, component) for every linked node but the smallest of its component, which names it.
 
     ``links`` has two columns of node ids. Large-star and small-star steps alternate until only stars are left
     (Kiveris et al., "Connected components in MapReduce and beyond", 2014), so a long chain needs a number of
     steps that grows with its logarithm. Neighbours are reduced to their minimum before each shuffle and never
-    gathered, and the joins are of the kind that adaptive execution splits when one node has most of the links.
+    gathered, so one node may have most of the links. ``like`` sizes the files of each step, as in ``Scratch.store``.
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("other"))
-    edges = scratch.store(edges.where(F.col("node") != F.col("other")).distinct())
+    edges = scratch.store(edges.where(F.col("node") != F.col("other")).distinct(), like)
     while not _only_stars(edges):
-        edges, before = scratch.store(_small_star(_large_star(edges))), edges
+        edges, before = scratch.store(_small_star(_large_star(edges)), like), edges
         scratch.release(before)
     return edges.withColumnRenamed("other", "component")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("other").alias("lowest")).hint("merge")
+    return edges.groupBy("node").agg(F.min("other").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to its smallest one instead. Edges always point downwards."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "other")
-    return edges.join(lowest, "other", "left").select("node", F.coalesce("lowest", "other").alias("other"))
+    return join_summary(edges, lowest, "other", "left").select("node", F.coalesce("lowest", "other").alias("other"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-    return edges.join(_lowest_neighbours(edges), "node").select(moved, "lowest").toDF("node", "other").distinct()
+    relinked = join_summary(edges, _lowest_neighbours(edges), "node").select(moved, "lowest")
+    return relinked.toDF("node", "other").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

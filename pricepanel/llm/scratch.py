@@ -24,7 +24,14 @@ class Scratch:
         self._numbers = itertools.count()
         self._paths: dict[DataFrame, str] = {}
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Write and reread ``rows``.
+
+        Shuffles are sized for the texts, so a narrow table would end up in as many tiny files. Naming a stored
+        table of about its size as ``like`` deals it evenly into as many files as that one has.
+        """
+        if like is not None:
+            rows = rows.repartition(len(like.inputFiles()))
         path = f"{self._folder}/{next(self._numbers)}"
         with self._discarding_shuffles():
             rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)

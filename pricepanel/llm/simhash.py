@@ -59,10 +59,10 @@ def simhash_groups(
     scratch = Scratch(docs.sparkSession)
     fingerprint = batched(functools.partial(simhash, shingle_words=shingle_words), "long")
     prints = scratch.store(docs.select(F.col("doc_id").cast("long"), fingerprint(utf8("text")).alias("fingerprint")))
-    firsts = scratch.store(prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    firsts = scratch.store(prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")), like=prints)
     same = prints.dropna().join(firsts.hint("merge"), "fingerprint").select("doc_id", "node")
     links = spanning_links(firsts, max_distance, task_fingerprints, scratch).union(same)
-    components = connected_components(links, scratch).withColumnRenamed("node", "doc_id")
+    components = connected_components(links, scratch, like=prints).withColumnRenamed("node", "doc_id")
     return prints.join(components.hint("merge"), "doc_id", "left").select(
         "doc_id", "fingerprint", F.coalesce("component", "doc_id").alias("component_id")
     )
@@ -88,16 +88,16 @@ def spanning_links(prints: DataFrame, max_distance: int, task_fingerprints: int,
     while True:
         on_left, on_right = (F.bool_or(_path(depth) == F.col(side)) for side in ("left", "right"))
         sizes = rows.groupBy(NODE_PAIR).agg(F.count("*").alias("size"), (on_left & on_right).alias("occupied"))
-        sizes = scratch.store(sizes.where(F.col("occupied") & (F.col("size") > 1)))
-        heavy = F.col("size") > max(task_fingerprints, 2)
-        light = rows.join(sizes.where(~heavy).hint("merge"), NODE_PAIR, "left_semi")
+        large = scratch.store(sizes.where(F.col("size") > max(task_fingerprints, 2)))
+        small = rows.join(large, NODE_PAIR, "left_anti")
+        # Spark would skip a repartition by the keys of the join, and might then split a pair along with the join.
+        in_order = small.repartition(F.xxhash64(*NODE_PAIR)).sortWithinPartitions(*NODE_PAIR, "key")
         walk = functools.partial(_walk_partition, depth=depth, budget=max_distance)
-        in_order = light.repartition(*NODE_PAIR).sortWithinPartitions(*NODE_PAIR, "key")
         links.append(in_order.mapInArrow(walk, "node long, other long"))
-        if sizes.where(heavy).isEmpty():
+        if large.where("occupied").isEmpty():
             return functools.reduce(DataFrame.union, links)
         levels = min(LEVELS_PER_SPLIT, BITS - depth)
-        rows = rows.join(sizes.where(heavy).hint("merge"), NODE_PAIR, "left_semi")
+        rows = rows.join(large.where("occupied"), NODE_PAIR, "left_semi")
         rows = scratch.store(_descended(rows, depth, levels, max_distance))
         depth += levels
 
@@ -141,6 +141,7 @@ def _forest(rows: pa.RecordBatch, depth: int, budget: int) -> pa.RecordBatch:
     middles = starts + lefts[ends] - lefts[starts]
     errors = np.bitwise_count(left[starts] ^ right[starts])
     pairs = np.stack([starts, middles, np.where(errors, middles, starts), ends, errors])
+    pairs = pairs[:, (pairs[0] < pairs[1]) & (pairs[2] < pairs[3])]
     roots = np.arange(len(keys))
     for ones, others in _matches(keys, pairs, depth, budget):
         while (apart := roots[ones] != roots[others]).any():

@@ -63,11 +63,11 @@ def _repeated_spans(docs: DataFrame, threshold: int) -> DataFrame:
     stretches, copies = _unfinished_stretches(docs, threshold, scratch)
     positions = batched(functools.partial(_positions, threshold=threshold), POSITIONS)
     phrases = scratch.store(stretches.select(*STRETCH, F.inline(positions("data"))))
-    first_ranks = scratch.store(_reranked(phrases))
+    first_ranks = scratch.store(_reranked(phrases), like=phrases)
     shared = shared_prefixes(first_ranks, threshold, scratch).unionByName(copies)
     without_phrase = phrases.where(F.col("rank").isNull())
     in_doubt = _sticking_out(first_ranks, shared).unionByName(without_phrase, allowMissingColumns=True)
-    return shared.unionByName(scratch.store(_repeated_strings(stretches, in_doubt, threshold)))
+    return shared.unionByName(scratch.store(_repeated_strings(stretches, in_doubt, threshold), like=phrases))
 
 
 def _unfinished_stretches(docs: DataFrame, threshold: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -108,7 +108,7 @@ def _reranked(pairs: DataFrame) -> DataFrame:
 def shared_prefixes(ranked: DataFrame, threshold: int, scratch: Scratch) -> DataFrame:
     """Byte ranges, ``threshold`` or longer, that a suffix is found to share with another by prefix doubling.
 
-    ``ranked`` has a row for each repeated phrase: its stretch, ``position``, ``start``, ``end`` and ``rank``.
+    ``ranked`` is a stored table of repeated phrases: their stretch, ``position``, ``start``, ``end`` and ``rank``.
     """
     in_order = Window.partitionBy(*STRETCH).orderBy("position")
     past_threshold = F.col("end") - F.col("start") >= threshold
@@ -119,7 +119,7 @@ def shared_prefixes(ranked: DataFrame, threshold: int, scratch: Scratch) -> Data
             .where(F.col("next.position") == F.col("position") + step)
             .select(*STRETCH, "position", "start", "next.end", "rank", F.col("next.rank").alias("next_rank"))
         )
-        ranked, step = scratch.store(_reranked(pairs)), 2 * step
+        ranked, step = scratch.store(_reranked(pairs), like=ranked), 2 * step
         levels.append(ranked)
     found = (level.where(past_threshold).select(*STRETCH, "start", "end") for level in levels)
     return functools.reduce(DataFrame.union, found)

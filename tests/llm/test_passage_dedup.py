@@ -66,7 +66,8 @@ def test_prefix_doubling_finds_the_runs_of_ranks_that_two_suffixes_share(spark):
     ranks = {1: [5, 6, 7, 8, 9], 2: [6, 7, 8, 9, 5], 3: [5, 6, 7, 9]}
     rows = [(doc, 0, 0, at, 10 * at, 10 * at + 10, rank) for doc, own in ranks.items() for at, rank in enumerate(own)]
     schema = "doc_id long, variant int, offset int, position int, start int, end int, rank long"
-    shared = shared_prefixes(spark.createDataFrame(rows, schema), 40, Scratch(spark))
+    scratch = Scratch(spark)
+    shared = shared_prefixes(scratch.store(spark.createDataFrame(rows, schema)), 40, scratch)
     assert_rows(shared.select("doc_id", "start", "end"), [(1, 10, 50), (2, 0, 40)])
 
 
