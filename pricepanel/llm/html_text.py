@@ -7,7 +7,7 @@ and a threshold selects the paths. A page needs no other page, so there is no sh
 """
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -28,6 +28,8 @@ COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply
 # How strongly markup claims to hold the article, and what a path counts for outside the strongest claim.
 CLAIMS = {"main": 1, "article": 2}
 UNCLAIMED_WEIGHT = 0.02
+# What a path counts for outside the smallest element that holds the title and further text.
+UNTITLED_WEIGHT = 0.25
 # What is left of a score that passes through a layout element to a neighbouring path.
 DECAY = 0.3
 
@@ -39,19 +41,25 @@ class _Path:
     claim: int = 0
     furniture: bool = False
     has_children: bool = False
+    holders: set[Element | None] = field(default_factory=set)
     blocks: int = 0
     chars: int = 0
     linked_chars: int = 0
     marks: int = 0
 
     def fused_ratios(self) -> float:
-        """The geometric mean of unlinked text and of punctuation, each in total and per block."""
-        return ((self.chars - self.linked_chars) * (self.marks + 1) / max(self.blocks, 1)) ** 0.5
+        """The geometric mean of unlinked text and of punctuation, each in total and per block.
 
-    def permeability(self) -> float:
+        It is damped where the blocks are scattered over many holders, as those of comments and teasers are.
+        """
+        spread = max(self.blocks * len(self.holders) ** 0.5, 1)
+        return ((self.chars - self.linked_chars) * (self.marks + 1) / spread) ** 0.5
+
+    def permeability(self, upwards: bool) -> float:
         """The share of a score that crosses between this path and its parent."""
         is_layout = self.has_children if self.tag == "td" else self.tag not in TEXT_MARKUP | {"section"}
-        return DECAY if is_layout and self.parent.claim < CLAIMS["article"] else 1.0
+        acts_as_paragraphs = upwards and not self.has_children and self.blocks > len(self.holders)
+        return DECAY if is_layout and not acts_as_paragraphs and self.parent.claim < CLAIMS["article"] else 1.0
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -98,6 +106,7 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _P
         path_of[element], parent.has_children = steps[step], True
     for block in blocks:
         path = path_of[block.element]
+        path.holders.add(block.element.parent)
         path.blocks += 1
         path.chars += len(block.text)
         path.linked_chars += block.linked_chars
@@ -126,18 +135,40 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> dict[Element, fr
     return found
 
 
+def _under_title(paths: list[_Path]) -> set[_Path]:
+    """The paths within the lowest ones that have an h1 and more other unlinked text than it has."""
+    title, prose = Counter(), Counter()
+    for path in paths:
+        if not path.furniture:
+            (title if path.tag == "h1" else prose)[path] = path.chars - path.linked_chars
+    titled = set()
+    for path in reversed(paths):
+        if 0 < title[path] < prose[path]:
+            titled.add(path)
+        else:
+            title[path.parent] += title[path]
+        prose[path.parent] += prose[path]
+    for path in paths:
+        if path.parent in titled:
+            titled.add(path)
+    return titled
+
+
 def _smoothed_scores(paths: list[_Path]) -> dict[_Path, float]:
     """Each path's share of the best score, or the best share that reaches it through the tree. Parents come first."""
     claim = max((path.claim for path in paths if path.chars > path.linked_chars and not path.furniture), default=0)
+    titled = _under_title(paths)
     scores = {
-        path: 0.0 if path.furniture else path.fused_ratios() * (1 if path.claim >= claim else UNCLAIMED_WEIGHT)
+        path: (0.0 if path.furniture else path.fused_ratios())
+        * (1 if path.claim >= claim else UNCLAIMED_WEIGHT)
+        * (1 if path in titled else UNTITLED_WEIGHT)
         for path in paths
     }
     best = max(scores.values()) or 1.0
     for path in reversed(paths[1:]):
-        scores[path.parent] = max(scores[path.parent], scores[path] * path.permeability())
+        scores[path.parent] = max(scores[path.parent], scores[path] * path.permeability(upwards=True))
     for path in paths[1:]:
-        scores[path] = max(scores[path], scores[path.parent] * path.permeability())
+        scores[path] = max(scores[path], scores[path.parent] * path.permeability(upwards=False))
     # A list of links is navigation, even in the middle of an article; a linked heading is still its heading.
     linked = {path: 0 if path.tag in HEADINGS else path.linked_chars / max(path.chars, 1) for path in paths}
     return {path: scores[path] * (1 - linked[path] ** 3) / best for path in paths}

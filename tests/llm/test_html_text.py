@@ -1,5 +1,7 @@
 """Main-text extraction on made-up pages, with and without telling markup."""
 
+import random
+
 import pytest
 
 from pricepanel.llm.html_text import extract_main_text, main_text
@@ -51,6 +53,28 @@ def test_text_is_decoded_and_spaced(page, text):
     assert main_text(page) == text
 
 
+def test_ratios_alone_find_the_article_among_nameless_boxes_of_prose():
+    def page_and_text(seed):
+        chance = random.Random(seed)
+
+        def text(fewest, most):
+            return prose(chance.randint(fewest, most), chance.random())
+
+        def box(content):
+            return f'<div class="{"".join(chance.choices("qxzjk", k=6))}">{content}</div>'
+
+        tag = chance.choice(["p", "div"])
+        story = [("h1", text(3, 8)), *((tag, text(20, 90)) for _ in range(chance.randint(2, 8))), (tag, text(1, 3))]
+        story.insert(2, (chance.choice(["h2", "blockquote", "pre"]), text(2, 12)))
+        comments = "".join(f"<div><b>{text(1, 1)}</b><p>{text(5, 50)}</p></div>" for _ in range(chance.randrange(12)))
+        article = box("".join(f"<{name}>{content}</{name}>" for name, content in story))
+        middle = box(article + box(f"<h3>{text(1, 2)}</h3>{comments}")) + box(f"<p>{text(10, 50)}<ul>{LINKS}</ul>")
+        page = box(f"<ul>{LINKS}</ul>") + box(text(10, 30)) + box(middle) + box(f"<p>{text(5, 25)}")
+        return page, "\n".join(content for _, content in story)
+
+    assert sum(main_text(page) == text for page, text in map(page_and_text, range(300))) >= 297
+
+
 def test_odd_rows_each_get_a_text(spark):
     pages = [(1, None), (2, ""), (None, STORY), (3, STORY), (3, STORY), (4, "<div>" * 20_000 + "deep")]
     pages.append((5, f"<p>{FIRST}" * 2_000))
