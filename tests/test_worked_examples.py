@@ -3,6 +3,7 @@
 import math
 
 from pricepanel.plans import exploration, governance, ingestion, monitoring, trading
+from pricepanel.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
 from tests.market import LAST_DAY, NOON, day, series, walk, weekdays
 
@@ -191,3 +192,12 @@ def test_old_and_current_forecast_files_come_out_alike(spark, make_market):
             (2, 3, LAST_DAY, "B", 2.5, None, None, None, "ET", day(-1)),
         ],
     )
+
+
+def test_a_stock_with_history_is_either_scored_or_reported(spark, make_market, out_dir):
+    prices = series("A", [10.0] * 4) + series("NEVER", [10.0] * 4)
+    data_dir = make_market(raw_prices=prices, forecast_log=[(1, LAST_DAY, "A", 11.0, "XGB", day(-1))])
+    scores = monitoring.daily_forecast_evaluation(spark, data_dir, out_dir, model_type="xgb")
+    assert_rows(scores.select("stock", "mae", "mape"), [("A", 1.0, 0.1)])
+    unscored = Warehouse(spark, out_dir).table("unscored_forecasts").read()
+    assert_rows(unscored, [("NEVER", "XGB", day(-1), LAST_DAY, "not_in_run")])
