@@ -1,7 +1,7 @@
 """Chat logs with tool use as ordered, validated transcripts in canonical JSON, with Spark's own functions only.
 
 No step gathers a conversation into one row or one task: calls meet their results by identifier, and
-entries are numbered in slices of turns, so a single agent session may be a large part of the table.
+entries are numbered in slices, so a single agent session, or a single turn, may be a large part of the table.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +13,7 @@ from pricepanel.llm.scratch import Scratch
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 TURNS_PER_SLICE = 256
+LINES_PER_SLICE = 10_000
 
 
 def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -37,13 +38,15 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     said, calls, results = (entries.where(F.col("kind") == kind) for kind in ("message", "tool_call", "tool_result"))
     firsts = scratch.store(_first_places(entries))
     calls = join_summary(_with_unmet_dependencies(calls, firsts), firsts, "link", "left")
+    # Once stored, the schemas have a known size: Spark broadcasts few, and otherwise splits a popular tool's calls.
+    schemas = scratch.store(tools.groupBy(F.col("name").alias("tool")).agg(F.max("parameters").alias("parameters")))
     lines = scratch.store(
         _line(said, F.col("place"), F.array(), content=F.col("text"), role=F.col("role"))
-        .unionByName(_call_lines(calls, tools))
+        .unionByName(_call_lines(calls, schemas))
         .unionByName(_result_lines(join_summary(results, firsts, "link")))
     )
-    scratch.release(entries, firsts)
-    return _numbered(lines).select("conv_id", "position", "kind", "call_id", "problems", "json")
+    scratch.release(entries, firsts, schemas)
+    return _numbered(lines, scratch).select("conv_id", "position", "kind", "call_id", "problems", "json")
 
 
 def topological_order(calls: Column) -> Column:
@@ -131,8 +134,7 @@ def _line(entries: DataFrame, place: Column, problems: Column, **fields: Column)
     )
 
 
-def _call_lines(calls: DataFrame, tools: DataFrame) -> DataFrame:
-    schemas = tools.groupBy(F.col("name").alias("tool")).agg(F.max("parameters").alias("parameters"))
+def _call_lines(calls: DataFrame, schemas: DataFrame) -> DataFrame:
     # A variant keeps the keys of its objects sorted, which makes its JSON canonical.
     parsed = {"arguments": F.try_parse_json("call.arguments"), "schema": F.try_parse_json("parameters")}
     calls = calls.join(schemas, F.col("call.name") == F.col("tool"), "left").withColumns(parsed)
@@ -163,11 +165,19 @@ def _result_lines(results: DataFrame) -> DataFrame:
     return _line(results, place, problems, content=F.col("text"), id=F.col("call_id"))
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Number the lines within slices, then add the sizes of the slices before. Undated lines are sliced by hash."""
-    part = F.coalesce(F.floor(F.col("place.turn") / TURNS_PER_SLICE), F.shiftright("place.tie", 54))
-    lines = lines.withColumn("slice", F.struct("conv_id", "place.undated", part.alias("part")))
-    so_far = F.sum("count").over(Window.partitionBy("slice.conv_id").orderBy("slice"))
+def _sliced(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add ``slice``, which grows with the place: a run of turns, or where those hold too many lines, part of a turn."""
+    turns = F.floor(F.col("place.turn") / TURNS_PER_SLICE)
+    lines = lines.withColumn("run", F.struct("conv_id", "place.undated", turns.alias("turns")))
+    crowded = scratch.store(lines.groupBy("run").count().where(F.col("count") > LINES_PER_SLICE))
+    part = F.when(F.col("count").isNotNull(), F.struct("place.turn", F.shiftright("place.tie", 54).alias("ties")))
+    return lines.join(crowded, "run", "left").withColumn("slice", F.struct("run", part.alias("part"))).drop("count")
+
+
+def _numbered(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Number the lines within slices, then add the sizes of the slices before."""
+    lines = _sliced(lines, scratch)
+    so_far = F.sum("count").over(Window.partitionBy("slice.run.conv_id").orderBy("slice"))
     slices = lines.groupBy("slice").count().select("slice", (so_far - F.col("count")).alias("earlier"))
     # A result has the place of its call, and its kind sorts after the call's.
     number = F.row_number().over(Window.partitionBy("slice").orderBy("place", "kind"))
