@@ -1,7 +1,8 @@
 """Validation of JSON values against JSON Schemas, as a column expression over two variants.
 
-The keywords that tool definitions use are checked, at any depth: type, enum, minimum, maximum, required,
-properties, additionalProperties and items. Others are ignored.
+These keywords are checked, at any depth: type, enum, const, minimum and maximum (inclusive or exclusive),
+minLength, maxLength, items, minItems, maxItems, uniqueItems, required, properties, additionalProperties and
+allOf. Others, among them pattern, anyOf, oneOf and $ref, are ignored.
 """
 
 from pyspark.sql import Column
@@ -58,12 +59,23 @@ def _own_violations(place: Column) -> Column:
     kind = _json_type(value)
     allowed = F.coalesce(_items(schema, "$.type", "string"), F.array(F.try_variant_get(schema, "$.type", "string")))
     number = F.when(kind.isin("integer", "number"), F.try_variant_get(value, "$", "double"))
+    length = F.when(kind == "string", F.length(F.try_variant_get(value, "$", "string")))
+    items = F.transform(_items(value), lambda item: F.to_json(item))
+
+    def keyword(name: str, of: str = "double") -> Column:
+        return F.try_variant_get(schema, f"$.{name}", of)
+
+    # A comparison ends at a null left side, so with the keyword there, an absent one costs only its lookup.
     faults = {
         "not allowed": F.to_json(schema) == "false",
         "wrong type": ~F.exists(allowed, lambda name: (name == kind) | ((name == "number") & (kind == "integer"))),
         "not in enum": ~F.exists(_items(schema, "$.enum"), lambda option: F.to_json(option) == F.to_json(value)),
-        "below minimum": number < F.try_variant_get(schema, "$.minimum", "double"),
-        "above maximum": number > F.try_variant_get(schema, "$.maximum", "double"),
+        "not the constant": F.to_json(keyword("const", "variant")) != F.to_json(value),
+        "below minimum": (keyword("minimum") > number) | (keyword("exclusiveMinimum") >= number),
+        "above maximum": (keyword("maximum") < number) | (keyword("exclusiveMaximum") <= number),
+        "too short": (keyword("minLength") > length) | (keyword("minItems") > F.array_size(items)),
+        "too long": (keyword("maxLength") < length) | (keyword("maxItems") < F.array_size(items)),
+        "repeated items": F.when(keyword("uniqueItems", "boolean"), F.array_distinct(items) != items),
     }
     own = F.array(*(F.when(fails, F.concat(path, F.lit(f": {fault}"))) for fault, fails in faults.items()))
     absent = F.coalesce(F.array_except(_items(schema, "$.required", "string"), F.map_keys(_fields(value))), F.array())
@@ -82,4 +94,6 @@ def _children(place: Column) -> Column:
     def item(element: Column, index: Column) -> Column:
         return _place(F.format_string("%s[%d]", path, index), element, F.try_variant_get(schema, "$.items", "variant"))
 
-    return F.coalesce(F.transform(F.map_entries(_fields(value)), field), F.transform(_items(value), item), F.array())
+    inside = F.coalesce(F.transform(F.map_entries(_fields(value)), field), F.transform(_items(value), item), F.array())
+    again = F.transform(_items(schema, "$.allOf"), lambda rule: _place(path, value, rule))
+    return F.concat(inside, F.coalesce(again, F.array()))
