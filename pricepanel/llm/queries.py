@@ -20,6 +20,8 @@ from pricepanel.llm.toxicity import fit_toxicity
 
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.5
+# Prose takes five to seven bytes a word, so a passage of over 50 words has at least this many.
+PASSAGE_BYTES = 250
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 4096
@@ -43,10 +45,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what is left once every 400-byte string that occurs twice in the corpus is cut."""
-    kept = remove_repeated_bytes(read_table(spark, data_dir, "documents"), threshold=400, as_bytes=True)
-    n_spans = F.size("removed_spans").cast("long").alias("n_spans")
-    return kept.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("text", 256).alias("kept_sha256"))
+    """Per document, what is left once every 400-byte string that occurs twice in the corpus is cut.
+
+    That leaves most repeated passages of 50 to 70 words standing. ``n_repeated`` counts their bytes as well.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    kept = remove_repeated_bytes(docs, threshold=400, as_bytes=True, count_from=PASSAGE_BYTES)
+    n_spans, digest = F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_bytes", "n_removed", n_spans, digest, "n_repeated")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

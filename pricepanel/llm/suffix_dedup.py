@@ -35,7 +35,9 @@ STRINGS_PER_ROW = 50_000
 RESULT = "text binary, n_bytes long, n_removed long, removed_spans array<struct<start: int, end: int>>"
 
 
-def remove_repeated_bytes(docs: DataFrame, threshold: int = 400, as_bytes: bool = False) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, threshold: int = 400, as_bytes: bool = False, count_from: int | None = None
+) -> DataFrame:
     """Cut every byte covered by a string of ``threshold`` UTF-8 bytes that also starts anywhere else.
 
     All occurrences go, overlapping ones and those within one document too; no match crosses documents.
@@ -44,23 +46,34 @@ def remove_repeated_bytes(docs: DataFrame, threshold: int = 400, as_bytes: bool
     Returns each row of ``docs`` with ``text`` reduced to what is left, ``n_bytes``, ``n_removed`` and
     ``removed_spans`` (maximal half-open byte ranges). These replace columns of the same names; all others
     pass through. A cut may fall inside a character, whose other bytes are then dropped from ``text``,
-    unless ``as_bytes`` asks for it as binary with exactly the remaining bytes.
+    unless ``as_bytes`` asks for it as binary with exactly the remaining bytes. Given ``count_from``, a lower
+    threshold, ``n_repeated`` also tells how many bytes that one would cut.
 
     A null text counts as empty. A row without an id keeps its text and takes nothing from others. Rows that
     share an id are separate documents, so a repeated row is a repeat. Texts of any length are read whole,
     and an empty table gives an empty one.
     """
-    if threshold < 1:
-        raise ValueError("threshold must be positive")
-    joined, spans = repeats.beside_documents(docs, _repeated_spans(docs, threshold))
+    if threshold < 1 or (count_from is not None and not 1 <= count_from <= threshold):
+        raise ValueError("threshold must be positive, and count_from between 1 and threshold")
+    scratch, texts = Scratch(docs.sparkSession), repeats.whole_texts(docs)
+    if count_from is not None:
+        # A long repeat consists of short ones, so only their candidates need to be searched again.
+        texts = _candidate_stretches(texts, count_from, scratch)
+        shorter = _repeated_spans(*_distinct_stretches(texts, scratch), count_from, scratch)
+    candidates = _candidate_stretches(texts.drop("row"), threshold, scratch)
+    stretches, copies = _distinct_stretches(candidates, scratch)
+    scratch.release(candidates)
+    joined, spans = repeats.beside_documents(docs, _repeated_spans(stretches, copies, threshold, scratch))
+    if count_from is not None:
+        scratch.release(texts)
+        joined, counted = repeats.beside_documents(joined, shorter)
+        joined = joined.withColumn("n_repeated", batched(_covered_bytes, "long")(counted)).drop(counted)
     cut = batched(functools.partial(_without_spans, as_bytes=as_bytes), RESULT)
     result = with_fields(joined, cut(utf8("text"), spans)).drop(spans)
     return result if as_bytes else result.withColumn("text", F.col("text").cast("string"))
 
 
-def _repeated_spans(docs: DataFrame, threshold: int) -> DataFrame:
-    scratch = Scratch(docs.sparkSession)
-    stretches, copies = _unfinished_stretches(docs, threshold, scratch)
+def _repeated_spans(stretches: DataFrame, copies: DataFrame, threshold: int, scratch: Scratch) -> DataFrame:
     positions = batched(functools.partial(_positions, threshold=threshold), POSITIONS)
     phrases = scratch.store(stretches.select(*STRETCH, F.inline(positions("data"))))
     first_ranks = scratch.store(_reranked(phrases), like=phrases)
@@ -70,13 +83,17 @@ def _repeated_spans(docs: DataFrame, threshold: int) -> DataFrame:
     return shared.unionByName(scratch.store(_repeated_strings(stretches, in_doubt, threshold), like=phrases))
 
 
-def _unfinished_stretches(docs: DataFrame, threshold: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The distinct stretches that hold no unique phrase, and as spans, all those that have an identical copy."""
-    texts = repeats.whole_texts(docs).where(F.length("data") >= threshold)
+def _candidate_stretches(texts: DataFrame, threshold: int, scratch: Scratch) -> DataFrame:
+    """The parts of ``texts`` that hold no unique phrase, stored and numbered by ``row``."""
+    texts = texts.where(F.length("data") >= threshold)
     probe = functools.partial(_phrase_probes, threshold=threshold)
     phrases = repeats.repeated(texts, probe, repeats.anywhere_else, final=False)
     candidates = repeats.narrowed(texts, phrases, functools.partial(_candidates, threshold=threshold), "left")
-    candidates = scratch.store(candidates.withColumn("row", F.monotonically_increasing_id()))
+    return scratch.store(candidates.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _distinct_stretches(candidates: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The distinct candidates, and as spans, all those that have an identical copy."""
     summary = repeats.with_copy_summary(candidates, F.min("row").alias("first_row"), F.count("*").alias("copies"))
     marked = scratch.store(
         summary.select(
@@ -85,7 +102,6 @@ def _unfinished_stretches(docs: DataFrame, threshold: int, scratch: Scratch) ->
             F.when(F.col("copies") > 1, F.length("data")).alias("end"),
         )
     )
-    scratch.release(candidates)
     copies = marked.where(F.col("end").isNotNull()).select(*STRETCH, F.lit(0).alias("start"), "end")
     return marked.where(F.col("data").isNotNull()).drop("end"), copies
 
@@ -213,6 +229,11 @@ def _string_probes(data: bytes, threshold: int) -> Probes:
     return Probes(fingerprints(data, starts, starts + threshold), starts, starts + 1)
 
 
+def _covered_bytes(ranges: np.ndarray) -> int:
+    starts, ends = union_of(ranges)
+    return int((ends - starts).sum())
+
+
 def _without_spans(data: bytes, ranges: np.ndarray, as_bytes: bool) -> tuple:
     if not len(ranges):
         return data, len(data), 0, []

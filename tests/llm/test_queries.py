@@ -42,9 +42,10 @@ def test_substring_report_equals_its_sql(spark, small_market):
 
 
 def test_suffix_report_equals_brute_force(spark, small_market, docs):
+    cuts = zip(docs, brute_force.removed_bytes(docs, 400), brute_force.removed_bytes(docs, 250))
     expected = [
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept))
-        for (doc_id, text), (kept, spans) in zip(docs, brute_force.removed_bytes(docs, 400))
+        (doc_id, size := len(text.encode()), size - len(kept), len(spans), sha256(kept), size - len(unrepeated))
+        for (doc_id, text), (kept, spans), (unrepeated, _) in cuts
     ]
     assert_rows(queries.suffix_dedup_report(spark, small_market), expected)
 
@@ -110,5 +111,13 @@ def test_each_stage_of_the_pipeline_catches_its_cases_and_leaves_the_rest(spark,
         assert piece.ids_crc32 == zlib.crc32(tokens[piece.doc_id][piece.start : piece.start + piece.length])
 
 
+def test_the_pipeline_cuts_passages_of_just_over_fifty_words(spark):
+    passages = [prose(words, f"passage {words}") for words in range(51, 71)]
+    parts = [(f"{prose(80, at)}{'<['[at % 2]}", passages[at // 2], f"{'>]'[at % 2]}{prose(9, -at)}") for at in range(40)]
+    docs = spark.createDataFrame(list(enumerate(map("".join, parts))), "doc_id long, text string")
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert_rows(left, [(at, before + after) for at, (before, _, after) in enumerate(parts)])
+
+
 def test_the_pipeline_runs_on_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], {}, [])).collect() == []
