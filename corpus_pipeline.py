@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.llm.decontamination import find_contamination
-from pricepanel.llm.queries import GOOD_FROM, packing_layout, read_table, with_quality
+from pricepanel.llm.queries import GOOD_FROM, PASSAGE_BYTES, packing_layout, read_table, with_quality
 from pricepanel.llm.scratch import Scratch
 from pricepanel.llm.simhash import drop_near_duplicates
 from pricepanel.llm.suffix_dedup import remove_repeated_bytes
@@ -28,11 +28,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all occurrences of repeated 400-byte strings, and drop the documents that this leaves blank.
+    """Cut all occurrences of repeated passages of about 50 words or more, and drop the documents left blank.
 
     ``n_chars`` follows a text that was cut. A repeated row repeats its text; rows without an id stay whole.
     """
-    cut = remove_repeated_bytes(_boxed(docs).withColumn("row", F.col("row").withField("text", F.lit(""))), 400)
+    boxed = _boxed(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
+    cut = remove_repeated_bytes(boxed, PASSAGE_BYTES)
     untouched = F.col("n_removed") == 0
     row = F.col("row").withField("text", F.when(F.col("had_text"), F.col("text")))
     if "n_chars" in docs.columns:
