@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm import neighbours
 from pricepanel.llm.decontamination import find_contamination
+from pricepanel.llm.exact_dedup import ExactDeduplicator
 from pricepanel.llm.html_text import extract_main_text
 from pricepanel.llm.packing import pack_documents
 from pricepanel.llm.quality import fit_quality
@@ -97,6 +98,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_layout(read_table(spark, data_dir, "documents"))
 
 
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the one that stays of those with the same text but for the case of A to Z, and their number."""
+    groups = ExactDeduplicator(spark, f"{data_dir}/documents.parquet").catch_up().groups()
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
 def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return fit_quality(docs, labels.where(~_held_out_from_quality())).score(docs)
 

@@ -18,3 +18,13 @@ kept AS (
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
     sha256(coalesce(text, '')) AS kept_sha256
 FROM texts LEFT JOIN kept USING (doc_id)"""
+
+EXACT_DUPLICATE_GROUPS = """
+WITH texts AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+)
+SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size, doc_id = keep_id AS kept,
+    sha256(text) AS text_sha256
+FROM texts
+WINDOW equal AS (PARTITION BY text)"""

@@ -89,3 +89,51 @@ def hamming_components(prints, distance):
     """Components of (node, fingerprint) pairs under all links of at most ``distance`` differing bits."""
     links = [(a, b) for a, x in prints for b, y in prints if a < b and ((x ^ y) % 2**64).bit_count() <= distance]
     return components([node for node, _ in prints], links)
+
+
+def trie_nodes(conversations):
+    """For {conv_id: tuple of (role, text)}, every prefix's figures, and the ids of the conversations it equals."""
+    members, children = {}, {}
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members.setdefault(turns[:depth], []).append(conv_id)
+            children.setdefault(turns[:depth], set()).update([turns[: depth + 1]] if depth < len(turns) else [])
+    nodes = []
+    for prefix, ids in members.items():
+        subtree = [other for other in members if other[: len(prefix)] == prefix]
+        ends = [conv_id for conv_id in ids if conversations[conv_id] == prefix]
+        figures = (
+            ids[0],
+            len(prefix),
+            members[prefix[:-1]][0] if prefix else None,
+            len(ids),
+            len(children[prefix]),
+            sum(not children[node] for node in subtree),
+            sum((len(members[node]) - 1) * len(node[-1][1].encode()) for node in subtree if node),
+            len(ends),
+            max(map(len, subtree)) - len(prefix),
+        )
+        nodes.append((figures, ends))
+    return nodes
+
+
+def one_edit_apart(one, other):
+    longer, shorter = sorted((one, other), key=len, reverse=True)
+    if len(longer) == len(shorter):
+        return sum(a != b for a, b in zip(one, other)) == 1
+    return len(longer) == len(shorter) + 1 and any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
+
+
+def spelling_forms(counts, ratio=10):
+    """(word, form, root, n, n_near, form_n) for {word: n}, from all pairs of words."""
+    near = {word: [other for other in counts if one_edit_apart(word, other)] for word in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= ratio * counts[word]}
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    ]
