@@ -81,10 +81,12 @@ class ExactDeduplicator:
         parent, slash, name = _literal(self._source).rpartition("/")
         reader = session.readStream.schema(self._schema).options(recursiveFileLookup=True, **options)
         arrivals = reader.parquet(f"{parent}{slash}{{{name}}}")
-        keyed = arrivals.select(_member(arrivals), self._digest(utf8("text")).alias("digest")).select("*", "member.file")
+        digests = arrivals.select(_member(arrivals), self._digest(utf8("text")).alias("digest"))
+        # A batch that is repeated has the time of its first attempt.
+        keyed = digests.select("*", "member.file", F.current_timestamp().alias("batch_time"))
         # Each file has an entry too, which tells the sink what a batch has read.
         state = keyed.groupingSets([["digest"], ["file"]], "digest", "file").agg(
-            F.min(F.struct(F.current_timestamp(), "member"))["member"].alias("member"),
+            F.min(F.struct("batch_time", "member"))["member"].alias("member"),
             F.count("*").alias("group_size"),
             F.max("member").alias("keeper"),
         )
