@@ -187,7 +187,8 @@ def _neighbourhoods(batches: Iterator[pa.RecordBatch], symbols: int) -> Iterator
                 (hashes << 1 | (np.arange(hashes.shape[1]) < size // 2)[:, None]).reshape(len(rows), -1)
                 for size, hashes in edits.items()
             ]
-            neighbours, keys = np.sort(np.hstack(marked), axis=1), prefixes[:, -1:] << 1
+            keys = prefixes[:, -1:] << 1
+            neighbours = np.sort(np.hstack([keys, *marked]), axis=1)
             wanted = neighbours >= keys
             wanted[:, 1:] &= neighbours[:, 1:] != neighbours[:, :-1]
             columns = {"key": np.repeat(keys, wanted.sum(axis=1)), "neighbour": neighbours[wanted]}
