@@ -56,18 +56,25 @@ def preceding_mean(value: str, size: int, window: WindowSpec) -> Column:
     return F.when(F.count(value).over(frame) == size, F.sum(value).over(frame) / size)
 
 
+def _with_features(closes: DataFrame, features: FeatureSet) -> DataFrame:
+    rounded = closes.withColumn("close_price", round_half_even("close_price", 2))
+    return rounded.withColumns(features.window_columns(by_date())).withColumns(features.calendar_columns())
+
+
 def add_features(closes: DataFrame, features: FeatureSet = DEFAULT_FEATURES) -> DataFrame:
     """Round daily closes to cents and add the features, null where earlier closes are missing."""
-    rounded = by_stock(closes).withColumn("close_price", round_half_even("close_price", 2))
-    return rounded.withColumns(features.window_columns(by_date())).withColumns(features.calendar_columns())
+    return _with_features(by_stock(closes), features)
+
+
+def complete_features(closes: DataFrame, features: FeatureSet = DEFAULT_FEATURES) -> DataFrame:
+    """``feature_rows`` of daily closes, which are not shuffled if they are already placed by stock."""
+    rows = _with_features(closes, features).dropna(subset=["close_price", *features.lags, *features.averages])
+    return rows.select("trade_date", "stock", "close_price", *features.names)
 
 
 def feature_rows(prices: DataFrame, features: FeatureSet = DEFAULT_FEATURES) -> DataFrame:
     """The model input table: every stock and day whose close and features are all present."""
-    rows = add_features(daily_closes(prices), features).dropna(
-        subset=["close_price", *features.lags, *features.averages]
-    )
-    return rows.select("trade_date", "stock", "close_price", *features.names)
+    return complete_features(by_stock(daily_closes(prices)), features)
 
 
 def tick_features(ticks: DataFrame) -> DataFrame:

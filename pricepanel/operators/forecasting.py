@@ -20,10 +20,10 @@ from pricepanel.operators.series import by_date, by_stock, last_rows
 MA_MODES = ("plain", "doubled")
 
 # A forecast as an expression of the feature columns, which it is given by name.
-Predictor = Callable[[Mapping[str, Column]], Column]
+Formula = Callable[[Mapping[str, Column]], Column]
 
 # Untrained yardsticks that a model has to beat.
-BASELINES: dict[str, Predictor] = {
+BASELINES: dict[str, Formula] = {
     "NAIVE": lambda x: x["close_lag_1"],
     "MA3": lambda x: x["close_ma_3"],
     "LINEAR": lambda x: 0.5 * x["close_lag_1"] + 0.3 * x["close_lag_2"] + 0.2 * x["close_ma_3"],
@@ -77,7 +77,7 @@ def future_frame(origins: DataFrame, features: FeatureSet = DEFAULT_FEATURES) ->
 
 
 def forecast_with_predictors(
-    origins: DataFrame, predictors: Mapping[str, Predictor] = BASELINES, features: FeatureSet = DEFAULT_FEATURES
+    origins: DataFrame, predictors: Mapping[str, Formula] = BASELINES, features: FeatureSet = DEFAULT_FEATURES
 ) -> DataFrame:
     """Forecast every origin with every predictor under both averaging modes, with the features used.
 
@@ -121,7 +121,7 @@ def _error_totals(step: int, forecast: str) -> Column:
     )""")
 
 
-def walk_forward_errors(prices: DataFrame, steps: int, predictors: Mapping[str, Predictor] = BASELINES) -> DataFrame:
+def walk_forward_errors(prices: DataFrame, steps: int, predictors: Mapping[str, Formula] = BASELINES) -> DataFrame:
     """Errors per stock, predictor and step of plain recursive forecasts from every day with enough neighbours.
 
     ``prices`` has one ``price`` per stock and day; predictors see two lags and the three-day mean. All

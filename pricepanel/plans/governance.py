@@ -16,12 +16,13 @@ from pricepanel.models.settings import BACKTEST_SETTINGS, BOOSTED, REGISTRY_SETT
 from pricepanel.models.training import fit_models
 from pricepanel.operators import registry
 from pricepanel.operators.bars import watched_stocks
+from pricepanel.operators.changes import content_digest
 from pricepanel.operators.evaluation import BACKTEST, usable_points
 from pricepanel.operators.features import DEFAULT_FEATURES, feature_rows
 from pricepanel.operators.forecasting import forecast_origins
 from pricepanel.operators.registry import INFERENCE, VALIDATION, in_registry, run_id, run_metrics, run_params
 from pricepanel.operators.series import daily_closes, last_rows, latest
-from pricepanel.plans.stages import backtest_samples, content_digest, save_models, score_backtest
+from pricepanel.plans.stages import backtest_samples, save_models, score_backtest
 from pricepanel.session import materialize
 from pricepanel.sources.warehouse import Warehouse, read_input
 
@@ -115,12 +116,12 @@ def release_tested_models(
 
     Returns each stock's test days and coming days with its ``outcome``: discarded, outranked or promoted. Only
     promoted models forecast. Stores the backtest in ``release_points`` and ``release_report``, all verdicts in
-    ``deployment_candidates`` and the forecasts in ``release_forecasts``. The same prices are released once, so
-    a restart or a rerun registers nothing twice.
+    ``deployment_candidates`` and the forecasts in ``release_forecasts``. The same prices and horizon are released
+    once, so a restart or a rerun registers nothing twice. Another horizon is another test, of another model.
     """
     store = Warehouse(spark, out_dir)
     closes = materialize(daily_closes(read_input(spark, data_dir, "raw_prices")))
-    history, label = materialize(feature_rows(closes)), f"release-{content_digest(closes)}"
+    history, label = materialize(feature_rows(closes)), f"release-{content_digest(closes)}-{horizon}"
     fits = with_settings(backtest_samples(history, horizon, DEFAULT_FEATURES), [BACKTEST_SETTINGS])
     fitted = fit_models(fits).withColumns({"training_date": latest(closes), "run_id": run_id(F.lit(label), "stock")})
     models = save_models(store, data_dir, fitted, F.col("run_id"), label)

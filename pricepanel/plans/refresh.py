@@ -9,19 +9,19 @@ from pricepanel.defaults import FEATURE_NAMES, FORECAST_HORIZON, INGEST_PERIOD_D
 from pricepanel.functions.metrics import absolute_error
 from pricepanel.functions.numbers import round_half_even
 from pricepanel.models.samples import beside, pack_days
-from pricepanel.models.scoring import forecast_recursively, newest_models
-from pricepanel.models.settings import BACKTEST_SETTINGS, BASE_SETTINGS, MODEL_TYPES, with_settings
+from pricepanel.models.scoring import forecast_recursively
+from pricepanel.models.settings import BACKTEST_SETTINGS, BASE_SETTINGS, with_settings
 from pricepanel.models.training import fit_models
 from pricepanel.operators.bars import watched_daily_closes
-from pricepanel.operators.changes import unpublished_runs
 from pricepanel.operators.evaluation import LOG_DIGITS, actuals
 from pricepanel.operators.features import FeatureSet, feature_rows
 from pricepanel.operators.forecasting import forecast_origins
 from pricepanel.operators.series import latest
 from pricepanel.plans import stages
+from pricepanel.plans.evening import Evening
 from pricepanel.sources.schemas import FORECAST_KEY, STOCK_DAY
 from pricepanel.sources.tables import Table
-from pricepanel.sources.warehouse import Warehouse, read_input, with_stored
+from pricepanel.sources.warehouse import Warehouse, read_input
 
 
 def _unfinished_run(written_last: Table, job: str) -> str:
@@ -76,30 +76,15 @@ def daily_update(
     """Merge new downloads, refresh features, forecast with the saved models, publish, and score earlier forecasts.
 
     Returns the current forecasts, marking those of the new run, with the close and the error where the day has
-    passed. Deliveries to one ``out_dir`` build on each other. A stopped run is taken up by the next call with
-    the same revisions, which skips the finished writes.
+    passed. Deliveries to one ``out_dir`` build on each other, and each stage works only on the days and runs that
+    have changed. A stopped run is taken up by the next call with the same delivery, which skips the finished writes.
     """
-    store, features = Warehouse(spark, out_dir), FeatureSet(feature_names)
-    delivery = stages.content_digest(read_input(spark, data_dir, "price_revisions").distinct())
-    run = f"{_unfinished_run(stages.performance_history(store), 'update')}-{delivery}"
-
-    prices = stages.merge_revisions(store, data_dir, run)
-    run_date = F.lit(prices.agg(F.max("trade_date")).first()[0]).cast("date")
-
-    if store.features.exists():
-        stages.revise_features(store, prices, prices.where(F.col("revision_id").isNotNull()), features, run)
-    else:
-        stages.rebuild_features(store, feature_rows(prices, features), run)
-
-    saved = read_input(spark, data_dir, "saved_models")
-    forecasts = stages.forecast_run(store.features.read(), newest_models(saved), run_date, horizon, features)
-    forecasts = stages.log_forecasts(store, data_dir, forecasts, run)
-    stages.report_skipped(store, prices, saved, forecasts, MODEL_TYPES, run)
-
-    log = with_stored(read_input(spark, data_dir, "forecast_log"), store, "forecast_log")
-    current = stages.publish_runs(store, unpublished_runs(log, stages.forecast_history(store).read()), run)
-
-    stages.backfill_performance(store, log, prices, run)
+    evening = Evening(Warehouse(spark, out_dir), data_dir, FeatureSet(feature_names))
+    prices = evening.merge_prices()
+    evening.refresh_features()
+    forecasts = evening.forecast(horizon)
+    current = evening.publish()
+    evening.score()
 
     new = forecasts.select(*FORECAST_KEY, "run_date", F.lit(True).alias("is_new"))
     passed = prices.where(F.col("trade_date") >= current.select(F.min("trade_date")).scalar())

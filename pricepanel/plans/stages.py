@@ -1,6 +1,6 @@
 """Steps that write to the warehouse and are shared by several jobs."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pricepanel.models.scoring import daily_models, forecast_recursively
 from pricepanel.models.settings import boosting_parameters
 from pricepanel.models.training import fit_models
 from pricepanel.operators import changes
-from pricepanel.operators.evaluation import BACKTEST, daily_errors, matched_forecasts
+from pricepanel.operators.evaluation import BACKTEST, daily_errors, forecasts_ahead, matched_forecasts
 from pricepanel.operators.features import FeatureSet
 from pricepanel.operators.forecasting import forecast_origins
 from pricepanel.operators.quality import first_shortfall
@@ -32,7 +32,7 @@ def merge_revisions(store: Warehouse, data_dir: str, label: str = "") -> DataFra
     """Upsert the input's revisions into ``raw_prices``, which starts as a copy of its prices, and return the table."""
     table = store.raw_prices
     if not table.exists():
-        table.replace(daily_closes(read_input(store.spark, data_dir, "raw_prices")))
+        table.replace(daily_closes(read_input(store.spark, data_dir, "raw_prices")).sortWithinPartitions("trade_date"))
     table.upsert(changes.price_changes(table.read(), read_input(store.spark, data_dir, "price_revisions")), label)
     return table.read()
 
@@ -58,9 +58,9 @@ def revise_features(
     ``closes`` are the daily closes with all revisions in them.
     """
     applied = applied_revisions(store)
-    pending = revised.select(applied.read().columns).subtract(applied.read())
+    pending = revised.select(applied.read().columns).subtract(changes.since_first_of(applied.read(), revised))
     reached = changes.affected_features(closes, pending, features)
-    stored = store.features.read().join(changes.first_days(pending), "stock")
+    stored = changes.since_first_of(store.features.read(), revised).join(changes.first_days(pending), "stock")
     at_risk = stored.where(F.col("trade_date") >= F.col("first_day")).drop("first_day")
     # Revisions never take a close away, so a row that is incomplete now was not stored before either.
     changed = store.features.upsert(changes.differing_rows(reached.where(~F.col(DELETED)), at_risk, STOCK_DAY), label)
@@ -201,13 +201,22 @@ def performance_history(store: Warehouse) -> KeyedTable:
     return store.keyed("performance_history", FORECAST_KEY, PERFORMANCE_HISTORY)
 
 
-def backfill_performance(store: Warehouse, log: DataFrame, prices: DataFrame, label: str = "") -> DataFrame:
-    """Upsert the rows of ``performance_history`` that are new or differ, and return that table."""
+def backfill_performance(store: Warehouse, log: DataFrame, prices: DataFrame) -> DataFrame:
+    """Upsert the rows of ``performance_history`` that are new or differ, and return that table.
+
+    A score is withdrawn if ``log`` has its run, but no longer its forecast. Those of other runs stay.
+    """
     history, errors = performance_history(store), daily_errors(matched_forecasts(log, prices))
-    history.upsert(changes.differing_rows(errors, history.read(), FORECAST_KEY).drop("outcome"), label)
+    stored = history.read()
+    of_logged_runs = stored.join(log.select("run_date").distinct(), "run_date", "left_semi")
+    withdrawn = of_logged_runs.join(forecasts_ahead(log), [*FORECAST_KEY, "run_date"], "left_anti")
+    at_stake = stored.join(errors.select(FORECAST_KEY).union(withdrawn.select(FORECAST_KEY)), FORECAST_KEY, "left_semi")
+    history.upsert(changes.reconcile(errors, at_stake, FORECAST_KEY))
     return history.read()
 
 
-def content_digest(rows: DataFrame) -> str:
-    """A short name for a set of distinct rows, whatever their order, to label the writes that follow from them."""
-    return f"{(rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0] or 0) % 2**64:016x}"
+def log_write(store: Warehouse, table: str, counts: Mapping[str, int]) -> None:
+    """Append to ``write_log`` the ``price_counts`` that were observed while a table was written."""
+    columns = {"table_name": F.lit(table), "written_at": F.current_timestamp()}
+    columns |= {name: F.lit(count).cast("bigint") for name, count in counts.items()}
+    store.table("write_log").append(store.spark.range(1, numPartitions=1).withColumns(columns).drop("id"))

@@ -67,8 +67,8 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, None) or 1) for name in settings))
 
 
-def run_together(spark: SparkSession, action: Callable, items: Collection) -> list:
-    """Run an action for each of a few items as concurrent Spark jobs, so that one's idle slots serve the others."""
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+def run_together(spark: SparkSession, action: Callable, items: Collection, at_once: int | None = None) -> list:
+    """Run an action for each item as concurrent Spark jobs, so that one's idle slots serve the others."""
+    with ThreadPoolExecutor(at_once or max(len(items), 1)) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in pending]

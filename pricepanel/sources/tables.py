@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from pricepanel.sources.paths import matching_paths
 
 DELETED = "is_deleted"
+FOLDED = "folded-"
 
 # Readers load thousands of rows at once, up to a row group. With a packed model in each row, only
 # small groups keep that within a task's memory.
@@ -66,6 +67,15 @@ class Table:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return self.spark.createDataFrame([], self.schema).limit(0)
 
+    def written_since(self, label: str | None) -> DataFrame | None:
+        """The rows added or upserted after the write with this label. None if there is none, or all were replaced."""
+        commits = [commit for commit in self.commits() if not commit.label.startswith(FOLDED)]
+        if label not in (labels := [commit.label for commit in commits]):
+            return None
+        if not (later := commits[labels.index(label) + 1 :]):
+            return self.read().limit(0)
+        return None if any(commit.kind == "full" for commit in later) else self._load([commit.path for commit in later])
+
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         return self._commit(rows, "full", label)
@@ -78,7 +88,7 @@ class Table:
         """Fold many small writes into one if it is time to. Sorted by a date, it lets later scans skip other days."""
         paths = [commit.path for commit in self._live_commits()]
         if len(paths) > self.MIN_WRITES_TO_FOLD and self._file_count(paths[1:]) > self._file_count(paths[:1]):
-            self.replace(self.read().sortWithinPartitions(order))
+            self.replace(self.read().sortWithinPartitions(order), f"{FOLDED}{uuid.uuid4().hex[:8]}")
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for a retention policy to clear."""

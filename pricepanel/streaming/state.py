@@ -35,23 +35,27 @@ class Neighbourhood:
     """The days around some arrivals: for each of their stocks, from ``lookback`` rows before its first arrival on.
 
     Each stock's last few dates are kept in a table of their own, so where to start is known without reading its days.
+    ``afresh`` forgets them first, for arrivals that are all the days there are.
     """
 
-    def __init__(self, store: Warehouse, job: str, arrivals: DataFrame, lookback: int, label: str):
-        table = store.keyed(f"state/{job}_dates", ("stock",), RECENT_DATES)
+    def __init__(
+        self, store: Warehouse, job: str, arrivals: DataFrame, lookback: int, label: str, afresh: bool = False
+    ):
+        self._table = table = store.keyed(f"state/{job}_dates", ("stock",), RECENT_DATES)
+        remembered, write = (table.read().limit(0), table.replace) if afresh else (table.read(), table.upsert)
         kept = lookback + LATE_ROWS
         new = arrivals.groupBy("stock").agg(F.collect_set("trade_date").alias("new"))
         known = F.coalesce("dates", F.array())
         first_day = F.array_min("new")
         before = F.filter(known, lambda date: date < first_day)
         reaches_back = (F.size(before) >= lookback) | (F.size(known) < kept)
-        stocks = new.join(table.read().join(new, "stock", "left_semi"), "stock", "left").select(
+        stocks = new.join(remembered.join(new, "stock", "left_semi"), "stock", "left").select(
             "stock",
             _newest(F.array_union(known, "new"), kept).alias("dates"),
             first_day.alias("first_day"),
             F.when(reaches_back, F.least(first_day, F.array_min(_newest(before, lookback)))).alias("read_from"),
         )
-        self._stocks = table.upsert(stocks, label).drop("dates")
+        self._stocks = write(stocks, label).drop("dates")
         earliest, unbounded = self._stocks.agg(F.min("read_from"), F.bool_or(F.isnull("read_from"))).first()
         self.scanned = F.lit(True) if unbounded else F.col("trade_date") >= F.lit(earliest)
 
@@ -60,6 +64,10 @@ class Neighbourhood:
         near = days.where(self.scanned).join(self._stocks, "stock")
         return near.where(F.col("trade_date") >= F.coalesce("read_from", "trade_date")).drop("read_from")
 
+    def last_dates(self) -> DataFrame:
+        """Every stock that has ever had an arrival, with its ``last_date``."""
+        return self._table.read().select("stock", F.array_max("dates").alias("last_date"))
+
 
 def _newest(dates: Column, count: int) -> Column:
     return F.slice(F.sort_array(dates, asc=False), 1, count)

@@ -4,7 +4,7 @@ import os
 import pytest
 
 from pricepanel.session import build_session
-from pricepanel.sources.tables import Table
+from pricepanel.sources.tables import CsvTable, Table
 from tests.market import awkward_tables, write_tables
 
 
@@ -71,18 +71,22 @@ def crash_while_writing(monkeypatch):
 
     @contextlib.contextmanager
     def crashing(table_name, spare=0):
-        save, writes = Table._save, []
+        writes = []
 
-        def save_and_die(table, rows, path):
-            save(table, rows, path)
-            if table.path.endswith(f"/{table_name}"):
-                writes.append(path)
-                if len(writes) > spare:
-                    os.remove(f"{path}/_SUCCESS")
-                    raise RuntimeError("simulated crash")
+        def dying(save):
+            def save_and_die(table, rows, path):
+                save(table, rows, path)
+                if table.path.endswith(f"/{table_name}"):
+                    writes.append(path)
+                    if len(writes) > spare:
+                        os.remove(f"{path.removeprefix('file:')}/_SUCCESS")
+                        raise RuntimeError("simulated crash")
+
+            return save_and_die
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-            patch.setattr(Table, "_save", save_and_die)
+            for kind in (Table, CsvTable):
+                patch.setattr(kind, "_save", dying(kind._save))
             yield
 
     return crashing
