@@ -1,11 +1,14 @@
 """Model types and their training settings."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.functions.numbers import parse_decimal
+
 # Boosted regression trees, and the average of extremely randomised ones.
 BOOSTED, AVERAGED = "xgb", "et"
 MODEL_TYPES = (BOOSTED, AVERAGED)
@@ -63,6 +66,21 @@ class TreeSettings:
 
 SETTING_NAMES = tuple(field.name for field in fields(TreeSettings))
 AVERAGING_SETTINGS = ("max_features", "min_samples_split", "min_samples_leaf", "bootstrap")
+SHARED_SETTINGS = ("n_estimators", "max_depth", "seed")
+_SETTING_TYPES = {field.name: field.type for field in fields(TreeSettings)}
+
+# The values that a setting may take. Each test works on a number and on a column alike.
+_IS_VALID = {
+    name: test
+    for names, test in {
+        ("n_estimators", "max_depth", "min_samples_leaf"): lambda count: (count >= 1) & (count < 2**31),
+        ("min_samples_split",): lambda count: (count >= 2) & (count < 2**31),
+        ("seed",): lambda seed: (seed >= 0) & (seed < 2**31),
+        ("learning_rate", "subsample", "colsample_bytree", "max_features"): lambda share: (share > 0) & (share <= 1),
+        ("reg_lambda", "reg_alpha", "gamma", "min_child_weight"): lambda size: (size >= 0) & (size < math.inf),
+    }.items()
+    for name in names
+}
 
 # What each learner does with a setting that is left open.
 LEARNER_DEFAULTS = {BOOSTED: TreeSettings(BOOSTED), AVERAGED: TreeSettings(AVERAGED, max_depth=UNLIMITED_DEPTH)}
@@ -76,6 +94,39 @@ REGISTRY_SETTINGS = TreeSettings(BOOSTED, n_estimators=40, max_depth=11)
 BACKTEST_SETTINGS = LEARNER_DEFAULTS[BOOSTED]
 
 
+def settings_of(model_type: str) -> list[str]:
+    """The names of the settings that a model of this type can be given."""
+    own = (name for name in SETTING_NAMES[1:] if (name in AVERAGING_SETTINGS) == (model_type == AVERAGED))
+    return list(dict.fromkeys([*SHARED_SETTINGS, *own]))
+
+
+def check_setting(model_type: str, name: str, value: object) -> int | float | bool:
+    """A configured value as its setting's type. Raises ValueError if the setting is unknown or the value invalid."""
+    if name not in settings_of(model_type):
+        raise ValueError(f"Unknown {model_type} setting {name!r}: choose from {', '.join(settings_of(model_type))}")
+    kind = _SETTING_TYPES[name]
+    if type(value) not in ((int, float) if kind is float else (kind,)) or not (kind is bool or _IS_VALID[name](value)):
+        raise ValueError(f"Invalid value for the {model_type} setting {name}: {value!r}")
+    return kind(value)
+
+
+def usable_settings(table: DataFrame) -> dict[str, Column]:
+    """The boosting settings that a table has columns for, as numbers that are null wherever they are invalid.
+
+    A text must be a plain decimal number, and for a whole setting one to nine digits.
+    """
+
+    def usable(name, is_text):
+        value, is_whole = F.col(name), _SETTING_TYPES[name] is int
+        if is_text and is_whole:
+            value = F.when(value.rlike(r"\A[0-9]{1,9}\z"), value)
+        number = parse_decimal(value.cast("string"))
+        valid = _IS_VALID[name](number) & (number % 1 == 0 if is_whole else F.lit(True))
+        return F.when(valid, number).cast(_SQL_TYPES[_SETTING_TYPES[name]])
+
+    return {name: usable(name, kind == "string") for name, kind in table.dtypes if name in settings_of(BOOSTED)}
+
+
 def boosting_parameters() -> dict[str, Column]:
     """The fields of the ``settings`` column that apply to a boosted model, by name, for logging a run."""
     return {name: F.col("settings")[name] for name in SETTING_NAMES if name not in AVERAGING_SETTINGS}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.defaults import MAPE_LIMIT, SPREAD_LIMIT
 from pricepanel.functions.metrics import reported_metrics
-from pricepanel.functions.numbers import finite_or_null, parse_decimal, sample_deviation
+from pricepanel.functions.numbers import finite_or_null, sample_deviation
 from pricepanel.operators.evaluation import BACKTEST
 from pricepanel.operators.series import earlier, so_far
 
@@ -74,19 +74,9 @@ def production_versions(versions: DataFrame, parameters: Sequence[str] = ()) ->
 
 
 def production_settings(versions: DataFrame) -> DataFrame:
-    """The known parameters of each stock's Production version as numbers, null where the logged text is unusable."""
-
-    def count(name):
-        return F.nullif(F.when(F.col(name).rlike(r"\A[0-9]{1,9}\z"), F.col(name).try_cast("int")), F.lit(0)).alias(name)
-
-    rate = parse_decimal(F.col("learning_rate"))
-    return production_versions(versions, KNOWN_PARAMETERS).where("found").select(
-        "stock",
-        F.col("version_no").alias("source_version"),
-        count("max_depth"),
-        count("n_estimators"),
-        F.when((rate > 0) & (rate <= 1), rate).alias("learning_rate"),
-    )
+    """The ``source_version`` and the logged texts of the known parameters of each stock's Production version."""
+    found = production_versions(versions, KNOWN_PARAMETERS).where("found")
+    return found.select("stock", F.col("version_no").alias("source_version"), *KNOWN_PARAMETERS)
 
 
 def readiness(stocks: DataFrame, versions: DataFrame, models: DataFrame) -> DataFrame:
