@@ -34,20 +34,20 @@ class Ensemble:
         self._first_child = np.where(is_leaf, np.arange(len(nodes)), children)
         self._threshold = np.where(is_leaf, np.nan, self.nodes["value"])
 
-    def _leaf_values(self, x: np.ndarray) -> Iterator[np.ndarray]:
+    def _leaf_values(self, x: np.ndarray, trees: int | None = None) -> Iterator[np.ndarray]:
         """The leaf reached per tree (rows) and day (columns), a few trees at a time to keep memory small."""
-        days = x.shape[1]
+        days, roots = x.shape[1], self._roots[:trees]
         day = np.arange(days)
         trees_at_once = max(1, WALKS_AT_ONCE // max(days, 1))
-        for first in range(0, len(self._roots), trees_at_once):
-            at = self._roots[first : first + trees_at_once, None].repeat(days, axis=1)
+        for first in range(0, len(roots), trees_at_once):
+            at = roots[first : first + trees_at_once, None].repeat(days, axis=1)
             for _ in range(self._depth):
                 value = x.take(self._feature.take(at) * days + day)
                 at = self._first_child.take(at) + (value >= self._threshold.take(at))
             yield self.nodes["value"][at]
 
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        return self.base_score + self.tree_weight * sum(leaves.sum(axis=0) for leaves in self._leaf_values(x))
+    def predict(self, x: np.ndarray, trees: int | None = None) -> np.ndarray:
+        return self.base_score + self.tree_weight * sum(leaves.sum(axis=0) for leaves in self._leaf_values(x, trees))
 
     def error_curve(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """The root mean squared error of the first tree, of the first two, and so on."""
