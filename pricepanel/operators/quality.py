@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,6 +43,16 @@ def first_shortfall(wanted: DataFrame, needs: Mapping[str, DataFrame]) -> DataFr
     return wanted.select(*keys, reason.alias("reason")).dropna(subset="reason")
 
 
+def price_counts() -> list[Column]:
+    """Aggregates for the rows, missing closes and zero closes, which can be observed while prices are written."""
+    close = F.col("close_price")
+    return [
+        F.count("*").alias("price_rows"),
+        F.count_if(close.isNull() | F.isnan(close)).alias("missing_closes"),
+        F.count_if(close == 0).alias("zero_closes"),
+    ]
+
+
 def profile_prices(prices: DataFrame) -> DataFrame:
     """Counts of rows, copies, missing and zero closes and weekend rows, per stock and in total."""
     close, copies = F.col("close_price"), F.col("copies")

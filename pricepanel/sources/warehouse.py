@@ -4,12 +4,13 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricepanel.models.ensemble import pack_rows
 from pricepanel.session import new_scratch_folder, run_together
+from pricepanel.sources.archive import PriceArchive
 from pricepanel.sources.csv_files import read_price_csv
 from pricepanel.sources.paths import matching_paths
 from pricepanel.sources.schemas import CURRENT_SLOT, INPUTS, RUN_METRICS, RUN_PARAMS, STOCK_DAY
@@ -105,17 +106,19 @@ def _packed_nodes(models: pa.Array) -> pa.Array:
     return pa.array([pack_rows(pa.RecordBatch.from_struct_array(nodes.values)) for nodes in models], pa.binary())
 
 
-def _price_csv(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    path = f"{data_dir}/{name}.csv"
-    return read_price_csv(spark, path) if name == "raw_prices" and matching_paths(spark, path) else None
+def _given(spark: SparkSession, data_dir: str, name: str, reader: DataFrameReader) -> DataFrame | None:
+    if name == "raw_prices" and matching_paths(spark, path := f"{data_dir}/{name}.csv"):
+        return read_price_csv(spark, path)
+    if matching_paths(spark, path := f"{data_dir}/{name}.parquet"):
+        return reader.parquet(path)
+    if name == "raw_prices" and (archive := PriceArchive.open(spark, data_dir)).months:
+        return archive.by_stock()
+    return None
 
 
 def find_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """``read_input``, or None if the folder has no such table."""
-    given, path = _price_csv(spark, data_dir, name), f"{data_dir}/{name}.parquet"
-    if given is None and matching_paths(spark, path):
-        given = spark.read.schema(INPUTS[name]).parquet(path)
-    return with_stored(given, Warehouse(spark, data_dir), name)
+    return with_stored(_given(spark, data_dir, name, spark.read.schema(INPUTS[name])), Warehouse(spark, data_dir), name)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -123,7 +126,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     This is ``<data_dir>/<name>.parquet`` together with what earlier jobs stored under that name in
     ``data_dir``: one job's ``out_dir`` can serve as the next job's ``data_dir``. Prices may also be
-    given as ``raw_prices.csv``.
+    given as ``raw_prices.csv`` or, failing all these, as a price archive.
     """
     if (rows := find_input(spark, data_dir, name)) is None:
         raise FileNotFoundError(f"There is no table {name} in {data_dir}")
@@ -132,8 +135,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_as_found(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the schema of its files, for checking it: a declared one would hide absent columns."""
-    other = with_stored(_price_csv(spark, data_dir, name), Warehouse(spark, data_dir), name)
-    return spark.read.parquet(f"{data_dir}/{name}.parquet") if other is None else other
+    found = with_stored(_given(spark, data_dir, name, spark.read), Warehouse(spark, data_dir), name)
+    return read_input(spark, data_dir, name) if found is None else found
 
 
 def next_id(store: Warehouse, data_dir: str, column: str, *names: str) -> int:
