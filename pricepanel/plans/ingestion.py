@@ -2,15 +2,17 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.defaults import INGEST_PERIOD_DAYS
 from pricepanel.operators.bars import calendar_bars, venue_time_bars, watched_daily_closes
+from pricepanel.operators.quality import price_counts
 from pricepanel.operators.series import observed_closes
-from pricepanel.plans.stages import merge_revisions
+from pricepanel.plans.stages import log_write, merge_revisions
 from pricepanel.session import materialize, new_scratch_folder
-from pricepanel.sources.csv_files import land_files, parse_backtest_files, parse_forecast_files, parse_price_files
+from pricepanel.sources.csv_files import parse_backtest_files, parse_forecast_files, parse_price_files
+from pricepanel.sources.text_files import TextFiles, land_files, read_files
 from pricepanel.sources.warehouse import Warehouse, read_input
 
 
@@ -19,12 +21,16 @@ def ingest_daily_prices(
 ) -> DataFrame:
     """Turn the quote feed into the daily closes of the watched stocks over the last ``period_days``.
 
-    Replaces ``raw_prices`` and its CSV copy ``raw_prices_csv`` (header DATE,STOCK,CLOSE).
+    Replaces ``raw_prices`` and its CSV copy ``raw_prices_csv`` (header DATE,STOCK,CLOSE). The rows, missing
+    closes and zeros are counted as they are written, without another scan, and appended to ``write_log``.
     """
     store = Warehouse(spark, out_dir)
     ticks = read_input(spark, data_dir, "price_ticks")
     watchlist = read_input(spark, data_dir, "watchlist")
-    closes = store.raw_prices.replace(watched_daily_closes(ticks, watchlist, period_days))
+    counts = Observation()
+    closes = watched_daily_closes(ticks, watchlist, period_days).observe(counts, *price_counts())
+    closes = store.raw_prices.replace(closes)
+    log_write(store, "raw_prices", counts.get)
     return store.raw_prices_csv.replace(closes)
 
 
@@ -38,11 +44,18 @@ def calendar_period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar_bars(observed_closes(read_input(spark, data_dir, "raw_prices")))
 
 
-def _load_archive(
-    store: Warehouse, archive: DataFrame, name: str, parse: Callable[[DataFrame], DataFrame]
+def _files(spark: SparkSession, data_dir: str, files: str | None, table: str, folder: str | None = None) -> TextFiles:
+    """The files at the path ``files``, or else those archived in an input table."""
+    if files:
+        return read_files(spark, files)
+    archive = read_input(spark, data_dir, table)
+    return land_files(archive.where(F.col("folder") == folder) if folder else archive, new_scratch_folder(spark))
+
+
+def _load(
+    store: Warehouse, files: TextFiles, name: str, parse: Callable[[TextFiles], DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
-    """Land and parse archived files, replace ``loaded_<name>`` and ``quarantined_<name>``, and return both."""
-    files = land_files(archive, new_scratch_folder(store.spark))
+    """Parse files, replace ``loaded_<name>`` and ``quarantined_<name>``, and return both."""
     # Rebalancing keeps many small input files from becoming as many small output files.
     lines = materialize(parse(files).hint("rebalance"))
     is_ok = F.col("status") == "ok"
@@ -55,32 +68,41 @@ def _every_line(loaded: DataFrame, rejected: DataFrame) -> DataFrame:
     return rejected.drop("line").unionByName(loaded.withColumn("status", F.lit("ok")), allowMissingColumns=True)
 
 
-def load_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_price_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
+) -> DataFrame:
     """Read the archived price files, whatever their header, and report every line with its status.
 
     Good lines replace ``loaded_prices``; the others go to ``quarantined_prices`` with their text.
+    ``files`` names a file or folder of any size to read instead; a file's path is then its ``file_id``.
     """
-    archive = read_input(spark, data_dir, "csv_files").where(F.col("folder") == "raw")
-    return _every_line(*_load_archive(Warehouse(spark, out_dir), archive, "prices", parse_price_files))
+    texts = _files(spark, data_dir, files, "csv_files", "raw")
+    return _every_line(*_load(Warehouse(spark, out_dir), texts, "prices", parse_price_files))
 
 
-def load_forecast_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_forecast_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
+) -> DataFrame:
     """Read the archived forecast files of the old and the current layout into one typed table.
 
     Good lines replace ``loaded_forecasts``; the others go to ``quarantined_forecasts`` with their text.
+    ``files`` names a file or folder of any size to read instead.
     """
-    archive = read_input(spark, data_dir, "csv_files").where(F.col("folder") == "output")
-    loaded, _ = _load_archive(Warehouse(spark, out_dir), archive, "forecasts", parse_forecast_files)
+    texts = _files(spark, data_dir, files, "csv_files", "output")
+    loaded, _ = _load(Warehouse(spark, out_dir), texts, "forecasts", parse_forecast_files)
     return loaded
 
 
-def load_backtest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_backtest_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
+) -> DataFrame:
     """Read the archived backtest reports, whatever their header, and report every line with its status.
 
     Good lines replace ``loaded_backtests``; the others go to ``quarantined_backtests`` with their text.
+    ``files`` names a file or folder of any size to read instead.
     """
-    archive = read_input(spark, data_dir, "backtest_files")
-    return _every_line(*_load_archive(Warehouse(spark, out_dir), archive, "backtests", parse_backtest_files))
+    texts = _files(spark, data_dir, files, "backtest_files")
+    return _every_line(*_load(Warehouse(spark, out_dir), texts, "backtests", parse_backtest_files))
 
 
 def merge_price_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,21 +1,17 @@
 """Readers for price, forecast and backtest CSV files.
 
 Archived files differ in their headers and may be damaged. Spark's CSV source applies one column order
-to all files and forgets line numbers, so the ``parse_*`` functions take each file as text, look its
+to all files and forgets line numbers, so the ``parse_*`` functions take numbered lines, look each file's
 columns up in its own header and check every line on its own.
 """
 
-import re
-import uuid
 from collections.abc import Sequence
 
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.functions.numbers import parse_decimal
-from pricepanel.session import task_count
-from pricepanel.sources.paths import full_uri
+from pricepanel.sources.text_files import TextFiles
 
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -29,7 +25,7 @@ REPORTED_MODELS = {"XGB": "XGBRegressor", "ET": "ExtraTreesRegressor"}
 def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     """Well-formed price files of any size that share one header naming date, stock and close, in any case.
 
-    Unlike ``parse_price_files``, this splits a large file between tasks, and fails on a damaged line.
+    Unlike ``parse_price_files``, this reads them in one pass, and fails on a damaged line.
     """
     rows = spark.read.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
     return rows.select(
@@ -39,71 +35,18 @@ def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder, ready for the parsers, with its path as ``file_id``."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("file_text"))
-
-
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """Create a folder through Arrow, which knows Hadoop's ``s3a`` scheme as ``s3``."""
-    storage, path = fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", re.sub(r"^file:/+", "/", folder)))
-    storage.create_dir(path)
-    return storage, path
-
-
-def land_files(archive: DataFrame, folder: str) -> DataFrame:
-    """Unpack archived texts (``file_id``, ``file_text``) into a new folder and return them as read from there.
-
-    Tasks write ``<file_id>.csv`` themselves: Spark's writers cannot name files, and would rename every
-    one of them in a serial commit. A repeated task puts the same bytes in the same place.
-    """
-    spark = archive.sparkSession
-    folder = full_uri(spark, folder)
-
-    def write(batches):
-        for batch in batches:
-            shards = {shard: _open_folder(f"{folder}/{shard}") for shard in batch["shard"].unique().to_pylist()}
-            for shard, file_id, text in zip(*batch.columns):
-                storage, path = shards[shard.as_py()]
-                unfinished = f"{path}/.{uuid.uuid4().hex}"
-                with storage.open_output_stream(unfinished) as file:
-                    file.write(text.as_buffer())
-                storage.move(unfinished, f"{path}/{file_id}.csv")
-            yield batch.select(["file_id"])
-
-    _open_folder(folder)
-    tasks = task_count(spark)
-    shard = F.pmod(F.hash("file_id"), tasks).alias("shard")
-    texts = archive.where(F.col("file_text") != "").repartition(tasks, "file_id").select(shard, "file_id", "file_text")
-    texts.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
-    id_in_name = F.regexp_extract("file_id", r"(-?[0-9]+)\.csv$", 1).cast("bigint")
-    return read_files(spark, folder).withColumn("file_id", id_in_name)
-
-
-def _lines(files: DataFrame, names: Sequence[str]) -> DataFrame:
+def _lines(files: TextFiles, names: Sequence[str]) -> DataFrame:
     """The non-empty lines after each header, with ``<name>_text`` for every wanted column.
 
     The text is null where the header lacks the column or the line is too short.
     """
-    lines = F.split("file_text", r"\r?\n")
-    header = F.transform(F.split(F.lower(F.col("lines")[0]), ","), lambda name: F.trim(name))
-    numbered = (
-        files.select("file_id", lines.alias("lines"))
-        .withColumn("header", header)
-        .select(
-            "file_id",
-            "lines",
-            F.size("header").alias("width"),
-            F.struct(*(F.array_position("header", name).cast("int").alias(name) for name in names)).alias("place"),
-        )
-        .select("file_id", "width", "place", F.posexplode_outer("lines").alias("line_index", "line"))
-        .where((F.col("line_index") > 0) & (F.col("line") != ""))
-        .withColumn("fields", F.split("line", ","))
-    )
-    return numbered.select(
+    header = F.transform(F.split(F.lower("header"), ","), lambda name: F.trim(name))
+    places = F.struct(*(F.array_position(header, name).cast("int").alias(name) for name in names))
+    lines = files.lines({"width": F.size(header), "place": places})
+    filled = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).withColumn("fields", F.split("line", ","))
+    return filled.select(
         "file_id",
-        (F.col("line_index") + 1).alias("line_no"),
+        "line_no",
         "line",
         "place",
         (F.size("fields") == F.col("width")).alias("fits_header"),
@@ -131,7 +74,7 @@ def _checked(lines: DataFrame, fault: Column, names: Sequence[str]) -> DataFrame
     return lines.withColumn("status", fault.otherwise("ok")).select("file_id", "line_no", "status", *values, "line")
 
 
-def parse_price_files(files: DataFrame) -> DataFrame:
+def parse_price_files(files: TextFiles) -> DataFrame:
     """One row per line with its ``status``; ``ok`` lines carry a typed date, stock and close.
 
     A time and zone after the date are ignored. An empty or ``nan`` close is missing, not a fault.
@@ -149,7 +92,7 @@ def parse_price_files(files: DataFrame) -> DataFrame:
     return _checked(typed, fault, ("trade_date", "stock", "close_price"))
 
 
-def parse_forecast_files(files: DataFrame) -> DataFrame:
+def parse_forecast_files(files: TextFiles) -> DataFrame:
     """One row per line with its ``status``. Only date and stock are required; other values may be null.
 
     Older files have lower-case model types and no run date; both layouts come out alike.
@@ -168,7 +111,7 @@ def parse_forecast_files(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_backtest_files(files: DataFrame) -> DataFrame:
+def parse_backtest_files(files: TextFiles) -> DataFrame:
     """One row per line with its ``status``; ``ok`` lines carry a typed test day, its metrics and its model type.
 
     A time after a date is ignored. A number that is absent, empty, ``nan`` or infinite is missing, not a fault.

@@ -26,7 +26,8 @@ from pricepanel.plans import (
     refresh,
 )
 from pricepanel.plans.features_sql import BUILD_FEATURE_TABLE
-from pricepanel.sources.csv_files import parse_price_files, read_files
+from pricepanel.sources.csv_files import parse_price_files
+from pricepanel.sources.text_files import read_files
 from pricepanel.sources.warehouse import Warehouse
 from tests.comparing import assert_rows, by_stock, run_sql, tuples
 from tests.market import LAST_DAY, NOON, awkward_tables, day, series, walk, weekdays
@@ -356,6 +357,8 @@ def test_command_line_options_follow_the_arguments_of_the_job():
         ("train_tuned_models", {"model_type": "XGB"}),
         ("forecast_with_saved_models", {"model_type": ""}),
         ("forecast_with_saved_models", {"ma_mode": "weighted"}),
+        ("train_pooled_models", {"feature_names": ["month", "close_lag_2"]}),
+        ("forecast_with_pooled_models", {"model_type": "lgb"}),
         ("daily_forecast_evaluation", {"model_type": "lgb"}),
         ("build_feature_table", {"feature_names": ["close_lag_0"]}),
         ("configured_features", {"feature_names": ["CLOSE_MA_-2"]}),
