@@ -27,7 +27,7 @@ def _option(parameter: inspect.Parameter) -> dict:
         return option | {"action": argparse.BooleanOptionalAction}
     if typing.get_origin(kind) is Sequence:
         return option | {"nargs": "+", "type": typing.get_args(kind)[0]}
-    return option | {"type": dt.date.fromisoformat if kind is dt.date else kind}
+    return option | {"type": kind.fromisoformat if kind in (dt.date, dt.datetime) else kind}
 
 
 def build_parser() -> argparse.ArgumentParser:

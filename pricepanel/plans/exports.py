@@ -1,4 +1,4 @@
-"""Jobs that write forecasts and backtests as CSV files, in the layouts that the ``load_*_files`` jobs read."""
+"""Jobs that write forecasts, backtests and daily scores as CSV files, in their published layouts."""
 
 import datetime as dt
 
@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.functions.numbers import finite_or_null
-from pricepanel.operators.evaluation import BACKTEST, backtest_scores
+from pricepanel.operators.evaluation import BACKTEST, backtest_scores, daily_errors, matched_forecasts
 from pricepanel.operators.features import DEFAULT_FEATURES
 from pricepanel.plans.forecasts import forecast_with_saved_models
+from pricepanel.plans.monitoring import daily_forecast_evaluation
 from pricepanel.plans.stages import METRICS
 from pricepanel.sources.csv_files import REPORTED_MODELS
+from pricepanel.sources.csv_log import CsvLog
 from pricepanel.sources.tables import PartitionedCsvTable
 from pricepanel.sources.warehouse import VERBATIM_TEXT, Warehouse, read_input
 
@@ -21,6 +23,10 @@ FORECAST_HEADER = ("DATE", "STOCK", *map(str.upper, DEFAULT_FEATURES.names), "FO
 BACKTEST_FILE = """trade_date date, actual double, price double, mape double, mae double, wape double, rmse double,
     model string, stock string, training_date date, class string"""
 BACKTEST_HEADER = ("Date", "Actual", "Price", "MAPE", "MAE", "WAPE", "RMSE", "Model", "Stock", "Training_Date", "Class")
+PERFORMANCE_FILE = """logged_at timestamp_ntz, model_name string, ticker_symbol string, mae double, rmse double,
+    mape double"""
+PERFORMANCE_HEADER = ("timestamp", "model_name", "ticker_symbol", "mae", "rmse", "mape")
+PERFORMANCE_KEY = ("logged_at", "model_name", "ticker_symbol")
 FILE_OPTIONS = VERBATIM_TEXT | {"emptyValue": ""}
 
 
@@ -34,6 +40,12 @@ def backtest_files(store: Warehouse) -> PartitionedCsvTable:
     return PartitionedCsvTable(store.spark, folder, "Training_Date", BACKTEST_FILE, BACKTEST_HEADER, **FILE_OPTIONS)
 
 
+def performance_log(store: Warehouse) -> CsvLog:
+    options = FILE_OPTIONS | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+    folder = store.path("performance_log")
+    return CsvLog(store.spark, folder, PERFORMANCE_FILE, PERFORMANCE_HEADER, PERFORMANCE_KEY, **options)
+
+
 def export_forecast_files(
     spark: SparkSession,
     data_dir: str,
@@ -77,3 +89,36 @@ def export_backtest_files(
         .replace(REPORTED_MODELS, subset="model")
     )
     return backtest_files(Warehouse(spark, out_dir)).replace_partitions(lines).fillna("")
+
+
+def export_performance_log(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trade_date: dt.date | None = None,
+    evaluated_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Append the scores of one past day, or of all, to the CSV ``performance_log`` and return it as read back.
+
+    A day's scores are logged at its midnight. With ``evaluated_at``, the result of ``daily_forecast_evaluation`` is
+    appended instead, under that time in whole seconds (in UTC, if it has a zone). An entry whose time, model and
+    stock are logged already is passed over, so deliveries may come twice or in any order.
+    """
+    if trade_date and evaluated_at:
+        raise ValueError("Give either a past day or the time of the daily evaluation")
+    store = Warehouse(spark, out_dir)
+    if evaluated_at:
+        time = evaluated_at.astimezone(dt.UTC) if evaluated_at.tzinfo else evaluated_at
+        logged_at = F.lit(f"{time:%Y-%m-%d %H:%M:%S}")
+        scores = daily_forecast_evaluation(spark, data_dir, store.folder)
+    else:
+        forecasts, prices = (read_input(spark, data_dir, name) for name in ("forecast_log", "raw_prices"))
+        if trade_date:
+            forecasts, prices = (rows.where(F.col("trade_date") == trade_date) for rows in (forecasts, prices))
+        logged_at = F.col("trade_date")
+        errors = {"mae": F.col("abs_error"), "rmse": F.col("abs_error"), "mape": F.col("pct_error")}
+        scores = daily_errors(matched_forecasts(forecasts, prices)).withColumns(errors)
+    log = performance_log(store)
+    entries = scores.select(logged_at.cast("timestamp_ntz"), "model_type", "stock", "mae", "rmse", "mape")
+    log.append_new(entries.toDF(*log.schema.names))
+    return log.read()

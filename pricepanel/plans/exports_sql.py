@@ -1,7 +1,7 @@
 """What the exported files hold when read back, in DuckDB SQL."""
 
 from pricepanel.plans.common_sql import calendar
-from pricepanel.plans.monitoring_sql import BACKTEST_ERROR_METRICS
+from pricepanel.plans.monitoring_sql import BACKFILL_PERFORMANCE_LOG, BACKTEST_ERROR_METRICS
 
 EXPORT_FORECAST_FILES = f"""
 SELECT trade_date, stock, {calendar("trade_date")}, if(isfinite(forecast), forecast, NULL) AS forecast,
@@ -15,3 +15,8 @@ SELECT trade_date, if(isfinite(actual), actual, NULL) AS actual, if(isfinite(for
     stock, training_date, 'Testing' AS class
 FROM (SELECT DISTINCT * FROM backtest_points)
 LEFT JOIN ({BACKTEST_ERROR_METRICS}) USING (stock, model_type, training_date)"""
+
+EXPORT_PERFORMANCE_LOG = f"""
+SELECT trade_date::TIMESTAMP AS logged_at, model_type AS model_name, stock AS ticker_symbol, abs_error AS mae,
+    abs_error AS rmse, pct_error AS mape
+FROM ({BACKFILL_PERFORMANCE_LOG})"""
