@@ -1,8 +1,8 @@
-"""The data behind the chart page: checked user requests, their signals, chart lines and advice."""
+"""The data behind the chart page: checked user requests, their signals and chart lines."""
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.defaults import CHART_DAYS, LONG_WINDOW, SHORT_WINDOW
@@ -11,8 +11,6 @@ from pricepanel.models.settings import MODEL_TYPES
 from pricepanel.operators.series import by_date, by_stock, so_far
 from pricepanel.operators.skew import salted_join
 from pricepanel.operators.trading import (
-    BUY,
-    SELL,
     action_over,
     check_windows,
     side_of_means,
@@ -20,7 +18,6 @@ from pricepanel.operators.trading import (
     signal_prices,
     signals_only,
     trailing_sum,
-    with_actions,
 )
 
 STRATEGY = ("stock", "short_rows", "long_rows")
@@ -133,54 +130,3 @@ def chart_lines(history: DataFrame, forecasts: DataFrame, tested: DataFrame, sho
     # The chart draws a history point without a positive close in the forecast's colour.
     label = F.when((source == "Historical") & (price <= 0), "Forecast").otherwise(source)
     return signalled.select("stock", "trade_date", label.alias("class"), "price", *averages, *signal_prices(price))
-
-
-def _state_at_runs(runs: DataFrame, prices: DataFrame, short: int, long: int) -> DataFrame:
-    """Give each run the last ``long`` prices (``tail``) and the latest side as of its run date."""
-    window = by_date()
-    days = with_actions(prices, short, long).withColumns({
-        "last_side": F.last("side", ignorenulls=True).over(so_far(window)),
-        "drops_out": F.lead("trade_date", long).over(window),
-    })
-    first_run = runs.select(F.min("run_date")).scalar()
-    states = days.where(F.col("drops_out").isNull() | (F.col("drops_out") > first_run)).select(
-        "stock",
-        F.col("trade_date").alias("run_date"),
-        "last_side",
-        F.collect_list(F.col("cents") / 100).over(window.rowsBetween(1 - long, 0)).alias("tail"),
-    )
-    # An as-of join: runs are sorted in behind the prices of their own date and copy the last state seen.
-    timeline = so_far(Window.partitionBy("stock").orderBy("run_date", F.asc_nulls_first("model_type")))
-    carried = {name: F.last(name, ignorenulls=True).over(timeline) for name in ("last_side", "tail")}
-    merged = states.unionByName(runs, allowMissingColumns=True).withColumns(carried)
-    return merged.where(F.col("model_type").isNotNull())
-
-
-def advice_per_run(forecasts: DataFrame, prices: DataFrame, short: int, long: int) -> DataFrame:
-    """The first signal that each run's forecasts give when appended to the prices through its run date."""
-    run = ("stock", "model_type", "run_date")
-    paths = forecasts.groupBy(*run).agg(F.sort_array(F.collect_list(F.struct("trade_date", "forecast"))).alias("path"))
-    states = _state_at_runs(forecasts.select(*run).distinct(), prices, short, long)
-    known = F.coalesce("tail", F.array().cast("array<double>"))
-    steps = paths.join(states.hint("merge"), list(run)).select(
-        *run,
-        "last_side",
-        F.size(known).alias("known_rows"),
-        F.concat(known, F.col("path.forecast")).alias("sequence"),
-        F.posexplode("path").alias("index", "day"),
-    )
-
-    def mean(size):
-        start = F.col("known_rows") + F.col("index") + 2 - size
-        return F.when(start >= 1, F.aggregate(F.slice("sequence", start, size), F.lit(0.0), lambda a, b: a + b) / size)
-
-    sided = steps.select(*run, "last_side", "day.*", side_of_means(mean(short), mean(long)).alias("side"))
-    # Until the first signal the state stays at last_side, so the earliest side that differs from it is that signal.
-    signal_date = F.when(F.col("side") != F.coalesce("last_side", F.lit(0)), F.col("trade_date"))
-    first = sided.groupBy(*run).agg(
-        F.min_by("side", signal_date).alias("side"),
-        F.min(signal_date).alias("advice_date"),
-        F.min_by("forecast", signal_date).alias("advice_price"),
-    )
-    advice = F.when(F.col("side") > 0, BUY).when(F.col("side") < 0, SELL).otherwise("HOLD")
-    return first.select(*run, advice.alias("advice"), "advice_date", "advice_price")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricepanel.defaults import CHART_DAYS, LONG_WINDOW, SHORT_WINDOW
 from pricepanel.functions.numbers import is_finite
 from pricepanel.models.settings import BOOSTED, chosen_model_types
-from pricepanel.operators import charts, trading
+from pricepanel.operators import advice, charts, trading
 from pricepanel.operators.bars import minute_bars
 from pricepanel.operators.evaluation import backtest_scores, first_forecasts, forecast_ranges, forecasts_ahead
 from pricepanel.operators.features import feature_rows
@@ -65,7 +65,18 @@ def forecast_recommendations(
 ) -> DataFrame:
     """Buy, sell or hold advice from every logged run, by continuing the prices of its day with its forecasts."""
     forecasts = forecasts_ahead(read_input(spark, data_dir, "forecast_log"))
-    return charts.advice_per_run(forecasts, _cents(spark, data_dir), short, long)
+    return advice.advice_per_run(forecasts, _cents(spark, data_dir), short, long)
+
+
+def score_recommendations(
+    spark: SparkSession, data_dir: str, short: int = SHORT_WINDOW, long: int = LONG_WINDOW
+) -> DataFrame:
+    """Every run's advice against the closes that followed: what they would have advised, and what following it gained.
+
+    A run is judged once its stock has a close on or after the day of its last forecast.
+    """
+    forecasts = materialize(forecasts_ahead(read_input(spark, data_dir, "forecast_log")))
+    return advice.advice_outcomes(forecasts, _cents(spark, data_dir), short, long)
 
 
 def validate_chart_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,28 @@ FROM crossings
 WHERE trade_date > run_date
 QUALIFY row_number() OVER (PARTITION BY stock, model_type, run_date ORDER BY signal IS NULL, trade_date) = 1"""
 
+_RUN = "stock, model_type, run_date"
+
+SCORE_RECOMMENDATIONS = f"""WITH {PRICES}, {FORECASTS_AHEAD},
+spans AS (SELECT {_RUN}, max(trade_date) AS last_day FROM forecasts GROUP BY ALL),
+advised AS (FROM ({FORECAST_RECOMMENDATIONS}) JOIN spans USING ({_RUN})),
+real AS (FROM advised JOIN prices USING (stock) WHERE trade_date <= last_day),
+{_crossings("real", _RUN)},
+outcomes AS (
+    SELECT {_RUN}, count(*) AS real_days, min(trade_date) FILTER (signal IS NOT NULL) AS signal_date,
+        arg_min(signal, trade_date) FILTER (signal IS NOT NULL) AS signal,
+        (arg_max(cents, trade_date) - arg_min(cents, trade_date) FILTER (trade_date >= advice_date)) / 100 AS rise
+    FROM crossings WHERE trade_date > run_date GROUP BY ALL
+)
+SELECT {_RUN}, advice, advice_date, coalesce(outcomes.real_days, 0) AS real_days,
+    outcomes.real_days IS NOT NULL AND last_date >= last_day AS is_settled,
+    if(is_settled, CASE signal WHEN 1 THEN 'BUY' WHEN -1 THEN 'SELL' ELSE 'HOLD' END, NULL) AS true_advice,
+    if(is_settled, signal_date, NULL) AS true_date, advice = true_advice AS is_hit,
+    if(is_settled, if(advice = 'BUY', rise, -rise), NULL) AS gain
+FROM advised
+LEFT JOIN outcomes USING ({_RUN})
+LEFT JOIN (SELECT stock, max(trade_date) AS last_date FROM prices GROUP BY stock) USING (stock)"""
+
 
 def _length(typed: str, default: int) -> str:
     text = f"trim(coalesce({typed}, '{default}'), ' ')"

@@ -1,8 +1,9 @@
 """Jobs on inputs small enough to work out by hand. All symbols, requests and file texts are made up."""
 
+import datetime as dt
 import math
 
-from pricepanel.plans import exploration, governance, ingestion, monitoring, trading
+from pricepanel.plans import backtests, exploration, governance, ingestion, monitoring, trading
 from pricepanel.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
 from tests.market import LAST_DAY, NOON, day, series, walk, weekdays
@@ -201,3 +202,137 @@ def test_a_stock_with_history_is_either_scored_or_reported(spark, make_market, o
     assert_rows(scores.select("stock", "mae", "mape"), [("A", 1.0, 0.1)])
     unscored = Warehouse(spark, out_dir).table("unscored_forecasts").read()
     assert_rows(unscored, [("NEVER", "XGB", day(-1), LAST_DAY, "not_in_run")])
+
+
+def test_advice_is_judged_by_the_closes_that_followed(spark, make_market):
+    """With windows of one and two days, every change of direction is a signal. The runs are of the Wednesday before."""
+    falling = [9.0, 8.0]
+    prices = [
+        *series("RIGHT", [*falling, 7.0, 8.0, 9.0, 9.5, 1.0]),
+        *series("WRONG", [8.0, 9.0, 10.0, 11.0, 12.0, 13.25, 14.0]),
+        *series("HELD", [*falling, 7.0, 6.0, 7.0, 8.0, 9.0]),
+        *series("OPEN", [*falling, 9.0], day(-6)),
+        *series("SUSPENDED", falling, day(-7)),
+        (LAST_DAY, "SUSPENDED", 5.0),
+    ]
+    paths = dict.fromkeys(["RIGHT", "OPEN", "SUSPENDED"], (8.5, 9.0)) | {"WRONG": (9.5, 9.0), "HELD": (7.0, 6.0)}
+    entries = [(date, stock, price) for stock, path in paths.items() for date, price in zip((day(-6), day(-1)), path)]
+    entries.append((day(-4), "WRONG", 9.25))
+    log = [(at, *row, "xgb", day(-7)) for at, row in enumerate(entries)]
+    data_dir = make_market(raw_prices=prices, forecast_log=log)
+    assert_rows(
+        trading.forecast_recommendations(spark, data_dir, 1, 2).where("stock IN ('WRONG', 'HELD')"),
+        [("WRONG", "XGB", day(-7), "SELL", day(-4), 9.25), ("HELD", "XGB", day(-7), "HOLD", None, None)],
+    )
+    assert_rows(
+        trading.score_recommendations(spark, data_dir, 1, 2).drop("model_type", "run_date"),
+        [
+            ("RIGHT", "BUY", day(-6), 4, True, "BUY", day(-5), True, 2.5),
+            ("WRONG", "SELL", day(-4), 4, True, "HOLD", None, False, -1.25),
+            ("HELD", "HOLD", None, 4, True, "BUY", day(-2), False, None),
+            ("OPEN", "BUY", day(-6), 1, False, None, None, None, None),
+            ("SUSPENDED", "BUY", day(-6), 0, False, None, None, None, None),
+        ],
+    )
+
+
+def test_profit_is_rounded_only_once_the_position_is_closed(spark, make_market):
+    closes = {"OPEN": [10.0, 11.0, 10.5, 12.0, 12.25], "CLOSED": [8.0, 9.0, 12.0, 11.5]}
+    closes |= {"SOLD": [0.0, -1.5], "FLAT": [5.0] * 2}
+    data_dir = make_market(raw_prices=[row for stock, own in closes.items() for row in series(stock, own)])
+    assert_rows(
+        trading.crossover_trading_profit(spark, data_dir, short=1, long=2),
+        [
+            ("OPEN", 2, 1, True, -0.25, -2.5, -25.0),
+            ("CLOSED", 1, 1, False, 2.0, 25.0, 25.0),
+            ("SOLD", 0, 1, False, -2.0, None, None),
+            ("FLAT", 0, 0, False, 0.0, 0.0, 0.0),
+        ],
+    )
+
+
+def test_intraday_bars_are_in_venue_time_and_their_signals_in_utc(spark, make_market):
+    def at(minutes):
+        return NOON + dt.timedelta(minutes=minutes)
+
+    quotes = [(1, at(0), 5.0), (3, at(4.5), 7.0), (2, at(4.5), 6.0), (4, at(4.9), math.nan), (5, at(5), 0.0)]
+    data_dir = make_market(price_ticks=[(number, "A", time, -180, price, time) for number, time, price in quotes * 2])
+    assert_rows(
+        ingestion.intraday_bars(spark, data_dir),
+        [("A", 5, at(-180), 7.0, 3), ("A", 5, at(-175), 0.0, 1), ("A", 60, at(-180), 0.0, 4)],
+    )
+    assert_rows(
+        trading.intraday_crossover_signals(spark, data_dir, short=1, long=2),
+        [("A", at(4), "BUY", 7.0), ("A", at(5), "SELL", 0.0)],
+    )
+
+
+def test_bars_edges_coverage_and_gaps_of_a_series_with_a_hole(spark, make_market):
+    """A trades on Thursday, Tuesday and Wednesday. B shows that the Friday between was no holiday."""
+    data_dir = make_market(raw_prices=[*series("A", [1.0, None, math.nan, 4.0, 5.004]), (day(-5), "B", 9.0)])
+
+    def of_a(job, **options):
+        return job(spark, data_dir, **options).where("stock = 'A'").drop("stock")
+
+    assert_rows(
+        of_a(ingestion.calendar_period_bars),
+        [
+            ("1wk", day(-9), day(-6), 1.0, 1),
+            ("1wk", day(-2), LAST_DAY, 5.004, 2),
+            ("1mo", dt.date(2021, 3, 1), LAST_DAY, 5.004, 3),
+            ("3mo", dt.date(2021, 1, 1), LAST_DAY, 5.004, 3),
+        ],
+    )
+    assert_rows(
+        of_a(exploration.series_head_tail, rows=2),
+        [("head", 1, day(-6), 1.0), ("head", 2, day(-5), None), ("tail", 4, day(-1), 4.0), ("tail", 5, day(0), 5.004)],
+    )
+    assert_rows(
+        of_a(exploration.weekday_coverage).where("day_of_week IN (0, 3)"),
+        [(0, "Monday", 1, 0, 0.0), (3, "Thursday", 1, 1, 1.0)],
+    )
+    assert_rows(of_a(exploration.observation_gaps), [(day(-6), day(-1), 5, 2, 1)])
+
+
+def test_yardsticks_fall_behind_a_straight_line(spark, make_market):
+    data_dir = make_market(raw_prices=series("A", [3.0, 6.0, 9.0, 12.0, 15.0]))
+    misses = {"NAIVE": (3.0, 6.0), "MA3": (6.0, 8.0), "LINEAR": (4.5, 7.05)}
+    assert_rows(
+        backtests.walk_forward_baselines(spark, data_dir, steps=2),
+        [
+            ("A", name, step, 1, miss, miss, miss / actual)
+            for name, own in misses.items()
+            for step, miss, actual in zip((1, 2), own, (12, 15))
+        ],
+    )
+
+
+def test_ranges_errors_by_lead_and_missing_forecasts_of_two_runs(spark, make_market):
+    friday, tuesday = day(-5), day(-1)
+    log = [
+        (day(-2), "A", 8.0, "xgb", friday),
+        (day(-2), "A", 99.0, "XGB", friday),
+        (LAST_DAY, "A", 11.0, "XGB", friday),
+        (LAST_DAY, "A", 24.0, "XGB", tuesday),
+        (LAST_DAY, "A", math.nan, "ET", tuesday),
+        (day(1), "B", 0.0, "ET", tuesday),
+    ]
+    data_dir = make_market(
+        raw_prices=series("A", [10.0, 10.0, 10.0, 20.0]), forecast_log=[(at, *row) for at, row in enumerate(log)]
+    )
+    assert_rows(
+        monitoring.forecast_range_summary(spark, data_dir),
+        [
+            ("A", "XGB", friday, 2, 8.0, 11.0, 3.0, 37.5),
+            ("A", "XGB", tuesday, 1, 24.0, 24.0, 0.0, 0.0),
+            ("B", "ET", tuesday, 1, 0.0, 0.0, 0.0, None),
+        ],
+    )
+    assert_rows(
+        monitoring.forecast_error_by_lead(spark, data_dir),
+        [("XGB", 1, 2, 1, 3.0, math.sqrt(10), 0.2, 0.2), ("XGB", 3, 1, 1, 9.0, 9.0, 0.45, 0.45)],
+    )
+    assert_rows(
+        monitoring.missing_forecasts(spark, data_dir).select("stock", "model_type", "reason"),
+        [("A", "ET", "no_value"), ("B", "ET", "date_not_covered"), ("B", "XGB", "not_in_run")],
+    )
