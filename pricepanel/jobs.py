@@ -6,7 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from pricepanel.plans import (
+    archive,
     backtests,
+    configured,
     exploration,
     exports,
     features,
@@ -14,6 +16,7 @@ from pricepanel.plans import (
     governance,
     ingestion,
     monitoring,
+    pooled,
     refresh,
     trading,
     training,
@@ -22,10 +25,13 @@ from pricepanel.streaming import closes, quotes
 
 MODULES = (
     refresh,
+    configured,
     ingestion,
+    archive,
     exports,
     features,
     training,
+    pooled,
     backtests,
     forecasts,
     monitoring,

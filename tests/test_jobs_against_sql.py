@@ -9,6 +9,10 @@ import pytest
 from pricepanel.jobs import JOBS
 from tests.comparing import assert_rows, run_sql
 
+# These start from what an earlier job has stored rather than from the input tables.
+LATER_STAGES = {"train_from_feature_table", "forecast_from_feature_table", "forecast_with_pooled_models"}
+FIRST_STAGES = [name for name in JOBS if name not in LATER_STAGES]
+
 
 def statement_of(name: str) -> str | None:
     module = f"{JOBS[name].__module__}_sql"
@@ -42,7 +46,7 @@ def test_job_matches_its_sql(results, request, name, tables):
 
 
 @pytest.mark.parametrize("tables", ["empty_market"])
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", FIRST_STAGES)
 def test_job_runs_on_empty_tables(results, name, tables):
     total_rows = 1 if name in ("data_quality_report", "approx_active_stocks") else 0
     assert results[name, tables].result().num_rows == total_rows
