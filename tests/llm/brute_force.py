@@ -121,7 +121,8 @@ def one_edit_apart(one, other):
     longer, shorter = sorted((one, other), key=len, reverse=True)
     if len(longer) == len(shorter):
         return sum(a != b for a, b in zip(one, other)) == 1
-    return len(longer) == len(shorter) + 1 and any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
+    shortened = (longer[:at] + longer[at + 1 :] for at in range(len(longer)))
+    return len(longer) == len(shorter) + 1 and shorter in shortened
 
 
 def spelling_forms(counts, ratio=10):

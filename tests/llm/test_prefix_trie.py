@@ -63,7 +63,8 @@ def test_navigation_equals_a_walk_with_a_stack(climbs):
 @pytest.mark.parametrize("size", [1, 15, 16, 17, 255, 256, 5_000])
 def test_range_minima(size):
     chance = np.random.default_rng(size)
-    values, (starts, lasts) = chance.integers(-(2**62), 2**62, size), np.sort(chance.integers(0, size, (2, 500)), axis=0)
+    values = chance.integers(-(2**62), 2**62, size)
+    starts, lasts = np.sort(chance.integers(0, size, (2, 500)), axis=0)
     expected = [values[start : last + 1].min() for start, last in zip(starts, lasts)]
     assert MinimumBlocks(values).minimum(starts, lasts + 1).tolist() == expected
 

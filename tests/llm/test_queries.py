@@ -113,7 +113,7 @@ def test_each_stage_of_the_pipeline_catches_its_cases_and_leaves_the_rest(spark,
 
 def test_the_pipeline_cuts_passages_of_just_over_fifty_words(spark):
     passages = [prose(words, f"passage {words}") for words in range(51, 71)]
-    parts = [(f"{prose(80, at)}{'<['[at % 2]}", passages[at // 2], f"{'>]'[at % 2]}{prose(9, -at)}") for at in range(40)]
+    parts = [(prose(80, at) + "<["[at % 2], passages[at // 2], ">]"[at % 2] + prose(9, -at)) for at in range(40)]
     docs = spark.createDataFrame(list(enumerate(map("".join, parts))), "doc_id long, text string")
     left = corpus_pipeline.cut_repeated_passages(spark, docs, "")
     assert_rows(left, [(at, before + after) for at, (before, _, after) in enumerate(parts)])

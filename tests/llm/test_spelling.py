@@ -31,8 +31,8 @@ def test_letter_runs_are_those_of_the_pattern(text):
 @given(st.text("abcdefé", max_size=9), st.integers(1, 4))
 @settings(deadline=None)
 def test_a_neighbourhood_holds_exactly_the_reduced_words_within_one_edit(word, symbols):
-    letters = "abcdefghijklmnopqrstuvwxyz"
-    edited = [word[:at] + new + word[at + cut :] for at in range(len(word) + 1) for cut in (0, 1) for new in ["", *letters]]
+    letters = ["", *"abcdefghijklmnopqrstuvwxyz"]
+    edited = [word[:at] + new + word[at + cut :] for at in range(len(word) + 1) for cut in (0, 1) for new in letters]
     own, *others = (key % 2**64 for key in spelling._keys(pa.array([word, *edited]), symbols).to_pylist())
     reduced = pa.record_batch({"reduced": spelling._reduced_words(pa.array([word]), symbols)})
     (generated,) = spelling._neighbourhoods([reduced], symbols)
@@ -44,7 +44,8 @@ def test_forms_equal_brute_force_for_any_size_of_alphabet(spark, symbols):
     """With one symbol, all words of a length share their reduced form."""
     chance = random.Random(symbols)
     words = ["".join(letters) for size in range(6) for letters in itertools.product("abé😀", repeat=size)]
-    counts = {word: chance.choice([2, 3, 20, 29, 200, 2_000, 20_000]) for word in words[:21] + chance.sample(words, 600)}
+    words = words[:21] + chance.sample(words, 600)
+    counts = {word: chance.choice([2, 3, 20, 29, 200, 2_000, 20_000]) for word in words}
     expected = brute_force.spelling_forms(counts)
     assert any(form not in (None, root) for _, form, root, *_ in expected)
     assert_rows(spelling.choose_forms(vocabulary(spark, counts.items()), symbols=symbols), expected)
