@@ -1,20 +1,20 @@
 """Finding benchmark questions and answers in a corpus with an Aho-Corasick automaton."""
 
-import functools
-import math
+import itertools
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import ahocorasick
 import numpy as np
-from pyspark import Broadcast
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from pricepanel.llm.arrays import merged
-from pricepanel.llm.columns import batched, unused_name, utf8, with_fields
-from pricepanel.llm.scratch import Scratch
+from pricepanel.llm.arrays import merged, runs
+from pricepanel.llm.automaton import END_OF_TEXT, UNKNOWN, WindowAutomaton
+from pricepanel.llm.columns import prefer_small_batches, utf8, with_fields
 
 # A word is a run of ASCII letters, digits and characters outside ASCII. Only A to Z are lower-cased.
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
@@ -32,7 +32,7 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     window: int = 13,
     one_word_in: int = 20,
-    automaton_bytes: int = 1 << 20,
+    largest_benchmark: int = 256 << 20,
 ) -> DataFrame:
     """Mark the words of each ``text`` that lie in ``window`` consecutive words of a benchmark item.
 
@@ -43,73 +43,61 @@ def find_contamination(
     (maximal runs, as half-open ranges of words and of characters in the original text) and ``contaminated``:
     at least one word in ``one_word_in`` is hit. These replace columns of the same names.
 
-    One automaton serves the whole benchmark, and the corpus is scanned once, without a shuffle. It takes about
-    400 bytes per byte of benchmark text in each Python worker, so a benchmark of more than ``automaton_bytes``
-    is split into parts of about that size, which are scanned for in turn with the same result.
+    One automaton serves the whole benchmark, and the corpus is scanned once, without a shuffle. The automaton is
+    broadcast and takes about ten bytes per byte of benchmark text in each Python worker. A benchmark of more than
+    ``largest_benchmark`` bytes is refused before any of it is fetched.
 
     Null texts have no words, on either side. An item without an id hits words but is not listed; repeated
-    items count once. Each document row is judged by itself and read whole. An empty benchmark hits nothing.
+    items count once. Each document row is judged by itself and read whole. An empty benchmark hits nothing,
+    and an empty table of documents gives an empty one.
     """
     if window < 1:
         raise ValueError("window must be positive")
+    prefer_small_batches()
     texts = F.explode(F.array(*map(utf8, fields))).alias("data")
     items = benchmark.select(F.col("item_id").cast("string"), texts).distinct()
-    parts = math.ceil((items.agg(F.sum(F.length("data"))).first()[0] or 1) / automaton_bytes)
-    name = unused_name(docs, "findings")
-    scanned = docs.withColumn(name, F.lit(None).cast(FINDINGS))
-    scratch, stored = Scratch(docs.sparkSession), []
-    for part in range(parts):
-        if part:
-            scanned = scratch.store(scanned)
-            scratch.release(*stored)
-            stored = [scanned]
-        own = items.where(F.pmod(F.xxhash64("item_id", "data"), F.lit(parts)) == part).collect()
-        matcher = docs.sparkSession.sparkContext.broadcast(_matcher(own, window))
-        scan = batched(functools.partial(_scan, matcher=matcher), FINDINGS)
-        scanned = scanned.withColumn(name, scan(utf8("text"), name))
+    if (size := items.agg(F.sum(F.length("data"))).first()[0] or 0) > largest_benchmark:
+        raise ValueError(f"The benchmark has {size} bytes of text; raise largest_benchmark if the workers can hold it")
+    scanner = docs.sparkSession.sparkContext.broadcast(Scanner(items.toArrow(), window))
+    arrow_type = to_arrow_type(DataType.fromDDL(FINDINGS))
+    scan = F.arrow_udf(lambda batch: pa.array(scanner.value.findings(batch.to_pylist()), arrow_type), FINDINGS)
     contaminated = (F.col("n_hit") > 0) & (one_word_in * F.col("n_hit") >= F.col("n_words"))
-    return with_fields(scanned, F.col(name)).drop(name).withColumn("contaminated", contaminated)
+    # Otherwise the optimiser copies the scan into every filter on its result.
+    return with_fields(docs, scan.asNondeterministic()(utf8("text"))).withColumn("contaminated", contaminated)
+
+
+class Scanner:
+    """The words of a benchmark of (item_id, data) rows, numbered, and the automaton of their windows."""
+
+    def __init__(self, items: pa.Table, window: int):
+        numbers = defaultdict(itertools.count().__next__)
+        texts = ([*map(numbers.__getitem__, _words(data.as_py())), END_OF_TEXT] for data in items["data"])
+        self._automaton = WindowAutomaton(np.fromiter(itertools.chain.from_iterable(texts), np.int32), window)
+        self._numbers, self._item_ids = dict(numbers), items["item_id"].to_pylist()
+
+    def findings(self, texts: list[bytes]) -> list[tuple]:
+        """The ``FINDINGS`` of each text. They pass the automaton as one stream, with an unknown word between them."""
+        stream, starts = [], [0]
+        for data in texts:
+            stream += map(self._numbers.get, _words(data), itertools.repeat(UNKNOWN))
+            stream.append(UNKNOWN)
+            starts.append(len(stream))
+        found = [(end - start - 1, 0, [], []) for start, end in itertools.pairwise(starts)]
+        last_words, patterns = self._automaton.matches(np.array(stream, np.int32))
+        rows = np.searchsorted(starts, last_words, "right") - 1
+        for first, end in zip(*runs(rows)):
+            row = rows[first]
+            found[row] = self._hits(texts[row], last_words[first:end] + 1 - starts[row], patterns[first:end])
+        return found
+
+    def _hits(self, data: bytes, ends: np.ndarray, patterns: np.ndarray) -> tuple:
+        """The findings of a text in which the patterns end before these words, mapped back to its characters."""
+        firsts, ends = merged(ends - self._automaton.pattern_words[patterns], ends)
+        spans = [word.span() for word in WORD.finditer(data.decode(errors="replace"))]
+        hits = [(first, end, spans[first][0], spans[end - 1][1]) for first, end in zip(firsts.tolist(), ends.tolist())]
+        item_ids = {self._item_ids[text] for text in self._automaton.texts_of(patterns)}
+        return len(spans), int((ends - firsts).sum()), sorted(item_ids - {None}), hits
 
 
 def _words(data: bytes) -> list[bytes]:
     return data.translate(NORMAL_BYTES).split()
-
-
-def _spaced(words: list[bytes]) -> bytes:
-    """With a space on both sides of every word, a pattern can match whole words only."""
-    return b" %b " % b" ".join(words)
-
-
-def _matcher(items: Iterable[tuple[str | None, bytes]], window: int) -> tuple[ahocorasick.Automaton, list]:
-    """An automaton whose values number the distinct windows, and the word count and the items of each."""
-    owners = defaultdict(set)
-    for item_id, data in items:
-        words = _words(bytes(data))
-        for start in range(max(len(words) - window + 1, 1) if words else 0):
-            owners[_spaced(words[start : start + window])].add(item_id)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, pattern in enumerate(owners):
-        automaton.add_word(pattern.decode("latin-1"), number)
-    automaton.make_automaton()
-    return automaton, [(pattern.count(b" ") - 1, tuple(ids - {None})) for pattern, ids in owners.items()]
-
-
-def _scan(data: bytes, earlier: dict | None, matcher: Broadcast) -> tuple:
-    """A document's findings, merged with those of the scans for earlier parts of the benchmark."""
-    automaton, windows = matcher.value
-    words = _words(data)
-    text = _spaced(words)
-    ranges = [(hit["first_word"], hit["end_word"]) for hit in earlier["hits"]] if earlier else []
-    item_ids = set(earlier["item_ids"] if earlier else ())
-    if windows and (matches := list(automaton.iter(text.decode("latin-1")))):
-        last_bytes, numbers = zip(*matches)
-        spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" "))
-        ends = np.searchsorted(spaces, last_bytes).tolist()
-        ranges += [(end - windows[number][0], end) for end, number in zip(ends, numbers)]
-        item_ids.update(*(windows[number][1] for number in set(numbers)))
-    if not ranges:
-        return len(words), 0, [], []
-    firsts, ends = merged(*np.array(ranges).T)
-    places = [word.span() for word in WORD.finditer(data.decode(errors="replace"))]
-    hits = [(first, end, places[first][0], places[end - 1][1]) for first, end in zip(firsts.tolist(), ends.tolist())]
-    return len(words), int((ends - firsts).sum()), sorted(item_ids), hits

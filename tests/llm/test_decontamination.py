@@ -1,8 +1,14 @@
 """The automaton against looking every window up. The benchmark items are made up."""
 
+import pickle
+
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from pricepanel.llm.decontamination import find_contamination
+from pricepanel.llm.decontamination import Scanner, find_contamination
 from tests.comparing import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpus import CLASHING, prose, table
@@ -23,16 +29,43 @@ TEXTS = [
     f"{prose(248, 3)} {OTHER}",
     f"{prose(30_000, 4)} {LONG}",
 ]
+FEW_WORDS = st.lists(st.sampled_from("aaabbc"), max_size=25).map(" ".join)
+
+
+def scanner(items, window):
+    ids, texts = [str(item_id) for item_id, _ in items], [text.encode() for _, text in items]
+    return Scanner(pa.table({"item_id": ids, "data": texts}), window)
 
 
 def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 300])
-def test_hits_equal_a_lookup_of_every_window(spark, automaton_bytes):
+@given(st.lists(FEW_WORDS, max_size=6), st.lists(FEW_WORDS, max_size=6), st.integers(1, 7))
+@settings(max_examples=300, deadline=None, database=None)
+def test_the_automaton_finds_overlapping_repeated_and_nested_patterns(items, texts, window):
+    items, texts = list(enumerate(items)), [*texts, " ".join([*items, *texts] * 3)]
+    found = scanner(items, window).findings([text.encode() for text in texts])
+    assert [row[:3] for row in found] == brute_force.contamination(texts, items, window)
+
+
+def test_one_automaton_holds_a_large_benchmark_in_ten_bytes_per_byte():
+    words = np.array(prose(30_000, "vocabulary").split())[np.random.default_rng(0).zipf(1.2, (8_000, 50)) % 30_000]
+    items = list(enumerate(map(" ".join, words)))
+    built, texts = scanner(items, 13), [f"{prose(50, 1)} {items[7_999][1]}", prose(50, 2)]
+    assert len(pickle.dumps(built)) < 10 * sum(len(text.encode()) for _, text in items) > 20_000_000
+    found = built.findings([text.encode() for text in texts])
+    assert [row[:3] for row in found] == brute_force.contamination(texts, items)
+
+
+def test_a_benchmark_too_large_to_broadcast_is_refused(spark):
+    with pytest.raises(ValueError, match="largest_benchmark"):
+        find_contamination(table(spark, []), benchmark(spark, ITEMS), largest_benchmark=300)
+
+
+def test_hits_equal_a_lookup_of_every_window(spark):
     docs = table(spark, [(number or None, text) for number, text in enumerate(TEXTS)])
-    found = find_contamination(docs, benchmark(spark, ITEMS), automaton_bytes=automaton_bytes)
+    found = find_contamination(docs, benchmark(spark, ITEMS))
     expected = [
         (text, words, hit, items, 0 < hit >= words / 20, *["kept"] * len(CLASHING))
         for text, (words, hit, items) in zip(TEXTS, brute_force.contamination(TEXTS, ITEMS))
