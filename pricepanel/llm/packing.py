@@ -2,30 +2,34 @@
 
 Every source is a queue of tokens, and the queues are served by deficit round-robin (Shreedhar and Varghese,
 1995): in each cycle a queue gains its share of one window as credit, sends as many whole tokens as that
-pays for, and carries the rest on. Credit is a linear function of the cycle, so any task can work out every
-queue's deficit at any point. The partitions thus continue one schedule without waiting for each other.
+pays for, and carries the rest on. A queue's credit depends on nothing but the cycle, so every task can work out in
+which cycle each of its tokens is sent, however many sources there are. The partitions thus continue one schedule
+without waiting for each other. Spark sorts these *turns* by cycle and source, and the stream is cut into windows.
 """
 
 import functools
+import math
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricepanel.llm.arrays import members
 from pricepanel.llm.columns import cells, prefer_small_batches, utf8
 from pricepanel.llm.scratch import Scratch
 from pricepanel.llm.tokens import load_encoder
+from pricepanel.session import task_count
 
-CREDIT_BITS = 16
 DOCUMENTS_AT_ONCE = 1_000
-BROADCAST_ROWS = 1_000_000
-PIECES = (
-    "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long,"
-    " token_ids binary"
-)
+BROADCAST_ROWS = 500_000
+SPANS_PER_TASK = 8
+QUEUED = "doc_id long, source string, doc_tokens long, ahead long, ids binary"
+TURNS = f"{QUEUED}, start long, length long, cycle long"
 
 
 def pack_documents(
@@ -34,7 +38,6 @@ def pack_documents(
     end_id: int,
     window: int = 4096,
     weights: Mapping[str | None, float] | None = None,
-    max_queues: int = 64,
 ) -> DataFrame:
     """Cut the documents' token ids, each followed by ``end_id``, into pieces that fill sequences of ``window``.
 
@@ -42,39 +45,28 @@ def pack_documents(
     ``sequence_id``, its ``offset`` there and ``token_ids`` (little-endian 32-bit). Every token is in exactly one
     piece, and every sequence but the last is full. ``assemble_sequences`` joins the pieces.
 
-    ``weights`` are the sources' target proportions; those not named share a weight of 1. When a source runs
-    out, the others take over its part. By default the targets are the sources' shares of the corpus, so that
-    all last to the end; beyond the ``max_queues`` with most documents, sources then share one queue. Within a
-    queue, documents keep the order of the input's partitions. Texts are tokenised once and are not shuffled.
+    ``weights`` are the sources' target proportions; those not named divide a weight of 1 by their sizes, so by
+    default all last to the end. When a source runs out, the others take over its part. Every source has a deficit
+    of its own, and after each cycle has sent its target to within one token. Its documents keep the order of the
+    input's partitions. Texts are tokenised once and are not shuffled; their ids are, once.
 
     A null text is empty and gives ``end_id`` alone, and null is a source like any other. Every row is packed,
     whole, whether its id is null, unique or repeated. Other columns are ignored; an empty table gives no pieces.
     """
     if window < 1 or any(not 0 < weight < np.inf for weight in (weights or {}).values()):
         raise ValueError("window and weights must be positive")
-    spark = docs.sparkSession
     prefer_small_batches()
     docs = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), utf8("text").alias("data"))
-    sources = list(weights) if weights else _largest_sources(docs, max_queues)
     with open(tokenizer_path, encoding="utf-8") as file:
         settings = (file.read(), end_id)
-    id_type = load_encoder(*settings).id_type
-    enqueue = functools.partial(_enqueue, shared=spark.sparkContext.broadcast({"settings": settings}), sources=sources)
-    queued = docs.mapInArrow(enqueue, "doc_id long, source string, doc_tokens long, queue int, ahead long, ids binary")
-    scratch = Scratch(spark)
-    queued = scratch.store(queued.withColumn("part", F.spark_partition_id()))
+    id_type, scratch = np.dtype(load_encoder(*settings).id_type), Scratch(docs.sparkSession)
+    enqueue = functools.partial(_enqueue, shared=docs.sparkSession.sparkContext.broadcast({"settings": settings}))
+    queued = scratch.store(docs.mapInArrow(enqueue, QUEUED).withColumn("part", F.spark_partition_id()))
 
-    parts = queued.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("tokens"))
-    so_far = F.sum("tokens").over(Window.partitionBy("queue").orderBy("part"))
-    parts = scratch.store(parts.withColumn("in_earlier_parts", so_far - F.col("tokens")))
-    totals, part_rows = np.zeros(len(sources) + 1, np.int64), 0
-    for queue, tokens, rows in parts.groupBy("queue").agg(F.sum("tokens"), F.count("*")).collect():
-        totals[queue], part_rows = tokens, part_rows + rows
-    schedule = Schedule(totals, [*weights.values(), 1.0] if weights else totals, window)
-
-    placed = queued.join(parts.hint("broadcast" if part_rows <= BROADCAST_ROWS else "shuffle_hash"), ["queue", "part"])
-    placed = placed.withColumn("ahead", F.col("ahead") + F.col("in_earlier_parts"))
-    return placed.mapInArrow(functools.partial(_cut, schedule=schedule, id_type=id_type), PIECES)
+    placed, schedule = _in_queues(queued, weights or {}, window, scratch)
+    cut = functools.partial(_turns, schedule=schedule, id_bytes=id_type.itemsize)
+    sizes = placed.withColumn("ids", F.lit(b"")).mapInArrow(functools.partial(cut, id_bytes=0), TURNS)
+    return _in_windows(_with_positions(placed.mapInArrow(cut, TURNS), sizes, schedule.cycles), window, id_type)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -87,82 +79,124 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
 
 
 class Schedule:
-    """Deficit round-robin over queues of known lengths, as phases in each of which the same queues have tokens.
+    """How much credit a queue has gained per unit of its weight, cycle by cycle.
 
-    Credit is counted in fractions of a token, so all arithmetic is exact.
+    It rises faster whenever a queue runs out, so that each cycle sends one window of tokens.
     """
 
-    def __init__(self, totals: np.ndarray, weights: Sequence[float], window: int):
-        self.totals, self.window = totals, window
-        needed, credit, cycle, phases = totals << CREDIT_BITS, np.zeros_like(totals), 0, []
-        while (waiting := credit < needed).any():
-            shares = np.cumulative_sum(np.where(waiting, weights, 0.0), include_initial=True)
-            quanta = np.diff(np.rint(shares / shares[-1] * (window << CREDIT_BITS)).astype(np.int64))
-            quanta = np.maximum(quanta, waiting)
-            phases.append((cycle, credit, quanta))
-            cycles = (-((credit - needed)[waiting] // quanta[waiting])).min()
-            credit, cycle = credit + cycles * quanta, cycle + cycles
-        self.first_cycles, self.credits, self.quanta = map(np.array, zip(*phases)) if phases else ((), (), ())
-
-    def locate(self, queues: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where in the output the given tokens of the given queues fall, and how much of the turn is left there."""
-        rows, price = np.arange(len(queues)), (tokens + 1) << CREDIT_BITS
-        phase = (self.credits[:, queues] < price).sum(axis=0) - 1
-        credits, quanta = self.credits[phase], self.quanta[phase]
-        full_cycles = (price - credits[rows, queues] - 1) // quanta[rows, queues]
-        turns = full_cycles[:, None] + (np.arange(len(self.totals)) <= queues[:, None])
-        sent = np.minimum((credits + turns * quanta) >> CREDIT_BITS, self.totals)
-        left = sent[rows, queues] - tokens
-        return sent.sum(axis=1) - left, left
-
-    def pieces(self, queues: np.ndarray, ahead: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The row, start, length and output position of each piece of some documents, ordered by row and start."""
-        rows, done, found = np.arange(len(queues)), np.zeros_like(sizes), []
-        while len(rows):
-            position, turn = self.locate(queues[rows], ahead[rows] + done)
-            length = np.minimum.reduce([sizes[rows] - done, turn, self.window - position % self.window])
-            found.append((rows, done, length, position))
-            unfinished = done + length < sizes[rows]
-            rows, done = rows[unfinished], (done + length)[unfinished]
-        found = np.hstack(found)
-        return found[:, np.argsort(found[0], kind="stable")]
-
-
-def _largest_sources(docs: DataFrame, count: int) -> list[str | None]:
-    return [row.source for row in docs.groupBy("source").count().orderBy(F.desc("count"), "source").take(count)]
+    def __init__(self, totals: Sequence[int], weights: Sequence[float], window: int):
+        exhausted = np.divide(totals, weights)
+        self._credits = np.unique(np.append(exhausted, 0.0))
+        self._cycles = np.array([np.minimum(credit, exhausted) @ weights for credit in self._credits]) / window
+        self.cycles = math.ceil(self._cycles[-1])
+
+    def cycle_of(self, credits: np.ndarray) -> np.ndarray:
+        """The cycles, from 1, by whose end these credits have been gained."""
+        return np.ceil(np.interp(credits, self._credits, self._cycles))
+
+
+def _in_queues(queued: DataFrame, weights: Mapping, window: int, scratch: Scratch) -> tuple[DataFrame, Schedule]:
+    """Count ``ahead`` across partitions, and add the ``weight`` and the first ``deficit`` of each row's source."""
+    in_order = Window.partitionBy("source").orderBy("part")
+    parts = queued.groupBy("source", "part").agg(F.sum("doc_tokens").alias("tokens")).withColumns({
+        "in_earlier_parts": F.sum("tokens").over(in_order) - F.col("tokens"),
+        "source_tokens": F.sum("tokens").over(Window.partitionBy("source")),
+    })
+    parts = scratch.store(parts.hint("rebalance"))
+    # In an array, a null source equals itself. The sources that are not named have the number 0.
+    names = F.array(*(F.array(F.lit(name)) for name in weights)).cast("array<array<string>>")
+    number = F.array_position(names, F.array("source")).cast("int")
+    totals, shares, part_rows = [0] * (len(weights) + 1), [1.0, *map(float, weights.values())], 0
+    for at, tokens, rows in parts.groupBy(number).agg(F.sum("tokens"), F.count("*")).collect():
+        totals[at], part_rows = tokens, part_rows + rows
+
+    weight = F.when(number > 0, F.get(F.lit(shares), number)).otherwise(F.col("source_tokens") / max(totals[0], 1))
+    # Queues start with different fractions of a token, or all small ones would send in the same few cycles.
+    deficit = (F.pmod(F.xxhash64("source"), F.lit(2**30)) + 0.5) / 2**30
+    queue = F.struct("source", "part").alias("queue")
+    described = parts.select(queue, "in_earlier_parts", weight.alias("weight"), deficit.alias("deficit"))
+    described = described.hint("broadcast" if part_rows <= BROADCAST_ROWS else "shuffle_hash")
+    placed = queued.select("*", queue).join(described, "queue").withColumn("ahead", F.expr("ahead + in_earlier_parts"))
+    return placed.drop("queue", "part", "in_earlier_parts"), Schedule(totals, shares, window)
+
+
+def _with_positions(turns: DataFrame, sizes: DataFrame, cycles: int) -> DataFrame:
+    """Add each turn's ``position`` in the output. ``sizes`` are the same turns without their ids.
+
+    Tasks count within spans of cycles. The driver adds up the spans, of which there are a few per task.
+    """
+    spans = SPANS_PER_TASK * task_count(turns.sparkSession)
+    span = F.floor(F.col("cycle") / (cycles // spans + 1)).cast("int").alias("span")
+    tokens = dict(sizes.groupBy(span).sum("length").collect())
+    before = np.cumulative_sum([tokens.get(at, 0) for at in range(spans)], include_initial=True)
+    starts = F.split(F.lit(",".join(map(str, before))), ",").cast("array<long>")
+    earlier = Window.partitionBy("span").orderBy("cycle", "source", "ahead").rowsBetween(Window.unboundedPreceding, 0)
+    position = F.get(starts, "span") + F.sum("length").over(earlier) - F.col("length")
+    return turns.select("*", span).withColumn("position", position)
+
+
+def _in_windows(turns: DataFrame, window: int, id_type: np.dtype) -> DataFrame:
+    """Cut the turns where a window ends."""
+    end, window_start = F.col("position") + F.col("length"), F.col("sequence_id") * window
+    windows = F.expr(f"explode(sequence(position div {window}, (position + length - 1) div {window}))")
+    first = F.greatest("position", window_start)
+    skipped, length = first - F.col("position"), F.least(end, window_start + window) - first
+    ids = F.substring("ids", (skipped * id_type.itemsize + 1).cast("int"), (length * id_type.itemsize).cast("int"))
+    return turns.withColumn("sequence_id", windows).select(
+        "doc_id",
+        "source",
+        "doc_tokens",
+        (F.col("start") + skipped).alias("start"),
+        length.alias("length"),
+        "sequence_id",
+        (first - window_start).alias("offset"),
+        F.arrow_udf(lambda narrow: _widened(narrow, id_type), "binary")(ids).alias("token_ids"),
+    )
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(at, DOCUMENTS_AT_ONCE) for batch in batches for at in range(0, len(batch), DOCUMENTS_AT_ONCE))
 
 
-def _enqueue(batches: Iterator[pa.RecordBatch], shared: Broadcast, sources: list) -> Iterator[pa.RecordBatch]:
-    """Tokenise a partition, and note how many of its tokens are ahead of each document in the same queue."""
+def _enqueue(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Tokenise a partition, and note how many of its tokens are ahead of each document in the same source."""
     # A broadcast value lives as long as the Python worker, so later tasks find the encoder's words there.
     if "encoder" not in shared.value:
         shared.value["encoder"] = load_encoder(*shared.value["settings"])
-    encoder = shared.value["encoder"]
-    queue_of, lengths = {source: queue for queue, source in enumerate(sources)}, [0] * (len(sources) + 1)
+    encoder, lengths = shared.value["encoder"], Counter()
     for batch in _slices(batches):
         ids = encoder.encode(batch["data"].to_pylist())
-        sizes = [len(packed) // len(encoder.ending) for packed in ids]
-        queues, ahead = [queue_of.get(source, len(sources)) for source in cells(batch["source"])], []
-        for queue, size in zip(queues, sizes):
-            ahead.append(lengths[queue])
-            lengths[queue] += size
-        columns = {"doc_tokens": sizes, "queue": pa.array(queues, pa.int32()), "ahead": ahead, "ids": ids}
+        sizes, ahead = [len(packed) // len(encoder.ending) for packed in ids], []
+        for source, size in zip(cells(batch["source"]), sizes):
+            ahead.append(lengths[source])
+            lengths[source] += size
+        columns = {"doc_tokens": sizes, "ahead": ahead, "ids": ids}
         yield pa.record_batch({"doc_id": batch["doc_id"], "source": batch["source"], **columns})
 
 
-def _cut(batches: Iterator[pa.RecordBatch], schedule: Schedule, id_type: str) -> Iterator[pa.RecordBatch]:
+def _turns(batches: Iterator[pa.RecordBatch], schedule: Schedule, id_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut each document into the runs of tokens that its source's credit pays for in one cycle."""
     for batch in _slices(batches):
-        rows, start, length, position = schedule.pieces(
-            *(batch[name].to_numpy() for name in ("queue", "ahead", "doc_tokens"))
-        )
-        ids = np.frombuffer(b"".join(cells(batch["ids"])), id_type).astype("<u4")
-        edges = 4 * np.cumulative_sum(length, include_initial=True)
-        token_ids = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
-        sequence_id, offset = np.divmod(position, schedule.window)
-        documents = {name: batch[name].take(rows) for name in ("doc_id", "source", "doc_tokens")}
-        places = {"start": start, "length": length, "sequence_id": sequence_id, "offset": offset}
-        yield pa.record_batch(documents | places | {"token_ids": token_ids.cast(pa.binary())})
+        sizes, ahead, weight, deficit = map(np.asarray, batch.select(["doc_tokens", "ahead", "weight", "deficit"]))
+        prices = members(ahead, ahead + sizes) + (1 - deficit).repeat(sizes)
+        cycles, firsts = schedule.cycle_of(prices / weight.repeat(sizes)), sizes.cumsum() - sizes
+        starts = np.union1d(firsts, np.flatnonzero(cycles[1:] != cycles[:-1]) + 1)
+        rows, length = firsts.searchsorted(starts, "right") - 1, np.diff(starts, append=len(cycles))
+        documents = {name: batch[name].take(rows) for name in ("doc_id", "source", "doc_tokens", "ahead")}
+        turns = {"start": starts - firsts[rows], "length": length, "cycle": cycles[starts].astype(np.int64)}
+        yield pa.record_batch(documents | {"ids": _split(_joined(batch["ids"]), id_bytes * length)} | turns)
+
+
+def _joined(values: pa.Array) -> pa.Buffer:
+    as_one_list = pa.ListArray.from_arrays([0, len(values)], values)
+    return pc.binary_join(as_one_list, pa.scalar(b"", values.type))[0].as_buffer()
+
+
+def _split(data: pa.Buffer, sizes: np.ndarray) -> pa.Array:
+    edges = np.cumulative_sum(sizes, dtype=np.int32, include_initial=True)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(edges), data])
+
+
+def _widened(ids: pa.Array, id_type: np.dtype) -> pa.Array:
+    wide = np.frombuffer(_joined(ids), id_type).astype("<u4")
+    return _split(pa.py_buffer(wide), pc.binary_length(ids).to_numpy() * (4 // id_type.itemsize))

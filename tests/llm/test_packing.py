@@ -59,23 +59,36 @@ def test_only_a_tokenizer_that_ignores_spacing_is_used_word_by_word(name, wordwi
 
 
 def test_the_schedule_equals_serving_the_queues_in_turn():
-    totals, weights, window = [40, 500, 0, 300], [4, 3, 9, 1], 10
-    left, deficits, served = list(totals), [Fraction(0)] * 4, []
+    """Credit is handed out a third of a cycle at a time, since one queue runs out after two thirds of one."""
+    totals, weights, window, first_deficit = [40, 500, 0, 300], [4, 3, 9, 1], 10, Fraction(1, 7)
+    left, deficits, served, thirds = list(totals), [first_deficit] * 4, [], 0
     while waiting := [queue for queue in range(4) if left[queue]]:
+        thirds += 1
         for queue in waiting:
-            deficits[queue] += Fraction(window * weights[queue], sum(weights[other] for other in waiting))
+            deficits[queue] += Fraction(window * weights[queue], 3 * sum(weights[other] for other in waiting))
             while deficits[queue] >= 1 and left[queue]:
-                served.append((queue, totals[queue] - left[queue]))
                 deficits[queue], left[queue] = deficits[queue] - 1, left[queue] - 1
-    positions, _ = Schedule(np.array(totals), weights, window).locate(*np.array(served).T)
-    assert positions.tolist() == list(range(sum(totals)))
+                price = totals[queue] - left[queue] - first_deficit
+                served.append((float(price / weights[queue]), (thirds + 2) // 3))
+    credits, cycles = zip(*served)
+    assert tuple(Schedule(totals, weights, window).cycle_of(np.array(credits))) == cycles
+
+
+@pytest.mark.parametrize("sources", [100, 5_000])
+def test_every_one_of_many_sources_stays_within_a_quantum_of_its_target(spark, sources):
+    rows = [(at, f"source {at}", "word " * (at % 7 * 600 // sources + 2)) for at in range(sources)] * 2
+    pieces = pack_documents(documents(spark, rows), tokenizer_path(), END, window=512).toPandas()
+    sent = pieces.pivot_table("length", "sequence_id", "source", "sum", fill_value=0).to_numpy().cumsum(axis=0)
+    shares = sent[-1] / sent[-1].sum()
+    assert len(shares) == sources and set(np.diff(sent.sum(axis=1))[:-1]) == {512}
+    assert (abs(sent - sent.sum(axis=1)[:, None] * shares) <= 512 * shares + 1).all()
 
 
 def test_pieces_rebuild_every_document_and_fill_every_sequence_to_the_mixture(spark, tokenizer):
     sources = ["web", "web", "web", "books", None]
     rows = [(number, sources[number % 5], prose(7 * number, number)) for number in range(40)]
     rows += [(40, "web", None), (41, "rare", ""), (42, "rarer", prose(4_000, 42)), (None, "web", "no id"), rows[7]]
-    packed = pack_documents(documents(spark, rows), tokenizer_path(), END, window=256, max_queues=3)
+    packed = pack_documents(documents(spark, rows), tokenizer_path(), END, window=256)
     pieces = packed.orderBy("sequence_id", "offset").collect()
 
     found, sequences, mixtures = Counter(), defaultdict(list), defaultdict(Counter)
@@ -91,7 +104,7 @@ def test_pieces_rebuild_every_document_and_fill_every_sequence_to_the_mixture(sp
     *full, last = sequences
     assert last == len(full) and {len(sequences[number]) for number in full} == {256}
     corpus = sum(mixtures.values(), Counter())
-    for source in ("web", "books", None):
+    for source in corpus:
         assert all(abs(mixtures[number][source] - 256 * corpus[source] / corpus.total()) < 4 for number in full)
     for number, size, ids in assemble_sequences(packed, window=256, pad_id=7).collect():
         padding = [7] * (256 - size) if size.bit_count() > 1 else []
