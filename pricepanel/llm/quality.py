@@ -78,6 +78,7 @@ class QualityModel:
         """Each row of ``docs`` with ``score``, the probability that its whole ``text`` is good, without a shuffle.
 
         A null text scores as an empty one does. A column ``score`` is replaced and all others pass through.
+        Repeated rows and rows without an id are scored like any other, and an empty table gives an empty one.
         """
         return docs.withColumn("score", _statistics_column()).withColumn("score", self.probability(F.col("score")))
 

@@ -61,6 +61,7 @@ class ToxicityModel:
         """Each row of ``docs`` with ``score``, the probability that its whole ``text`` is toxic, without a shuffle.
 
         A null text scores as an empty one does. A column ``score`` is replaced and all others pass through.
+        Repeated rows and rows without an id are scored like any other, and an empty table gives an empty one.
         """
         if self.trees is None:
             return docs.withColumn("score", F.lit(self.base_rate))
@@ -79,7 +80,6 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_training_rows: int = 30_000,
-    lexicon_size: int = 5_000,
     trees: int = 25,
     depth: int = 3,
 ) -> ToxicityModel:
@@ -96,7 +96,7 @@ def fit_toxicity(
         scratch.release(sample)
         return ToxicityModel(base_rate or 0.0)
 
-    *without_fold, lexicons = _learn_lexicons(sample, lexicon_size)
+    *without_fold, lexicons = _learn_lexicons(sample)
     describe = batched(lambda data, own: dense_features(data, without_fold[own]), "array<double>")
     described = scratch.store(sample.select("doc_id", "label", "fold", describe(utf8("text"), "fold").alias("values")))
     rows = in_few_tasks(described, size).withColumn("features", array_to_vector("values"))
@@ -165,8 +165,11 @@ def _weight(toxic: Column, total: Column) -> Column:
     return F.coalesce((toxic + z * z / 2 - spread) / (total + z * z), F.lit(0.0))
 
 
-def _learn_lexicons(sample: DataFrame, size: int) -> list[tuple[Lexicon, Lexicon]]:
-    """The word and stem lexicons learnt without each fold in turn, and last, those learnt from all folds."""
+def _learn_lexicons(sample: DataFrame) -> list[tuple[Lexicon, Lexicon]]:
+    """The word and stem lexicons learnt without each fold in turn, and last, those learnt from all folds.
+
+    They hold every term that meets the weight rule. The bound on the sample is all that bounds them.
+    """
     terms = batched(_terms, "array<array<binary>>")
     uses = sample.select("label", "fold", F.posexplode(terms(utf8("text"))).alias("kind", "terms"))
     counts = (
@@ -181,7 +184,7 @@ def _learn_lexicons(sample: DataFrame, size: int) -> list[tuple[Lexicon, Lexicon
     best = F.array_max("weights")
     weighted = counts.groupBy("kind", "term").agg(F.array(*weights).alias("weights")).where(best >= LEAST_WEIGHT)
     lexicons = [({}, {}) for _ in weights]
-    for kind, term, by_fold in weighted.orderBy(best.desc(), "kind", "term").take(size):
+    for kind, term, by_fold in weighted.collect():
         for pair, weight in zip(lexicons, by_fold):
             if weight >= LEAST_WEIGHT:
                 pair[kind][bytes(term)] = weight
