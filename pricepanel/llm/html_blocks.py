@@ -38,10 +38,11 @@ INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. ``words`` are those of its class, id and role. The page itself has no parent."""
+    """A block-level element. ``names`` has the words of each of its classes and roles. The page has no parent."""
 
     tag: str
-    words: frozenset[str]
+    names: frozenset[frozenset[str]]
+    id_words: frozenset[str]
     parent: "Element | None"
 
 
@@ -51,6 +52,10 @@ class Block(NamedTuple):
     linked_chars: int
 
 
+def name_words(name: str) -> frozenset[str]:
+    return frozenset(map(str.lower, NAME_WORD.findall(name)))
+
+
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """A page's block-level elements and its blocks, both in page order. Broken markup is read as far as it goes."""
     reader = _Reader()
@@ -70,7 +75,7 @@ class _Open(NamedTuple):
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.elements, self.blocks = [Element("body", frozenset(), None)], []
+        self.elements, self.blocks = [Element("body", frozenset(), frozenset(), None)], []
         self._stack, self._open_tags = [_Open("", self.elements[0], False)], Counter()
         self._text, self._linked = [], 0
 
@@ -84,20 +89,20 @@ class _Reader(HTMLParser):
         if tag in VOID or tag in ("html", "head", "body"):
             return
         attributes = {name: value or "" for name, value in attrs}
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        words = frozenset(map(str.lower, NAME_WORD.findall(names)))
+        classes = f"{attributes.get('class', '')} {attributes.get('role', '')}".split()
+        names, id_words = frozenset(filter(None, map(name_words, classes))), name_words(attributes.get("id", ""))
         _, element, hidden = self._stack[-1]
         hidden = (
             hidden
             or tag in NOT_PROSE
-            or (tag not in BLOCKS and bool(words & ADVERT_WORDS))
+            or (tag not in BLOCKS and bool(id_words.union(*names) & ADVERT_WORDS))
             or "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
             or bool(INVISIBLE_STYLE.search(attributes.get("style", "")))
         )
         if tag in BLOCKS:
             self.end_block()
-            element = Element(tag, words, element)
+            element = Element(tag, names, id_words, element)
             self.elements.append(element)
         self._stack.append(_Open(tag, element, hidden))
         self._open_tags[tag] += 1

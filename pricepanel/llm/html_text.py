@@ -3,43 +3,59 @@
 An article's blocks share a few root-to-leaf tag paths, on which text is long and punctuated, while menus and
 notices lie on others. Text length and punctuation are aggregated per path and fused into a score. Smoothing
 over the tree of paths lets headings, lists and short paragraphs share in the score of the prose beside them,
-and a threshold selects the paths. A page needs no other page, so there is no shuffle.
+and a threshold selects the paths. Tags and names only weigh the scores: nothing is kept or dropped for what it is
+called. A page needs no other page, so there is no shuffle.
 """
 
+import math
 from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from pricepanel.llm.columns import batched, utf8
-from pricepanel.llm.html_blocks import ADVERT_WORDS, HEADINGS, TEXT_MARKUP, Block, Element, read_blocks
+from pricepanel.llm.html_blocks import ADVERT_WORDS, HEADINGS, TEXT_MARKUP, Block, Element, name_words, read_blocks
 
 # Sentence punctuation of Latin, CJK, Arabic and Indic scripts.
 PUNCTUATION = ".,;:!?。，、；：！？،؟।"
-# Tags, and words in classes, ids and roles, with which authors mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = ADVERT_WORDS | frozenset(
-    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "recommended related share sharing side sidebar signup social subscribe toolbar topbar widget".split()
+# What text counts for under the tags that HTML has for the surroundings of an article.
+TAG_WEIGHTS = dict.fromkeys(("aside", "dialog", "footer", "menu", "nav"), 0.001) | {"header": 0.01, "form": 0.1}
+# Words in classes, ids and roles that mark such surroundings, and others that do so only at times.
+COMMENT_WORDS = frozenset("comment commentlist comments".split())
+FURNITURE_WORDS = ADVERT_WORDS | COMMENT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright dialog disclaimer footer "
+    "gdpr header masthead menu modal nav navbar navigation newsletter pager pagination popup sidebar signup subscribe "
+    "toolbar topbar widget".split()
 )
-COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply respond responses".split())
-
-# How strongly markup claims to hold the article, and what a path counts for outside the strongest claim.
+DOUBTFUL_WORDS = frozenset(
+    "alert discussion foot notice recommended related replies reply respond responses share sharing side social".split()
+)
+# Words that make a name describe something else than the element, as in "has-sidebar" or "tag-social".
+DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# Words by which the parts of an article are named.
+PART_WORDS = frozenset("abstract body caption content intro lead lede paragraph quote section summary text".split())
+
+# What text counts for under a name that consists of furniture words alone.
+FURNITURE_WEIGHT = 0.005
+# What it counts for inside the smallest element with the title and further text, and at most inside an article.
+TITLED_WEIGHT = 4
+ARTICLE_WEIGHT = 16
+# How strongly markup claims to hold the article.
 CLAIMS = {"main": 1, "article": 2}
-UNCLAIMED_WEIGHT = 0.02
-# What a path counts for outside the smallest element that holds the title and further text.
-UNTITLED_WEIGHT = 0.25
 # What is left of a score that passes through a layout element to a neighbouring path.
 DECAY = 0.3
 
 
 @dataclass(eq=False, slots=True)
-class _Path:
-    parent: "_Path | None"
+class TagPath:
+    """``weight`` is the product of the ``step_weight`` of the path and of all above it."""
+
+    parent: "TagPath | None"
     tag: str
     claim: int = 0
-    furniture: bool = False
+    step_weight: float = 1.0
+    weight: float = 1.0
+    is_part: bool = False
     has_children: bool = False
     holders: set[Element | None] = field(default_factory=set)
     blocks: int = 0
@@ -59,7 +75,8 @@ class _Path:
         """The share of a score that crosses between this path and its parent."""
         is_layout = self.has_children if self.tag == "td" else self.tag not in TEXT_MARKUP | {"section"}
         acts_as_paragraphs = upwards and not self.has_children and self.blocks > len(self.holders)
-        return DECAY if is_layout and not acts_as_paragraphs and self.parent.claim < CLAIMS["article"] else 1.0
+        share = DECAY if is_layout and not acts_as_paragraphs and not self.is_part else 1.0
+        return share if upwards else share * self.step_weight
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -69,7 +86,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     are decoded, and white space within a block, line breaks included, becomes one space.
 
     Null html and pages without content give an empty text. Pages are read whole, however long, deep or
-    broken, and each row by itself. A column ``text`` is replaced and all others pass through.
+    broken, and each row by itself. A column ``text`` is replaced and all others pass through. An empty table
+    gives an empty one.
     """
     extract = batched(lambda data: main_text(data.decode(errors="replace"), threshold), "string")
     return pages.withColumn("text", extract(utf8("html")))
@@ -77,32 +95,43 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     elements, blocks = read_blocks(html)
-    path_of = _tag_paths(elements, blocks)
-    scores = _smoothed_scores(list(dict.fromkeys(path_of.values())))
+    path_of = tag_paths(elements, blocks)
+    scores = path_scores(list(dict.fromkeys(path_of.values())))
+    content = [path for path in scores if path.blocks and scores[path] >= threshold]
+    least_weight = threshold * max((path.weight for path in content), default=0)
     kept, above_content = [], False
     for block in reversed(blocks):
         path = path_of[block.element]
-        if not path.furniture:
-            selected = scores[path] >= threshold or (above_content and path.tag in HEADINGS and not block.linked_chars)
+        # A heading belongs to the content below it, even across the furniture between them.
+        if (selected := scores[path] >= threshold) or path.weight >= least_weight:
+            selected = selected or (above_content and path.tag in HEADINGS and not block.linked_chars)
             above_content = selected and path.tag != "h1"
             kept += [block.text] * selected
     return "\n".join(reversed(kept))
 
 
-def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]:
+def tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, TagPath]:
     """Each element's path, with the totals of its blocks.
 
-    A step is a tag with its words and with whether it holds paragraphs, which tells nameless cells and boxes apart.
+    A step is a tag with its names and with whether it holds paragraphs, which tells nameless cells and boxes apart.
     """
-    suspects = _furniture(elements, blocks)
     with_paragraphs = {element.parent for element in elements if element.tag == "p"}
-    path_of, steps = {elements[0]: _Path(None, elements[0].tag)}, {}
+    headings = {block.element.parent: block.text for block in reversed(blocks) if block.element.tag in HEADINGS}
+    with_prose = {block.element for block in blocks if block.element.tag not in TEXT_MARKUP - {"p"}}
+    for element in reversed(elements):
+        if element in with_prose and element.tag not in TEXT_MARKUP - {"p"}:
+            with_prose.add(element.parent)
+
+    path_of, steps = {elements[0]: TagPath(None, elements[0].tag)}, {}
     for element in elements[1:]:
-        parent, tag = path_of[element.parent], element.tag
-        # Within an article, a header holds its title.
-        furniture = parent.furniture or bool(suspects.get(element, set()) - ({"header"} if parent.claim else set()))
-        if (step := (parent, tag, element.words, furniture, element in with_paragraphs)) not in steps:
-            steps[step] = _Path(parent, tag, max(parent.claim, CLAIMS.get(tag, 0)), furniture)
+        parent, tag, names = path_of[element.parent], element.tag, element.names
+        # An id that repeats its heading is there to be linked to, and says nothing about the element's role.
+        if element.id_words - name_words(headings.get(element, "")) or element.id_words & COMMENT_WORDS:
+            names |= {element.id_words}
+        if (step := (parent, tag, names, element in with_paragraphs, element in with_prose)) not in steps:
+            weight, is_part = _step_weight(tag, names, parent), _is_part(tag, names, parent, element in with_prose)
+            claim = max(parent.claim, CLAIMS.get(tag, 0))
+            steps[step] = TagPath(parent, tag, claim, weight, parent.weight * weight, is_part)
         path_of[element], parent.has_children = steps[step], True
     for block in blocks:
         path = path_of[block.element]
@@ -114,32 +143,30 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _P
     return path_of
 
 
-def _furniture(elements: list[Element], blocks: list[Block]) -> dict[Element, frozenset[str]]:
-    """The elements whose tag or words mark them as furniture, with those marks.
+def _step_weight(tag: str, names: frozenset[frozenset[str]], parent: TagPath) -> float:
+    """A name weighs the less, the more of its words mark furniture. Within an article, a header holds its title."""
+    harmless = {"header"} if parent.claim else set()
 
-    Those that hold the article are spared whatever they are called, like a page-wide form or a "has-sidebar".
-    """
-    inside = {element: Counter([element.tag]) for element in elements}
-    for block in blocks:
-        inside[block.element]["#text"] += len(block.text) - block.linked_chars
-    for element in reversed(elements[1:]):
-        inside[element.parent].update(inside[element])
-    page, found = inside[elements[0]], {}
-    for element, own in inside.items():
-        marks = element.words & FURNITURE_WORDS | element.words & COMMENT_WORDS | FURNITURE_TAGS & {element.tag}
-        if marks and element.tag not in HEADINGS and not own["main"]:
-            has_all_articles = 0 < own["article"] == page["article"] and not marks & COMMENT_WORDS
-            has_story = has_all_articles or (own["h1"] and own["p"])
-            if element.tag in FURNITURE_TAGS - {"form"} or not (has_story and 2 * own["#text"] > page["#text"]):
-                found[element] = marks
-    return found
-
-
-def _under_title(paths: list[_Path]) -> set[_Path]:
-    """The paths within the lowest ones that have an h1 and more other unlinked text than it has."""
+    def furniture_share(words):
+        doubtful = 0 if tag == "section" else len(words & DOUBTFUL_WORDS) / 2
+        return 0 if words & DESCRIBING_WORDS else (len(words & FURNITURE_WORDS - harmless) + doubtful) / len(words)
+
+    share = 0 if tag in HEADINGS else max(map(furniture_share, names), default=0)
+    return min(1.0 if tag in harmless else TAG_WEIGHTS.get(tag, 1.0), FURNITURE_WEIGHT**share)
+
+
+def _is_part(tag: str, names: frozenset[frozenset[str]], parent: TagPath, has_prose: bool) -> bool:
+    """Whether an element only subdivides an article, as its header or the frame of a table does, or is a box in it."""
+    is_named = tag == "header" or any(words & (PART_WORDS | {"header"}) for words in names)
+    return parent.claim == CLAIMS["article"] and (is_named or not has_prose)
+
+
+def _under_title(paths: list[TagPath]) -> set[TagPath]:
+    """The paths within the lowest ones that have the weightiest h1 and more other unlinked text than it has."""
+    weightiest = max((path.weight for path in paths if path.tag == "h1" and path.blocks), default=math.inf)
     title, prose = Counter(), Counter()
     for path in paths:
-        if not path.furniture:
+        if path.weight >= weightiest:
             (title if path.tag == "h1" else prose)[path] = path.chars - path.linked_chars
     titled = set()
     for path in reversed(paths):
@@ -154,21 +181,27 @@ def _under_title(paths: list[_Path]) -> set[_Path]:
     return titled
 
 
-def _smoothed_scores(paths: list[_Path]) -> dict[_Path, float]:
+def path_scores(paths: list[TagPath]) -> dict[TagPath, float]:
     """Each path's share of the best score, or the best share that reaches it through the tree. Parents come first."""
-    claim = max((path.claim for path in paths if path.chars > path.linked_chars and not path.furniture), default=0)
-    titled = _under_title(paths)
-    scores = {
-        path: (0.0 if path.furniture else path.fused_ratios())
-        * (1 if path.claim >= claim else UNCLAIMED_WEIGHT)
-        * (1 if path in titled else UNTITLED_WEIGHT)
+    text = {path: path.weight * (path.chars - path.linked_chars) for path in paths}
+    total, titled = sum(text.values()) or 1, _under_title(paths)
+    # A claim is believed as far as the page's text bears it out, so that a teaser cannot outweigh a story.
+    claimed = [sum(text[path] for path in paths if path.claim >= claim) / total for claim in CLAIMS.values()]
+    beliefs = [math.prod(1 + (ARTICLE_WEIGHT**0.5 - 1) * share**2 for share in claimed[:claim]) for claim in range(3)]
+    own = {
+        path: path.fused_ratios() * path.weight * beliefs[path.claim] * (TITLED_WEIGHT if path in titled else 1)
         for path in paths
     }
-    best = max(scores.values()) or 1.0
+    # A single letter scores 1, so a page that has nothing but furniture has no content.
+    scores, best = dict(own), max(*own.values(), 1.0)
     for path in reversed(paths[1:]):
         scores[path.parent] = max(scores[path.parent], scores[path] * path.permeability(upwards=True))
     for path in paths[1:]:
         scores[path] = max(scores[path], scores[path.parent] * path.permeability(upwards=False))
-    # A list of links is navigation, even in the middle of an article; a linked heading is still its heading.
-    linked = {path: 0 if path.tag in HEADINGS else path.linked_chars / max(path.chars, 1) for path in paths}
-    return {path: scores[path] * (1 - linked[path] ** 3) / best for path in paths}
+    for path in paths:
+        # A lone box in an article adds its own score to what reaches it: a lead has enough, a slogan does not.
+        boxed = own[path] if path.claim == CLAIMS["article"] and len(path.holders) == 1 else 0
+        # A list of links is navigation, even in the middle of an article; a linked heading is still its heading.
+        linked = 0 if path.tag in HEADINGS else path.linked_chars / max(path.chars, 1)
+        scores[path] = (scores[path] + boxed * (scores[path] > boxed)) * (1 - linked**3) / best
+    return scores

@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from pricepanel.llm.html_text import extract_main_text, main_text
+from pricepanel.llm.html_blocks import read_blocks
+from pricepanel.llm.html_text import extract_main_text, main_text, path_scores, tag_paths
 from tests.comparing import assert_rows
 from tests.llm.corpus import prose, with_clashes
 
@@ -35,6 +36,65 @@ def test_the_article_is_found_whole_and_alone(page):
     assert main_text(page) == EXPECTED
 
 
+TWO = f"<p>{FIRST}</p><p>{SECOND}</p>"
+TEASER = "<article>Read next: how the harbour, once so busy, fell silent.</article>"
+SECTIONS = {"related-work": "Studies", "discussion": "Discussion", "side-effects": "Risks", "cookies": "Cookies"}
+REMARKS = "".join(f"<div><b>reader{at}</b><p>{prose(10 * at, at)}</p></div>" for at in (1, 2, 3))
+
+
+@pytest.mark.parametrize(
+    ("page", "lines"),
+    [
+        (
+            f"<article><h1>T</h1>{TWO}"
+            + "".join(f'<section id="{name}"><h2>{title}</h2><p>Brief.</section>' for name, title in SECTIONS.items()),
+            ["T", FIRST, SECOND, *(line for title in SECTIONS.values() for line in (title, "Brief."))],
+        ),
+        (f'<ul>{LINKS}</ul><div class="content with-sidebar"><h2>T</h2>{TWO}</div>Call us.', ["T", FIRST, SECOND]),
+        (f'<ul>{LINKS}</ul><div class="sidebar-layout"><h2>T</h2>{TWO}</div>', ["T", FIRST, SECOND]),
+        (f"<form><h2>T</h2>{TWO}<footer>All rights kept.</footer></form>", ["T", FIRST, SECOND]),
+        (f'<h1>T</h1><article class="post tag-social">{TWO}</article><aside>{TEASER}</aside>', ["T", FIRST, SECOND]),
+        (f"<article><h1>T</h1><div>Buy now, and save!</div>{TWO}<div>{REMARKS}</div></article>", ["T", FIRST, SECOND]),
+        (f"<article><h1>T</h1>{TWO}<div><p>Shoes, half price.</div>{REMARKS}</article>", ["T", FIRST, SECOND]),
+        (f"<div>{TWO}</div>{TEASER}", [FIRST, SECOND]),
+        (
+            f'<article><div><p>{CHATTER[:300]}</div>{TWO}<div class="x"><pre>a = 1</pre></div><div class="caption">Map',
+            [CHATTER[:300].strip(), FIRST, SECOND, "a = 1", "Map"],
+        ),
+    ],
+    ids=[
+        "sections named like furniture",
+        "wrapper that mentions a sidebar",
+        "wrapper named after a sidebar",
+        "page-wide form",
+        "tagged post",
+        "nameless advert and comments",
+        "comments without a box",
+        "teaser after the story",
+        "lead, code and caption in boxes",
+    ],
+)
+def test_names_and_tags_weigh_but_do_not_decide(page, lines):
+    assert main_text(page).split("\n") == lines
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_scores_equal_a_plain_recomputation_from_the_texts_of_each_path(seed):
+    """Boxes lie side by side, so a score reaches another box through two layout elements."""
+    chance = random.Random(seed)
+    sizes = {name: chance.choices(range(1, 80), k=chance.randint(1, 5)) for name in "qxzj"}
+    boxes = {name: [prose(words, chance.random()) for words in own] for name, own in sizes.items()}
+    page = "".join(f'<div class="{name}"><p>{"<p>".join(texts)}</div>' for name, texts in boxes.items())
+    joined = [("".join(texts), len(texts)) for texts in boxes.values()]
+    fused = [(len(text) * (text.count(",") + text.count(".") + 1) / blocks) ** 0.5 for text, blocks in joined]
+    expected = [max(score / max(fused), 0.3 * 0.3) for score in fused]
+
+    paths = list(dict.fromkeys(tag_paths(*read_blocks(page)).values()))
+    assert [score for path, score in path_scores(paths).items() if path.tag == "p"] == pytest.approx(expected)
+    selected = [text for texts, score in zip(boxes.values(), expected) if score >= 0.5 for text in texts]
+    assert main_text(page).split("\n") == selected
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
