@@ -1,99 +1,235 @@
 """Validation of JSON values against JSON Schemas, as a column expression over two variants.
 
 These keywords are checked, at any depth: type, enum, const, minimum and maximum (inclusive or exclusive),
-minLength, maxLength, items, minItems, maxItems, uniqueItems, required, properties, additionalProperties and
-allOf. Others, among them pattern, anyOf, oneOf and $ref, are ignored.
+minLength, maxLength, pattern, items, minItems, maxItems, uniqueItems, required, properties, additionalProperties,
+allOf, anyOf, oneOf, not, and $ref within the same schema, also recursively. Any other keyword that could reject a
+value is reported as unchecked, and so are a pattern that does not compile and a reference that leads nowhere.
+
+The walk goes down one level of *places*, pairs of a value and its schema, at a time. The options of a *choice*
+(anyOf, oneOf, not) are walked like any other place, and their faults are held against their option only. The choices
+are then settled from the innermost outwards.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The values of one level that are still to be checked, each with its schema, and the violations so far.
-WALK = "struct<places: array<struct<path: string, value: variant, schema: variant>>, found: array<string>>"
+CHOICES = ("anyOf", "oneOf", "not")
+UNCHECKED = (
+    "$dynamicRef additionalItems contains dependencies dependentRequired dependentSchemas if maxProperties "
+    "minProperties multipleOf patternProperties prefixItems propertyNames unevaluatedItems unevaluatedProperties"
+).split()
+
+# ``under`` names the option of the innermost choice that something belongs to, and ``refs`` are the references
+# followed since the walk last stepped into the value.
+UNDER = "under: struct<choice: string, option: int>"
+CHOICE = f"struct<name: string, path: string, keyword: string, options: int, {UNDER}>"
+WALK = f"""struct<
+    places: array<struct<path: string, value: variant, schema: variant, {UNDER}, refs: array<string>>>,
+    faults: array<struct<text: string, {UNDER}>>,
+    choices: array<{CHOICE}>
+>"""
+NUMBER = r"^(-?)([0-9]+)\.?([0-9]*)(?:[eE]\+?(-?0*[0-9]{1,2}))?$"
+TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][-+.0-9eE]*+|[^-"0-9]++'
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often and in whichever lambdas it is used."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def canonical_variant(text: Column) -> Column:
+    """A JSON text as a variant, or null if it is malformed. Equal values give equal ``to_json`` texts.
+
+    A variant sorts its keys and trims its decimals, but keeps a number with an exponent or with many digits as a
+    double, which is spelt differently. Such numbers are first rewritten as plain decimals.
+    """
+
+    def plain(token: Column) -> Column:
+        sign, whole, fraction, exponent = (F.regexp_extract(token, NUMBER, group) for group in range(1, 5))
+        shift = F.zeroifnull(exponent.try_cast("int"))
+        zeros, point = F.repeat(F.lit("0"), F.abs(shift)), F.abs(shift) + F.length(whole) + shift
+        spelt = F.overlay(F.concat(zeros, whole, fraction, zeros), F.lit("."), point + 1, 0)
+        trimmed = F.regexp_replace(spelt, r"^0+(?=[0-9])|\.?0*$", "")
+        return F.when(token.rlike(NUMBER), F.concat(sign, trimmed)).otherwise(token)
+
+    rewritten = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), plain), "")
+    has_doubles = text.rlike("[0-9][eE]|[.0-9]{38}") & F.try_parse_json(text).isNotNull()
+    return F.try_parse_json(F.when(has_doubles, rewritten).otherwise(text))
 
 
 def violations(value: Column, schema: Column) -> Column:
     """A sorted array such as ["$.city: missing", "$.days[1]: wrong type"]. It is empty if either input is null."""
 
-    def one_level_down(state: Column, _: Column) -> Column:
-        places = state["places"]
-        found = F.concat(state["found"], F.flatten(F.transform(places, _own_violations)))
-        return F.struct(_checkable(F.flatten(F.transform(places, _children))).alias("places"), found.alias("found"))
+    def one_level_down(state: Column, level: Column) -> Column:
+        def visit(place: Column, index: Column) -> Column:
+            name = F.concat_ws(".", level, index)
+            return let(_fields(place["schema"]), lambda rules: _visit(place, rules, name, schema))
 
-    start = F.struct(_checkable(F.array(_place(F.lit("$"), value, schema))), F.array()).cast(WALK)
-    # A schema is at most as deep as it has opening braces.
-    levels = F.sequence(F.lit(0), F.coalesce(F.regexp_count(F.to_json(schema), F.lit(r"\{")), F.lit(0)))
-    return F.aggregate(levels, start, one_level_down, lambda state: F.array_sort(state["found"]))
+        def gathered(visits: Column) -> Column:
+            found = (F.concat(F.flatten(visits[name]), state[name]) for name in ("faults", "choices"))
+            return F.struct(_checkable(F.flatten(visits["places"])), *found).cast(WALK)
 
+        return F.when(F.size(state["places"]) > 0, let(F.transform(state["places"], visit), gathered)).otherwise(state)
 
-def _place(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+    def settled(state: Column) -> Column:
+        faults = F.aggregate(state["choices"], state["faults"], _settle)
+        return F.array_sort(F.array_distinct(F.filter(faults, lambda fault: fault["under"].isNull())["text"]))
+
+    def count(variant: Column, pattern: str) -> Column:
+        return F.zeroifnull(F.regexp_count(F.to_json(variant), F.lit(pattern)))
+
+    # A schema is at most as deep as it has opening braces. References can repeat that at every depth of the value.
+    repeats = F.when(count(schema, r'"\$ref"') > 0, count(value, r"[{\[]") + 1).otherwise(1)
+    root = F.struct(F.lit("$"), value.alias("value"), schema.alias("schema"), F.lit(None), F.array())
+    start = F.struct(_checkable(F.array(root)), F.array(), F.array()).cast(WALK)
+    return F.aggregate(F.sequence(F.lit(0), count(schema, r"\{") * repeats), start, one_level_down, settled)
 
 
 def _checkable(places: Column) -> Column:
     return F.filter(places, lambda place: place["value"].isNotNull() & place["schema"].isNotNull())
 
 
-def _fields(value: Column, path: str = "$") -> Column:
-    return F.try_variant_get(value, path, "map<string, variant>")
+def _as(value: Column, kind: str) -> Column:
+    return F.try_variant_get(value, "$", kind)
+
+
+def _fields(value: Column) -> Column:
+    return _as(value, "map<string, variant>")
+
 
+def _items(value: Column, of: str = "variant") -> Column:
+    return _as(value, f"array<{of}>")
 
-def _items(value: Column, path: str = "$", of: str = "variant") -> Column:
-    return F.try_variant_get(value, path, f"array<{of}>")
+
+def _all_of(*arrays: Column) -> Column:
+    """The items of those arrays that are not null."""
+    return F.concat(*(F.coalesce(array, F.array()) for array in arrays))
 
 
 def _json_type(value: Column) -> Column:
-    stored = F.schema_of_variant(value)
-    return (
-        F.when(stored.startswith("OBJECT"), "object")
+    return let(
+        F.schema_of_variant(value),
+        lambda stored: F.when(stored.startswith("OBJECT"), "object")
         .when(stored.startswith("ARRAY"), "array")
         .when(stored.isin("STRING", "BOOLEAN"), F.lower(stored))
         .when(stored == "VOID", "null")
-        .when(F.try_variant_get(value, "$", "double") % 1 == 0, "integer")
-        .otherwise("number")
+        .when(_as(value, "double") % 1 == 0, "integer")
+        .otherwise("number"),
     )
 
 
-def _own_violations(place: Column) -> Column:
-    path, value, schema = place["path"], place["value"], place["schema"]
-    kind = _json_type(value)
-    allowed = F.coalesce(_items(schema, "$.type", "string"), F.array(F.try_variant_get(schema, "$.type", "string")))
-    number = F.when(kind.isin("integer", "number"), F.try_variant_get(value, "$", "double"))
-    length = F.when(kind == "string", F.length(F.try_variant_get(value, "$", "string")))
+def _fault(place: Column, *parts: Column | str, is_certain: bool = True) -> Column:
+    """What could not be checked is reported whichever option it is under, and is not held against that option."""
+    text = F.concat(place["path"], *map(F.lit, parts))
+    return F.struct(text.alias("text"), F.when(F.lit(is_certain), place["under"]).alias("under"))
+
+
+def _visit(place: Column, rules: Column, name: Column, root: Column) -> Column:
+    """The ``places`` below one place, its own ``faults`` and the ``choices`` that it opens."""
+    ref = _as(rules["$ref"], "string")
+    target = F.when(ref.rlike("^#(/|$)") & ~F.array_contains(place["refs"], ref), _resolved(ref, root))
+    referred = place.withField("schema", target).withField("refs", F.concat(place["refs"], F.array(ref)))
+    places = [_inside(place, rules), F.transform(_items(rules["allOf"]), lambda rule: place.withField("schema", rule))]
+
+    def choose(keyword: str) -> tuple[Column, Column]:
+        options = F.array(rules[keyword]) if keyword == "not" else _items(rules[keyword])
+        choice, is_offered = F.concat(name, F.lit(keyword)).alias("choice"), rules[keyword].isNotNull()
+
+        def option(rule: Column, number: Column) -> Column:
+            return place.withField("schema", rule).withField("under", F.struct(choice, number.alias("option")))
+
+        opened = F.struct(choice, place["path"], F.lit(keyword), F.size(options), place["under"]).cast(CHOICE)
+        return F.when(is_offered, F.transform(options, option)), F.when(is_offered, F.array(opened))
+
+    options, choices = zip(*map(choose, CHOICES))
+    unchecked = _all_of(
+        F.filter(F.map_keys(rules), lambda keyword: keyword.isin(UNCHECKED)),
+        F.when(ref.isNotNull() & target.isNull(), F.lit(["$ref"])),
+        F.when(~_compiles(rules["pattern"]), F.lit(["pattern"])),
+    )
+    faults = _all_of(
+        let(_json_type(place["value"]), lambda kind: _own_faults(place, rules, kind)),
+        F.transform(unchecked, lambda keyword: _fault(place, ": unchecked ", keyword, is_certain=False)),
+    )
+    below = _all_of(*places, *options, F.when(ref.isNotNull(), F.array(referred)))
+    return F.struct(below.alias("places"), faults.alias("faults"), _all_of(*choices).alias("choices"))
+
+
+def _resolved(ref: Column, root: Column) -> Column:
+    """The part of the root schema that a JSON pointer such as "#/$defs/address" names."""
+
+    def step(node: Column, escaped: Column) -> Column:
+        key = F.regexp_replace(F.regexp_replace(escaped, "~1", "/"), "~0", "~")
+        return F.coalesce(F.try_element_at(_fields(node), key), F.get(_items(node), key.try_cast("int")))
+
+    return F.aggregate(F.regexp_extract_all(ref, F.lit("/([^/]*)")), root, step)
+
+
+def _compiles(pattern: Column) -> Column:
+    """Spark's regular expressions have no form that survives an invalid pattern, but reflection has."""
+    tried = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), _as(pattern, "string"))
+    return F.when(pattern.isNotNull(), tried.isNotNull())
+
+
+def _own_faults(place: Column, rules: Column, kind: Column) -> Column:
+    value, text = place["value"], _as(place["value"], "string")
+    allowed = F.coalesce(_items(rules["type"], "string"), F.array(_as(rules["type"], "string")))
+    number = F.when(kind.isin("integer", "number"), _as(value, "double"))
+    length, pattern = F.when(kind == "string", F.length(text)), rules["pattern"]
     items = F.transform(_items(value), lambda item: F.to_json(item))
 
     def keyword(name: str, of: str = "double") -> Column:
-        return F.try_variant_get(schema, f"$.{name}", of)
+        return _as(rules[name], of)
 
     # A comparison ends at a null left side, so with the keyword there, an absent one costs only its lookup.
     faults = {
-        "not allowed": F.to_json(schema) == "false",
+        "not allowed": rules.isNull() & (F.to_json(place["schema"]) == "false"),
         "wrong type": ~F.exists(allowed, lambda name: (name == kind) | ((name == "number") & (kind == "integer"))),
-        "not in enum": ~F.exists(_items(schema, "$.enum"), lambda option: F.to_json(option) == F.to_json(value)),
-        "not the constant": F.to_json(keyword("const", "variant")) != F.to_json(value),
+        "not in enum": ~F.exists(_items(rules["enum"]), lambda option: F.to_json(option) == F.to_json(value)),
+        "not the constant": F.to_json(rules["const"]) != F.to_json(value),
         "below minimum": (keyword("minimum") > number) | (keyword("exclusiveMinimum") >= number),
         "above maximum": (keyword("maximum") < number) | (keyword("exclusiveMaximum") <= number),
         "too short": (keyword("minLength") > length) | (keyword("minItems") > F.array_size(items)),
         "too long": (keyword("maxLength") < length) | (keyword("maxItems") < F.array_size(items)),
         "repeated items": F.when(keyword("uniqueItems", "boolean"), F.array_distinct(items) != items),
+        "no match": F.when(_compiles(pattern) & (kind == "string"), ~F.rlike(text, _as(pattern, "string"))),
     }
-    own = F.array(*(F.when(fails, F.concat(path, F.lit(f": {fault}"))) for fault, fails in faults.items()))
-    absent = F.coalesce(F.array_except(_items(schema, "$.required", "string"), F.map_keys(_fields(value))), F.array())
-    missing = F.transform(absent, lambda name: F.concat(path, F.lit("."), name, F.lit(": missing")))
-    return F.filter(F.concat(own, missing), lambda fault: fault.isNotNull())
+    own = F.array_compact(F.array(*(F.when(fails, _fault(place, f": {fault}")) for fault, fails in faults.items())))
+    absent = F.array_except(_items(rules["required"], "string"), F.map_keys(_fields(value)))
+    return _all_of(own, F.transform(absent, lambda name: _fault(place, ".", name, ": missing")))
+
 
+def _inside(place: Column, rules: Column) -> Column:
+    """The places of an object's fields or of an array's items."""
 
-def _children(place: Column) -> Column:
-    path, value, schema = place["path"], place["value"], place["schema"]
+    def child(step: Column, value: Column, rule: Column) -> Column:
+        stepped = place.withField("path", F.concat(place["path"], step)).withField("refs", F.slice(place["refs"], 1, 0))
+        return stepped.withField("value", value).withField("schema", rule)
 
     def field(entry: Column) -> Column:
-        declared = F.try_element_at(_fields(schema, "$.properties"), entry["key"])
-        rule = F.coalesce(declared, F.try_variant_get(schema, "$.additionalProperties", "variant"))
-        return _place(F.concat(path, F.lit("."), entry["key"]), entry["value"], rule)
+        rule = F.coalesce(F.try_element_at(_fields(rules["properties"]), entry["key"]), rules["additionalProperties"])
+        return child(F.concat(F.lit("."), entry["key"]), entry["value"], rule)
 
     def item(element: Column, index: Column) -> Column:
-        return _place(F.format_string("%s[%d]", path, index), element, F.try_variant_get(schema, "$.items", "variant"))
+        return child(F.format_string("[%d]", index), element, rules["items"])
+
+    value = place["value"]
+    return F.coalesce(F.transform(F.map_entries(_fields(value)), field), F.transform(_items(value), item))
+
+
+def _settle(faults: Column, choice: Column) -> Column:
+    """Add the fault of a choice, if it has one, by how many of its options have none."""
+    failed = F.filter(faults, lambda fault: fault["under"]["choice"] == choice["name"])["under"]["option"]
+    fitting, keyword = choice["options"] - F.size(F.array_distinct(failed)), choice["keyword"]
+
+    def with_verdict(fitting: Column) -> Column:
+        verdict = (
+            F.when(keyword == "not", F.when(fitting > 0, ": not allowed"))
+            .when(fitting == 0, ": fits no alternative")
+            .when((keyword == "oneOf") & (fitting > 1), ": fits several alternatives")
+        )
+        return F.when(verdict.isNull(), faults).otherwise(F.concat(faults, F.array(_fault(choice, verdict))))
 
-    inside = F.coalesce(F.transform(F.map_entries(_fields(value)), field), F.transform(_items(value), item), F.array())
-    again = F.transform(_items(schema, "$.allOf"), lambda rule: _place(path, value, rule))
-    return F.concat(inside, F.coalesce(again, F.array()))
+    return let(fitting, with_verdict)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.llm.columns import join_summary
-from pricepanel.llm.json_schema import violations
+from pricepanel.llm.json_schema import canonical_variant, let, violations
 from pricepanel.llm.scratch import Scratch
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
@@ -23,15 +23,15 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     JSON) and ``tool_call_id``, which marks a call's result. ``tools`` has ``name`` and ``parameters``, a JSON Schema.
 
     ``position`` counts from 0 in order of turn. A message's calls follow it in topological order of ``depends_on``,
-    and each call is followed by its result, wherever the log had it. ``json`` has sorted keys at every level and no
-    spacing or absent fields, so equal entries are equal strings. Nothing is dropped for being wrong; ``problems``
-    lists what is: an unknown tool, malformed or invalid arguments, a dependency that is cyclic or not made
-    before, a missing or reused id, and a call or a result without its counterpart.
+    and each call is followed by its result, wherever the log had it. ``json`` has sorted keys at every level, one
+    spelling per number and no spacing or absent fields, so equal entries are equal strings. Nothing is dropped for
+    being wrong; ``problems`` lists what is: an unknown tool, malformed or invalid arguments, a dependency that is
+    cyclic or not made before, a missing or reused id, and a call or a result without its counterpart.
 
     Identical rows count once. Null turns come last, and rows with the same turn are ordered by a hash of their
     content. Rows without ``conv_id`` form one conversation. Of calls or results that share an id, the first is
     linked. Null roles and texts are left out of the JSON, long texts are kept whole, other columns are ignored,
-    and an empty table gives an empty one.
+    and an empty table gives an empty one. A log without tool use need not have the two tool columns.
     """
     scratch = Scratch(messages.sparkSession)
     entries = scratch.store(_entries(messages))
@@ -39,7 +39,8 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     firsts = scratch.store(_first_places(entries))
     calls = join_summary(_with_unmet_dependencies(calls, firsts), firsts, "link", "left")
     # Once stored, the schemas have a known size: Spark broadcasts few, and otherwise splits a popular tool's calls.
-    schemas = scratch.store(tools.groupBy(F.col("name").alias("tool")).agg(F.max("parameters").alias("parameters")))
+    named = tools.groupBy(F.col("name").alias("tool")).agg(F.max("parameters").alias("parameters"))
+    schemas = scratch.store(named.select("tool", canonical_variant(F.col("parameters")).alias("schema")))
     lines = scratch.store(
         _line(said, F.col("place"), F.array(), content=F.col("text"), role=F.col("role"))
         .unionByName(_call_lines(calls, schemas))
@@ -52,20 +53,55 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
 def topological_order(calls: Column) -> Column:
     """The indexes of a message's calls, each after those it depends on, else as listed (Kahn's algorithm).
 
-    Calls that lie on a cycle, or wait for one that does, are left out.
+    Calls that lie on a cycle, or wait for one that does, are left out. Ids are resolved to indexes once, and each
+    wave looks only at the calls that need one of the wave before it.
     """
     indexes = F.transform(calls, lambda _, index: index)
 
-    def add_ready(done: Column, _: Column) -> Column:
-        waiting = F.array_except(indexes, done)
-        waiting_ids = F.transform(waiting, lambda index: calls[index]["id"])
+    def needs_of(ids: Column) -> Column:
+        def listed_here(call: Column) -> Column:
+            places = F.transform(call["depends_on"], lambda name: F.array_position(ids, name) - 1)
+            return F.coalesce(F.filter(places, lambda place: place >= 0), F.array()).cast("array<int>")
 
-        def is_ready(index: Column) -> Column:
-            return ~F.coalesce(F.arrays_overlap(calls[index]["depends_on"], waiting_ids), F.lit(False))
+        return F.transform(calls, listed_here)
 
-        return F.concat(done, F.filter(waiting, is_ready))
+    def in_waves(needs: Column, dependents: Column) -> Column:
+        def next_wave(state: Column, _: Column) -> Column:
+            def is_ready(index: Column) -> Column:
+                return F.forall(needs[index], lambda needed: F.array_contains(state["done"], needed))
 
-    return F.aggregate(indexes, F.array().cast("array<int>"), add_ready)
+            waiting = F.array_distinct(F.flatten(F.transform(state["wave"], lambda index: dependents[index])))
+            return let(F.sort_array(F.filter(waiting, is_ready)), lambda wave: _after(state["done"], wave))
+
+        first = let(F.filter(indexes, lambda index: F.size(needs[index]) == 0), lambda wave: _after(F.array(), wave))
+        return F.aggregate(indexes, first, next_wave)["done"]
+
+    return let(let(calls["id"], needs_of), lambda needs: let(_dependents(needs), lambda lists: in_waves(needs, lists)))
+
+
+def _after(done: Column, wave: Column) -> Column:
+    return F.struct(F.concat(done, wave), wave).cast("struct<done: array<int>, wave: array<int>>")
+
+
+def _dependents(needs: Column) -> Column:
+    """Turn lists of needed indexes round: sorted by what they need, the edges of one call lie side by side."""
+
+    def edges_of(own: Column, index: Column) -> Column:
+        return F.transform(own, lambda needed: F.struct(needed.alias("needed"), index.alias("call")))
+
+    def sliced(edges: Column) -> Column:
+        def of_call(_: Column, index: Column) -> Column:
+            first, last = (F.array_position(edges[name], index).cast("int") for name in ("needed", "backwards"))
+            count = F.when(first > 0, F.size(edges["call"]) + 2 - first - last).otherwise(0)
+            return F.slice(edges["call"], F.greatest(first, F.lit(1)), count)
+
+        return F.transform(needs, of_call)
+
+    def as_columns(edges: Column) -> Column:
+        columns = {"needed": edges["needed"], "backwards": F.reverse(edges["needed"]), "call": edges["call"]}
+        return F.struct(*(values.alias(name) for name, values in columns.items()))
+
+    return let(let(F.sort_array(F.flatten(F.transform(needs, edges_of))), as_columns), sliced)
 
 
 def _link(call_id: Column) -> Column:
@@ -75,6 +111,7 @@ def _link(call_id: Column) -> Column:
 
 def _entries(messages: DataFrame) -> DataFrame:
     """A row for each message or result, and one for each call in it. ``place`` orders them within a conversation."""
+    messages = messages.withColumns(dict.fromkeys({"tool_calls", "tool_call_id"} - {*messages.columns}, F.lit(None)))
     content = [F.col(name).cast("string") for name in ("role", "text", "tool_call_id")]
     calls = F.coalesce(F.col("tool_calls").cast(CALLS_TYPE), F.array()).alias("calls")
     rows = messages.select("conv_id", F.col("turn").cast("long"), *content, calls).distinct()
@@ -135,9 +172,8 @@ def _line(entries: DataFrame, place: Column, problems: Column, **fields: Column)
 
 
 def _call_lines(calls: DataFrame, schemas: DataFrame) -> DataFrame:
-    # A variant keeps the keys of its objects sorted, which makes its JSON canonical.
-    parsed = {"arguments": F.try_parse_json("call.arguments"), "schema": F.try_parse_json("parameters")}
-    calls = calls.join(schemas, F.col("call.name") == F.col("tool"), "left").withColumns(parsed)
+    parsed = calls.withColumn("arguments", canonical_variant(F.col("call.arguments")))
+    calls = parsed.join(schemas, F.col("call.name") == F.col("tool"), "left")
     problems = {
         "missing id": F.col("call_id").isNull(),
         "reused id": F.col("place") != F.col("first_call"),

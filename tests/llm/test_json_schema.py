@@ -4,13 +4,34 @@ import json
 
 from pyspark.sql import functions as F
 
-from pricepanel.llm.json_schema import violations
+from pricepanel.llm.json_schema import canonical_variant, violations
 
 LENGTHS = {"minLength": 2, "maxLength": 3}
 ITEMS = {"minItems": 1, "maxItems": 2, "uniqueItems": True}
 OPEN_RANGE = {"exclusiveMinimum": 0, "exclusiveMaximum": 1}
 BOTH = {"allOf": [{"required": ["a"]}, {"properties": {"b": {"allOf": [{"type": "string"}]}}}]}
+OPTIONAL = {"properties": {"a": {"anyOf": [{"type": "string", "pattern": "^x[0-9]"}, {"type": "null"}]}}}
+EITHER = {"items": {"oneOf": [{"type": "integer"}, {"minimum": 2, "not": {"anyOf": [{"const": 5}, {"const": 2.5}]}}]}}
+TREE = {
+    "$defs": {"a/b": {"required": ["name"], "properties": {"kids": {"items": {"$ref": "#"}}}}},
+    "anyOf": [{"type": "null"}, {"type": "object", "$ref": "#/$defs/a~1b"}],
+}
+CHAIN = {"properties": {"next": {"$ref": "#"}, "n": {"type": "integer"}, "m": {"$ref": "#/properties/n"}}}
 CASES = [
+    (OPTIONAL, {"a": "x1y"}, []),
+    (OPTIONAL, {"a": None}, []),
+    (OPTIONAL, {"a": 5}, ["$.a: fits no alternative"]),
+    (OPTIONAL, {"a": "yx1"}, ["$.a: fits no alternative"]),
+    ({"pattern": "b+"}, "a", ["$: no match"]),
+    ({"pattern": "b+"}, 7, []),
+    (EITHER, [1, 5, 3.5], []),
+    (EITHER, [3, 0.5, 2.5], ["$[0]: fits several alternatives", *(f"$[{at}]: fits no alternative" for at in (1, 2))]),
+    (TREE, {"name": 1, "kids": [None, {"name": 2, "kids": [{"name": 3}]}]}, []),
+    (TREE, {"name": 1, "kids": [None, {"name": 2, "kids": [{}]}]}, ["$: fits no alternative"]),
+    (CHAIN, json.loads('{"next":' * 9 + '{"m": "x"}' + "}" * 9), ["$" + ".next" * 9 + ".m: wrong type"]),
+    ({"pattern": "(", "multipleOf": 2, "title": "T"}, "a", ["$: unchecked multipleOf", "$: unchecked pattern"]),
+    ({"anyOf": [{"$ref": "other.json"}]}, 1, ["$: unchecked $ref"]),
+    ({"allOf": [{"$ref": "#"}, {"$ref": "#"}]}, 1, ["$: unchecked $ref"]),
     (LENGTHS, "é", ["$: too short"]),
     (LENGTHS, "ab", []),
     (LENGTHS, "ééé", []),
@@ -34,8 +55,22 @@ CASES = [
 ]
 
 
-def test_bounds_constants_and_conjunctions_are_checked(spark):
+def test_bounds_constants_alternatives_and_references_are_checked(spark):
     texts = [(json.dumps(schema), json.dumps(value)) for schema, value, _ in CASES]
     rows = spark.createDataFrame(texts, "schema string, value string")
     found = rows.select(violations(F.parse_json("value"), F.parse_json("schema"))).collect()
     assert [row[0] for row in found] == [expected for *_, expected in CASES]
+
+
+def test_equal_numbers_are_spelt_alike_and_texts_are_left_alone(spark):
+    spellings = {
+        "100": ["100", "100.0", "1e2", "1.0E+02", "10000e-2", "100." + "0" * 50],
+        "-0.0015": ["-0.00150", "-1.5e-3", "-15E-4"],
+        "0": ["0", "-0.0", "0e7", "-0e-7"],
+        "1.0E60": ["1e60", "1" + "0" * 60],
+        '{"1e2":["\\"2e1",true,30]}': ['{"1e2": ["\\"2e1", true, 3e1]}'],
+        None: ["1e", "01e2", '["1e2', None],
+    }
+    rows = spark.createDataFrame([(text,) for texts in spellings.values() for text in texts], "text string")
+    found = rows.select("text", F.to_json(canonical_variant(F.col("text")))).collect()
+    assert dict(found) == {text: canonical for canonical, texts in spellings.items() for text in texts}
