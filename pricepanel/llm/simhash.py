@@ -42,7 +42,7 @@ def simhash(data: bytes, shingle_words: int = 3) -> int:
 
 
 def simhash_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, task_fingerprints: int = 1_000_000
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, task_fingerprints: int = 200_000
 ) -> DataFrame:
     """(doc_id, fingerprint, component_id) for each row: the smallest id that near copies connect it to.
 
@@ -158,6 +158,11 @@ def _matches(keys: np.ndarray, pairs: np.ndarray, depth: int, budget: int) -> It
 
     ``pairs`` has a column per node pair: the start and the end of either node, and the errors so far.
     """
+
+    @functools.cache
+    def zeros(level):
+        return np.cumulative_sum(keys >> (BITS - 1 - level) & 1 == 0, dtype=np.int32, include_initial=True)
+
     stack = [(depth, pairs)]
     while stack:
         depth, pairs = stack.pop()
@@ -169,13 +174,15 @@ def _matches(keys: np.ndarray, pairs: np.ndarray, depth: int, budget: int) -> It
         close = np.bitwise_count(keys[ones] ^ keys[others]) <= budget
         yield ones[close], others[close]
         if not at_leaves.all():
-            stack.append((depth + 1, _children(keys, pairs[:, ~at_leaves], depth, budget)))
+            stack.append((depth + 1, _children(zeros(depth), pairs[:, ~at_leaves], budget)))
 
 
-def _children(keys: np.ndarray, pairs: np.ndarray, depth: int, budget: int) -> np.ndarray:
-    """The pairs of child nodes that exist and are within the budget, each unordered pair once."""
+def _children(zeros: np.ndarray, pairs: np.ndarray, budget: int) -> np.ndarray:
+    """The pairs of child nodes that exist and are within the budget, each unordered pair once.
+
+    ``zeros`` counts the keys before each place that have a 0 at this level.
+    """
     start, end, other_start, other_end, errors = pairs
-    zeros = np.cumulative_sum(keys >> (BITS - 1 - depth) & 1 == 0, include_initial=True)
     middle, other_middle = start + zeros[end] - zeros[start], other_start + zeros[other_end] - zeros[other_start]
     children = np.hstack(
         [
