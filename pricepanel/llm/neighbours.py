@@ -1,267 +1,182 @@
-"""Approximate nearest neighbours by inner product: an NN-descent graph, searched greedily.
+"""Approximate nearest neighbours by inner product: greedy search of the NN-descent graph, for all queries at once.
 
-NN-descent (Dong, Charikar and Li, 2011) starts from random neighbours and keeps trying the neighbours of
-neighbours. Each pass joins the edges with the vectors, so that all neighbours of a node meet; they propose each
-other, and every node keeps its best. The distinct vectors are hashed into shards of bounded size, with a graph
-each, so a search walks a graph in one task's memory and its recall does not change with the size of the table.
+Each query keeps a *beam* of the best nodes that it has seen. In one step, its best unexpanded nodes are joined with
+their neighbours, these are scored in the blocks where their vectors lie, and the better ones enter the beam. A query
+therefore costs what its walk touches, wherever that lies, and no task needs more than one block of the graph.
 """
 
 import functools
 import math
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from pricepanel.llm.arrays import GOLDEN, place_in_run, runs
-from pricepanel.llm.columns import batched, join_summary
+from pricepanel.llm.arrays import runs
+from pricepanel.llm.columns import join_summary, prefer_small_batches
+from pricepanel.llm.neighbour_graph import (
+    GraphIndex,
+    block_of,
+    by_block,
+    entry_keys,
+    first_rows,
+    listed,
+    matrix,
+    unlisted,
+    usable_vectors,
+)
 from pricepanel.llm.scratch import Scratch
 
-NODES_PER_BLOCK = 128
-PROPOSALS_PER_MEETING = 8
-MEETING_SIZE = 256
-RANDOM_MEETINGS = 4
-CONVERGED_SHARE = 0.05
-QUERIES_AT_ONCE = 64
-EXPANSIONS_PER_STEP = 8
-EDGES = "shard int, node int, other int, score double, fresh boolean"
+STEPS_PER_BEAM = 2
+REQUESTS_PER_TASK = 20_000
+PROBE_QUERIES = 200
+BEAM = "array<struct<score: double, node: long, waiting: boolean>>"
+REQUESTS = "block int, query long, vector array<double>, to_beat double, nodes array<long>"
+REPLIES = "query long, node array<long>, score array<double>"
 
 
-class GraphIndex(NamedTuple):
-    """``graph`` has a row per distinct vector, with its neighbours; ``members`` maps its digest to the ids."""
-
-    graph: DataFrame
-    members: DataFrame
-    shards: int
-    dimensions: int
-
-
-def usable_vectors(rows: DataFrame) -> DataFrame:
-    """(vec_id, vector) of the rows with an id whose ``embedding`` is not null or zero and has only finite numbers."""
-    vector = F.col("embedding").cast("array<double>")
-    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0)
-    return rows.where(usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
-
-
-def build_index(rows: DataFrame, degree: int = 32, shard_size: int = 32_768, max_passes: int = 8) -> GraphIndex:
-    """Index every usable (vec_id, embedding) row. Identical vectors, however many, become one node.
-
-    Descent stops after ``max_passes``, or once a pass changes less than 5% of the edges.
-    """
-    scratch = Scratch(rows.sparkSession)
-    vectors = usable_vectors(rows).withColumn("digest", F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
-    count, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    shards, dimensions = max(math.ceil(count / shard_size), 1), dimensions or 1
-    blocks = max(math.ceil(count / shards / NODES_PER_BLOCK), 1)
-    compress = batched(functools.partial(_compressed, dimensions=dimensions), "binary")
-    nodes = scratch.store(
-        vectors.select("digest", "vector")
-        .dropDuplicates(["digest"])
-        .withColumn("shard", F.pmod(F.hash("digest"), F.lit(shards)))
-        .withColumn("node", F.row_number().over(Window.partitionBy("shard").orderBy("digest")) - 1)
-        .withColumn("shard_nodes", F.count("*").over(Window.partitionBy("shard")))
-        .withColumn("code", compress("vector"))
-    )
-    codes = nodes.select("shard", "node", "code")
-    edges = rows.sparkSession.createDataFrame([], EDGES).limit(0)
-    edges = scratch.store(_improved(edges, _random_meetings(nodes), codes, degree, blocks))
-    for _ in range(max_passes):
-        edges, before = scratch.store(_improved(edges, _neighbourhoods(edges), codes, degree, blocks)), edges
-        scratch.release(before)
-        if (edges.agg(F.avg(F.col("fresh").cast("double"))).first()[0] or 0) < CONVERGED_SHARE:
-            break
-    graph = nodes.select("shard", "node", "digest", "vector").join(_adjacency(edges, degree), ["shard", "node"], "left")
-    graph = scratch.store(graph)
-    scratch.release(nodes, edges)
-    return GraphIndex(graph, vectors.select("digest", "vec_id"), shards, dimensions)
-
-
-def search(index: GraphIndex, queries: DataFrame, k: int, beam: int = 200, block_size: int = 65_536) -> DataFrame:
+def search(index: GraphIndex, queries: DataFrame, k: int, beam: int = 256, least_recall: float = 0.93) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` largest inner products found for each (vec_id, embedding) query.
 
-    The search keeps the best ``beam`` nodes seen and expands the best unexpanded ones until none is left. Each
-    block of about ``block_size`` queries visits every shard. Scores are exact, in double precision, on the
-    original vectors; ties go to the smaller id, and a query never finds its own id.
+    Recall is then measured against brute force for up to 200 of the queries. As long as it is below ``least_recall``,
+    all searches go on with twice the ``beam``. Scores are exact, in double precision, on the original vectors; ties
+    go to the smaller id, and a query never finds its own id.
 
     Rows that are not ``usable_vectors`` take no part, as queries or as results. Vectors of different lengths are
     compared as if padded with zeros. An id on several rows counts once, with its best score. Other columns
     are ignored, and without queries or indexed rows the result is empty.
     """
-    queries, cores = usable_vectors(queries), queries.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(max(queries.count() / block_size, cores / index.shards))
-    asked = queries.select("*", F.pmod(F.hash("vec_id"), blocks).alias("block"), _each(index.shards).alias("shard"))
-    walk = functools.partial(_search_shard, found=k + 1, beam=max(beam, k + 1), dimensions=index.dimensions)
-    digest_type = index.graph.schema["digest"].dataType.simpleString()
-    found = (
-        asked.groupBy("shard", "block")
-        .cogroup(index.graph.withColumn("block", _each(blocks)).groupBy("shard", "block"))
-        .applyInArrow(lambda block, graph: walk(block, graph), f"query_id long, digest {digest_type}, score double")
-    )
+    if k < 1 or not 0 <= least_recall <= 1:
+        raise ValueError("k must be positive, and least_recall between 0 and 1")
+    scratch, beam = Scratch(queries.sparkSession), max(beam, k + 1)
+    asked = scratch.store(usable_vectors(queries).withColumn("query", F.monotonically_increasing_id()))
+    beams = walk(index, _entered(index, asked), beam, scratch)
+    if least_recall and beam < index.nodes:
+        truth = scratch.store(_exact_bounds(index, asked, k + 1))
+        while beam < index.nodes and _recall(beams, truth) < least_recall:
+            beam *= 2
+            beams = walk(index, beams.withColumn("reached", F.col("beam.node")), beam, scratch)
+
+    last = F.coalesce(F.get("beam.score", k), F.lit(-math.inf))
+    found = beams.select("query_id", last.alias("last"), F.inline("beam")).where("score >= last")
+    found = found.join(index.graph.select("node", "digest").hint("shuffle_hash"), "node")
     # Copies of a vector tie, so only its smallest ids can be among the nearest, one of which may be the query's.
-    copies = _first(index.members.distinct(), k + 1, "digest", F.asc("vec_id")).drop("rank")
+    copies = first_rows(index.members.distinct(), k + 1, "digest", F.asc("vec_id")).drop("rank")
     pairs = join_summary(found, copies, "digest").where(F.col("vec_id") != F.col("query_id"))
     scores = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return _first(scores, k, "query_id", F.desc("score"), F.asc("vec_id")).select("query_id", "rank", "vec_id", "score")
-
-
-def _each(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
-def _first(rows: DataFrame, count: int, key: str, *order: Column) -> DataFrame:
-    """The first rows of each key, with their ``rank``. Spark applies the limit before the shuffle as well."""
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-    return ranked.where(F.col("rank") <= count)
-
-
-def _random_meetings(nodes: DataFrame) -> DataFrame:
-    groups = F.ceil(F.col("shard_nodes") / (MEETING_SIZE // 2)).cast("int")
-    host = F.col("draw") * groups + F.pmod(F.hash("node", "draw"), groups)
-    drawn = nodes.withColumn("draw", _each(RANDOM_MEETINGS))
-    return drawn.select("shard", host.alias("host"), "node", F.lit(True).alias("fresh"))
-
-
-def _both_ways(edges: DataFrame, *more: str) -> DataFrame:
-    ends = (F.struct(F.col(a).alias("host"), F.col(b).alias("node")) for a, b in (("node", "other"), ("other", "node")))
-    return edges.select("shard", F.inline(F.array(*ends)), *more)
-
-
-def _neighbourhoods(edges: DataFrame) -> DataFrame:
-    """Every node hosts a meeting of its neighbours and of the nodes that have it as theirs."""
-    return _both_ways(edges, "fresh")
-
-
-def _adjacency(edges: DataFrame, degree: int) -> DataFrame:
-    """The nodes to which a search may step: the nearest along edges in either direction."""
-    nearest_first = F.sort_array(F.collect_set(F.struct("score", "node")), asc=False)["node"]
-    lists = _both_ways(edges, "score").groupBy("shard", "host").agg(F.slice(nearest_first, 1, 2 * degree))
-    return lists.toDF("shard", "node", "neighbours")
-
-
-def _improved(edges: DataFrame, meetings: DataFrame, codes: DataFrame, degree: int, blocks: int) -> DataFrame:
-    """One pass: the nodes at each meeting propose each other, and every node keeps its ``degree`` best edges."""
-    proposals = (
-        meetings.join(codes.hint("shuffle_hash"), ["shard", "node"])
-        .withColumn("block", F.col("host") % blocks)
-        .groupBy("shard", "block")
-        .applyInArrow(
-            lambda guests: _proposals(guests, blocks),
-            "shard int, block int, node array<int>, other array<int>, score array<double>",
-        )
-    )
-    return (
-        edges.withColumn("block", F.col("node") % blocks)
-        .groupBy("shard", "block")
-        .cogroup(proposals.groupBy("shard", "block"))
-        .applyInArrow(lambda key, known, proposed: _best_edges(key[0].as_py(), known, proposed, degree), EDGES)
-    )
-
-
-def _code_type(dimensions: int) -> np.dtype:
-    return np.dtype([("scale", "<f8"), ("unit", "<f2", (dimensions,))])
-
-
-def _compressed(vector: list[float], dimensions: int) -> bytes:
-    """The vector in half precision, which is all that building the graph needs and a quarter of the shuffle."""
-    scale = max(map(abs, vector))
-    return np.array((scale, np.pad(vector, (0, dimensions - len(vector))) / scale), _code_type(dimensions)).tobytes()
-
-
-def _proposals(guests: pa.Table, blocks: int) -> pa.Table:
-    """Each guest's best partners at each meeting, listed by the block that the guest belongs to.
-
-    Two guests that both came by old edges have met before. The guests of a hub meet in several rooms.
-    """
-    hosts, nodes, fresh = (guests[name].to_numpy() for name in ("host", "node", "fresh"))
-    order = np.lexsort((~fresh, (nodes ^ hosts).astype(np.uint64) * GOLDEN, hosts))
-    order = order[runs(hosts[order], nodes[order])[0]]
-    codes = guests["code"].take(order).combine_chunks()
-    codes = np.frombuffer(codes.buffers()[2], _code_type((len(codes[0].as_py()) - 8) // 2), len(order))
-    hosts, nodes, fresh = hosts[order], nodes[order], fresh[order]
-    vectors = codes["unit"] * codes["scale"][:, None]
-    others = np.zeros((len(nodes), PROPOSALS_PER_MEETING), np.int32)
-    scores = np.full(others.shape, -np.inf)
-    for start, end in zip(*runs(hosts, place_in_run(hosts) // MEETING_SIZE)):
-        room, taken = slice(start, end), min(PROPOSALS_PER_MEETING, end - start)
-        products = np.where(fresh[room, None] | fresh[room], vectors[room] @ vectors[room].T, -np.inf)
-        np.fill_diagonal(products, -np.inf)
-        best = np.argpartition(products, -taken, axis=1)[:, -taken:]
-        others[room, :taken], scores[room, :taken] = nodes[room][best], np.take_along_axis(products, best, axis=1)
-
-    by_block = np.argsort(nodes % blocks)
-    rows, places = np.nonzero(scores[by_block] > -np.inf)
-    rows = by_block[rows]
-    starts, _ = runs(nodes[rows] % blocks)
-    offsets = np.append(starts, len(rows)).astype(np.int32)
-    lists = {"node": nodes[rows], "other": others[rows, places], "score": scores[rows, places]}
-    keys = {"shard": pa.repeat(guests["shard"][0], len(starts)), "block": nodes[rows[starts]] % blocks}
-    return pa.table(keys | {name: pa.ListArray.from_arrays(offsets, values) for name, values in lists.items()})
-
-
-def _best_edges(shard: int, known: pa.Table, proposed: pa.Table, degree: int) -> pa.Table:
-    nodes, others, scores = (
-        np.append(known[name].to_numpy(), proposed[name].combine_chunks().flatten().to_numpy())
-        for name in ("node", "other", "score")
-    )
-    fresh = np.arange(len(nodes)) >= len(known)
-    order = np.argsort(nodes.astype(np.int64) << 32 | others.astype(np.int64) << 1 | fresh)
-    order = order[runs(nodes[order], others[order])[0]]
-    order = order[np.lexsort((-scores[order], nodes[order]))]
-    kept = order[place_in_run(nodes[order]) < degree]
-    edges = {"node": nodes[kept], "other": others[kept], "score": scores[kept], "fresh": fresh[kept]}
-    return pa.table({"shard": np.full(len(kept), shard, np.int32)} | edges)
-
-
-def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Lists of numbers as rows, cut or padded with zeros to ``width``."""
-    lists = lists.combine_chunks()
-    values, rows = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
-    matrix, places = np.zeros((len(lists), width), values.dtype), place_in_run(rows)
-    matrix[rows[places < width], places[places < width]] = values[places < width]
-    return matrix
-
-
-def _search_shard(queries: pa.Table, graph: pa.Table, found: int, beam: int, dimensions: int) -> pa.Table:
-    """Each query's best ``found`` nodes in one shard, and any that tie with the last of them."""
-    graph, results = graph.sort_by("node"), [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(graph):
-        vectors, targets = _matrix(graph["vector"], dimensions), _matrix(queries["vector"], dimensions)
-        degrees = graph["neighbours"].combine_chunks().value_lengths().fill_null(0).to_numpy()
-        own, width = np.arange(len(graph))[:, None], max(degrees.max(), 1)
-        neighbours = np.where(np.arange(width) < degrees[:, None], _matrix(graph["neighbours"], width), own)
-        # Node numbers are random, so these are few, and yet every island of the graph has one.
-        entries = np.flatnonzero((own <= neighbours).all(axis=1))
-        for first in range(0, len(targets), QUERIES_AT_ONCE):
-            nodes, scores = _greedy_search(vectors, neighbours, entries, targets[first : first + QUERIES_AT_ONCE], beam)
-            rows, places = np.nonzero((scores > -np.inf) & (scores >= np.sort(scores, axis=1)[:, -found, None]))
-            results.append((first + rows, nodes[rows, places], scores[rows, places]))
-    rows, nodes, scores = map(np.concatenate, zip(*results))
-    return pa.table({"query_id": queries["vec_id"].take(rows), "digest": graph["digest"].take(nodes), "score": scores})
-
-
-def _greedy_search(
-    vectors: np.ndarray, neighbours: np.ndarray, entries: np.ndarray, targets: np.ndarray, beam: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes and scores of each target's final beam, in no order. Unused places score minus infinity."""
-    each = np.arange(len(targets))[:, None]
-    seen = np.zeros((len(targets), len(vectors)), bool)
-    nodes, scores = np.zeros((len(targets), beam), np.int64), np.full((len(targets), beam), -np.inf)
-    waiting = np.zeros(nodes.shape, bool)
-    reached, expansions = np.tile(entries, (len(targets), 1)), min(EXPANSIONS_PER_STEP, beam)
+    nearest = first_rows(scores, k, "query_id", F.desc("score"), F.asc("vec_id"))
+    return nearest.select("query_id", "rank", "vec_id", "score")
+
+
+def walk(index: GraphIndex, starts: DataFrame, beam: int, scratch: Scratch) -> DataFrame:
+    """Each query's ``beam``, best first, once its better half is expanded. It starts at the nodes it ``reached``."""
+    columns, expansions = ["query", "query_id", "vector"], math.ceil(beam / STEPS_PER_BEAM)
+    beams = walking = starts.withColumn("beam", F.array().cast(BEAM))
+    best = F.slice(F.sort_array(F.concat("beam", F.coalesce("found", F.array())), asc=False), 1, beam).alias("beam")
+    goes_on = F.array_contains(F.slice("beam.waiting", 1, math.ceil(beam / 2)), True)
+    chosen = F.when(goes_on, F.slice(F.filter("beam", lambda entry: entry["waiting"]), 1, expansions)).alias("next")
+    last = F.try_element_at("next", F.lit(-1))
+    marked = F.transform("beam", lambda entry: entry.withField("waiting", entry["waiting"] & (entry < last)))
+    stored, queries = [], starts.count()
     while True:
-        new = ~seen[each, reached] & (np.diff(reached, axis=1, prepend=-1) > 0)
-        seen[each, reached] = True
-        products = np.full(reached.shape, -np.inf)
-        for row in np.flatnonzero(new.any(axis=1)):
-            products[row, new[row]] = np.einsum("ij,j->i", vectors[reached[row, new[row]]], targets[row])
-        nodes, scores, waiting = np.hstack([nodes, reached]), np.hstack([scores, products]), np.hstack([waiting, new])
-        best = np.argpartition(scores, -beam, axis=1)[:, -beam:]
-        nodes, scores, waiting = nodes[each, best], scores[each, best], waiting[each, best]
-        if not waiting.any():
-            return nodes, scores
-        chosen = np.argpartition(np.where(waiting, scores, -np.inf), -expansions, axis=1)[:, -expansions:]
-        waiting[each, chosen] = False
-        reached = np.sort(neighbours[nodes[each, chosen]].reshape(len(targets), -1), axis=1)
+        found = _scores(index, walking, queries, beam, scratch).groupBy("query").agg(_candidates().alias("found"))
+        merged = beams.join(found.hint("shuffle_hash"), "query", "left").select(*columns, best).select("*", chosen)
+        beams = scratch.store(merged.withColumn("beam", marked), like=index.graph)
+        scratch.release(*stored)
+        if (unfinished := beams.where(F.col("next").isNotNull())).isEmpty():
+            return beams
+        walking, stored = _expanded(index, unfinished), [beams]
+
+
+def _entered(index: GraphIndex, asked: DataFrame) -> DataFrame:
+    """A query starts at its own vector if that is indexed, at a node of each of its cells, and at an arbitrary one."""
+    keys = asked.select("query", F.explode(entry_keys(index.nodes, index.dimensions)).alias("key"))
+    doors = keys.join(index.entries.hint("shuffle_hash"), "key").groupBy("query").agg(F.collect_set("node").alias("at"))
+    anywhere = F.array(F.pmod(F.xxhash64("digest"), F.lit(index.nodes))) if index.nodes else F.array()
+    reached = F.array_union(F.coalesce("at", F.array()), anywhere).alias("reached")
+    return asked.join(doors, "query", "left").select("query", F.col("vec_id").alias("query_id"), "vector", reached)
+
+
+def _expanded(index: GraphIndex, beams: DataFrame) -> DataFrame:
+    """List as ``reached`` those neighbours of the ``next`` nodes that the beam lacks."""
+    steps = beams.select("query", F.explode("next.node").alias("node"))
+    lists = steps.join(index.graph.select("node", "neighbours").hint("shuffle_hash"), "node")
+    around = lists.groupBy("query").agg(F.flatten(F.collect_list("neighbours")).alias("around"))
+    return beams.join(around.hint("merge"), "query").withColumn("reached", F.array_except("around", "beam.node"))
+
+
+def _candidates() -> Column:
+    """Aggregate: the replies to a query as entries of a beam."""
+    waiting = F.array_repeat(F.lit(True), F.size("node")).alias("waiting")
+    return F.flatten(F.collect_list(F.arrays_zip("score", "node", waiting)))
+
+
+def _scores(index: GraphIndex, walking: DataFrame, queries: int, beam: int, scratch: Scratch) -> DataFrame:
+    """Per query and block, the reached nodes that beat the last of a full beam, with their scores."""
+    prefer_small_batches()
+    to_beat = F.coalesce(F.get("beam.score", beam - 1), F.lit(-math.inf)).alias("to_beat")
+    split = functools.partial(_requests, blocks=index.blocks)
+    requests = walking.select("query", "vector", to_beat, "reached").mapInArrow(split, REQUESTS)
+    vectors = index.graph.select(block_of("node", index.blocks), "node", "vector")
+    together = by_block(requests, index.blocks).cogroup(by_block(vectors, index.blocks))
+    # A query sends a block one request at most. Where that can be too many, popular blocks are copied.
+    if queries > REQUESTS_PER_TASK:
+        busy = scratch.store(requests.groupBy("block").count().where(F.col("count") > REQUESTS_PER_TASK))
+        copies = F.coalesce(F.ceil(F.col("count") / REQUESTS_PER_TASK), F.lit(1))
+
+        def by_copy(rows: DataFrame, copy: Column) -> GroupedData:
+            return rows.join(busy, "block", "left").withColumn("copy", copy).drop("count").groupBy("block", "copy")
+
+        one_of_them, each_of_them = F.pmod(F.xxhash64("query"), copies), F.explode(F.sequence(F.lit(0), copies - 1))
+        together = by_copy(requests, one_of_them).cogroup(by_copy(vectors, each_of_them))
+    reply = functools.partial(_replies, blocks=index.blocks, dimensions=index.dimensions, beam=beam)
+    return together.applyInArrow(lambda asking, block: reply(asking, block), REPLIES)
+
+
+def _requests(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, nodes = unlisted(batch["reached"])
+        keys = rows * blocks + nodes % blocks
+        order = keys.argsort()
+        starts, ends = runs(keys[order])
+        senders, homes = np.divmod(keys[order[starts]], blocks)
+        sent = {name: batch[name].take(senders) for name in ("query", "vector", "to_beat")}
+        yield pa.record_batch({"block": homes.astype(np.int32)} | sent | {"nodes": listed(ends - starts, nodes[order])})
+
+
+def _replies(requests: pa.Table, block: pa.Table, blocks: int, dimensions: int, beam: int) -> pa.Table:
+    vectors, targets = (matrix(rows["vector"], dimensions) for rows in (block.sort_by("node"), requests))
+    rows, nodes = unlisted(requests["nodes"])
+    places, scores, to_beat = nodes // blocks, np.empty(len(nodes)), requests["to_beat"].to_numpy()
+    for start, end in zip(*runs(rows)):
+        own = np.einsum("ij,j->i", vectors[places[start:end]], targets[rows[start]], out=scores[start:end])
+        if len(own) > beam:
+            own[own.argpartition(-beam)[:-beam]] = -np.inf
+    better = scores > to_beat[rows]
+    senders, sizes = np.unique_counts(rows[better])
+    found = {"node": listed(sizes, nodes[better]), "score": listed(sizes, scores[better])}
+    return pa.table({"query": requests["query"].take(senders)} | found)
+
+
+def _exact_bounds(index: GraphIndex, asked: DataFrame, count: int) -> DataFrame:
+    """For a few queries, from one scan of all nodes: the ``bound`` that their ``wanted`` best scores reach."""
+    probes, dimensions = asked.orderBy(F.xxhash64("vec_id"), "query").limit(PROBE_QUERIES).toArrow(), index.dimensions
+    numbers, targets = probes["query"].to_numpy(), matrix(probes["vector"], dimensions)
+
+    def best_of(batches):
+        for batch in batches:
+            best = np.sort(targets @ matrix(batch["vector"], dimensions).T, axis=1)[:, -count:]
+            yield pa.record_batch({"query": numbers.repeat(best.shape[1]), "score": best.ravel()})
+
+    scores = index.graph.select("vector").mapInArrow(best_of, "query long, score double")
+    best = first_rows(scores, count, "query", F.desc("score"))
+    return best.groupBy("query").agg(F.min("score").alias("bound"), F.count("*").alias("wanted"))
+
+
+def _recall(beams: DataFrame, truth: DataFrame) -> float:
+    # The scan adds up its products in another order than the walk does.
+    reaching = F.size(F.filter("beam.score", lambda score: score >= F.col("bound") - 1e-12 * F.abs("bound")))
+    [recall] = beams.join(F.broadcast(truth), "query").agg(F.avg(F.least(reaching, "wanted") / F.col("wanted"))).first()
+    return 1.0 if recall is None else recall

@@ -8,10 +8,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm import neighbours
 from pricepanel.llm.decontamination import find_contamination
 from pricepanel.llm.exact_dedup import ExactDeduplicator
 from pricepanel.llm.html_text import extract_main_text
+from pricepanel.llm.neighbour_graph import build_index
+from pricepanel.llm.neighbours import search
 from pricepanel.llm.packing import pack_documents
 from pricepanel.llm.quality import fit_quality
 from pricepanel.llm.simhash import simhash_groups
@@ -59,7 +60,7 @@ def suffix_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with which it has the largest inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return neighbours.search(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

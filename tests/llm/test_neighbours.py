@@ -5,7 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from pricepanel.llm.neighbours import build_index, search
+from pricepanel.llm import neighbours
+from pricepanel.llm.neighbour_graph import build_index
+from pricepanel.llm.neighbours import search
 from tests.comparing import assert_rows
 from tests.llm.corpus import with_clashes
 
@@ -14,25 +16,39 @@ def embeddings(spark, rows):
     return with_clashes(spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(2)).checkpoint()
 
 
-def test_descent_finds_true_neighbours_and_search_reaches_the_recall(spark):
+def test_descent_finds_true_neighbours_and_search_reaches_the_recall(spark, monkeypatch):
+    """A third of the vectors are near copies of one, and so few requests fit a task that blocks are copied."""
+    monkeypatch.setattr(neighbours, "REQUESTS_PER_TASK", 100)
     random = np.random.default_rng(0)
     scattered = random.normal(size=(2_000, 16)) * random.uniform(0.7, 1.3, (2_000, 1))
     vectors = np.vstack([scattered, scattered[0] + random.normal(size=(1_000, 16)) / 50])
     rows = embeddings(spark, list(enumerate(vectors.tolist())))
-    index = build_index(rows, degree=16, shard_size=1_500)
-    found = search(index, rows.where("vec_id % 20 = 0"), k=10, beam=64, block_size=50).collect()
-    assert index.shards == 2 and index.graph.count() == len(vectors) and len(found) == 150 * 10
+    index = build_index(rows, degree=16)
+    found = search(index, rows.where("vec_id % 20 = 0"), k=10, beam=64).collect()
+    assert index.graph.count() == len(vectors) and len(found) == 150 * 10
 
     products = vectors @ vectors.T - np.diag([math.inf] * len(vectors))
     assert [row.score for row in found] == pytest.approx([products[row.query_id, row.vec_id] for row in found], 1e-12)
     assert np.mean([(products[row.query_id] > products[row.query_id, row.vec_id]).sum() < 10 for row in found]) >= 0.9
 
-    nodes = index.graph.where("shard = 0").orderBy("node").collect()
+    nodes = index.graph.orderBy("node").collect()
     own = np.array([node.vector for node in nodes])
     nearest = (own @ own.T - np.diag([math.inf] * len(own))).argmax(axis=1)
     assert np.mean([best in node.neighbours for best, node in zip(nearest, nodes)]) >= 0.9
 
 
+def test_the_beam_is_widened_until_the_measured_recall_is_reached(spark, monkeypatch):
+    vectors = np.random.default_rng(1).normal(size=(60, 24))
+    rows, beams, walk = embeddings(spark, list(enumerate(vectors.tolist()))), [], neighbours.walk
+    monkeypatch.setattr(neighbours, "STEPS_PER_BEAM", 1)
+    monkeypatch.setattr(neighbours, "walk", lambda *arguments: beams.append(arguments[2]) or walk(*arguments))
+    outsiders = embeddings(spark, list(enumerate((-vectors).tolist(), start=100)))
+    found = search(build_index(rows, degree=4), outsiders, k=5, beam=6, least_recall=0.95).collect()
+    fifth = np.sort(-vectors @ vectors.T)[:, -5]
+    assert np.mean([row.score > fifth[row.query_id - 100] - 1e-9 for row in found]) >= 0.95
+    assert beams[:2] == [6, 12]
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable, start=90), (None, [9.0, 9.0])]
