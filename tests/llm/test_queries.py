@@ -1,7 +1,10 @@
 """The corpus jobs on the sample tables, and the pipeline on a corpus with planted, made-up cases."""
 
 import hashlib
+import html
 import os
+import re
+import shutil
 import zlib
 
 import numpy as np
@@ -13,7 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from pricepanel.llm import queries
-from pricepanel.llm.queries_sql import SUBSTRING_DEDUP_REPORT
+from pricepanel.llm.queries_sql import EXACT_DUPLICATE_GROUPS, SUBSTRING_DEDUP_REPORT
 from tests.comparing import assert_rows, tuples
 from tests.llm import brute_force
 from tests.llm.corpus import prose
@@ -32,11 +35,19 @@ def docs(small_market):
     return sample(small_market, "documents", "doc_id", "text")
 
 
-def test_substring_report_equals_its_sql(spark, small_market):
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (queries.substring_dedup_report, SUBSTRING_DEDUP_REPORT),
+        (queries.exact_duplicate_groups, EXACT_DUPLICATE_GROUPS),
+    ],
+    ids=["substrings", "exact copies"],
+)
+def test_report_equals_its_sql(spark, small_market, job, sql):
     with connect() as duckdb:
         duckdb.read_parquet(f"{small_market}/documents.parquet").create_view("documents")
-        expected = duckdb.sql(SUBSTRING_DEDUP_REPORT).to_arrow_table()
-    report = queries.substring_dedup_report(spark, small_market).toArrow()
+        expected = duckdb.sql(sql).to_arrow_table()
+    report = job(spark, small_market).toArrow()
     assert (report.schema.names, report.schema.types) == (expected.schema.names, expected.schema.types)
     assert_rows(report, expected)
 
@@ -66,11 +77,75 @@ def test_near_duplicate_groups_equal_brute_force(spark, small_market, docs):
     assert_rows(queries.near_duplicate_groups(spark, small_market), expected)
 
 
-def write_corpus(folder, texts, labels, items):
+@pytest.mark.parametrize(
+    ("job", "label", "folds", "held_out_fold", "threshold"),
+    [(queries.toxicity_scores, "toxic", 4, 2, 0.3), (queries.quality_scores, "quality", 3, 1, 0.5)],
+    ids=["toxicity", "quality"],
+)
+def test_scores_predict_held_out_labels_without_reading_them(
+    spark, market, tmp_path, job, label, folds, held_out_fold, threshold
+):
+    def is_held_out(doc_id):
+        return zlib.crc32(b"%d" % doc_id) % folds == held_out_fold
+
+    labels, scores = dict(sample(market, "labels", "doc_id", label)), tuples(job(spark, market))
+    assert sorted(row[:1] for row in scores) == sorted(sample(market, "documents", "doc_id"))
+    assert scores == [(doc_id, is_held_out(doc_id), score, int(score >= threshold)) for doc_id, _, score, _ in scores]
+    hits = [predicted == labels[doc_id] for doc_id, held_out, _, predicted in scores if held_out and doc_id in labels]
+    assert np.mean(hits) >= 0.95 and all(0 <= score <= 1 for _, _, score, _ in scores)
+    assert (queries.TOXIC_FROM, queries.GOOD_FROM) == (0.3, 0.5)
+
+    flipped = [value ^ is_held_out(doc_id) for doc_id, value in labels.items()]
+    pq.write_table(pa.table({"doc_id": list(labels), label: flipped}), tmp_path / "labels.parquet")
+    shutil.copy(f"{market}/documents.parquet", tmp_path)
+    assert_rows(job(spark, str(tmp_path)), scores, tolerance=1e-6)
+
+
+def test_nearest_embeddings_reach_the_recall_against_brute_force(spark, small_market):
+    ids, vectors = map(np.array, zip(*sample(small_market, "embeddings", "vec_id", "embedding")))
+    products = vectors @ vectors.T - np.diag([np.inf] * len(ids))
+    exact = {
+        (ids[query], rank, ids[other]): products[query, other]
+        for query in np.flatnonzero(ids % 20 == 0)
+        for rank, other in enumerate(np.argsort(-products[query])[:20], start=1)
+    }
+    found = tuples(queries.nearest_embeddings(spark, small_market))
+    assert sorted(row[:2] for row in found) == sorted(key[:2] for key in exact)
+    assert np.mean([row[3] == pytest.approx(exact.get(row[:3]), rel=1e-12) for row in found]) >= 0.9
+
+
+def test_page_texts_equal_the_marked_up_articles(spark, market):
+    def article(page):
+        blocks = re.split(r"</?(?:p|h[1-6]|li|ul)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+        lines = (" ".join(html.unescape(re.sub("<[^>]*>", "", block.replace("<br>", " "))).split()) for block in blocks)
+        return "\n".join(filter(None, lines))
+
+    pages = sample(market, "pages", "page_id", "url", "html")
+    expected = [(page_id, url, text := article(page), len(text)) for page_id, url, page in pages]
+    assert_rows(queries.page_texts(spark, market), expected)
+
+
+def token_ids(texts):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    return [np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4") for text in texts]
+
+
+def test_packed_pieces_hold_every_id_once_in_gapless_sequences(spark, small_market, docs):
+    tokens = dict(zip([doc_id for doc_id, _ in docs], token_ids(text for _, text in docs)))
+    position, packed = 0, dict.fromkeys(tokens, 0)
+    for piece in queries.packed_pieces(spark, small_market).orderBy("sequence_id", "offset").collect():
+        ids = tokens[piece.doc_id]
+        assert (piece.sequence_id, piece.offset, piece.start) == (*divmod(position, 4096), packed[piece.doc_id])
+        assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(ids[piece.start :][: piece.length]), len(ids))
+        position, packed[piece.doc_id] = position + piece.length, piece.start + piece.length
+    assert packed == {doc_id: len(ids) for doc_id, ids in tokens.items()}
+
+
+def write_corpus(folder, texts, labels, items, ids=None):
     """The extra columns ``score`` and ``n_removed`` are also outputs of operators."""
     count = len(texts)
     columns = {
-        "doc_id": pa.array(range(count), pa.int64()),
+        "doc_id": pa.array(ids or range(count), pa.int64()),
         "text": pa.array(texts, pa.string()),
         "source": pa.array((["web", "web", None] * count)[:count], pa.string()),
         "n_chars": pa.array([text and len(text) or None for text in texts], pa.int64()),
@@ -104,13 +179,21 @@ def test_each_stage_of_the_pipeline_catches_its_cases_and_leaves_the_rest(spark,
     assert [before - after for before, after in zip(ids, ids[1:])] == [set(range(0, 80, 4)), {80, 86}, {83}, {84}]
     changed = set(inputs[-1]) - set(inputs[0])
     assert changed == {(at, text, "web", len(text), *["kept"] * 3) for at, text in ((81, f"{one}<"), (82, f"{two}>"))}
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
-    tokens = {row.doc_id: np.array([*tokenizer.encode(row.text or "").ids, 2], "<u4") for row in inputs[-1]}
+    tokens = dict(zip([row.doc_id for row in inputs[-1]], token_ids(row.text for row in inputs[-1])))
     assert sum(piece.length for piece in pieces) == sum(map(len, tokens.values()))
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(tokens[piece.doc_id][piece.start : piece.start + piece.length])
 
 
+def test_the_pipeline_keeps_rows_without_an_id_and_takes_a_repeated_row_for_a_repeated_passage(spark, tmp_path):
+    first, second, short = prose(90, 1), prose(90, 2), prose(9, 3)
+    rows = [(1, first), (None, first), (None, first), (None, None), (2, second), (2, second), (3, short), (3, short)]
+    ids, texts = zip(*rows)
+    pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, texts, {}, [], ids))
+    expected = [(doc_id, len(tokens)) for doc_id, tokens in zip(ids, token_ids(texts)) if doc_id != 2]
+    assert_rows(pieces.where("start = 0").select("doc_id", "doc_tokens"), expected)
+
+
 def test_the_pipeline_cuts_passages_of_just_over_fifty_words(spark):
     passages = [prose(words, f"passage {words}") for words in range(51, 71)]
     parts = [(prose(80, at) + "<["[at % 2], passages[at // 2], ">]"[at % 2] + prose(9, -at)) for at in range(40)]
