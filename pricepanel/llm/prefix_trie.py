@@ -1,13 +1,16 @@
 """The trie of the openings that conversations share, and what a cache of those openings would save.
 
-1. A conversation becomes a *path*: per turn, a 128-bit digest of its role and text, and the text's size.
-   The texts themselves go no further, and equal paths are combined.
+1. A conversation becomes a *path* of 20 bytes a turn (see ``conversation_paths``), and equal paths are combined.
 2. Spark sorts the distinct paths into range shards, so that each holds a stretch of the trie's depth-first
    order and a popular opening spreads over as many shards as it needs.
 3. A task encodes its shard as balanced parentheses. Findclose delimits each subtree, the rank of "()" counts
    its leaves, and cumulative arrays give its members and savings.
 4. Only the nodes on a shard's first and last path, its *spines*, can reach into other shards. Their partial
    figures are merged; all others are final.
+
+A very long conversation has a path for each band of its turns. The paths with one stem form a small trie of their
+own, and all those hang side by side under a common top, so they are sharded alike. Where there are such bands, the
+deeper tries are built first, and each hands its totals up along the paths of its smallest member.
 """
 
 import hashlib
@@ -18,19 +21,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.llm.arrays import members
-from pricepanel.llm.columns import prefer_small_batches, utf8
+from pricepanel.llm.columns import prefer_small_batches
+from pricepanel.llm.conversation_paths import SYMBOL_BYTES, paths_in_bands
 from pricepanel.llm.parentheses import MinimumBlocks, Parentheses
 from pricepanel.llm.scratch import Scratch
 
-TURN_BYTES = 20
 DIGESTS_PER_BATCH = 10_000
 SUMS = ("n_convs", "n_children", "n_leaves", "saved_bytes", "n_ends")
 NODE = ("conv_id", "depth", "parent_conv_id", *SUMS, "height")
-PART = ", ".join(f"{name} long" for name in (*NODE, "shard")) + ", ending binary, spine binary, parent_spine binary"
+DEEPER = ("deeper_children", "deeper_leaves", "deeper_bytes")
+PART = " long, ".join([*NODE, "band", "shard", "ending binary, spine binary, parent_spine binary"])
 
 
 class PrefixTrie(NamedTuple):
@@ -50,7 +54,7 @@ class PrefixTrie(NamedTuple):
 
 
 def build_prefix_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, shard_turns: int = 100_000
+    turns: DataFrame, conversations: DataFrame | None = None, shard_turns: int = 100_000, band_turns: int = 2_048
 ) -> PrefixTrie:
     """The trie of ``turns`` (conv_id, turn, role, text), built in shards of about ``shard_turns``.
 
@@ -58,23 +62,24 @@ def build_prefix_trie(
 
     Turns are ordered by ``turn``, null first, and ties by their digest. A null role or text is empty, a repeated
     row is one more turn, and a row without a ``conv_id`` belongs to no conversation. Texts of any length are read
-    whole; a conversation has to fit in a task at 20 bytes a turn. Other columns are ignored. Without any
-    conversation there is no node, not even a root.
+    whole. A conversation may be any part of the table: no row holds more than ``band_turns`` of its turns. Other
+    columns are ignored. Without any conversation there is no node, not even a root.
     """
-    if shard_turns < 1:
-        raise ValueError("shard_turns must be positive")
+    if shard_turns < 1 or band_turns < 1:
+        raise ValueError("shard_turns and band_turns must be positive")
     scratch = Scratch(turns.sparkSession)
-    paths = scratch.store(_paths(turns, conversations))
-    size = paths.agg(F.sum(F.length("path") / TURN_BYTES + 1)).first()[0] or 1
-    ending = F.unhex(F.sha2("path", 256)).alias("ending")
-    distinct = paths.groupBy("path").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_ends"))
-    # Range bounds are paths that occur, so no shard before the last is empty and neighbours are numbered in a row.
-    ranged = distinct.repartitionByRange(math.ceil(size / shard_turns), "path")
-    shards = scratch.store(ranged.withColumn("shard", F.spark_partition_id()))
-    bordered = shards.select("*", ending).unionByName(_neighbouring_paths(shards), allowMissingColumns=True)
-    parts = scratch.store(bordered.groupBy("shard").applyInArrow(_shard_nodes, PART))
-    scratch.release(shards)
-    return PrefixTrie(_merge_spines(parts), paths.select("conv_id", ending))
+    paths = paths_in_bands(turns, conversations, band_turns, scratch)
+    endings = paths.where("is_last").select("conv_id", _ending())
+    paths = paths.withColumns(dict.fromkeys(DEEPER, F.lit(0)))
+    if not (deep := paths.where("band > 0")).isEmpty():
+        paths = scratch.store(_with_deeper_totals(paths, _tries(deep, shard_turns, scratch).where("depth = 1")))
+
+    # The common top is no node, and each stem but the first repeats the last node of the band before it.
+    nodes = _tries(paths, shard_turns, scratch).where("depth > 1 OR (depth = 1 AND band = 0)").withColumns({
+        "depth": F.col("band") * band_turns + F.col("depth") - 1,
+        "parent_conv_id": F.when(F.col("depth") > 1, F.col("parent_conv_id")),
+    })
+    return PrefixTrie(nodes.drop("band"), endings)
 
 
 def ending_digests(endings: DataFrame, ids_per_task: int = 500_000) -> DataFrame:
@@ -91,15 +96,39 @@ def ending_digests(endings: DataFrame, ids_per_task: int = 500_000) -> DataFrame
     return in_order.mapInArrow(_hash_runs, "ending binary, ends_sha256 string")
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    role, text, conv_id = utf8("role"), utf8("text"), F.col("conv_id").cast("long")
-    # The text's size, which follows the digest, also tells where the role ended.
-    symbol = F.concat(F.left(F.sha2(F.concat(role, text), 256), F.lit(32)), F.lpad(F.hex(F.length(text)), 8, "0"))
-    steps = turns.select(conv_id, F.struct("turn", symbol.alias("symbol")).alias("step"))
-    if conversations is not None:
-        steps = steps.unionByName(conversations.select(conv_id), allowMissingColumns=True)
-    path = F.unhex(F.array_join(F.sort_array(F.collect_list("step"))["symbol"], ""))
-    return steps.dropna(subset="conv_id").groupBy("conv_id").agg(path.alias("path"))
+def _ending() -> Column:
+    return F.unhex(F.sha2("path", 256)).alias("ending")
+
+
+def _tries(paths: DataFrame, shard_turns: int, scratch: Scratch) -> DataFrame:
+    """The nodes of the paths' tries, with the common top at ``depth`` 0 and the stems at 1."""
+    size = paths.agg(F.sum(F.length("path") / SYMBOL_BYTES)).first()[0] or 1
+    distinct = paths.groupBy("path", "band").agg(
+        F.min("conv_id").alias("conv_id"),
+        F.count("*").alias("n_convs"),
+        F.count_if("is_last").alias("n_ends"),
+        F.max("turns_left").alias("turns_left"),
+        *(F.sum(name).alias(name) for name in DEEPER),
+    )
+    # Range bounds are paths that occur, so no shard before the last is empty and neighbours are numbered in a row.
+    ranged = distinct.repartitionByRange(math.ceil(size / shard_turns), "path")
+    shards = scratch.store(ranged.withColumn("shard", F.spark_partition_id()))
+    bordered = shards.select("*", _ending()).unionByName(_neighbouring_paths(shards), allowMissingColumns=True)
+    parts = scratch.store(bordered.groupBy("shard").applyInArrow(_shard_nodes, PART))
+    scratch.release(shards)
+    return _merge_spines(parts)
+
+
+def _with_deeper_totals(paths: DataFrame, stems: DataFrame) -> DataFrame:
+    """Give each path what lies in the deeper tries of which its conversation is the smallest member."""
+    upwards = Window.partitionBy("conv_id").orderBy(F.desc("band"))
+    deeper = upwards.rowsBetween(Window.unboundedPreceding, -1)
+    # The node above a stem has been counted as a leaf.
+    sums = (F.sum(part).over(deeper) for part in (F.col("n_leaves") - 1, "saved_bytes"))
+    totals = map(F.zeroifnull, (F.lag("n_children").over(upwards), *sums))
+    bands = paths.select("conv_id", "band").join(stems, ["conv_id", "band"], "left")
+    handed_up = bands.select("conv_id", "band", *totals).toDF("conv_id", "band", *DEEPER)
+    return paths.drop(*DEEPER).join(handed_up, ["conv_id", "band"])
 
 
 def _neighbouring_paths(shards: DataFrame) -> DataFrame:
@@ -113,8 +142,8 @@ def _shard_nodes(shard: pa.Table) -> pa.Table:
     """The nodes of one shard. Those that a neighbour has too carry a ``spine`` name and count only this part."""
     shard = shard.sort_by("path")
     paths = shard["path"].to_pylist()
-    turns = np.frombuffer(b"".join(paths), ">u4").reshape(-1, TURN_BYTES // 4)
-    lengths = np.array([len(path) // TURN_BYTES for path in paths])
+    turns = np.frombuffer(b"".join(paths), ">u4").reshape(-1, SYMBOL_BYTES // 4)
+    lengths = np.array([len(path) // SYMBOL_BYTES for path in paths])
     offsets = np.cumsum(lengths) - lengths
     common = np.append(_common_turns(turns, offsets, lengths), -1)
     own = np.flatnonzero(shard["conv_id"].is_valid())
@@ -135,29 +164,32 @@ def _shard_nodes(shard: pa.Table) -> pa.Table:
         cumulative = np.cumulative_sum(values, include_initial=True)
         return cumulative[past_subtree] - cumulative[nodes]
 
-    n_ends = np.where(is_end, shard["n_ends"].to_numpy()[opener], 0)
-    n_convs = over_subtrees(n_ends)
+    def at_ends(name):
+        return np.where(is_end, shard[name].to_numpy()[opener], 0)
+
+    n_convs, n_ends = over_subtrees(at_ends("n_convs")), at_ends("n_ends")
     conv_id = MinimumBlocks(shard["conv_id"].to_numpy()[opener]).minimum(nodes, past_subtree)
     text_bytes = np.append(0, turns[(offsets[opener] + depth - 1)[1:], -1].astype(np.int64))
     goes_on = is_last & (shared_after == lengths[-1])
     spine = np.full(len(nodes), None)
     spine[is_inherited] = _prefix_names(paths[own[0]], shared_before)
     spine[is_last & (depth <= shared_after)] = _prefix_names(paths[own[-1]], shared_after)
+    # The first shard to have a node counts it as a child, and pays for the one copy of its text.
+    n_children = np.bincount(parent[(depth > 0) & ~is_inherited], minlength=len(nodes))
     figures = {
         "conv_id": conv_id,
         "depth": depth,
         "parent_conv_id": np.ma.masked_where(depth == 0, conv_id[parent]),
         "n_convs": n_convs,
-        # The first shard to have a node counts it as a child, and pays for the one copy of its text.
-        "n_children": np.bincount(parent[(depth > 0) & ~is_inherited], minlength=len(nodes)),
-        "n_leaves": tree.leaf_rank(closes) - tree.leaf_rank(opens) - goes_on,
-        "saved_bytes": over_subtrees((n_convs - 1 + is_inherited) * text_bytes),
+        "n_children": n_children + at_ends("deeper_children"),
+        "n_leaves": tree.leaf_rank(closes) - tree.leaf_rank(opens) - goes_on + over_subtrees(at_ends("deeper_leaves")),
+        "saved_bytes": over_subtrees((n_convs - 1 + is_inherited) * text_bytes + at_ends("deeper_bytes")),
         "n_ends": n_ends,
-        "height": tree.height(opens, closes),
-        "shard": shard["shard"].to_numpy()[opener],
+        "height": tree.height(opens, closes) - MinimumBlocks(-at_ends("turns_left")).minimum(nodes, past_subtree),
+        **{name: shard[name].to_numpy()[opener] for name in ("band", "shard")},
     }
     names = {
-        "ending": shard["ending"].take(pa.array(opener, mask=~is_end)),
+        "ending": shard["ending"].take(pa.array(opener, mask=n_ends == 0)),
         "spine": pa.array(spine, pa.binary()),
         "parent_spine": pa.array(spine[parent], pa.binary(), mask=depth == 0),
     }
@@ -177,9 +209,9 @@ def _common_turns(turns: np.ndarray, offsets: np.ndarray, lengths: np.ndarray) -
 def _prefix_names(path: bytes, depth: int) -> list[bytes]:
     """Names for the nodes of a path from the root down to ``depth``, which come out alike in every shard."""
     names, digest = [], hashlib.sha256()
-    for start in range(0, (depth + 1) * TURN_BYTES, TURN_BYTES):
+    for start in range(0, (depth + 1) * SYMBOL_BYTES, SYMBOL_BYTES):
         names.append(digest.digest())
-        digest.update(path[start : start + TURN_BYTES])
+        digest.update(path[start : start + SYMBOL_BYTES])
     return names
 
 
@@ -187,7 +219,7 @@ def _merge_spines(parts: DataFrame) -> DataFrame:
     """Add up the parts of shared nodes, at most one per shard, and tell each shard's children their parents' names."""
     shared = parts.where(F.col("spine").isNotNull())
     merged = shared.groupBy("spine", "parent_spine", "depth").agg(
-        *(F.min(name).alias(name) for name in ("conv_id", "shard")),
+        *(F.min(name).alias(name) for name in ("conv_id", "band", "shard")),
         *(F.sum(name).alias(name) for name in SUMS),
         *(F.max(name).alias(name) for name in ("height", "ending")),
     )
@@ -195,7 +227,7 @@ def _merge_spines(parts: DataFrame) -> DataFrame:
     smallest = F.min("conv_id").over(Window.partitionBy("spine"))
     parents = shared.select("shard", F.col("spine").alias("parent_spine"), smallest.alias("parent_conv_id"))
     below_spines = nodes.drop("parent_conv_id").join(parents.hint("shuffle_hash"), ["shard", "parent_spine"])
-    return nodes.where(F.col("parent_spine").isNull()).unionByName(below_spines).select(*NODE, "ending")
+    return nodes.where(F.col("parent_spine").isNull()).unionByName(below_spines).select(*NODE, "band", "ending")
 
 
 def _hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import with_clashes
 
 TURNS = "conv_id long, turn long, role string, text string"
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 def turns_table(spark, rows):
@@ -69,13 +70,13 @@ def test_range_minima(size):
     assert MinimumBlocks(values).minimum(starts, lasts + 1).tolist() == expected
 
 
-@pytest.mark.parametrize("shard_turns", [3, 40, 100_000])
-def test_nodes_equal_brute_force_however_the_trie_is_sharded(spark, shard_turns):
+@pytest.mark.parametrize(("shard_turns", "band_turns"), [(3, 2_048), (40, 2), (500, 1), (100_000, 2_048)])
+def test_nodes_equal_brute_force_however_the_trie_is_sharded_and_banded(spark, shard_turns, band_turns):
     chats = branching_chats(shard_turns)
     rows = [(conv_id, 3 * at - 5, *turn) for conv_id, turns in chats.items() for at, turn in enumerate(turns)]
     random.Random(0).shuffle(rows)
     listed = spark.createDataFrame([(conv_id,) for conv_id in chats], "conv_id long")
-    trie = build_prefix_trie(turns_table(spark, rows), listed, shard_turns)
+    trie = build_prefix_trie(turns_table(spark, rows), listed, shard_turns, band_turns)
 
     expected = brute_force.trie_nodes(chats)
     assert_rows(trie.nodes.select(*NODE), [figures for figures, _ in expected])
@@ -88,6 +89,24 @@ def test_nodes_equal_brute_force_however_the_trie_is_sharded(spark, shard_turns)
     )
 
 
+def test_a_conversation_that_is_most_of_the_table_is_spread_over_tasks(spark):
+    """The second conversation repeats the first 5,000 turns of the first, and then goes its own way."""
+    rows = spark.range(45_001).selectExpr(
+        "if(id < 40000, 1, 2) AS conv_id", "id % 40000 AS turn", "'user' AS role", "if(id = 45000, 'bye', 'hi') AS text"
+    )
+    spark.conf.set(COALESCING, False)
+    try:
+        nodes = build_prefix_trie(rows, shard_turns=8_000).nodes.select(*NODE).toArrow()
+    finally:
+        spark.conf.unset(COALESCING)
+    shared = [
+        (1, depth, 1 if depth else None, 2, 1 + (depth == 5_000), 2, 2 * min(5_001 - depth, 5_000), 0, 40_000 - depth)
+        for depth in range(5_001)
+    ]
+    alone = [(1, 40_000 - left, 1, 1, int(left > 0), 1, 0, int(left == 0), left) for left in range(35_000)]
+    assert_rows(nodes, [*shared, *alone, (2, 5_001, 1, 1, 0, 1, 0, 1, 0)])
+
+
 def test_odd_rows(spark):
     long = "é" * 1_000_000
     rows = [
