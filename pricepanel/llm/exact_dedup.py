@@ -9,13 +9,17 @@ The state is that of a streaming aggregate, so copies combine inside each task b
 may be any part of the corpus.
 """
 
+import functools
 import hashlib
 import math
 import re
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from typing import Self
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -67,13 +71,13 @@ class ExactDeduplicator:
     ):
         self._spark, self._source = spark, source.rstrip("/")
         self._schema = spark.read.parquet(_literal(self._source), recursiveFileLookup=True).schema
-        self._digest = batched(lambda data: digest(data.lower()), "binary")
-        self._normal = batched(lambda data: data.lower(), "binary")
+        self._digest = digest
         self.folder = folder or new_scratch_folder(spark)
         self._ledger = Table(spark, f"{self.folder}/ledger", LEDGER)
 
     def writer(self, **options) -> DataStreamWriter:
         """The stream, to be started with any trigger. ``options`` are those of Spark's file source."""
+        digest_of = batched(functools.partial(_normal_digest, digest=self._digest), "binary")
         # A session of its own keeps the choice of state store from other streams.
         session = self._spark.newSession()
         for name, value in (STATE_SETTINGS | self._spark.conf.getAll).items():
@@ -83,7 +87,7 @@ class ExactDeduplicator:
         parent, slash, name = _literal(self._source).rpartition("/")
         reader = session.readStream.schema(self._schema).options(recursiveFileLookup=True, **options)
         arrivals = reader.parquet(f"{parent}{slash}{{{name}}}")
-        digests = arrivals.select(_member(arrivals), self._digest(utf8("text")).alias("digest"))
+        digests = arrivals.select(_member(arrivals), digest_of(utf8("text")).alias("digest"))
         # A batch that is repeated has the time of its first attempt.
         keyed = digests.select("*", "member.file", F.current_timestamp().alias("batch_time"))
         # Each file has an entry too, which tells the sink what a batch has read.
@@ -141,19 +145,22 @@ class ExactDeduplicator:
         entries = changes.where(F.col("digest").isNotNull()).drop("file")
         firsts, originals = entries.select("member.*"), entries.where(F.col("group_size") > 1).select("member.*")
 
-        def contents(rows: DataFrame, name: str) -> DataFrame:
-            data = utf8("document.text")
-            return rows.select("member", self._digest(data).alias("digest"), self._normal(data).alias(name))
-
         if files := _files_of(originals):
-            hits = contents(self._fetch(_files_of(changes), firsts, "left_anti"), "text")
-            known = contents(self._fetch(files, originals, "left_semi"), "original").drop("member")
+            hits = self._contents(self._fetch(_files_of(changes), firsts, "left_anti"))
+            known = self._contents(self._fetch(files, originals, "left_semi")).selectExpr("digest", "text AS original")
             differing = F.when(F.col("text") != F.col("original"), F.col("text")).alias("other_text")
-            checked = hits.join(known.hint("merge"), "digest", "left").select("digest", "member", differing)
-            entries = entries.unionByName(checked, allowMissingColumns=True)
+            checked = hits.join(known.hint("merge"), "digest", "left").select("digest", differing, "members")
+            each = checked.select("digest", "other_text", F.explode("members").alias("member"))
+            entries = entries.unionByName(each, allowMissingColumns=True)
         self._ledger.append(entries, f"batch-{batch_id}")
         scratch.release(changes)
 
+    def _contents(self, rows: DataFrame) -> DataFrame:
+        """(digest, text, members) of fetched rows. Copies that a task sees together travel on as one text."""
+        combine = functools.partial(_combined_copies, digest=self._digest)
+        texts = rows.select("member", utf8("document.text").alias("text"))
+        return texts.mapInArrow(combine, f"digest binary, text binary, members array<{MEMBER}>")
+
     def _fetch(self, files: Iterable[str], locators: DataFrame, how: str) -> DataFrame:
         """(member, document) for the rows of ``files`` that are, or for an anti join are not, among ``locators``."""
         reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
@@ -167,6 +174,27 @@ class ExactDeduplicator:
         return rows.join(masks, listed, how)
 
 
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of a table that stay under an ``ExactDeduplicator``. It is first written to the shared folder."""
+    source = new_scratch_folder(docs.sparkSession)
+    docs.write.parquet(source)
+    return ExactDeduplicator(docs.sparkSession, source).catch_up().kept_documents()
+
+
+def _normal_digest(data: bytes, digest: Callable[[bytes], bytes]) -> bytes:
+    return digest(data.lower())
+
+
+def _combined_copies(batches: Iterator[pa.RecordBatch], digest: Callable[[bytes], bytes]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = defaultdict(list)
+        for row, data in enumerate(batch["text"].to_pylist()):
+            rows[data.lower()].append(row)
+        edges = np.cumsum([0, *map(len, rows.values())], dtype=np.int32)
+        members = pa.ListArray.from_arrays(edges, batch["member"].take(np.concatenate(list(rows.values()))))
+        yield pa.record_batch({"digest": list(map(digest, rows)), "text": list(rows), "members": members})
+
+
 def _literal(path: str) -> str:
     """A pattern that matches just this path."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
