@@ -2,6 +2,8 @@
 
 import contextlib
 import itertools
+import threading
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,9 @@ class Scratch:
     The tables that an operator's lazy result reads stay behind; the others are released as it goes.
     """
 
+    # How many writes each session has under way, and its own choice of cleanup from before the first of them.
+    _lock, _writes, _own_cleanup = threading.Lock(), Counter(), {}
+
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_scratch_folder(spark)
@@ -48,9 +53,16 @@ class Scratch:
     @contextlib.contextmanager
     def _discarding_shuffles(self):
         """Left alone, the shuffle files of a finished write stay until the JVM next collects garbage."""
-        before = self._spark.conf.get(SHUFFLE_CLEANUP)
-        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+        spark = self._spark
+        with self._lock:
+            self._writes[spark] += 1
+            self._own_cleanup.setdefault(spark, spark.conf.get(SHUFFLE_CLEANUP))
+            spark.conf.set(SHUFFLE_CLEANUP, "true")
         try:
             yield
         finally:
-            self._spark.conf.set(SHUFFLE_CLEANUP, before)
+            with self._lock:
+                self._writes[spark] -= 1
+                if not self._writes[spark]:
+                    del self._writes[spark]
+                    spark.conf.set(SHUFFLE_CLEANUP, self._own_cleanup.pop(spark))
