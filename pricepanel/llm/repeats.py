@@ -173,10 +173,14 @@ def with_copy_summary(stretches: DataFrame, *aggregates: Column) -> DataFrame:
     return join_summary(hashed, hashed.groupBy("digest").agg(*aggregates), "digest").drop("digest")
 
 
+def per_document(spans: DataFrame) -> DataFrame:
+    """The ``gathered`` spans of each document's stretches, counted from its start."""
+    return gathered(spans.withColumns({edge: F.col(edge) + F.col("offset") for edge in ("start", "end")}), DOCUMENT)
+
+
 def beside_documents(docs: DataFrame, spans: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with one more column, and its name: the spans of a document's stretches, counted from its start."""
-    in_text = spans.withColumns({edge: F.col(edge) + F.col("offset") for edge in ("start", "end")})
+    """``docs`` with one more column, and its name: the spans ``per_document``."""
     doc_id, variant, ranges = (unused_name(docs, stem) for stem in (*DOCUMENT, "ranges"))
-    found = gathered(in_text, DOCUMENT).toDF(doc_id, variant, ranges)
+    found = per_document(spans).toDF(doc_id, variant, ranges)
     same = (F.col("doc_id") == F.col(doc_id)) & (F.hash(utf8("text")) == F.col(variant))
     return docs.join(found.hint("shuffle_hash"), same, "left").drop(doc_id, variant), ranges

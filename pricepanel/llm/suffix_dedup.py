@@ -55,17 +55,17 @@ def remove_repeated_bytes(
     """
     if threshold < 1 or (count_from is not None and not 1 <= count_from <= threshold):
         raise ValueError("threshold must be positive, and count_from between 1 and threshold")
-    scratch, texts = Scratch(docs.sparkSession), repeats.whole_texts(docs)
+    scratch = Scratch(docs.sparkSession)
+    candidates = _candidate_stretches(repeats.whole_texts(docs), count_from or threshold, scratch)
     if count_from is not None:
-        # A long repeat consists of short ones, so only their candidates need to be searched again.
-        texts = _candidate_stretches(texts, count_from, scratch)
-        shorter = _repeated_spans(*_distinct_stretches(texts, scratch), count_from, scratch)
-    candidates = _candidate_stretches(texts.drop("row"), threshold, scratch)
+        shorter = _repeated_spans(*_distinct_stretches(candidates, scratch), count_from, scratch)
+        # A long repeat consists of short ones, so only what they cover needs to be searched again.
+        candidates, wider = _covered_stretches(candidates, shorter, threshold, scratch), candidates
+        scratch.release(wider)
     stretches, copies = _distinct_stretches(candidates, scratch)
     scratch.release(candidates)
     joined, spans = repeats.beside_documents(docs, _repeated_spans(stretches, copies, threshold, scratch))
     if count_from is not None:
-        scratch.release(texts)
         joined, counted = repeats.beside_documents(joined, shorter)
         joined = joined.withColumn("n_repeated", batched(_covered_bytes, "long")(counted)).drop(counted)
     cut = batched(functools.partial(_without_spans, as_bytes=as_bytes), RESULT)
@@ -92,6 +92,14 @@ def _candidate_stretches(texts: DataFrame, threshold: int, scratch: Scratch) ->
     return scratch.store(candidates.withColumn("row", F.monotonically_increasing_id()))
 
 
+def _covered_stretches(candidates: DataFrame, spans: DataFrame, threshold: int, scratch: Scratch) -> DataFrame:
+    """The parts of ``candidates``, ``threshold`` or longer, that ``spans`` cover, stored and numbered by ``row``."""
+    parts = batched(functools.partial(_covered_parts, threshold=threshold), "array<struct<offset: int, data: binary>>")
+    beside = candidates.join(repeats.per_document(spans).hint("shuffle_hash"), DOCUMENT)
+    covered = beside.select(*DOCUMENT, F.inline(parts("data", "offset", "ranges")))
+    return scratch.store(covered.withColumn("row", F.monotonically_increasing_id()))
+
+
 def _distinct_stretches(candidates: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The distinct candidates, and as spans, all those that have an identical copy."""
     summary = repeats.with_copy_summary(candidates, F.min("row").alias("first_row"), F.count("*").alias("copies"))
@@ -229,6 +237,12 @@ def _string_probes(data: bytes, threshold: int) -> Probes:
     return Probes(fingerprints(data, starts, starts + threshold), starts, starts + 1)
 
 
+def _covered_parts(data: bytes, offset: int, ranges: np.ndarray, threshold: int) -> list[tuple[int, bytes]]:
+    edges = np.clip(union_of(ranges), offset, offset + len(data)).T
+    long_enough = edges[edges[:, 1] - edges[:, 0] >= threshold]
+    return [(start, data[start - offset : end - offset]) for start, end in long_enough.tolist()]
+
+
 def _covered_bytes(ranges: np.ndarray) -> int:
     starts, ends = union_of(ranges)
     return int((ends - starts).sum())

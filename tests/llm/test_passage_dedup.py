@@ -62,6 +62,14 @@ def test_bytes_of_repeated_strings_are_cut(spark, monkeypatch, threshold, circle
     assert {row[name] for row in result for name in CLASHING} == {"kept"}
 
 
+def test_counting_shorter_repeats_does_not_change_what_is_cut(spark):
+    docs = repetitive_corpus(5, passage_words=9)
+    result = remove_repeated_bytes(table(spark, docs), 90, as_bytes=True, count_from=50)
+    cuts = zip(docs, brute_force.removed_bytes(docs, 90), brute_force.removed_bytes(docs, 50))
+    expected = [(doc_id, kept, sum(end - start for start, end in spans)) for (doc_id, _), (kept, _), (_, spans) in cuts]
+    assert_rows(result.select("doc_id", "text", "n_repeated"), expected)
+
+
 def test_prefix_doubling_finds_the_runs_of_ranks_that_two_suffixes_share(spark):
     ranks = {1: [5, 6, 7, 8, 9], 2: [6, 7, 8, 9, 5], 3: [5, 6, 7, 9]}
     rows = [(doc, 0, 0, at, 10 * at, 10 * at + 10, rank) for doc, own in ranks.items() for at, rank in enumerate(own)]
