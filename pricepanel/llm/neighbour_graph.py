@@ -11,10 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from pricepanel.llm.arrays import place_in_run, runs
+from pricepanel.llm.arrays import GOLDEN, place_in_run, runs
 from pricepanel.llm.columns import join_summary
 from pricepanel.llm.scratch import Scratch
 
@@ -25,6 +26,7 @@ CELL_DRAWS = 4
 CELL_NODES = 128
 CONVERGED_SHARE = 0.05
 LISTS = "node long, code binary, other array<long>, score array<double>, fresh array<boolean>"
+VISITS = "block int, node array<long>, to_beat array<double>, codes binary, seats array<array<long>>"
 PROPOSALS = "block int, node array<long>, other array<long>, score array<double>"
 
 
@@ -70,7 +72,7 @@ def build_index(rows: DataFrame, degree: int = 32) -> GraphIndex:
     hosts = F.array_append(F.slice("keys", 1, CELL_DRAWS), F.floor(F.col("node") / CELL_NODES))
     guests, passes = coded.select(F.explode(hosts).alias("host"), "node", F.lit(True).alias("fresh")), []
     while not passes or _fresh_share(lists) >= CONVERGED_SHARE:
-        lists = scratch.store(_improved(lists, _in_rooms(guests, scratch), degree, blocks), like=nodes)
+        lists = scratch.store(_improved(lists, _in_rooms(guests, scratch), degree, blocks))
         scratch.release(*passes)
         guests, passes = _neighbourhoods(lists), [lists]
 
@@ -116,7 +118,7 @@ def unlisted(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
     return np.arange(len(lists)).repeat(sizes), lists.flatten().to_numpy(zero_copy_only=False)
 
 
-def listed(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
+def listed(sizes: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.cumulative_sum(sizes, dtype=np.int32, include_initial=True), values)
 
 
@@ -152,17 +154,17 @@ def _neighbourhoods(lists: DataFrame) -> DataFrame:
 def _in_rooms(guests: DataFrame, scratch: Scratch) -> DataFrame:
     """Name each guest's ``meeting``. The guests of a hub, which may be any part of the table, meet in many rooms."""
     hubs = scratch.store(guests.groupBy("host").count().where(F.col("count") > MEETING_SIZE))
-    room = F.pmod(F.xxhash64("node", "host", "count"), F.ceil(F.col("count") / MEETING_SIZE))
-    return guests.join(hubs, "host", "left").select(F.xxhash64("host", room).alias("meeting"), "node", "fresh")
+    room = F.zeroifnull(F.pmod(F.xxhash64("node", "host", "count"), F.ceil(F.col("count") / MEETING_SIZE)))
+    return guests.join(hubs, "host", "left").withColumn("meeting", F.col("host") + F.shiftleft(room, 36))
 
 
 def _improved(lists: DataFrame, guests: DataFrame, degree: int, blocks: int) -> DataFrame:
-    """One pass. A node's vector travels once to each block that holds any of its meetings."""
-    # A seat is the meeting, with its lowest bit set if the guest comes by an edge that has not been tried yet.
-    seats = F.collect_list(F.expr("meeting & -2 | bigint(fresh)")).alias("seats")
-    visits = guests.groupBy("node", block_of(F.hash("meeting"), blocks)).agg(seats)
+    """One pass: the guests of each meeting propose each other, and every node keeps its ``degree`` best edges."""
+    # A seat is the meeting, followed by a bit that is set if the guest comes by an edge not tried yet.
+    seats = guests.selectExpr("node", "2 * meeting + bigint(fresh) AS seat")
     to_beat = F.coalesce(F.get("score", degree - 1), F.lit(-math.inf)).alias("to_beat")
-    arrived = visits.join(lists.select("node", "code", to_beat).hint("shuffle_hash"), "node")
+    seated = seats.join(lists.select("node", "code", to_beat).hint("merge"), "node")
+    arrived = seated.mapInArrow(lambda batches: (_visits(batch, blocks) for batch in batches), VISITS)
     proposals = by_block(arrived, blocks).applyInArrow(lambda block: _proposals(block, blocks), PROPOSALS)
     known = lists.select("node", "code", "other", "score", block_of("node", blocks))
     both = by_block(known, blocks).cogroup(by_block(proposals, blocks))
@@ -190,16 +192,31 @@ def _compressed(vectors: np.ndarray) -> pa.Array:
     return pa.array([code.tobytes() for code in codes], pa.binary())
 
 
+def _visits(seated: pa.RecordBatch, blocks: int) -> pa.RecordBatch:
+    """Seats by the block that holds their meeting. A node's vector goes along once, however many it has there."""
+    nodes, seats = seated["node"].to_numpy(), seated["seat"].to_numpy()
+    venues = (((seats >> 1).view(np.uint64) * GOLDEN >> 32) % blocks).astype(np.int32)
+    order = np.argsort(venues, kind="stable")
+    starts, ends = runs(venues[order], nodes[order])
+    visitors = seated.take(order[starts])
+    venues, sizes = np.unique_counts(venues[order[starts]])
+    lists = {name: listed(sizes, visitors[name]) for name in ("node", "to_beat")}
+    codes = pc.binary_join(listed(sizes, visitors["code"]), pa.scalar(b"", visitors["code"].type))
+    seats = listed(sizes, listed(ends - starts, seats[order]))
+    return pa.record_batch({"block": venues} | lists | {"codes": codes, "seats": seats})
+
+
 def _proposals(visits: pa.Table, blocks: int) -> pa.Table:
     """Those of each guest's best partners at each meeting that beat its worst edge, by the block that it belongs to.
 
     Two guests that both came by old edges have met before.
     """
-    visits = visits.sort_by("node")
-    codes = visits["code"].to_pylist()
-    codes = np.frombuffer(b"".join(codes), _code_type((len(codes[0]) - 8) // 2))
-    units, scales, to_beat = codes["unit"].astype(np.float32), codes["scale"].copy(), visits["to_beat"].to_numpy()
-    guests, seats = unlisted(visits["seats"])
+    nodes, first, visitor = np.unique(unlisted(visits["node"])[1], return_index=True, return_inverse=True)
+    codes = b"".join(visits["codes"].to_pylist())
+    codes = np.frombuffer(codes, _code_type((len(codes) // len(visitor) - 8) // 2))[first]
+    units, scales, to_beat = codes["unit"].astype(np.float32), codes["scale"], unlisted(visits["to_beat"])[1][first]
+    rows, seats = unlisted(visits["seats"].combine_chunks().flatten())
+    guests = visitor[rows]
     order = np.argsort(np.unique_inverse(seats >> 1)[1] << 33 | guests << 1 | ~seats & 1)
     order = order[runs(seats[order] >> 1, guests[order])[0]]
     guests, fresh = guests[order], seats[order] & 1 == 1
@@ -215,7 +232,6 @@ def _proposals(visits: pa.Table, blocks: int) -> pa.Table:
         partners[room, :taken], scores[room, :taken] = guests[room][best], np.take_along_axis(products, best, axis=1)
 
     rows, places = np.nonzero(scores > to_beat[guests, None])
-    nodes = visits["node"].to_numpy()
     pairs = np.argsort(nodes % blocks).argsort()[guests[rows]] << 32 | partners[rows, places]
     once = pairs.argsort()
     once = once[runs(pairs[once])[0]]
