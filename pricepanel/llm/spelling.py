@@ -117,12 +117,15 @@ def _near_pairs(words: DataFrame, symbols: int, scratch: Scratch) -> DataFrame:
         functools.partial(_neighbourhoods, symbols=symbols), "key long, neighbour long"
     )
     occurring = reduced.select(F.col("key").alias("other_key"), F.length("reduced").alias("size"))
-    links = neighbours.join(occurring.hint("shuffle_hash"), F.expr("neighbour & -2 = other_key")).drop("other_key")
+    links = neighbours.join(occurring.hint("shuffle_hash"), F.expr("neighbour & -2 = other_key"))
+    # Once they are stored, the far larger shuffle of all neighbours is given back before the next ones begin.
+    links = scratch.store(links.drop("other_key"))
+    scratch.release(reduced)
 
     half = F.expr("if(neighbour & 1 = 0, left(word, size div 2), right(word, size - size div 2))")
     meeting, entry = F.xxhash64("neighbour", half).alias("meeting"), F.struct("word", "n")
     seeking = links.join(words.hint("merge"), "key").select(meeting, entry.alias("one"))
-    halves = words.select("*", F.length("word").alias("size"), F.expr("explode(array(key, key + 1))").alias("neighbour"))
+    halves = words.selectExpr("*", "length(word) AS size", "explode(array(key, key + 1)) AS neighbour")
     candidates = seeking.join(halves.select(meeting, entry.alias("other")).hint("shuffle_hash"), "meeting")
     verified = candidates.where(F.levenshtein("one.word", "other.word", 1) == 1)
     return verified.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")).distinct()
