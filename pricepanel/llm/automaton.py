@@ -9,12 +9,36 @@ several times have states of their own, so the automaton is a few flat arrays of
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from pricepanel.llm.arrays import members
+from pricepanel.llm.arrays import GOLDEN, members
 
 UNKNOWN, END_OF_TEXT = -1, -2
 LANE_WORDS = 64
 
 
+class Transitions:
+    """A hash table from distinct 64-bit keys to states, for many lookups at a time.
+
+    The keys are scrambled without loss and sorted, and their top bits say where to start looking.
+    """
+
+    def __init__(self, keys: np.ndarray, states: np.ndarray):
+        scrambled, bits = keys.view(np.uint64) * GOLDEN, max(len(keys).bit_length(), 16)
+        order = scrambled.argsort()
+        self._keys, self._states = np.append(scrambled[order], ~np.uint64(0)), np.append(states[order], np.int32(-1))
+        self._shift = 64 - bits
+        self._starts = self._keys.searchsorted(np.arange(2**bits, dtype=np.uint64) << self._shift).astype(np.int32)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The state of each key, or -1."""
+        wanted = keys.view(np.uint64) * GOLDEN
+        at = self._starts[wanted >> self._shift].astype(np.int64)
+        behind = np.flatnonzero(self._keys[at] < wanted)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self._keys[at[behind]] < wanted[behind]]
+        return np.where(self._keys[at] == wanted, self._states[at], -1)
+
+
 class WindowAutomaton:
     """Finds any ``window`` consecutive words of a text, and any text that is shorter than that whole.
 
@@ -61,7 +85,8 @@ class WindowAutomaton:
             of_places[places] = states
             goes_on = words[places + 1] != END_OF_TEXT
             places, states = places[goes_on] + 1, states[goes_on]
-        self._failure, self._keys, self._targets = map(np.concatenate, (failures, keys, targets))
+        self._failure, keys, targets = map(np.concatenate, (failures, keys, targets))
+        self._transitions = Transitions(keys, targets)
         levels = np.arange(len(failures), dtype=np.min_scalar_type(self._window))
         self._depth = levels.repeat([len(level) for level in failures])
 
@@ -105,7 +130,4 @@ class WindowAutomaton:
 
     def _goto(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Where each word leads from its state, or -1. From the root, every known word leads somewhere."""
-        keys = states << 32 | words
-        at = np.minimum(self._keys.searchsorted(keys), len(self._keys) - 1)
-        stored = np.where(self._keys[at] == keys, self._targets[at], -1)
-        return np.where(self._next_word[states] == words, states + 1, stored)
+        return np.where(self._next_word[states] == words, states + 1, self._transitions.get(states << 32 | words))
