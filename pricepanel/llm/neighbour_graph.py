@@ -28,17 +28,20 @@ CONVERGED_SHARE = 0.05
 LISTS = "node long, code binary, other array<long>, score array<double>, fresh array<boolean>"
 VISITS = "block int, node array<long>, to_beat array<double>, codes binary, seats array<array<long>>"
 PROPOSALS = "block int, node array<long>, other array<long>, score array<double>"
+PACKED_BLOCKS = "block int, vectors binary, degrees binary, neighbours binary"
 
 
 class GraphIndex(NamedTuple):
     """``graph`` has a row per distinct vector, with its neighbours, and ``members`` maps its digest to the ids.
 
-    ``entries`` has a node for each key that ``entry_keys`` gives to some indexed vector.
+    ``entries`` has a node for each key that ``entry_keys`` gives to some indexed vector. ``packed`` is the graph
+    again with a row per block, in which form a search reads it at every step.
     """
 
     graph: DataFrame
     members: DataFrame
     entries: DataFrame
+    packed: DataFrame
     nodes: int
     blocks: int
     dimensions: int
@@ -72,7 +75,7 @@ def build_index(rows: DataFrame, degree: int = 32) -> GraphIndex:
     hosts = F.array_append(F.slice("keys", 1, CELL_DRAWS), F.floor(F.col("node") / CELL_NODES))
     guests, passes = coded.select(F.explode(hosts).alias("host"), "node", F.lit(True).alias("fresh")), []
     while not passes or _fresh_share(lists) >= CONVERGED_SHARE:
-        lists = scratch.store(_improved(lists, _in_rooms(guests, scratch), degree, blocks))
+        lists = scratch.store(_improved(lists, _in_rooms(guests), degree, blocks))
         scratch.release(*passes)
         guests, passes = _neighbourhoods(lists), [lists]
 
@@ -80,7 +83,9 @@ def build_index(rows: DataFrame, degree: int = 32) -> GraphIndex:
     keyed = coded.select(F.explode("keys").alias("key"), "node")
     entries = scratch.store(keyed.groupBy("key").agg(F.min("node").alias("node")), like=nodes)
     scratch.release(nodes, coded, lists)
-    return GraphIndex(graph, vectors.select("digest", "vec_id"), entries, count, blocks, dimensions)
+    dealt = by_block(graph.select(block_of("node", blocks), "node", "vector", "neighbours"), blocks)
+    packed = scratch.store(dealt.applyInArrow(lambda block: _packed(block, count, dimensions), PACKED_BLOCKS))
+    return GraphIndex(graph, vectors.select("digest", "vec_id"), entries, packed, count, blocks, dimensions)
 
 
 def entry_keys(nodes: int, dimensions: int) -> Column:
@@ -130,6 +135,22 @@ def matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return padded
 
 
+def node_type(nodes: int) -> np.dtype:
+    """The narrowest type that holds the numbers of so many nodes."""
+    return np.min_scalar_type(-nodes - 1)
+
+
+def _packed(block: pa.Table, nodes: int, dimensions: int) -> pa.Table:
+    block = block.sort_by("node")
+    rows, neighbours = unlisted(block["neighbours"])
+    arrays = {
+        "vectors": matrix(block["vector"], dimensions),
+        "degrees": np.bincount(rows, minlength=len(block)).astype(np.int32),
+        "neighbours": neighbours.astype(node_type(nodes)),
+    }
+    return pa.table({"block": block["block"][:1]} | {name: [values.tobytes()] for name, values in arrays.items()})
+
+
 def _numbered(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Store the rows with ``node``, which counts them from 0. The driver sees one number per partition."""
     marked = scratch.store(rows.withColumn("node", F.monotonically_increasing_id()))
@@ -151,11 +172,11 @@ def _neighbourhoods(lists: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, other, other, node) AS (host, node)", "fresh")
 
 
-def _in_rooms(guests: DataFrame, scratch: Scratch) -> DataFrame:
+def _in_rooms(guests: DataFrame) -> DataFrame:
     """Name each guest's ``meeting``. The guests of a hub, which may be any part of the table, meet in many rooms."""
-    hubs = scratch.store(guests.groupBy("host").count().where(F.col("count") > MEETING_SIZE))
-    room = F.zeroifnull(F.pmod(F.xxhash64("node", "host", "count"), F.ceil(F.col("count") / MEETING_SIZE)))
-    return guests.join(hubs, "host", "left").withColumn("meeting", F.col("host") + F.shiftleft(room, 36))
+    counted = join_summary(guests, guests.groupBy("host").count(), "host")
+    room = F.pmod(F.xxhash64("node", "host", "count"), F.ceil(F.col("count") / MEETING_SIZE))
+    return counted.withColumn("meeting", F.col("host") + F.shiftleft(room, 36))
 
 
 def _improved(lists: DataFrame, guests: DataFrame, degree: int, blocks: int) -> DataFrame:

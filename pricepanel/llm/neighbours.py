@@ -3,27 +3,29 @@
 Each query keeps a *beam* of the best nodes that it has seen. In one step, its best unexpanded nodes are joined with
 their neighbours, these are scored in the blocks where their vectors lie, and the better ones enter the beam. A query
 therefore costs what its walk touches, wherever that lies, and no task needs more than one block of the graph.
+
+A walk touches thousands of nodes per query, too many for a row each. So queries walk in *parties*, and all that a
+party and a block have to tell each other in a step is one row of packed arrays.
 """
 
-import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from pricepanel.llm.arrays import runs
+from pricepanel.llm.arrays import members, runs
 from pricepanel.llm.columns import join_summary, prefer_small_batches
 from pricepanel.llm.neighbour_graph import (
     GraphIndex,
-    block_of,
-    by_block,
     entry_keys,
     first_rows,
-    listed,
     matrix,
+    node_type,
     unlisted,
     usable_vectors,
 )
@@ -31,10 +33,15 @@ from pricepanel.llm.scratch import Scratch
 
 STEPS_PER_BEAM = 2
 REQUESTS_PER_TASK = 20_000
+EXPANSIONS_PER_PARTY = 100_000
 PROBE_QUERIES = 200
-BEAM = "array<struct<score: double, node: long, waiting: boolean>>"
-REQUESTS = "block int, query long, vector array<double>, to_beat double, nodes array<long>"
-REPLIES = "query long, node array<long>, score array<double>"
+BEAM_ENTRY = np.dtype([("score", "<f8"), ("node", "<i8"), ("waiting", "?")])
+BEAMS = "party int, query long, query_id long, vector array<double>, beam binary, next binary"
+# ``queries`` lists the senders or receivers, and ``sizes`` how many of the ``nodes`` belong to each.
+MESSAGES = "party int, block int, queries binary, sizes binary, nodes binary"
+REQUESTS = f"{MESSAGES}, targets binary, to_beat binary"
+REPLIES = f"{MESSAGES}, scores binary"
+LEADERS = "query long, query_id long, node long, score double"
 
 
 def search(index: GraphIndex, queries: DataFrame, k: int, beam: int = 256, least_recall: float = 0.93) -> DataFrame:
@@ -55,13 +62,12 @@ def search(index: GraphIndex, queries: DataFrame, k: int, beam: int = 256, least
     beams = walk(index, _entered(index, asked), beam, scratch)
     if least_recall and beam < index.nodes:
         truth = scratch.store(_exact_bounds(index, asked, k + 1))
-        while beam < index.nodes and _recall(beams, truth) < least_recall:
+        while beam < index.nodes and _recall(_leaders(beams, k + 1), truth) < least_recall:
             beam *= 2
-            beams = walk(index, beams.withColumn("reached", F.col("beam.node")), beam, scratch)
+            narrower, beams = beams, walk(index, _restarted(beams), beam, scratch)
+            scratch.release(narrower)
 
-    last = F.coalesce(F.get("beam.score", k), F.lit(-math.inf))
-    found = beams.select("query_id", last.alias("last"), F.inline("beam")).where("score >= last")
-    found = found.join(index.graph.select("node", "digest").hint("shuffle_hash"), "node")
+    found = _leaders(beams, k + 1).join(index.graph.select("node", "digest").hint("shuffle_hash"), "node")
     # Copies of a vector tie, so only its smallest ids can be among the nearest, one of which may be the query's.
     copies = first_rows(index.members.distinct(), k + 1, "digest", F.asc("vec_id")).drop("rank")
     pairs = join_summary(found, copies, "digest").where(F.col("vec_id") != F.col("query_id"))
@@ -72,22 +78,54 @@ def search(index: GraphIndex, queries: DataFrame, k: int, beam: int = 256, least
 
 def walk(index: GraphIndex, starts: DataFrame, beam: int, scratch: Scratch) -> DataFrame:
     """Each query's ``beam``, best first, once its better half is expanded. It starts at the nodes it ``reached``."""
-    columns, expansions = ["query", "query_id", "vector"], math.ceil(beam / STEPS_PER_BEAM)
-    beams = walking = starts.withColumn("beam", F.array().cast(BEAM))
-    best = F.slice(F.sort_array(F.concat("beam", F.coalesce("found", F.array())), asc=False), 1, beam).alias("beam")
-    goes_on = F.array_contains(F.slice("beam.waiting", 1, math.ceil(beam / 2)), True)
-    chosen = F.when(goes_on, F.slice(F.filter("beam", lambda entry: entry["waiting"]), 1, expansions)).alias("next")
-    last = F.try_element_at("next", F.lit(-1))
-    marked = F.transform("beam", lambda entry: entry.withField("waiting", entry["waiting"] & (entry < last)))
-    stored, queries = [], starts.count()
+    prefer_small_batches()
+    blocks, dimensions, kind = index.blocks, index.dimensions, node_type(index.nodes)
+    expansions, queries = math.ceil(beam / STEPS_PER_BEAM), starts.count()
+    cores = starts.sparkSession.sparkContext.defaultParallelism
+    parties = cores * math.ceil(max(queries, 1) * expansions / EXPANSIONS_PER_PARTY / cores)
+    per_copy = min(REQUESTS_PER_TASK, math.ceil(2 * EXPANSIONS_PER_PARTY * blocks / expansions))
+
+    def at_parties(own, messages, work, schema):
+        return _together(own, messages, "party", min(parties, max(blocks, cores)), work, schema)
+
+    def at_blocks(columns, messages, work, schema):
+        """Where too many queries are under way for one task, they share out over copies of each block."""
+        copies = math.ceil(queries / per_copy) or 1
+        first = F.col("block") * copies
+        own = index.packed.select(F.explode(F.sequence(first, first + copies - 1)).alias("copy"), *columns)
+        sent = messages.withColumn("copy", first + F.col("party") % copies)
+        return _together(own, sent, "copy", min(blocks * copies, max(queries, cores)), work, schema)
+
+    def enter(party):
+        reached = [nodes.values.to_numpy() for nodes in party["reached"]]
+        return _requests(party, reached, blocks, dimensions, kind, beam)
+
+    def ask(party, lists):
+        return _requests(party, _received(party, lists, "nodes", kind), blocks, dimensions, kind, beam)
+
+    def step(party):
+        chosen = [np.frombuffer(nodes, np.int64) for nodes in party["next"].to_pylist()]
+        return (message for _, message in _messages(party, chosen, blocks, kind))
+
+    def reply(block, requests):
+        return _replies(block, requests, blocks, dimensions, kind, beam)
+
+    def advance(party, replies):
+        return _advanced(party, replies, beam, expansions, kind)
+
+    party = F.pmod(F.xxhash64("query"), F.lit(parties)).cast("int")
+    beams = scratch.store(starts.withColumns({"party": party, "beam": F.lit(b"")}))
+    requests = at_parties(beams, None, enter, REQUESTS)
     while True:
-        found = _scores(index, walking, queries, beam, scratch).groupBy("query").agg(_candidates().alias("found"))
-        merged = beams.join(found.hint("shuffle_hash"), "query", "left").select(*columns, best).select("*", chosen)
-        beams = scratch.store(merged.withColumn("beam", marked), like=index.graph)
-        scratch.release(*stored)
-        if (unfinished := beams.where(F.col("next").isNotNull())).isEmpty():
+        replies = at_blocks(["vectors"], requests, reply, REPLIES)
+        before, beams = beams, scratch.store(at_parties(beams.drop("reached", "next"), replies, advance, BEAMS))
+        scratch.release(before)
+        walking = beams.where(F.col("next").isNotNull())
+        if not (queries := walking.count()):
             return beams
-        walking, stored = _expanded(index, unfinished), [beams]
+        steps = at_parties(walking.select("party", "query", "next"), None, step, MESSAGES)
+        lists = at_blocks(["degrees", "neighbours"], steps, lambda *both: _neighbours(*both, kind), MESSAGES)
+        requests = at_parties(walking.drop("next"), lists, ask, REQUESTS)
 
 
 def _entered(index: GraphIndex, asked: DataFrame) -> DataFrame:
@@ -99,65 +137,141 @@ def _entered(index: GraphIndex, asked: DataFrame) -> DataFrame:
     return asked.join(doors, "query", "left").select("query", F.col("vec_id").alias("query_id"), "vector", reached)
 
 
-def _expanded(index: GraphIndex, beams: DataFrame) -> DataFrame:
-    """List as ``reached`` those neighbours of the ``next`` nodes that the beam lacks."""
-    steps = beams.select("query", F.explode("next.node").alias("node"))
-    lists = steps.join(index.graph.select("node", "neighbours").hint("shuffle_hash"), "node")
-    around = lists.groupBy("query").agg(F.flatten(F.collect_list("neighbours")).alias("around"))
-    return beams.join(around.hint("merge"), "query").withColumn("reached", F.array_except("around", "beam.node"))
+def _restarted(beams: DataFrame) -> DataFrame:
+    """The starts of a walk that goes on from the nodes of these beams."""
 
+    def nodes(packed: pa.Array) -> pa.Array:
+        return pa.array([own["node"].copy() for own in _beams(packed)], pa.list_(pa.int64()))
 
-def _candidates() -> Column:
-    """Aggregate: the replies to a query as entries of a beam."""
-    waiting = F.array_repeat(F.lit(True), F.size("node")).alias("waiting")
-    return F.flatten(F.collect_list(F.arrays_zip("score", "node", waiting)))
+    return beams.select("query", "query_id", "vector", F.arrow_udf(nodes, "array<long>")("beam").alias("reached"))
 
 
-def _scores(index: GraphIndex, walking: DataFrame, queries: int, beam: int, scratch: Scratch) -> DataFrame:
-    """Per query and block, the reached nodes that beat the last of a full beam, with their scores."""
-    prefer_small_batches()
-    to_beat = F.coalesce(F.get("beam.score", beam - 1), F.lit(-math.inf)).alias("to_beat")
-    split = functools.partial(_requests, blocks=index.blocks)
-    requests = walking.select("query", "vector", to_beat, "reached").mapInArrow(split, REQUESTS)
-    vectors = index.graph.select(block_of("node", index.blocks), "node", "vector")
-    together = by_block(requests, index.blocks).cogroup(by_block(vectors, index.blocks))
-    # A query sends a block one request at most. Where that can be too many, popular blocks are copied.
-    if queries > REQUESTS_PER_TASK:
-        busy = scratch.store(requests.groupBy("block").count().where(F.col("count") > REQUESTS_PER_TASK))
-        copies = F.coalesce(F.ceil(F.col("count") / REQUESTS_PER_TASK), F.lit(1))
-
-        def by_copy(rows: DataFrame, copy: Column) -> GroupedData:
-            return rows.join(busy, "block", "left").withColumn("copy", copy).drop("count").groupBy("block", "copy")
-
-        one_of_them, each_of_them = F.pmod(F.xxhash64("query"), copies), F.explode(F.sequence(F.lit(0), copies - 1))
-        together = by_copy(requests, one_of_them).cogroup(by_copy(vectors, each_of_them))
-    reply = functools.partial(_replies, blocks=index.blocks, dimensions=index.dimensions, beam=beam)
-    return together.applyInArrow(lambda asking, block: reply(asking, block), REPLIES)
-
-
-def _requests(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, nodes = unlisted(batch["reached"])
-        keys = rows * blocks + nodes % blocks
-        order = keys.argsort()
-        starts, ends = runs(keys[order])
-        senders, homes = np.divmod(keys[order[starts]], blocks)
-        sent = {name: batch[name].take(senders) for name in ("query", "vector", "to_beat")}
-        yield pa.record_batch({"block": homes.astype(np.int32)} | sent | {"nodes": listed(ends - starts, nodes[order])})
-
-
-def _replies(requests: pa.Table, block: pa.Table, blocks: int, dimensions: int, beam: int) -> pa.Table:
-    vectors, targets = (matrix(rows["vector"], dimensions) for rows in (block.sort_by("node"), requests))
-    rows, nodes = unlisted(requests["nodes"])
-    places, scores, to_beat = nodes // blocks, np.empty(len(nodes)), requests["to_beat"].to_numpy()
-    for start, end in zip(*runs(rows)):
-        own = np.einsum("ij,j->i", vectors[places[start:end]], targets[rows[start]], out=scores[start:end])
-        if len(own) > beam:
-            own[own.argpartition(-beam)[:-beam]] = -np.inf
-    better = scores > to_beat[rows]
-    senders, sizes = np.unique_counts(rows[better])
-    found = {"node": listed(sizes, nodes[better]), "score": listed(sizes, scores[better])}
-    return pa.table({"query": requests["query"].take(senders)} | found)
+def _leaders(beams: DataFrame, count: int) -> DataFrame:
+    """A row for each of a beam's first ``count`` nodes, and for those that tie with the last of them."""
+
+    def unpack(batches):
+        for batch in filter(len, batches):
+            best = [own[own["score"] >= own["score"][:count].min(initial=np.inf)] for own in _beams(batch["beam"])]
+            rows, entries = np.arange(len(best)).repeat([len(own) for own in best]), np.concatenate(best)
+            asking = {name: batch[name].take(rows) for name in ("query", "query_id")}
+            yield pa.record_batch(asking | {name: entries[name].copy() for name in ("node", "score")})
+
+    return beams.select("query", "query_id", "beam").mapInArrow(unpack, LEADERS)
+
+
+def _together(
+    own: DataFrame, messages: DataFrame | None, key: str, tasks: int, work: Callable[..., Iterable[dict]], schema: str
+) -> DataFrame:
+    """The rows that ``work`` makes of each key's ``own`` rows and, if there is such a table, of its ``messages``."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+
+    def table(rows, *sent):
+        return pa.Table.from_pylist(list(work(rows, *sent)) if len(rows) else [], columns)
+
+    def grouped(rows):
+        # Both sides may stem from one table, whose columns Spark tells apart only under new aliases.
+        return rows.select(*(F.col(name).alias(name) for name in rows.columns)).repartitionById(tasks, key).groupBy(key)
+
+    if messages is None:
+        return grouped(own).applyInArrow(lambda rows: table(rows), schema)
+    return grouped(own).cogroup(grouped(messages)).applyInArrow(lambda rows, sent: table(rows, sent), schema)
+
+
+def _beams(packed: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(own, BEAM_ENTRY) for own in packed.to_pylist()]
+
+
+def _messages(party: pa.Table, nodes: list[np.ndarray], blocks: int, kind: np.dtype) -> Iterable[tuple]:
+    """Per block that holds any of the ``nodes`` of a party's rows: those rows, and a message of the places there."""
+    rows = np.arange(len(party), dtype=np.int32).repeat([len(own) for own in nodes])
+    places, homes = np.divmod(np.concatenate(nodes, dtype=kind), blocks)
+    order = homes.astype(np.min_scalar_type(blocks)).argsort(kind="stable")
+    number, queries, counts = party["party"][0].as_py(), party["query"].to_numpy(), np.bincount(homes)
+    for block, own in zip(counts.nonzero()[0].tolist(), np.split(order, counts[counts > 0].cumsum())):
+        starts, ends = runs(senders := rows.take(own))
+        arrays = {"queries": queries[senders[starts]], "sizes": ends - starts, "nodes": places.take(own)}
+        yield senders[starts], {"party": number, "block": block} | _as_bytes(arrays)
+
+
+def _as_bytes(arrays: dict[str, np.ndarray]) -> dict[str, bytes]:
+    return {name: values.tobytes() for name, values in arrays.items()}
+
+
+def _received(party: pa.Table, messages: pa.Table, column: str, kind: np.dtype) -> list[np.ndarray]:
+    """For each of a party's rows, the values that the messages hold for it in one of their columns."""
+    queries, sizes, values = (
+        np.frombuffer(b"".join(messages[name].to_pylist()), dtype)
+        for name, dtype in (("queries", np.int64), ("sizes", np.int64), (column, kind))
+    )
+    found = {query: [values[:0]] for query in party["query"].to_pylist()}
+    for query, size, end in zip(queries.tolist(), sizes.tolist(), sizes.cumsum().tolist()):
+        found[query].append(values[end - size : end])
+    return [np.concatenate(parts) for parts in found.values()]
+
+
+def _neighbours(block: pa.Table, steps: pa.Table, kind: np.dtype) -> Iterable[dict]:
+    """Answer each message with the neighbours of its nodes."""
+    degrees = np.frombuffer(block["degrees"][0].as_py(), np.int32)
+    neighbours, ends = np.frombuffer(block["neighbours"][0].as_py(), kind), degrees.cumsum()
+    for step in steps.to_pylist():
+        places, sizes = np.frombuffer(step["nodes"], kind), np.frombuffer(step["sizes"], np.int64)
+        around = neighbours.take(members(ends[places] - degrees[places], ends[places]))
+        sizes = np.add.reduceat(degrees[places], sizes.cumsum() - sizes, dtype=np.int64)
+        yield step | _as_bytes({"sizes": sizes, "nodes": around})
+
+
+def _requests(
+    party: pa.Table, reached: list[np.ndarray], blocks: int, dimensions: int, kind: np.dtype, beam: int
+) -> Iterable[dict]:
+    """Ask the blocks for the scores of those ``reached`` nodes that the beams lack."""
+    beams, lacking = _beams(party["beam"]), []
+    for own, nodes in zip(beams, map(np.sort, reached)):
+        is_new = np.diff(nodes, prepend=-1, append=-1) > 0
+        known = np.sort(own["node"].astype(nodes.dtype))
+        first = nodes.searchsorted(known)
+        is_new[first[first < nodes.searchsorted(known, "right")]] = False
+        lacking.append(nodes.compress(is_new[:-1]))
+    targets = matrix(party["vector"], dimensions)
+    to_beat = np.array([own["score"][-1] if len(own) == beam else -np.inf for own in beams])
+    for senders, message in _messages(party, lacking, blocks, kind):
+        yield message | _as_bytes({"targets": targets[senders], "to_beat": to_beat[senders]})
+
+
+def _replies(
+    block: pa.Table, requests: pa.Table, blocks: int, dimensions: int, kind: np.dtype, beam: int
+) -> Iterable[dict]:
+    """Answer each request with those of its nodes that beat the last of a full beam, and their scores."""
+    vectors = np.frombuffer(block["vectors"][0].as_py()).reshape(-1, dimensions)
+    for request in requests.to_pylist():
+        places, sizes = np.frombuffer(request["nodes"], kind), np.frombuffer(request["sizes"], np.int64)
+        targets, scores = np.frombuffer(request["targets"]).reshape(-1, dimensions), np.empty(len(places))
+        starts = sizes.cumsum() - sizes
+        for target, start, end in zip(targets, starts.tolist(), (starts + sizes).tolist()):
+            own = np.einsum("ij,j->i", vectors.take(places[start:end], axis=0), target, out=scores[start:end])
+            if len(own) > beam:
+                own[own.argpartition(-beam)[:-beam]] = -np.inf
+        better = scores > np.frombuffer(request["to_beat"]).repeat(sizes)
+        if better.any():
+            found = {"nodes": places[better] * blocks + request["block"], "scores": scores[better]}
+            yield request | _as_bytes(found | {"sizes": np.add.reduceat(better, starts, dtype=np.int64)})
+
+
+def _advanced(party: pa.Table, replies: pa.Table, beam: int, expansions: int, kind: np.dtype) -> Iterable[dict]:
+    """Let the replies enter the beams. One whose better half still has waiting nodes names the ``next`` to expand."""
+    nodes, scores = _received(party, replies, "nodes", kind), _received(party, replies, "scores", np.float64)
+    for row, new_nodes, new_scores in zip(party.to_pylist(), nodes, scores):
+        found = np.ones(len(new_nodes), BEAM_ENTRY)
+        found["node"], found["score"] = new_nodes, new_scores
+        entries = np.frombuffer(bytearray(row["beam"]) + found.tobytes(), BEAM_ENTRY)
+        if len(entries) > beam:
+            entries = entries.compress(entries["score"] >= np.partition(entries["score"], -beam)[-beam])
+        if len(found):
+            entries = entries.take(np.lexsort((-entries["node"], -entries["score"]))[:beam])
+        if entries["waiting"][: math.ceil(beam / 2)].any():
+            chosen = np.flatnonzero(entries["waiting"])[:expansions]
+            entries["waiting"][chosen] = False
+            row["next"] = entries["node"][chosen].tobytes()
+        yield row | {"beam": entries.tobytes()}
 
 
 def _exact_bounds(index: GraphIndex, asked: DataFrame, count: int) -> DataFrame:
@@ -175,8 +289,10 @@ def _exact_bounds(index: GraphIndex, asked: DataFrame, count: int) -> DataFrame:
     return best.groupBy("query").agg(F.min("score").alias("bound"), F.count("*").alias("wanted"))
 
 
-def _recall(beams: DataFrame, truth: DataFrame) -> float:
+def _recall(leaders: DataFrame, truth: DataFrame) -> float:
     # The scan adds up its products in another order than the walk does.
-    reaching = F.size(F.filter("beam.score", lambda score: score >= F.col("bound") - 1e-12 * F.abs("bound")))
-    [recall] = beams.join(F.broadcast(truth), "query").agg(F.avg(F.least(reaching, "wanted") / F.col("wanted"))).first()
+    reaches = F.col("score") >= F.col("bound") - 1e-12 * F.abs("bound")
+    share = F.least(F.count_if(reaches), "wanted") / F.col("wanted")
+    shares = leaders.join(F.broadcast(truth), "query").groupBy("query", "wanted").agg(share.alias("share"))
+    [recall] = shares.agg(F.avg("share")).first()
     return 1.0 if recall is None else recall

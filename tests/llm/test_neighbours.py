@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pytest
 
-from pricepanel.llm import neighbours
+from pricepanel.llm import neighbour_graph, neighbours
 from pricepanel.llm.neighbour_graph import build_index
 from pricepanel.llm.neighbours import search
+from pricepanel.llm.scratch import Scratch
 from tests.comparing import assert_rows
 from tests.llm.corpus import with_clashes
 
@@ -49,6 +50,30 @@ def test_the_beam_is_widened_until_the_measured_recall_is_reached(spark, monkeyp
     assert beams[:2] == [6, 12]
 
 
+def test_a_walk_makes_no_row_per_node_and_does_not_depend_on_its_parties(spark, monkeypatch):
+    rows = embeddings(spark, list(enumerate(np.random.default_rng(2).normal(size=(300, 4)).tolist())))
+    index, plans, store = build_index(rows), [], Scratch.store
+
+    def explain_and_store(scratch, table, **options):
+        if "next" in table.columns:
+            plans.append(table._jdf.queryExecution().optimizedPlan().toString())
+        return store(scratch, table, **options)
+
+    monkeypatch.setattr(Scratch, "store", explain_and_store)
+    together = search(index, rows, k=3, beam=8, least_recall=0)
+    monkeypatch.setattr(neighbours, "EXPANSIONS_PER_PARTY", 50)
+    assert_rows(search(index, rows, k=3, beam=8, least_recall=0), together, tolerance=0)
+    assert together.count() == 300 * 3
+    assert len(plans) > 2 and not any("Join" in plan for plan in plans)
+
+
+def test_every_guest_gets_one_seat_and_only_a_hub_has_several_rooms(spark):
+    guests = spark.range(3_000).selectExpr("if(id < 2560, 0, id % 4 + 1) AS host", "id AS node", "true AS fresh")
+    meetings = neighbour_graph._in_rooms(guests).groupBy("host", "meeting").count().collect()
+    assert sorted(host for host, _, _ in meetings) == [0] * 10 + [1, 2, 3, 4]
+    assert sum(seats for _, _, seats in meetings) == 3_000
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable, start=90), (None, [9.0, 9.0])]
