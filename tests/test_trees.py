@@ -94,6 +94,23 @@ def test_a_fit_does_not_depend_on_those_grown_beside_it():
         assert np.array_equal(together.error_curve(*own_sample), alone.error_curve(*own_sample))
 
 
+@pytest.mark.parametrize("more", [{}, {"subsample": 0.8, "colsample_bytree": 0.6}, {"reg_alpha": 0.5, "gamma": 0.1}])
+def test_calendar_features_are_not_sorted_and_give_the_same_trees(monkeypatch, more):
+    def dated(days, seed):
+        (x, y), month = sample(days, seed), np.arange(days) // 9 % 12 + 1
+        return np.vstack([x[1], month, (month + 2) // 3, x[0], 2019 + np.arange(days) // 108, x[2]]), y + month // 4
+
+    samples = [dated(300, 1), dated(1, 2), dated(45, 3)]
+    settings = [TreeSettings(n_estimators=8, max_depth=depth, **more) for depth in (9, 4, 2)]
+    sorted_features, presorted = [], trees._presorted
+    monkeypatch.setattr(trees, "_presorted", lambda x, owner: sorted_features.append(len(x)) or presorted(x, owner))
+    from_bins = boosted(samples, settings)
+    monkeypatch.setattr(trees, "MOST_BINS", 0)
+    for binned, plain in zip(from_bins, boosted(samples, settings)):
+        assert np.array_equal(binned.nodes, plain.nodes)
+    assert sorted_features == [2, 6]
+
+
 def test_sampling_limits_what_each_tree_sees_and_follows_the_seed():
     x, y = sample(200, 5)
     settings = TreeSettings(n_estimators=10, colsample_bytree=0.5, subsample=0.5)
