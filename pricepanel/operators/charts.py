@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricepanel.defaults import CHART_DAYS, LONG_WINDOW, SHORT_WINDOW
 from pricepanel.functions.symbols import stock_of_symbol
 from pricepanel.models.settings import MODEL_TYPES
-from pricepanel.operators.series import by_date, by_stock, so_far
+from pricepanel.operators.series import by_date, by_stock, so_far, whole
 from pricepanel.operators.skew import salted_join
 from pricepanel.operators.trading import (
     action_over,
@@ -111,10 +111,12 @@ def chart_lines(history: DataFrame, forecasts: DataFrame, tested: DataFrame, sho
     price, source = F.col("price"), F.col("source")
     parts = {"Historical": history, "Forecast": forecasts, "Testing": tested}
     tagged = (rows.select("stock", "trade_date", "price", F.lit(name).alias("source")) for name, rows in parts.items())
-    history_end = F.max(F.when(source == "Historical", F.col("trade_date"))).over(Window.partitionBy("stock"))
+    # In the order of the lines, so that one sort serves all windows.
+    both_lines = whole(Window.partitionBy("stock").orderBy("traded", "trade_date"))
     points = (
-        reduce(DataFrame.union, tagged)
-        .withColumns({"history_end": history_end, "traded": source != "Testing"})
+        by_stock(reduce(DataFrame.union, tagged))
+        .withColumn("traded", source != "Testing")
+        .withColumn("history_end", F.max(F.when(source == "Historical", F.col("trade_date"))).over(both_lines))
         .where(F.col("history_end").isNotNull())
         .where((source != "Forecast") | (F.col("trade_date") > F.col("history_end")))
     )
