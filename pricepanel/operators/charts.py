@@ -21,6 +21,7 @@ from pricepanel.operators.trading import (
 )
 
 STRATEGY = ("stock", "short_rows", "long_rows")
+EXACT_IN_DOUBLES = 2.0**53
 
 
 def _window_length(typed: str, default: int) -> Column:
@@ -52,40 +53,59 @@ def check_requests(requests: DataFrame, prices: DataFrame) -> DataFrame:
     return looked_up.select("request_id", *STRATEGY, "start_date", status.alias("status"))
 
 
+def running_totals(prices: DataFrame) -> DataFrame:
+    """Per stock, its ``dates``, its ``prices`` in cents and their running totals from 0, in two parts that add up.
+
+    ``floating`` holds doubles. They are exact for any ordinary stock, whose ``decimal`` part is null. Where they
+    would not be, the totals are decimals, so that one absurd close cannot swallow the cents of all later days. Only
+    closes too large even for those then stay in ``floating``, and outweigh the rest.
+    """
+    cents, history, is_large = F.col("cents"), whole(by_date()), F.col("is_large")
+    # No sum of a window, times the length of another, can exceed this.
+    largest_product = F.sum(F.abs(cents)).over(history) * F.count("*").over(history)
+    sized = by_stock(prices).withColumn("is_large", largest_product >= EXACT_IN_DOUBLES)
+    exact = F.when(is_large, cents.try_cast("decimal(24, 0)"))
+    parts = {
+        "decimal": F.when(is_large, F.coalesce(exact, F.lit(0))),
+        "floating": F.when(exact.isNull(), cents).otherwise(0.0),
+    }
+    totalled = sized.withColumns({name: F.sum(part).over(so_far(by_date())) for name, part in parts.items()})
+    days = F.sort_array(F.collect_list(F.struct("trade_date", "cents", *parts))).alias("days")
+    totals = {name: F.array_prepend(f"days.{name}", F.lit(0).cast(totalled.schema[name].dataType)) for name in parts}
+    return totalled.groupBy("stock", "is_large").agg(days).select(
+        "stock",
+        F.col("days.trade_date").alias("dates"),
+        F.col("days.cents").alias("prices"),
+        totals["floating"].alias("floating"),
+        F.when(is_large, totals["decimal"]).alias("decimal"),
+    )
+
+
 def strategy_signals(strategies: DataFrame, prices: DataFrame) -> DataFrame:
     """All signals of each distinct (``stock``, ``short_rows``, ``long_rows``), from prices in ``cents``.
 
-    Window frames cannot vary by row, so each stock's running totals are packed into one array, from
-    which the sum of any length is two look-ups. The totals are decimals, so that one absurd close cannot
-    swallow the cents of all later days. Closes too large even for those are totalled apart, and outweigh the rest.
+    Window frames cannot vary by row, so each stock's ``running_totals`` are packed into one array, from
+    which the sum of any length is two look-ups.
     """
-    exact = F.col("cents").try_cast("decimal(24, 0)")
-    parts = {"exact": F.coalesce(exact, F.lit(0)), "huge": F.when(exact.isNull(), F.col("cents")).otherwise(0.0)}
-    totalled = by_stock(prices).withColumns({name: F.sum(part).over(so_far(by_date())) for name, part in parts.items()})
-    days = F.sort_array(F.collect_list(F.struct("trade_date", "cents", *parts)))
-    series = totalled.groupBy("stock").agg(
-        days["trade_date"].alias("dates"),
-        days["cents"].alias("prices"),
-        *(F.array_prepend(days[name], F.lit(0).cast(totalled.schema[name].dataType)).alias(name) for name in parts),
-    )
+    series = running_totals(prices)
     short = F.col("short_rows")
     long = F.col("long_rows")
     row_no = F.col("index") + 1
 
-    def side_at(end):
-        def sum_of(totals, size):
+    def side_at(end, totals="floating"):
+        def sum_of(size):
             return F.get(totals, end) - F.get(totals, end - size)
 
-        return F.coalesce(
-            *(side_of_sums(sum_of(totals, short), short, sum_of(totals, long), long) for totals in ("huge", "exact"))
-        )
+        return side_of_sums(sum_of(short), short, sum_of(long), long)
 
+    side = F.coalesce(side_at(row_no), side_at(row_no, "decimal"))
     # A row on the same side as the row before it cannot be a signal, so it need not be sorted.
+    stays = F.col("decimal").isNull() & side_at(row_no).eqNullSafe(side_at(row_no - 1))
     turns = (
         salted_join(strategies, series, ["stock"], spread_by=STRATEGY)
         .select("*", F.posexplode_outer("dates").alias("index", "trade_date"))
-        .where(~side_at(row_no).eqNullSafe(side_at(row_no - 1)))
-        .select(*STRATEGY, "salt", "trade_date", F.get("prices", "index").alias("cents"), side_at(row_no).alias("side"))
+        .where(~stays)
+        .select(*STRATEGY, "salt", "trade_date", F.get("prices", "index").alias("cents"), side.alias("side"))
     )
     signalled = turns.withColumn("action", action_over(by_date("salt", "short_rows", "long_rows")))
     return signals_only(signalled, *STRATEGY, "trade_date")

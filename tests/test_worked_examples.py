@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+from pricepanel.operators.charts import running_totals, strategy_signals
 from pricepanel.plans import backtests, exploration, governance, ingestion, monitoring, trading
 from pricepanel.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
@@ -121,6 +122,19 @@ def test_absurd_closes_do_not_spoil_the_later_signals_of_a_request(spark, make_m
     )
 
 
+def test_only_stocks_too_large_for_doubles_are_totalled_in_decimals(spark):
+    moves = [3.0, 1.0, 1.0, 2.0, 2.0, 1.0, 2.0]
+    levels = {"ORDINARY": 1e6, "LARGEST_EXACT": 2.0**47, "LARGE": 2.0**52}
+    rows = [row for stock, level in levels.items() for row in series(stock, [level + move for move in moves])]
+    prices = spark.createDataFrame(rows, "trade_date date, stock string, cents double")
+    assert_rows(running_totals(prices).where("decimal IS NOT NULL").select("stock"), [("LARGE",)])
+
+    strategies = prices.selectExpr("stock", "1 AS short_rows", "2 AS long_rows").distinct()
+    turns = [(weekdays(7)[at], action) for at, action in ((1, "SELL"), (3, "BUY"), (5, "SELL"), (6, "BUY"))]
+    signals = strategy_signals(strategies, prices).select("stock", "trade_date", "action")
+    assert_rows(signals, [(stock, *turn) for stock in levels for turn in turns])
+
+
 def test_trades_pair_each_buy_with_the_next_sell_and_windows_are_ranked_by_them(spark, make_market):
     data_dir, dates = make_market(raw_prices=series("A", [5.0, 4.0, 6.0, 9.0, 8.0, 8.5, 9.25])), weekdays(7)
     assert_rows(
