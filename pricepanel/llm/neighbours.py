@@ -26,7 +26,6 @@ from pricepanel.llm.neighbour_graph import (
     first_rows,
     matrix,
     node_type,
-    unlisted,
     usable_vectors,
 )
 from pricepanel.llm.scratch import Scratch
