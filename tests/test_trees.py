@@ -111,6 +111,27 @@ def test_calendar_features_are_not_sorted_and_give_the_same_trees(monkeypatch, m
     assert sorted_features == [2, 6]
 
 
+def test_only_the_days_that_a_cut_takes_off_are_counted_again(monkeypatch):
+    days = np.arange(2000)
+    # Every best cut peels off the one day with the largest target.
+    x, y = np.vstack([days % 5, days % 31, days / 7]), np.where(days < 10, 10.0 ** (10 - days.clip(max=10)), 0)
+    counted, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda values, *more: counted.append(len(values)) or bincount(values, *more))
+
+    def work(depth):
+        counted.clear()
+        assert len(boosted([(x, y)], [TreeSettings(n_estimators=1, max_depth=depth, reg_lambda=0.0)])[0].nodes) > depth
+        return sum(counted)
+
+    assert work(6) < 1.1 * work(1)
+
+
+def test_a_pass_too_long_for_short_day_numbers_gives_the_same_trees():
+    samples, settings = [sample(2**16, 1), sample(300, 2)], TreeSettings(n_estimators=2, colsample_bytree=0.8)
+    together, [alone] = boosted(samples, [settings] * 2)[1], boosted(samples[1:], [settings])
+    assert np.array_equal(together.nodes["value"], alone.nodes["value"])
+
+
 def test_sampling_limits_what_each_tree_sees_and_follows_the_seed():
     x, y = sample(200, 5)
     settings = TreeSettings(n_estimators=10, colsample_bytree=0.5, subsample=0.5)
