@@ -71,6 +71,27 @@ def test_upserts_and_deletions_act_like_a_dictionary_across_compactions(spark, o
     assert table.superseded_folders()
 
 
+def test_only_days_written_more_than_once_are_searched_for_the_newest_row(spark, out_dir, monkeypatch):
+    days = [dt.date(2024, 1, number) for number in range(1, 6)]
+    writes = [
+        [("A", days[0], 1, False), ("A", days[1], 2, False), ("B", days[1], 3, False)],
+        [("A", days[1], 4, False), ("A", days[2], 5, False), ("A", days[3], 6, False), ("A", None, 7, False)],
+        [("A", days[3], 8, True), ("A", days[4], 9, False), ("B", days[4], 10, True), ("A", None, 11, False)],
+    ]
+    table = KeyedTable(spark, out_dir, ["stock", "day"])
+    for rows in writes:
+        table.upsert(spark.createDataFrame(rows, "stock string, day date, value int, is_deleted boolean").coalesce(2))
+    grouped, group_by = {}, type(spark.range(0)).groupBy
+
+    def counting(rows, keys):
+        grouped[str(keys)] = rows.count()
+        return group_by(rows, keys)
+
+    monkeypatch.setattr(type(spark.range(0)), "groupBy", counting)
+    assert sorted(row.value for row in table.read().collect()) == [1, 3, 4, 5, 9, 11]
+    assert grouped[str(table.keys)] == 5
+
+
 def test_only_the_partitions_written_are_replaced(spark, out_dir):
     table = PartitionedTable(spark, out_dir, "day")
     monday = dt.date(2024, 1, 1)
