@@ -135,11 +135,14 @@ def scoring_writer(forecasts: DataFrame, prices: DataFrame, store: Warehouse) ->
     is_scored = F.col("actual").isNotNull()
 
     def apply(batch, label):
-        on_days = on_days_of(batch, "trade_date")
+        days = materialize(batch.select("trade_date", F.isnotnull("forecast_id").alias("is_forecast")).distinct())
+        on_days = on_days_of(days, "trade_date")
         _append_new_days(seen_actuals, actuals(batch), on_days, label)
         old = waiting.read().where(on_days).withColumn("waited", F.lit(True))
         new = batch.where(F.col("forecast_id").isNotNull()).drop("close_price").withColumn("waited", F.lit(False))
-        due = materialize(old.unionByName(new).join(seen_actuals.read().where(on_days), STOCK_DAY, "left"))
+        # A batch may bring years of closes, of which only those on a forecast day have to be joined.
+        awaited = on_days_of(days.where("is_forecast").unionByName(old, allowMissingColumns=True), "trade_date")
+        due = materialize(old.unionByName(new).join(seen_actuals.read().where(awaited), STOCK_DAY, "left"))
         performance.compact(order="trade_date")
         performance.append(due.where(is_scored).withColumn("abs_error", absolute_error()).drop("waited"), label)
         # Written last, because a repeated batch has to find the forecasts that it evicts.

@@ -208,3 +208,18 @@ def test_scored_forecasts_are_evicted_and_small_writes_are_folded(store, deliver
     assert_rows(waiting.read().select("forecast_id"), [(3,)])
     assert_rows(scored.read().select("forecast_id", "abs_error"), [(at, 0.5) for at in range(3)])
     assert waiting.superseded_folders() and scored.superseded_folders()
+
+
+def test_only_the_closes_of_forecast_days_are_joined(spark, store, deliver, monkeypatch):
+    joined, join = [], type(spark.range(0)).join
+
+    def counting(rows, other, *details):
+        if "waited" in rows.columns:
+            joined.append(other.count())
+        return join(rows, other, *details)
+
+    monkeypatch.setattr(type(spark.range(0)), "join", counting)
+    forecast = (1, day(0), "A", 2.0, "XGB", day(-1))
+    deliver(closes.scoring_writer, forecast_log=[forecast], raw_prices=series("A", [1.5] * 200))
+    assert_rows(closes.live_performance(store).read().select("forecast_id", "abs_error"), [(1, 0.5)])
+    assert joined == [1]
