@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.models.scoring import newest_models
 from pricepanel.models.settings import MODEL_TYPES
-from pricepanel.operators.changes import content_digest, reconcile, revised_closes, unpublished_runs
+from pricepanel.operators.changes import content_digest, reconcile, revised_closes, since_first_of, unpublished_runs
 from pricepanel.operators.evaluation import actuals, daily_errors, forecasts_ahead
 from pricepanel.operators.features import FeatureSet, feature_rows
 from pricepanel.operators.series import last_rows
@@ -90,15 +90,16 @@ class Evening:
     def score(self) -> None:
         """Score the days that have a new close or a new forecast, and withdraw the scores of corrected runs."""
         history = stages.forecast_history(self._store)
-        tables = [history.read(), self._prices, self._performance.read()]
+        log, prices, stored = history.read(), self._prices, self._performance.read()
         published = history.written_since(self._previous)
         if self._changed is not None and published is not None:
             superseded = self._performance.read().where(on_days_of(published, "run_date"))
             changed, forecast, scored = (rows.select(STOCK_DAY) for rows in (self._changed, published, superseded))
             days = materialize(changed.union(forecast).union(scored).distinct())
             on_days = on_days_of(days, "trade_date")
-            tables = [_at(rows, days, on_days) for rows in tables]
-        log, prices, stored = tables
+            log, prices, stored = (_at(rows, days, on_days) for rows in (log, prices, stored))
+        else:
+            prices = since_first_of(prices, log)
         errors = daily_errors(forecasts_ahead(log).join(actuals(prices), STOCK_DAY))
         self._performance.upsert(reconcile(errors, stored, FORECAST_KEY), self._label)
 

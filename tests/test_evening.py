@@ -72,6 +72,13 @@ def test_a_delivery_of_one_day_works_on_that_day_alone(spark, folder, monkeypatc
     assert_equals_a_rebuild(spark, folder, result)
 
 
+def test_the_first_evening_scores_without_the_closes_before_the_first_forecast(spark, folder, monkeypatch):
+    given, actuals = [], evening.actuals
+    monkeypatch.setattr(evening, "actuals", lambda prices: given.append(prices.count()) or actuals(prices))
+    assert_equals_a_rebuild(spark, folder, refresh.daily_update(spark, folder, folder))
+    assert given == [3 * len(LOG)]
+
+
 def test_old_corrections_withdrawn_forecasts_and_other_jobs_writes_are_taken_in(
     spark, folder, monkeypatch, crash_while_writing
 ):
