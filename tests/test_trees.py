@@ -126,6 +126,24 @@ def test_only_the_days_that_a_cut_takes_off_are_counted_again(monkeypatch):
     assert work(6) < 1.1 * work(1)
 
 
+def test_calendar_totals_lie_in_one_row_per_value_for_all_nodes():
+    random = np.random.default_rng(3)
+    x = np.vstack([random.integers(1, 8, 90), random.integers(2019, 2023, 90), random.normal(size=90)])
+    residuals, days, node = random.integers(-(2**45), 2**45, 90), random.permutation(90)[:60], np.arange(60) % 3 * 2
+    cells = trees._cells(trees._binned(x), 90)
+    running = trees._running_totals(cells, residuals, days, node, 6)
+    assert running.shape == (7 + 4, 6) and running.flags.c_contiguous
+    for (cell, own), total in np.ndenumerate(running):
+        left = days[(node == own) & (x[cells.feature[cell], days] <= cells.value[cell])]
+        assert total == complex(residuals[left].sum(), len(left))
+
+
+@pytest.mark.parametrize("largest", [1, 255, 256, 2**16, 2**40])
+def test_nodes_keep_their_order_whatever_the_width_of_their_numbers(largest):
+    keys = np.random.default_rng(4).choice([0, 1, largest - 1, largest], (2, 200))
+    assert np.array_equal(trees.stable_order(*keys), np.lexsort(keys))
+
+
 def test_a_pass_too_long_for_short_day_numbers_gives_the_same_trees():
     samples, settings = [sample(2**16, 1), sample(300, 2)], TreeSettings(n_estimators=2, colsample_bytree=0.8)
     together, [alone] = boosted(samples, [settings] * 2)[1], boosted(samples[1:], [settings])
