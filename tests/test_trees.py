@@ -214,3 +214,25 @@ def test_a_packed_model_predicts_as_before_whatever_the_order_of_features():
 def test_impossible_settings_are_rejected(wrong):
     with pytest.raises(ValueError):
         TreeSettings(**wrong)
+
+
+@pytest.mark.parametrize("step", [0, 1e3, 1e6])
+@pytest.mark.parametrize("more", [{}, {"learning_rate": 0.01, "reg_lambda": 10.0}, {"reg_lambda": 0.0}])
+def test_few_cuts_are_scored_exactly_and_the_trees_are_those_of_scoring_all(monkeypatch, more, step):
+    # Rounded values tie, as does a mirrored feature. The largest step hides the rest from single precision.
+    samples = [sample(days, days) for days in (900, 2, 60, 300)]
+    samples = [(np.vstack([x.round(1), -x[1].round(1)]), y.round() + step * (x[2] > 1)) for x, y in samples]
+    settings = [TreeSettings(n_estimators=12, max_depth=5, **more)] * len(samples)
+    shares, promising = [], trees._promising
+
+    def recording(sums, *details):
+        places = promising(sums, *details)
+        shares.append(len(places) / sums.shape[1])
+        return places
+
+    monkeypatch.setattr(trees, "_promising", recording)
+    screened = boosted(samples, settings)
+    monkeypatch.setattr(trees, "_promising", lambda sums, *_: np.arange(sums.shape[1]))
+    for model, expected in zip(screened, boosted(samples, settings)):
+        assert np.array_equal(model.nodes, expected.nodes)
+    assert step == 1e6 or np.median(shares) < 0.2
