@@ -236,3 +236,12 @@ def test_few_cuts_are_scored_exactly_and_the_trees_are_those_of_scoring_all(monk
     for model, expected in zip(screened, boosted(samples, settings)):
         assert np.array_equal(model.nodes, expected.nodes)
     assert step == 1e6 or np.median(shares) < 0.2
+
+
+def test_a_model_is_sorted_once_and_laid_out_only_for_walking(monkeypatch):
+    x, y = sample(80, 12)
+    [model] = boosted([(x, y)], [TreeSettings(n_estimators=5)])
+    assert [name for name, value in vars(model).items() if isinstance(value, np.ndarray | tuple)] == ["nodes"]
+    assert np.array_equal(Ensemble(model.base_score, 1.0, model.nodes[::-1]).predict(x), model.predict(x))
+    monkeypatch.setattr("pricepanel.models.ensemble.stable_order", None)
+    assert np.array_equal(Ensemble(model.base_score, 1.0, model.nodes).predict(x), model.predict(x))
