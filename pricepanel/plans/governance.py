@@ -136,7 +136,8 @@ def release_tested_models(
     versions = store.model_versions.upsert(changes, label).select("run_id", "version_no", "current_stage", "model_id")
 
     is_promoted = F.col("current_stage") == registry.PRODUCTION
-    origins = forecast_origins(history, horizon)
+    # The origins are needed twice, and finding them means reading the whole history.
+    origins = materialize(forecast_origins(history, horizon))
     served = beside(models.select("stock", "model_id", *MODEL_COLUMNS), versions.where(is_promoted), "model_id")
     steps = forecast_recursively(beside(served, origins), "doubled")
     forecasts = steps.select("stock", "trade_date", "version_no", F.col("forecast").alias("price"))
