@@ -245,3 +245,11 @@ def test_a_model_is_sorted_once_and_laid_out_only_for_walking(monkeypatch):
     assert np.array_equal(Ensemble(model.base_score, 1.0, model.nodes[::-1]).predict(x), model.predict(x))
     monkeypatch.setattr("pricepanel.models.ensemble.stable_order", None)
     assert np.array_equal(Ensemble(model.base_score, 1.0, model.nodes).predict(x), model.predict(x))
+
+
+@pytest.mark.parametrize("shift", [0.0, -50.0])
+def test_the_range_of_each_node_is_found_for_values_of_either_sign(shift):
+    values = (np.random.default_rng(5).integers(400, size=(3, 40)) / 4 + shift).astype(np.float32)
+    low, high = trees._extremes(values, starts := np.array([0, 2, 3, 25]))
+    for node, own in enumerate(np.split(values, starts[1:], axis=1)):
+        assert np.array_equal(low[:, node], own.min(axis=1)) and np.array_equal(high[:, node], own.max(axis=1))
