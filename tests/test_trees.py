@@ -253,3 +253,20 @@ def test_the_range_of_each_node_is_found_for_values_of_either_sign(shift):
     low, high = trees._extremes(values, starts := np.array([0, 2, 3, 25]))
     for node, own in enumerate(np.split(values, starts[1:], axis=1)):
         assert np.array_equal(low[:, node], own.min(axis=1)) and np.array_equal(high[:, node], own.max(axis=1))
+
+
+def test_roots_are_counted_without_looking_up_days_unless_some_are_left_out(monkeypatch):
+    in_order, totals = [], trees._running_totals
+
+    def recording(cells, residuals, days, node, nodes):
+        in_order.append(days is None)
+        found = totals(cells, residuals, days, node, nodes)
+        listed = np.arange(len(node)) if days is None else days
+        assert np.array_equal(found, totals(cells, residuals, listed, node, nodes))
+        return found
+
+    monkeypatch.setattr(trees, "_running_totals", recording)
+    samples = [sample(50, 1), sample(30, 2)]
+    boosted(samples, [TreeSettings(n_estimators=rounds, max_depth=1) for rounds in (3, 1)])
+    boosted(samples, [TreeSettings(n_estimators=2, max_depth=1, subsample=0.5)] * 2)
+    assert in_order == [True] * 3 + [False] * 2
