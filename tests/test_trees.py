@@ -270,3 +270,14 @@ def test_roots_are_counted_without_looking_up_days_unless_some_are_left_out(monk
     boosted(samples, [TreeSettings(n_estimators=rounds, max_depth=1) for rounds in (3, 1)])
     boosted(samples, [TreeSettings(n_estimators=2, max_depth=1, subsample=0.5)] * 2)
     assert in_order == [True] * 3 + [False] * 2
+
+
+def test_a_single_day_is_predicted_with_one_look_at_its_features(monkeypatch):
+    x, y = sample(200, 13)
+    [model] = boosted([(x, y)], [TreeSettings(n_estimators=8, max_depth=9)])
+    days, looks = [x[:, [day]] for day in range(20)], []
+    monkeypatch.setattr("pricepanel.models.ensemble.gather", lambda *given: looks.append(1) or trees.gather(*given))
+    at_once = [model.predict(day)[0] for day in days]
+    assert len(looks) == len(days)
+    monkeypatch.setattr("pricepanel.models.ensemble.NODES_AT_ONCE", 0)
+    assert at_once == [model.predict(day)[0] for day in days]
